@@ -11,6 +11,8 @@ SUFFIX_ZEROS = {"k": 3, "M": 6, "B": 9}
 _SIGNED_DECIMAL = r"\A\s*[+-]?[0-9]*(\.[0-9]*)?\z"
 _ABBREVIATED_COUNT = r"\A[0-9]{1,18}(\.[0-9]{1,9})?[kMB]?\z"
 
+CountReading = Callable[[Column], Column]
+
 
 def standard_count(text: Column) -> Column:
     """The 32-bit count that the serving and speed tables have always held.

@@ -1,19 +1,17 @@
 """The cleaning rules that batch and stream share. They keep every row and never shuffle."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.functions.counts import standard_count
+from eventpipe.functions.counts import CountReading, standard_count
 from eventpipe.functions.text import unless_equal
 
 
 def clean(
-    pins: DataFrame,
-    keep: Iterable[str] = (),
-    read_count: Callable[[Column], Column] = standard_count,
+    pins: DataFrame, keep: Iterable[str] = (), read_count: CountReading = standard_count
 ) -> DataFrame:
     """Clean the pin fields that are present, and return the ``keep`` columns followed by them.
 
@@ -24,8 +22,8 @@ def clean(
         pins.transform(null_placeholders, record.PLACEHOLDERS)
         .transform(_update, {"follower_count": read_count(F.col("follower_count"))})
         .transform(strip_label, "save_location", record.LOCATION_LABEL)
-        .transform(narrow_integers, ["index", "downloaded"])
-        .transform(null_empty_text)
+        .transform(narrow_integers, record.INTEGER_FIELDS)
+        .transform(null_empty_text, record.TEXT_FIELDS)
         .withColumnsRenamed(record.STORED_NAMES)
     )
     present = set(cleaned.columns)
@@ -49,10 +47,9 @@ def narrow_integers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _update(rows, {name: F.col(name).try_cast("int") for name in columns})
 
 
-def null_empty_text(rows: DataFrame) -> DataFrame:
-    """Make the empty string null in every text column. Nothing is trimmed."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return null_placeholders(rows, dict.fromkeys(texts, ""))
+def null_empty_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make the empty string null in the text columns. Nothing is trimmed."""
+    return null_placeholders(rows, dict.fromkeys(columns, ""))
 
 
 def conform(rows: DataFrame, schema: record.Schema) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
+from eventpipe.functions.counts import CountReading, standard_count
 from eventpipe.functions.digests import row_digest
 from eventpipe.operators.cleaning import clean, conform
 from eventpipe.operators.skew import lookup
@@ -17,17 +18,17 @@ from eventpipe.sources.tables import Table, rewrite
 MERGED = record.STORED | {"action": "string"}
 
 
-def serving_rows(archive: Archive) -> DataFrame:
+def serving_rows(archive: Archive, read_count: CountReading = standard_count) -> DataFrame:
     """One clean row per archived event."""
-    return clean(read_events(archive.bodies()))
+    return clean(read_events(archive.bodies()), read_count=read_count)
 
 
-def refresh(archive: Archive, serving: Table) -> None:
+def refresh(archive: Archive, serving: Table, read_count: CountReading = standard_count) -> None:
     """The daily job: replace the serving table with the whole archive, cleaned.
 
     It scans and writes without a shuffle. After a failure, simply run it again.
     """
-    serving.overwrite(serving_rows(archive))
+    serving.overwrite(serving_rows(archive, read_count))
 
 
 def preview_refresh(archive: Archive, served: DataFrame) -> DataFrame:

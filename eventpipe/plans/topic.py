@@ -75,9 +75,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Every field and JSON type seen in the topic, when, and whether readers expect it."""
     seen = field_kinds(messages, payload_text(), keep=["msg_time"])
     json_type = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
-    texts = [name for name, data_type in record.WIRE.items() if data_type == "string"]
-    declared_type = F.when(F.col("field_name").isin(texts), "string").when(
-        F.col("field_name").isin(list(record.WIRE)), "number"
+    name = F.col("field_name")
+    declared_type = F.when(name.isin(record.TEXT_FIELDS), "string").when(
+        name.isin(record.INTEGER_FIELDS), "number"
     )
     return (
         seen.groupBy("field_name", json_type.alias("json_type"))

@@ -1,10 +1,10 @@
 """Finding the named queries by name."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpipe.introspection import public_functions
 from eventpipe.queries import (
     archiving,
     batch_layer,
@@ -42,11 +42,4 @@ _MODULES = (
 
 def named_queries() -> dict[str, Query]:
     """The public functions of the query modules, in the order in which data reaches them."""
-    return {
-        name: member
-        for module in _MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and member.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}

@@ -62,7 +62,7 @@ PLACEHOLDERS_TO_NULL_SQL = "SELECT event_no, {} FROM raw_pins".format(
 def empty_text_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records with null for every empty string."""
     fields = Dataset(spark, data_dir).raw_pins().select("event_no", *record.POSTED)
-    return cleaning.null_empty_text(fields)
+    return cleaning.null_empty_text(fields, record.TEXT_FIELDS)
 
 
 EMPTY_TEXT_TO_NULL_SQL = "SELECT event_no, {} FROM raw_pins".format(
@@ -83,8 +83,8 @@ STRIP_LOCATION_LABELS_SQL = f"""
 
 def narrow_integer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two integer fields in 32 bits, under the names by which they are stored."""
-    integers = Dataset(spark, data_dir).raw_pins().select("event_no", "index", "downloaded")
-    narrowed = cleaning.narrow_integers(integers, ["index", "downloaded"])
+    integers = Dataset(spark, data_dir).raw_pins().select("event_no", *record.INTEGER_FIELDS)
+    narrowed = cleaning.narrow_integers(integers, record.INTEGER_FIELDS)
     return narrowed.withColumnsRenamed(record.STORED_NAMES)
 
 

@@ -28,7 +28,9 @@ class Rehearsal:
 
     def table(self, name: str, schema: Schema, holding: DataFrame | None = None) -> FolderTable:
         """A table that starts empty, or with a copy of the given rows."""
-        if holding is not None:
+        if holding is None:
+            (self._folder / name).make_folder()
+        else:
             holding.write.parquet(self.path(name))
         return FolderTable(self._spark, self.path(name), schema)
 

@@ -67,6 +67,9 @@ OBJECT = {"object_key": "string", "stored_at": "timestamp", "body": "string"}
 # An archived event that was scanned into columns and not cleaned.
 RAW = {"event_no": "bigint", "archived_at": "timestamp"} | POSTED | {"poster_name": "string"}
 
+TEXT_FIELDS = [name for name, data_type in WIRE.items() if data_type == "string"]
+INTEGER_FIELDS = [name for name in WIRE if name not in TEXT_FIELDS]
+
 # The fields that say in words what a pin shows.
 DESCRIPTIVE_FIELDS = ["title", "description", "tag_list"]
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe import record
 from eventpipe.sources.archives import PackedObjects
-from eventpipe.sources.files import Location
 from eventpipe.sources.tables import FolderTable
 from eventpipe.sources.topics import FolderTopic
 
@@ -46,7 +45,4 @@ class Dataset:
         return FolderTable(self.spark, self._station(name), schema).read()
 
     def _station(self, name: str) -> str:
-        station = Location(self.spark, self.path) / f"{name}.parquet"
-        if not station.exists():
-            raise FileNotFoundError(station.path)
-        return station.path
+        return f"{self.path}/{name}.parquet"

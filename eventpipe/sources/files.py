@@ -30,10 +30,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded URI."""
+    def make_folder(self) -> None:
         file_system, path = self.hadoop()
-        return file_system.makeQualified(path).toUri().toString()
+        file_system.mkdirs(path)
 
     def read_text(self) -> str:
         file_system, path = self.hadoop()

@@ -26,6 +26,8 @@ class Batch(NamedTuple):
 class Table(Protocol):
     """Rows are brought to the table's schema as they are written."""
 
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """The current rows."""
 
@@ -41,15 +43,13 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class FolderTable:
-    """All Parquet files in a folder and its subfolders. A missing folder is an empty table."""
+    """All Parquet files in a folder and its subfolders, of which each micro-batch gets its own."""
 
     spark: SparkSession
     path: str
     schema: Schema
 
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
-            return no_rows(self.spark, self.schema)
         return self._load(self.spark.read)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -116,8 +116,7 @@ def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], journal: str
     only from that complete copy. The next call finishes an interrupted overwrite before it does its
     own work. Nothing else may write to the table until a call has succeeded.
     """
-    spark = table.read().sparkSession
-    entries = Location(spark, journal)
+    entries = Location(table.spark, journal)
     for name in entries.names():
         entry = entries / name
         if entry.holds_finished_write() and not (entries / f"{name}{_APPLIED}").exists():

@@ -11,6 +11,8 @@ from eventpipe import record
 from eventpipe.sources.files import Location
 from eventpipe.sources.tables import FolderTable
 
+KAFKA_FORMAT = "kafka"
+
 # Kafka's name for each message column.
 _KAFKA_COLUMNS = {
     "msg_partition": "partition",
@@ -52,11 +54,12 @@ class KafkaTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self._options(topic=self.name)).save(mode="append")
+        writer = values.write.format(KAFKA_FORMAT).options(**self._options(topic=self.name))
+        writer.save(mode="append")
 
     def _load(self, reader) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets="earliest")
-        messages = reader.format("kafka").options(**options).load()
+        messages = reader.format(KAFKA_FORMAT).options(**options).load()
         return messages.select(*(F.col(kafka).alias(own) for own, kafka in _KAFKA_COLUMNS.items()))
 
     def _options(self, **defaults: str) -> dict[str, str]:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
+from eventpipe.functions.counts import CountReading, standard_count
 from eventpipe.functions.digests import row_digest
 from eventpipe.operators.aggregates import latest_per_key
-from eventpipe.operators.codec import clean_messages, payload_text
+from eventpipe.operators.cleaning import clean
+from eventpipe.operators.codec import clean_messages, decode_messages, payload_text
 from eventpipe.operators.skew import lookup
 from eventpipe.operators.validation import validate
 from eventpipe.scratch import cached
@@ -37,14 +39,16 @@ _STATE_ON_DISK = {
 }
 
 
-def fill_speed_table(topic: Topic, speed: Table, run: StreamRun) -> None:
+def fill_speed_table(
+    topic: Topic, speed: Table, run: StreamRun, read_count: CountReading = standard_count
+) -> None:
     """Append one clean row per message to the table, exactly once, without a shuffle.
 
     A malformed message gives a row of nulls. A table with the columns of `TRACED` also records
     which message each row came from.
     """
-    pins = clean_messages(topic.read_stream(), keep=record.MESSAGE_ID)
-    run.for_each_batch(pins, speed.append_once)
+    decoded = decode_messages(topic.read_stream(), keep=record.MESSAGE_ID)
+    run.for_each_batch(clean(decoded, record.MESSAGE_ID, read_count), speed.append_once)
 
 
 def fill_without_repeats(topic: Topic, table: Table, run: StreamRun) -> None:
