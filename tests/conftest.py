@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_rows
+from tests.support import settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,40 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_rows.stations())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "odd_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
+def either_ansi_mode(spark, request):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Plans as for large tables: nothing is broadcast unasked, and shuffles keep all partitions."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield

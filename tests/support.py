@@ -1,9 +1,11 @@
 """Helpers that build small inputs and compare results."""
 
+import io
 import json
 import math
 import sys
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -43,6 +45,31 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def tag_set(tag_list: str | None) -> set[str]:
+    return {piece.strip(" ").lower() for piece in (tag_list or "").split(",")} - {""}
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 

@@ -6,6 +6,5 @@ from tests.support import QUERIES, STATEMENTS, assert_matches_statement
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_statement(QUERIES[name](spark, str(data_dir)), name, data_dir)
+def test_query_matches_its_statement(spark, any_data, name):
+    assert_matches_statement(QUERIES[name](spark, any_data), name, any_data)
