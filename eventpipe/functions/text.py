@@ -28,6 +28,6 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"[^ \t\r\n]")
 
 
-def unless_equal(text: Column, unwanted: str) -> Column:
-    """The text, or null where it is exactly ``unwanted``."""
-    return F.when(text != unwanted, text)
+def empty_as_null(text: Column | str) -> Column:
+    """The text, or null where it is the empty string. Nothing is trimmed."""
+    return F.nullif(text, F.lit(""))

@@ -1,63 +1,56 @@
 """The cleaning rules that batch and stream share. They keep every row and never shuffle."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.counts import CountReading, standard_count
-from eventpipe.functions.text import unless_equal
+from eventpipe.functions.text import empty_as_null
 
 
 def clean(
     pins: DataFrame, keep: Iterable[str] = (), read_count: CountReading = standard_count
 ) -> DataFrame:
-    """Clean the pin fields that are present, and return the ``keep`` columns followed by them.
+    """The ``keep`` columns as they are, followed by the pin fields that are present, cleaned.
 
-    The order of the steps matters: a save location that is only its label ends as null. Pass
-    `true_count` as ``read_count`` to keep the follower counts that the standard reading loses.
+    Pass `true_count` as ``read_count`` to keep the follower counts that the standard reading loses.
     """
-    cleaned = (
-        pins.transform(null_placeholders, record.PLACEHOLDERS)
-        .transform(_update, {"follower_count": read_count(F.col("follower_count"))})
-        .transform(strip_label, "save_location", record.LOCATION_LABEL)
-        .transform(narrow_integers, record.INTEGER_FIELDS)
-        .transform(null_empty_text, record.TEXT_FIELDS)
-        .withColumnsRenamed(record.STORED_NAMES)
-    )
-    present = set(cleaned.columns)
-    return cleaned.select(*keep, *(name for name in record.CLEAN if name in present))
+    fields = {record.STORED_NAMES.get(field, field): field for field in pins.columns}
+    present = (name for name in record.CLEAN if name in fields)
+    return pins.select(*keep, *(clean_field(fields[name], read_count).alias(name) for name in present))
 
 
-def null_placeholders(rows: DataFrame, placeholders: Mapping[str, str]) -> DataFrame:
-    """Make null each value that is, whole and with case, its own column's placeholder."""
-    return _update(
-        rows, {name: unless_equal(F.col(name), text) for name, text in placeholders.items()}
-    )
+def clean_field(field: str, read_count: CountReading = standard_count) -> Column:
+    """The clean value of one pin field."""
+    if field in record.INTEGER_FIELDS:
+        return narrowed(field)
+    if field == "follower_count":
+        return read_count(without_placeholder(field))
+    if field == "save_location":
+        return empty_as_null(without_label(field))
+    return empty_as_null(without_placeholder(field))
 
 
-def strip_label(rows: DataFrame, column: str, label: str) -> DataFrame:
-    """Delete every occurrence of the label from the column."""
-    return _update(rows, {column: F.replace(column, F.lit(label))})
+def without_placeholder(field: str) -> Column:
+    """The field, or null where it is, whole and with case, that field's own placeholder."""
+    if field not in record.PLACEHOLDERS:
+        return F.col(field)
+    return F.nullif(field, F.lit(record.PLACEHOLDERS[field]))
 
 
-def narrow_integers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Cast the columns to 32-bit integers; a value that does not fit becomes null."""
-    return _update(rows, {name: F.col(name).try_cast("int") for name in columns})
+def without_label(location: Column | str) -> Column:
+    """The save location with every occurrence of its label deleted."""
+    return F.replace(location, F.lit(record.LOCATION_LABEL))
 
 
-def null_empty_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Make the empty string null in the text columns. Nothing is trimmed."""
-    return null_placeholders(rows, dict.fromkeys(columns, ""))
+def narrowed(field: str) -> Column:
+    """The field as a 32-bit integer, or null where it does not fit."""
+    return F.col(field).try_cast("int")
 
 
 def conform(rows: DataFrame, schema: record.Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    return rows.select(*(F.col(name).cast(data_type) for name, data_type in schema.items()))
-
-
-def _update(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Replace those of the named columns that exist, so that jobs can carry only what they use."""
-    present = set(rows.columns)
-    return rows.withColumns({name: value for name, value in values.items() if name in present})
+    casts = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items())
+    return rows.selectExpr(*casts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.functions.text import unless_equal
+from eventpipe.functions.text import empty_as_null
 
 _FOLDER = "category_folder"
 _DIGEST_PREFIX = "sha256+"
@@ -29,7 +29,7 @@ class CategoryExport:
     def write(self, pins: DataFrame) -> None:
         """Replace any earlier export. A large category is split over several tasks and files."""
         (
-            pins.withColumn("category", unless_equal(F.col("category"), ""))
+            pins.withColumn("category", empty_as_null("category"))
             .withColumn(_FOLDER, _folder_name(F.col("category")))
             .hint("rebalance", _FOLDER)
             .write.partitionBy(_FOLDER)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.counts import standard_count, true_count
-from eventpipe.functions.text import unless_equal
+from eventpipe.functions.text import empty_as_null
 from eventpipe.operators.aggregates import max_followers, top_per_group
 from eventpipe.operators.cleaning import clean
 
@@ -42,7 +42,7 @@ def _field_fates(name: str) -> Column:
 def follower_losses(raw_pins: DataFrame) -> DataFrame:
     """For each category, how the standard follower counts compare with the true ones."""
     readings = raw_pins.select(
-        unless_equal(F.col("category"), "").alias("category"),
+        empty_as_null("category").alias("category"),
         standard_count(F.col("follower_count")).alias("standard"),
         true_count(F.col("follower_count")).alias("exact"),
     )

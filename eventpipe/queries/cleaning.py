@@ -1,10 +1,11 @@
 """Named queries that apply the cleaning rules, together and one at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.counts import standard_count, true_count
+from eventpipe.functions.text import empty_as_null
 from eventpipe.operators import cleaning
 from eventpipe.queries import sql
 from eventpipe.sources.dataset import Dataset
@@ -21,11 +22,7 @@ CLEAN_RAW_PINS_SQL = f"SELECT event_no, {sql.CLEAN_COLUMNS} FROM {sql.CLEAN_RAW_
 def parse_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each follower count as posted, and the number that it means."""
     text = F.col("follower_count")
-    return (
-        Dataset(spark, data_dir)
-        .raw_pins()
-        .select("event_no", text.alias("follower_text"), true_count(text).alias("follower_count"))
-    )
+    return _per_event(spark, data_dir, {"follower_text": text, "follower_count": true_count(text)})
 
 
 PARSE_FOLLOWER_COUNTS_SQL = f"""
@@ -36,11 +33,7 @@ PARSE_FOLLOWER_COUNTS_SQL = f"""
 def standard_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each follower count as posted, and the number that cleaning makes of it."""
     text = F.col("follower_count")
-    return (
-        Dataset(spark, data_dir)
-        .raw_pins()
-        .select("event_no", text.alias("follower_text"), standard_count(text).alias("followers"))
-    )
+    return _per_event(spark, data_dir, {"follower_text": text, "followers": standard_count(text)})
 
 
 STANDARD_FOLLOWER_COUNTS_SQL = f"""
@@ -50,8 +43,8 @@ STANDARD_FOLLOWER_COUNTS_SQL = f"""
 
 def placeholders_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four fields that have a placeholder, with null in its place."""
-    fields = Dataset(spark, data_dir).raw_pins().select("event_no", *record.PLACEHOLDERS)
-    return cleaning.null_placeholders(fields, record.PLACEHOLDERS)
+    fields = {name: cleaning.without_placeholder(name) for name in record.PLACEHOLDERS}
+    return _per_event(spark, data_dir, fields)
 
 
 PLACEHOLDERS_TO_NULL_SQL = "SELECT event_no, {} FROM raw_pins".format(
@@ -60,20 +53,18 @@ PLACEHOLDERS_TO_NULL_SQL = "SELECT event_no, {} FROM raw_pins".format(
 
 
 def empty_text_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records with null for every empty string."""
-    fields = Dataset(spark, data_dir).raw_pins().select("event_no", *record.POSTED)
-    return cleaning.null_empty_text(fields, record.TEXT_FIELDS)
+    """The text fields, with null for every empty string."""
+    return _per_event(spark, data_dir, {name: empty_as_null(name) for name in record.TEXT_FIELDS})
 
 
 EMPTY_TEXT_TO_NULL_SQL = "SELECT event_no, {} FROM raw_pins".format(
-    ", ".join(f"""if("{name}"::VARCHAR = '', NULL, "{name}") AS "{name}" """ for name in record.POSTED)
+    ", ".join(f"nullif({name}, '') AS {name}" for name in record.TEXT_FIELDS)
 )
 
 
 def strip_location_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each save location without its label."""
-    locations = Dataset(spark, data_dir).raw_pins().select("event_no", "save_location")
-    return cleaning.strip_label(locations, "save_location", record.LOCATION_LABEL)
+    return _per_event(spark, data_dir, {"save_location": cleaning.without_label("save_location")})
 
 
 STRIP_LOCATION_LABELS_SQL = f"""
@@ -84,11 +75,15 @@ STRIP_LOCATION_LABELS_SQL = f"""
 def narrow_integer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two integer fields in 32 bits, under the names by which they are stored."""
     integers = Dataset(spark, data_dir).raw_pins().select("event_no", *record.INTEGER_FIELDS)
-    narrowed = cleaning.narrow_integers(integers, record.INTEGER_FIELDS)
-    return narrowed.withColumnsRenamed(record.STORED_NAMES)
+    return cleaning.clean(integers, keep=["event_no"])
 
 
 NARROW_INTEGER_FIELDS_SQL = """
     SELECT event_no, TRY_CAST("index" AS INTEGER) AS ind,
         TRY_CAST(downloaded AS INTEGER) AS downloaded
     FROM raw_pins"""
+
+
+def _per_event(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:
+    named = (value.alias(name) for name, value in columns.items())
+    return Dataset(spark, data_dir).raw_pins().select("event_no", *named)
