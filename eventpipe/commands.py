@@ -99,7 +99,9 @@ def stream_distinct(spark: SparkSession, topic: str, speed: str, run: StreamRun)
     speed_jobs.fill_without_repeats(open_topic(spark, topic), table, run)
 
 
-def dead_letters(spark: SparkSession, topic: str, table: str, rejected: str, run: StreamRun) -> None:
+def dead_letters(
+    spark: SparkSession, topic: str, table: str, rejected: str, run: StreamRun
+) -> None:
     """Stream valid messages into one table and invalid ones into another."""
     speed_jobs.divert_dead_letters(
         open_topic(spark, topic),

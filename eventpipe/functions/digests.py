@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def digest(value: Column) -> Column:
+def digest(value: Column | str) -> Column:
     """The 32-byte digest of a binary value or of a text's UTF-8 bytes; null for null."""
     return F.unhex(F.sha2(value, 256))
 
@@ -16,8 +16,6 @@ def row_digest(columns: Iterable[str]) -> Column:
 
     Each value is preceded by its length, so text cannot pass for a column boundary.
     """
-    parts = []
-    for name in columns:
-        text = F.col(name).cast("string")
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return digest(F.concat_ws(":", *parts))
+    texts = (f"string(`{name}`)" for name in columns)
+    parts = ", ".join(f"string(ifnull(octet_length({text}), -1)), {text}" for text in texts)
+    return digest(F.expr(f"concat_ws(':', {parts})"))

@@ -15,6 +15,18 @@ _STRICT = {
 }
 _ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
 
+# The JSON kind behind each Spark type, by the first three letters of the type's name.
+_KINDS = {
+    "STR": "string",
+    "BIG": "integer",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "object",
+    "VOI": "null",
+}
+
 
 def parse_object(text: Column, schema: Schema) -> Column:
     """A struct of the text's top-level fields. Check it with `is_malformed` before using it."""
@@ -42,24 +54,8 @@ def kind_of(value: Column) -> Column:
 
     An integer is an integer literal within 64 signed bits; all other numbers are numbers.
     """
-    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
-    kinds = {
-        "STR": "string",
-        "BIG": "integer",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-        "VOI": "null",
-    }
-    return F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))[spark_type]
-
-
-def holds_string(text: Column, name: str) -> Column:
-    """Whether the object's top-level field of that name is a JSON string."""
-    value = parse_object(text, {name: "variant"})[name]
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
+    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def ascii_json(columns: Iterable[str]) -> Column:

@@ -4,18 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{N}]+"
+_TRIMMED_TAG = r"[^, ](?:[^,]*[^, ])?"
 
 
-def tags(tag_list: Column) -> Column:
+def tags(tag_list: Column | str) -> Column:
     """The distinct tags of a comma-separated list, trimmed and lower-cased; empty for null."""
-    pieces = F.split(F.lower(F.coalesce(tag_list, F.lit(""))), ",")
-    return F.array_except(F.transform(pieces, lambda piece: F.trim(piece)), F.array(F.lit("")))
+    lowered = F.lower(F.coalesce(tag_list, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(_TRIMMED_TAG), 0))
+
+
+def letter_runs(text: Column) -> Column:
+    """The longest possible runs of Unicode letters and digits in the text."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def words(*texts: Column | str) -> Column:
-    """All runs of Unicode letters and digits in the texts, lower-cased. None spans two texts."""
-    runs = F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit(_WORD), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    """The letter runs of the texts, each lower-cased on its own. None spans two texts."""
+    return F.transform(letter_runs(F.concat_ws(" ", *texts)), lambda run: F.lower(run))
 
 
 def on_one_line(text: Column, filler: str) -> Column:

@@ -12,7 +12,7 @@ from eventpipe.operators.skew import SALT, HotKeys
 def with_next_event(
     rows: DataFrame, events: DataFrame, key: str, time: str, within: timedelta
 ) -> DataFrame:
-    """Add ``next_event``: the time of the key's first event from the row's time to ``within`` later.
+    """Add ``next_event``: when the key's first event at or ``within`` after the row happened.
 
     Both tables have the columns ``key`` and ``time``, the latter in epoch microseconds. Rows are
     never paired with events, which would be quadratic for a busy key. The two are sorted together,

@@ -1,6 +1,7 @@
 """The cleaning rules that batch and stream share. They keep every row and never shuffle."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,23 @@ from eventpipe.functions.text import empty_as_null
 def clean(
     pins: DataFrame, keep: Iterable[str] = (), read_count: CountReading = standard_count
 ) -> DataFrame:
-    """The ``keep`` columns as they are, followed by the pin fields that are present, cleaned.
+    """The ``keep`` columns as they are, followed by all other pin fields present, cleaned.
 
-    Pass `true_count` as ``read_count`` to keep the follower counts that the standard reading loses.
+    Pass `true_count` as ``read_count`` to keep the counts that the standard reading loses.
     """
-    fields = {record.STORED_NAMES.get(field, field): field for field in pins.columns}
-    present = (name for name in record.CLEAN if name in fields)
-    return pins.select(*keep, *(clean_field(fields[name], read_count).alias(name) for name in present))
+    keep = list(keep)
+    fields = {record.stored_name(field): field for field in pins.columns if field not in keep}
+    present = (fields[name] for name in record.CLEAN if name in fields)
+    return pins.select(*keep, *(_clean_column(field, read_count) for field in present))
 
 
-def clean_field(field: str, read_count: CountReading = standard_count) -> Column:
-    """The clean value of one pin field."""
+@cache
+def _clean_column(field: str, read_count: CountReading) -> Column:
+    """Columns are immutable and take many calls into the JVM to build, so they are kept."""
+    return _clean_value(field, read_count).alias(record.stored_name(field))
+
+
+def _clean_value(field: str, read_count: CountReading) -> Column:
     if field in record.INTEGER_FIELDS:
         return narrowed(field)
     if field == "follower_count":

@@ -8,7 +8,7 @@ steps together cost only a few times as much as the first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.skew import HotKeys, lookup
+from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 
 
@@ -18,14 +18,15 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     Returns each member with ``group_id``, its group's least member, and ``group_size``. A null link
     joins nothing. The members that share a value are tied to one of them, not to each other.
     """
-    ties = materialize(rows.select(F.col(member).alias("node"), link).distinct(), "ties")
+    ties = rows.select(F.col(member).alias("node"), link)
     linked = ties.filter(F.isnotnull(link))
     anchors = (
         linked.groupBy(link)
-        .agg(F.min(_priority("node"))["node"].alias("other"), F.count("*").alias("sharers"))
-        .filter(F.col("sharers") > 1)
+        .agg(F.min(_priority("node")).alias("first"), F.max(_priority("node")).alias("last"))
+        .filter("first.node <> last.node")
+        .select(link, F.col("first.node").alias("other"))
     )
-    labels = components(lookup(linked, anchors, [link]).select("node", "other"))
+    labels = components(lookup(linked, materialize(anchors, "anchors"), [link]).drop(link))
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return (
         ties.select("node")
@@ -41,46 +42,29 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge to some ``other`` a ``label`` shared by its component."""
-    mirrored = F.array(
-        F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    )
-    edges = materialize(_without_loops(edges).select(F.inline(mirrored)), "edges")
-    steps = []
-    while not edges.isEmpty():
-        hubs = HotKeys.of(edges, ["node"])
-        merges, edges = _contract(edges, hubs)
-        steps.append((merges, hubs))
-    if not steps:
+    edges = materialize(edges.filter("node <> other").distinct(), "edges")
+    if edges.isEmpty():
         return edges.withColumnRenamed("other", "label")
 
-    labels, _ = steps.pop()
-    for merges, hubs in reversed(steps):
-        labels = _relabel(merges, "label", labels, hubs)
-    return materialize(labels, "labels")
-
-
-def _contract(edges: DataFrame, hubs: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """One step: the ``label`` that each ``node`` is merged into, and the edges between labels."""
+    ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     first_nearby = F.least(F.min(_priority("other")), _priority("node"))["node"]
-    nearest = edges.groupBy("node").agg(first_nearby.alias("label"))
-    merges = _relabel(nearest, "label", nearest, hubs)
-    remaining = _relabel(_relabel(edges, "node", merges, hubs), "other", merges, hubs)
+    nearest = ends.groupBy("node").agg(first_nearby.alias("label"))
+    merges = materialize(_relabel(nearest, "label", nearest, ends), "merges")
+
+    contracted = _relabel(_relabel(edges, "node", merges, ends), "other", merges, ends)
+    return materialize(_relabel(merges, "label", components(contracted), ends), "labels")
 
-    both = merges.unionByName(_without_loops(remaining).distinct(), allowMissingColumns=True)
-    stored = materialize(both, "contraction")
-    return stored.select("node", "label").dropna(), stored.select("node", "other").dropna()
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, ends: DataFrame) -> DataFrame:
+    """Replace each node in the column by its label, if it has one.
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Replace each node in the column by its label, if it has one."""
-    by_column = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    labelled = hubs.on([column]).join(rows, by_column, "left")
+    The nodes that are frequent in the column are hubs, which are cheaper to find in ``ends``.
+    """
+    by_column = labels.selectExpr(f"node AS {column}", "label AS _new")
+    hubs = ends.selectExpr(f"node AS {column}")
+    labelled = lookup(rows, by_column, [column], "left", keys_like=hubs)
     return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _priority(column: str) -> Column:
-    return F.struct(F.xxhash64(column).alias("rank"), F.col(column).alias("node"))
-
-
-def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.filter(F.col("node") != F.col("other"))
+    return F.expr(f"struct(xxhash64({column}) AS rank, {column} AS node)")

@@ -1,123 +1,58 @@
-"""Which items occur in the same sets: frequent pairs, and centrality in the graph they form.
+"""Which items occur in the same sets, and how often.
 
 Pairs are formed only within and between chunks of bounded size, and are counted in each task before
 they are shuffled. The few largest sets, the giants, are not expanded into pairs at all. Each item
 carries a bit mask of the giants that hold it, from which their part of the result follows exactly.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventpipe.operators.fixpoint import solve
 from eventpipe.operators.itemsets import ItemSets
-from eventpipe.operators.skew import HotKeys
+from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 from eventpipe.session import shuffle_partitions
 
-_MAX_GIANTS = 8
+MAX_GIANTS = 8
 
 
 def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
-    """The pairs ``a`` < ``b`` that at least ``min_sets`` sets hold, with ``set_count`` and ``lift``."""
+    """The pairs ``a`` < ``b`` in at least ``min_sets`` sets, with ``set_count`` and ``lift``."""
     # With fewer giants than min_sets, every frequent pair also occurs outside them.
-    giants = sets.largest[: min(min_sets - 1, _MAX_GIANTS)]
-    candidates = _pair_counts(sets, giants).filter(F.col("count") >= min_sets - len(giants))
-    items = _item_totals(sets, giants).filter(F.col("sets") >= min_sets)
+    giants = sets.largest[: min(min_sets - 1, MAX_GIANTS)]
+    candidates = pair_counts(sets, giants).filter(F.col("count") >= min_sets - len(giants))
+    items = materialize(item_totals(sets, giants).filter(F.col("sets") >= min_sets), "items")
 
-    together = F.col("count") + F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
-    by_chance = F.col("a.sets").cast("double") * F.col("b.sets")
+    by_chance = F.col("of_a.sets").cast("double") * F.col("of_b.sets")
+    lift = F.col("set_count").cast("double") * sets.count() / by_chance
     return (
-        _describe_ends(candidates, items, sets)
-        .filter(together >= min_sets)
-        .select(
-            F.col("a.item").alias("a"),
-            F.col("b.item").alias("b"),
-            together.alias("set_count"),
-            (together.cast("double") * sets.count() / by_chance).alias("lift"),
-        )
-    )
-
-
-def page_rank(sets: ItemSets, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Each ``item`` that shares a set with another, with its ``partner_count`` and ``score``.
-
-    The score is the PageRank in the graph whose weights are the numbers of shared sets, and is
-    within the share ``tolerance`` of the exact value.
-    """
-    giants = sets.largest[:_MAX_GIANTS]
-    connected = _item_totals(sets, giants).filter(F.col("weight") > 0)
-    items = materialize(connected.withColumn("node", F.monotonically_increasing_id()), "items")
-    pairs = materialize(_describe_ends(_pair_counts(sets, giants), items, sets), "pairs")
-    directed = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "count"))
-
-    # One row for each combination of giants that occurs, so 256 at most.
-    classes = items.groupBy("giants").agg(F.count("*").alias("items"), F.sum("weight")).collect()
-    item_count = max(sum(size for _, size, _ in classes), 1)
-    all_weight = max(sum(weight for _, _, weight in classes), 1)
-
-    terms = _rank_equations(items, directed, giants, damping, (1 - damping) / item_count)
-    per_weight = solve(
-        terms,
-        start=damping / all_weight,
-        contraction=_contraction(damping, giants),
-        hops=2 if giants else 1,
-        tolerance=tolerance,
-    )
-    apart_in_giants = F.col("a.giants").bitwiseAND(F.col("b.giants")) == 0
-    other_partners = directed.filter(apart_in_giants).groupBy(F.col("a.node").alias("node")).count()
-    partner_count = F.coalesce("count", F.lit(0)) + _partners_in_giants(classes)
-    return (
-        items.join(per_weight, "node")
-        .join(other_partners, "node", "left")
-        .select(
-            "item",
-            partner_count.alias("partner_count"),
-            (F.col("value") * F.col("weight")).alias("score"),
-        )
+        describe_ends(candidates, items, sets)
+        .withColumn("set_count", F.expr("count + bit_count(of_a.giants & of_b.giants)"))
+        .filter(F.col("set_count") >= min_sets)
+        .select("a", "b", "set_count", lift.alias("lift"))
     )
 
 
-def _pair_counts(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
+def pair_counts(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
     """For items ``a`` < ``b``, the ``count`` of sets other than the giants that hold both."""
     chunks = sets.chunks.filter(~F.col("owner").isin([giant.owner for giant in giants]))
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = chunks.select("items", F.posexplode("items").alias("place", "a")).select(
-        "a", F.explode(later_items).alias("b")
+    pairs = chunks.selectExpr("items", "posexplode(items) AS (place, a)").selectExpr(
+        "a", "explode(slice(items, place + 2, size(items))) AS b"
     )
     if len(sets.largest) > len(giants):
         pairs = pairs.unionByName(_pairs_between_chunks(chunks))
     return pairs.groupBy("a", "b").count()
 
 
-def _pairs_between_chunks(chunks: DataFrame) -> DataFrame:
-    """Every two chunks of a set meet under a key of their own, which spreads the set over tasks."""
-    chunk, mate = F.col("chunk"), F.col("mate")
-    meetings = chunks.filter(F.col("chunk_count") > 1).withColumn(
-        "mate", F.explode(F.sequence(F.lit(0), F.col("chunk_count") - 1))
-    )
-    lower = meetings.filter(chunk < mate).select("owner", chunk, mate, "items")
-    upper = meetings.filter(chunk > mate).select(
-        "owner", mate.alias("chunk"), chunk.alias("mate"), F.col("items").alias("mate_items")
-    )
-    key = ["owner", "chunk", "mate"]
-    return (
-        lower.join(upper, key)
-        .repartition(shuffle_partitions(chunks.sparkSession), *key)
-        .select(F.explode("items").alias("one"), "mate_items")
-        .select("one", F.explode("mate_items").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    )
-
-
-def _item_totals(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
+def item_totals(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
     """Each item's number of ``sets``, total ``weight`` towards others, and mask of ``giants``."""
     bits = (F.when(F.col("owner") == giant.owner, 1 << no) for no, giant in enumerate(giants))
     return (
-        sets.chunks.select("size", F.coalesce(*bits, F.lit(0)).alias("bit"), F.explode("items"))
-        .groupBy(F.col("col").alias("item"))
+        sets.chunks.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+        .withColumn("item", F.explode("items"))
+        .groupBy("item")
         .agg(
             F.count("*").alias("sets"),
             F.sum(F.col("size") - 1).alias("weight"),
@@ -126,56 +61,29 @@ def _item_totals(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
     )
 
 
-def _describe_ends(pairs: DataFrame, items: DataFrame, sets: ItemSets) -> DataFrame:
-    """Replace ``a`` and ``b`` by structs of their rows in ``items``."""
-    popular = HotKeys.of(sets.chunks.select(F.explode("items").alias("item")), ["item"])
+def describe_ends(pairs: DataFrame, items: DataFrame, sets: ItemSets) -> DataFrame:
+    """Add ``of_a`` and ``of_b``, the two ends' rows in ``items``. Pairs that lack one drop out."""
+    details = F.struct(*items.drop("item").columns)
     for end in ("a", "b"):
-        described = items.select(F.col("item").alias(end), F.struct("*").alias("_described"))
-        joined = popular.on([end]).join(pairs, described)
-        pairs = joined.withColumn(end, F.col("_described")).drop("_described")
+        described = items.select(F.col("item").alias(end), details.alias(f"of_{end}"))
+        uses = sets.chunks.select(F.explode("items").alias(end))
+        pairs = lookup(pairs, described, [end], keys_like=uses)
     return pairs
 
 
-def _rank_equations(
-    items: DataFrame, directed: DataFrame, giants: Sequence[Row], damping: float, teleport: float
-) -> DataFrame:
-    """The terms of ``weight * x = teleport + damping * (sum of count * partner's x)``.
-
-    ``x`` is an item's score per unit of weight. A giant becomes a node that holds the mean ``x`` of
-    its items. That mean includes the item's own ``x``, which the item's divisor takes out again.
-    """
-
-    def divisor(prefix: str = "") -> Column:
-        return F.col(f"{prefix}weight") + damping * F.bit_count(f"{prefix}giants")
-
-    def terms(rows: DataFrame, node: Column, source: Column, factor: Column, base: Column):
-        return rows.select(node, source, factor, base).toDF("node", "source", "factor", "base")
-
-    zero, item = F.lit(0.0), F.col("node")
-    pair_factor = damping * F.col("count") / divisor("a.")
-    equations = terms(items, item, item, zero, teleport / divisor()).union(
-        terms(directed, F.col("a.node"), F.col("b.node"), pair_factor, zero)
+def _pairs_between_chunks(chunks: DataFrame) -> DataFrame:
+    """Every two chunks of a set meet under a key of their own, which spreads the set over tasks."""
+    key = ["owner", "low", "high"]
+    meetings = (
+        chunks.withColumn("mate", F.explode(F.expr("sequence(0, chunk_count - 1)")))
+        .filter("chunk_count > 1 AND chunk <> mate")
+        .withColumns({"low": F.least("chunk", "mate"), "high": F.greatest("chunk", "mate")})
+        .repartition(shuffle_partitions(chunks.sparkSession), *key)
+        .groupBy(*key)
+        .agg(F.collect_list("items").alias("both"))
+    )
+    return (
+        meetings.selectExpr("explode(get(both, 0)) AS one", "get(both, 1) AS others")
+        .selectExpr("one", "explode(others) AS other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
     )
-    for no, giant in enumerate(giants):
-        hub, members = F.lit(-1 - no), items.filter(F.bit_get("giants", F.lit(no)) == 1)
-        equations = (
-            equations.union(terms(items.sparkSession.range(1), hub, hub, zero, zero))
-            .union(terms(members, hub, item, F.lit(1 / giant.size), zero))
-            .union(terms(members, item, hub, damping * giant.size / divisor(), zero))
-        )
-    return equations
-
-
-def _contraction(damping: float, giants: Sequence[Row]) -> float:
-    """The most that the factors of one item's equation can add up to."""
-    smallest = min((giant.size for giant in giants), default=math.inf)
-    return damping / (1 - (1 - damping) / smallest)
-
-
-def _partners_in_giants(classes: Sequence[Row]) -> Column:
-    """How many other items share a giant with an item, which depends only on its mask."""
-    reach = {
-        mask: sum(size for other, size, _ in classes if other & mask) for mask, _, _ in classes
-    }
-    by_mask = [max(reach.get(mask, 0) - 1, 0) for mask in range(max(reach, default=0) + 1)]
-    return F.get(F.lit(by_mask), "giants")

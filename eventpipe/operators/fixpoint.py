@@ -1,21 +1,23 @@
 """An iterative solver for PageRank-like equations on an undirected graph."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.skew import HotKeys
-from eventpipe.scratch import materialize
+from eventpipe.operators.skew import SALT, HotKeys
+from eventpipe.scratch import cached, materialize
+from eventpipe.session import broadcast_limit, shuffle_partitions
 
-# Steps that run as one plan, sharing one shuffle of the terms, before the lineage is cut.
+# Steps that run as one plan before the lineage is cut and the accuracy checked.
 _STEPS_PER_CUT = 6
 _MAX_CUTS = 100
+_STATE_BYTES_PER_NODE = 32
 
 
 def solve(
-    terms: DataFrame, start: float, contraction: float, hops: int, tolerance: float
+    terms: DataFrame, node_count: int, start: float, contraction: float, hops: int, tolerance: float
 ) -> DataFrame:
     """Each ``node`` with the ``value`` that is the sum of its ``base + factor * source's value``.
 
@@ -24,28 +26,49 @@ def solve(
     begins at ``start`` above the bases, and ends when every value is provably within the share
     ``tolerance`` of the solution.
     """
-    hubs = HotKeys.of(terms, ["source"])
-    guess = F.col("base") + start
-    state = terms.filter(F.col("node") == F.col("source")).select(
-        "node", guess.alias("guess"), guess.alias("previous")
-    )
+    terms, join_sources = _lay_out(terms, node_count)
     boosts = _chebyshev_boosts(contraction ** (1 / hops))
-    for _ in range(_MAX_CUTS):
-        for boost in itertools.islice(boosts, _STEPS_PER_CUT):
-            state = _step(terms, state, hubs, boost)
-        state = materialize(state, "values")
-        if _is_accurate(state, hops / (1 - contraction), tolerance):
-            return state.select("node", "value")
+    with cached(terms):
+        # Fill the cache first, or each step of the first plan would set out to.
+        terms.count()
+        guess = F.col("base") + start
+        state = terms.filter("node = source").withColumns({"guess": guess, "previous": guess})
+        for _ in range(_MAX_CUTS):
+            for boost in itertools.islice(boosts, _STEPS_PER_CUT):
+                sources = state.selectExpr("node AS source", "guess", "previous")
+                state = _step(join_sources(sources), boost)
+            state = materialize(state, "values")
+            if _is_accurate(state, hops / (1 - contraction), tolerance):
+                return state.select("node", "value")
     raise ArithmeticError(f"No convergence within {_MAX_CUTS * _STEPS_PER_CUT} steps.")
 
 
-def _step(terms: DataFrame, state: DataFrame, hubs: HotKeys, boost: float) -> DataFrame:
+def _lay_out(
+    terms: DataFrame, node_count: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The terms, partitioned so that no step shuffles them again, and how to join values to them.
+
+    Values within the broadcast limit go to the terms of each node, and a step needs no shuffle at
+    all. More values than that are shuffled to the terms of each source, with salt on the hubs.
+    """
+    spark = terms.sparkSession
+    if node_count * _STATE_BYTES_PER_NODE <= broadcast_limit(spark):
+        by_node = terms.repartition(shuffle_partitions(spark), "node")
+        return by_node, lambda sources: by_node.join(F.broadcast(sources), "source")
+
+    hubs, key = HotKeys.of(terms, ["source"]), ["source", SALT]
+    by_source = hubs.scatter(terms).repartition(shuffle_partitions(spark), *key)
+    return by_source, lambda sources: by_source.join(
+        hubs.replicate(sources).hint("shuffle_hash"), key
+    )
+
+
+def _step(terms_with_guesses: DataFrame, boost: float) -> DataFrame:
     """Evaluate the equations at ``guess``, giving ``value``, and extrapolate the next guess.
 
     A node's own earlier guesses reach it through its term with itself, which saves a second join.
     """
-    sources = state.selectExpr("node AS source", "guess", "previous")
-    sums = hubs.join(terms, sources).groupBy("node").agg(
+    sums = terms_with_guesses.groupBy("node").agg(
         F.expr("sum(base + factor * guess) AS value"),
         F.expr("sum(base) AS base"),
         F.expr("max(guess) FILTER (WHERE node = source) AS used"),

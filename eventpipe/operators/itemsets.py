@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventpipe.operators.skew import lookup_small
-from eventpipe.scratch import cached, materialize
+from eventpipe.operators.skew import lookup
+from eventpipe.scratch import materialize
 
 CHUNK_SIZE = 256
 _LARGEST_NOTED = 16
@@ -26,26 +26,42 @@ class ItemSets:
     largest: list[Row]
 
     @classmethod
-    def of(cls, rows: DataFrame, owner: str, items: Column, chunk_size: int = CHUNK_SIZE) -> ItemSets:
+    def of(
+        cls, rows: DataFrame, owner: str, items: Column, chunk_size: int = CHUNK_SIZE
+    ) -> ItemSets:
         """Unite the ``items`` arrays of each owner's rows. Owners without any item are left out."""
-        members = rows.select(F.col(owner).alias("owner"), F.explode(items).alias("item"))
-        sizes = members.groupBy("owner").agg(F.count_distinct("item").alias("size"))
-        with cached(sizes.filter(F.col("size") > chunk_size)) as large:
-            largest = large.orderBy(F.desc("size"), "owner").take(_LARGEST_NOTED)
-            if largest:
-                sized = lookup_small(members, large, ["owner"], "left")
-            else:
-                sized = members.withColumn("size", F.lit(None).cast("bigint"))
-            chunk_count = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
-            chunks = (
-                sized.groupBy("owner", "size", F.pmod(F.xxhash64("item"), chunk_count).alias("chunk"))
-                .agg(F.sort_array(F.collect_set("item")).alias("items"))
-                .withColumns({"chunk_count": chunk_count, "size": F.coalesce("size", F.size("items"))})
-            )
-            return cls(materialize(chunks, "sets"), largest)
+        lists = rows.select(F.col(owner).alias("owner"), items.alias("items"))
+        large = materialize(_large_sets(lists, chunk_size), "sizes")
+        largest = large.orderBy(F.desc("size"), "owner").take(_LARGEST_NOTED)
+
+        # An ordinary set is gathered from whole lists, and a large one item by item.
+        pieces = "if(size IS NULL, array(items), transform(items, item -> array(item)))"
+        chunks = (
+            lookup(lists, large, ["owner"], "left")
+            .withColumn("chunk_count", F.expr(f"ifnull(ceil(size / {chunk_size}), 1)"))
+            .withColumn("piece", F.explode(F.expr(pieces)))
+            .filter("size(piece) > 0")
+            .withColumn("chunk", F.pmod(F.xxhash64("piece"), "chunk_count"))
+            .groupBy("owner", "size", "chunk_count", "chunk")
+            .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("piece")))).alias("items"))
+            .withColumn("size", F.coalesce("size", F.size("items")))
+        )
+        return cls(materialize(chunks, "sets"), [row for row in largest if row.size > chunk_size])
 
     def count(self) -> Column:
         """The number of sets, as a scalar subquery."""
         is_whole = F.col("chunk_count") == 1
         in_chunks = F.count_distinct(F.when(~is_whole, F.col("owner")))
         return self.chunks.agg(F.count_if(is_whole) + in_chunks).scalar()
+
+
+def _large_sets(lists: DataFrame, chunk_size: int) -> DataFrame:
+    """The ``size`` of the sets whose lists together, with repeats, are longer than a chunk."""
+    lengths = lists.groupBy("owner").agg(F.sum(F.size("items")).alias("length"))
+    owners = materialize(lengths.filter(F.col("length") > chunk_size), "owners")
+    return (
+        lookup(lists, owners, ["owner"], "left_semi")
+        .select("owner", F.explode("items").alias("item"))
+        .groupBy("owner")
+        .agg(F.count_distinct("item").alias("size"))
+    )

@@ -1,4 +1,4 @@
-"""A few Jaccard-similar neighbours for every set, without comparing all the sets that share an item.
+"""A few Jaccard-similar neighbours for every set, without comparing all that share an item.
 
 Sets meet in buckets. Each bucket nominates a handful of members, and its other members are compared
 with only those, so even a bucket that holds a third of all sets costs linear time.
@@ -7,17 +7,17 @@ Short sets are handled exactly. A bucket is a subset large enough to make two se
 smallest members are the best partners that it has for anyone: none are missed by nominating them.
 
 Long sets have too many subsets and meet in MinHash bands instead. A set for which the nominees do
-not suffice is then compared with the rest of its buckets.
+not suffice is then compared with the other, differing sets in its buckets.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.aggregates import top_per_group
 from eventpipe.operators.itemsets import ItemSets
-from eventpipe.operators.skew import lookup
+from eventpipe.operators.skew import HotKeys, lookup
 from eventpipe.scratch import materialize
 
 MAX_SHORT_SIZE = 12
@@ -37,43 +37,36 @@ def neighbours(sets: ItemSets, threshold: float, count: int, min_size: int = 1)
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     # Candidates travel as hashes of their owners; every result is checked on the real sets.
     chunks = sets.chunks.filter(F.col("size") >= min_size).withColumn("id", F.xxhash64("owner"))
-    asking, offering = _band_members(chunks, threshold)
-    band_nominees = _nominees(offering, [F.xxhash64("id", "bucket")], count + 1)
-
-    candidates = _subset_candidates(chunks, threshold, count).unionByName(
-        _band_candidates(asking, band_nominees, threshold)
-    )
-    found = materialize(_verified(candidates, chunks, threshold), "neighbours")
-
-    crowded = offering.groupBy("bucket").count().filter(F.col("count") > count + 1)
-    if not crowded.isEmpty():
-        satisfied = found.groupBy("id").count().filter(F.col("count") >= count)
-        wanting = asking.join(satisfied, "id", "left_anti")
-        rest = _as_other(lookup(offering, crowded, ["bucket"], "left_semi"))
-        more = _verified(_band_candidates(wanting, rest, threshold), chunks, threshold)
+    in_bands = _band_members(chunks, threshold)
+    members = _subset_members(chunks, threshold).unionByName(in_bands)
+
+    def similar_among(asking: DataFrame, offering: DataFrame) -> DataFrame:
+        candidates = materialize(_candidates(asking, offering, threshold, count), "candidates")
+        return _verified(candidates, chunks, threshold)
+
+    # One more than is asked for, as a nominee cannot be its own neighbour.
+    preference = [F.expr("if(overlap IS NULL, 0, size)"), F.xxhash64("id", "bucket")]
+    nominees = top_per_group(members.filter("offers"), ["bucket"], preference, count + 1)
+    found = materialize(similar_among(members.filter("asks"), nominees), "neighbours")
+
+    open_buckets = _open_buckets(in_bands, found, count)
+    if not open_buckets.isEmpty():
+        remaining = lookup(in_bands, open_buckets, ["bucket"], "left_semi")
+        # Equal sets can stand in for each other, so a few of each kind are enough.
+        kinds = top_per_group(remaining.filter("offers"), ["bucket", "content"], ["id"], count + 1)
+        more = similar_among(_wanting(remaining, found, count), kinds)
         found = found.unionByName(more).distinct()
 
     best = top_per_group(found, ["owner"], [F.desc("similarity"), "other"], count)
     return best.select("owner", "other", "similarity")
 
 
-def _subset_candidates(chunks: DataFrame, threshold: float, count: int) -> DataFrame:
-    """For each short set ``count`` short sets that are sure to be similar, or all that are."""
-    members = _subset_members(chunks, threshold)
-    nominees = _nominees(members, ["size", F.xxhash64("id", "bucket")], count + 1)
-    at_least = _jaccard(F.col("overlap"))
-    similar = (
-        lookup(members, nominees, ["bucket"])
-        .filter((F.col("id") != F.col("other_id")) & (at_least >= threshold))
-        .groupBy("id", "other_id")
-        .agg(F.max(at_least).alias("at_least"))
-    )
-    best = top_per_group(similar, ["id"], [F.desc("at_least"), "other_id"], count)
-    return best.select("id", "other_id")
-
-
 def _subset_members(chunks: DataFrame, threshold: float) -> DataFrame:
-    """One row for each subset that a short set could have in common with a similar set."""
+    """A short set is a member of one bucket for each subset that it could share with a similar set.
+
+    Members are rows of the set's ``id`` and ``size``, the ``bucket``, the ``overlap`` that the
+    bucket guarantees, and whether the set ``asks`` for partners there and ``offers`` itself.
+    """
     masks_by_size = [
         [mask for mask in range(1, 2**size) if mask.bit_count() / size >= threshold]
         for size in range(1, MAX_SHORT_SIZE + 1)
@@ -84,46 +77,66 @@ def _subset_members(chunks: DataFrame, threshold: float) -> DataFrame:
     )
     return (
         chunks.filter(F.col("size") <= MAX_SHORT_SIZE)
-        .select("id", "size", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+        .selectExpr("id", "size", "transform(items, item -> xxhash64(item)) AS hashes")
         .withColumn("mask", F.explode(F.get(masks, F.size("hashes") - 1)))
-        .selectExpr("id", "size", "bit_count(mask) AS overlap", f"{chosen} AS bucket")
+        .selectExpr("id", "size", f"{chosen} AS bucket", "bit_count(mask) AS overlap")
+        .selectExpr("*", "true AS asks", "true AS offers", "NULL AS content")
     )
 
 
-def _band_members(chunks: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The buckets in which sets ask for partners, and those in which they offer themselves.
+def _band_members(chunks: DataFrame, threshold: float) -> DataFrame:
+    """Members of MinHash buckets, which guarantee no overlap, with a hash of their ``content``.
 
-    Each band has a bucket of long sets, which all sets ask, and one of short sets, which only long
-    sets ask. Sets too small to resemble a long one take no part.
+    Each band has a bucket where long sets offer themselves to all, and one where short sets offer
+    themselves to long ones. Sets take part only where their size allows a match.
     """
     band_length = max(math.floor(math.log(_BAND_HIT_RATE, threshold)), 1)
     band_count = math.ceil(math.log(_MISS_RATE, 1 - threshold**band_length))
-    minima = (F.min(F.xxhash64("hash", "band", F.lit(no))) for no in range(band_length))
-    bands = materialize(
+    minima = (F.expr(f"min(xxhash64(hash, band, {no}))") for no in range(band_length))
+    signatures = (
         chunks.filter(F.col("size") / (MAX_SHORT_SIZE + 1) >= threshold)
-        .select("id", "size", F.explode("items").alias("item"))
-        .select("id", "size", F.xxhash64("item").alias("hash"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count))))
+        .selectExpr("id", "size", "explode(items) AS item")
+        .selectExpr("id", "size", "xxhash64(item) AS hash")
+        .selectExpr("*", f"explode(sequence(1, {band_count})) AS band")
         .groupBy("id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("signature")),
-        "bands",
+        .agg(F.xxhash64(*minima).alias("signature"), F.bit_xor("hash").alias("content"))
+    )
+    of_long_sets, is_long = F.col("of_long_sets"), F.col("size") > MAX_SHORT_SIZE
+    can_match_short = MAX_SHORT_SIZE / F.col("size") >= threshold
+    return (
+        materialize(signatures, "bands")
+        .withColumn("of_long_sets", F.explode(F.lit([True, False])))
+        .select(
+            "id",
+            "size",
+            F.xxhash64("signature", of_long_sets).alias("bucket"),
+            F.lit(None).cast("int").alias("overlap"),
+            (of_long_sets | (is_long & can_match_short)).alias("asks"),
+            (of_long_sets == is_long).alias("offers"),
+            "content",
+        )
     )
-    is_long = F.col("size") > MAX_SHORT_SIZE
-
-    def in_bucket(rows: DataFrame, of_long_sets: Column) -> DataFrame:
-        return rows.select("id", "size", F.xxhash64("signature", of_long_sets).alias("bucket"))
-
-    asking = in_bucket(bands, F.lit(True)).union(in_bucket(bands.filter(is_long), F.lit(False)))
-    return asking, in_bucket(bands, is_long)
 
 
-def _band_candidates(asking: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    at_most = _jaccard(F.least("size", "other_size"))
+def _candidates(asking: DataFrame, offering: DataFrame, threshold: float, count: int) -> DataFrame:
+    """For each ``id``, ``count`` partners that are sure to be similar, or else all that may be."""
+    # The optimizer does not see how many buckets a set has, and might broadcast them unless told.
+    others = offering.selectExpr("bucket", "id AS other_id", "size AS other_size").hint("merge")
+    best_case = _jaccard(F.coalesce("overlap", F.least("size", "other_size")))
+    surer_ones = (
+        Window.partitionBy("id")
+        .orderBy(F.desc_nulls_last("at_least"), "other_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        lookup(asking, others, ["bucket"])
-        .filter((F.col("id") != F.col("other_id")) & (at_most >= threshold))
+        HotKeys.of(asking, ["bucket"])
+        .join(asking, others)
+        .filter((F.col("id") != F.col("other_id")) & (best_case >= threshold))
+        .groupBy("id", "other_id")
+        .agg(F.max(_jaccard(F.col("overlap"))).alias("at_least"))
+        .withColumn("sure_before", F.count("at_least").over(surer_ones))
+        .filter(F.col("sure_before") < count)
         .select("id", "other_id")
-        .distinct()
     )
 
 
@@ -134,7 +147,7 @@ def _verified(candidates: DataFrame, chunks: DataFrame, threshold: float) -> Dat
     )
     shared = F.sum(F.size(F.array_intersect("items", "other_items")))
     return (
-        lookup(materialize(candidates, "candidates"), others, ["other_id"])
+        lookup(candidates, others, ["other_id"])
         .join(chunks, "id")
         .groupBy("id", "owner", "other", "size", "other_size")
         .agg(_jaccard(shared).alias("similarity"))
@@ -143,12 +156,17 @@ def _verified(candidates: DataFrame, chunks: DataFrame, threshold: float) -> Dat
     )
 
 
-def _nominees(members: DataFrame, order_by: list[Column | str], count: int) -> DataFrame:
-    return _as_other(top_per_group(members, ["bucket"], order_by, count))
+def _open_buckets(members: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The buckets with more offers than nominees in which a set still lacks neighbours."""
+    offers = members.filter("offers").groupBy("bucket").count()
+    asked = _wanting(members, found, count).select("bucket").distinct()
+    crowded = offers.filter(F.col("count") > count + 1)
+    return materialize(crowded.join(asked, "bucket").select("bucket"), "buckets")
 
 
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.selectExpr("bucket", "id AS other_id", "size AS other_size")
+def _wanting(members: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    satisfied = found.groupBy("id").count().filter(F.col("count") >= count)
+    return members.filter("asks").join(satisfied, "id", "left_anti")
 
 
 def _jaccard(shared: Column) -> Column:

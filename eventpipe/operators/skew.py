@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.aggregates import frequent_items
-from eventpipe.session import shuffle_partitions
+from eventpipe.session import shuffle_partitions, will_be_broadcast
 
 SALT = "_salt"
 MAX_HOT_KEYS = 128
@@ -47,10 +47,6 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def on(self, key: Sequence[str]) -> HotKeys:
-        """The same hot values, to be looked for in other columns of the same types."""
-        return HotKeys(key, self.hashes)
-
     def matches(self) -> Column:
         """Whether a row has a hot key."""
         return F.xxhash64(*self.key).isin(list(self.hashes))
@@ -70,17 +66,30 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """As `lookup`, for callers that use the same hot keys more than once."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A salted join cannot keep unmatched table rows, as {how!r} would.")
+        """Join on the key, with salt on the hot values."""
         if not self:
             return rows.join(table, list(self.key), how)
         return self.scatter(rows).join(self.replicate(table), [*self.key, SALT], how).drop(SALT)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose key may be skewed to a table of any size that has few rows per key."""
-    return HotKeys.of(rows, key).join(rows, table, how)
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows whose key may be skewed to a table of any size that has few rows per key.
+
+    If Spark is going to broadcast the table, the rows stay where they are and need no salt.
+    Otherwise the hot keys are looked for in the rows, or in ``keys_like`` if the caller has other
+    rows with the same hot keys that are cheaper to read.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A salted join cannot keep unmatched table rows, as {how!r} would.")
+    if will_be_broadcast(table):
+        return rows.join(table, list(key), how)
+    return HotKeys.of(rows if keys_like is None else keys_like, key).join(rows, table, how)
 
 
 def lookup_small(

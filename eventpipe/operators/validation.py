@@ -1,5 +1,7 @@
 """Validation of JSON bodies against a schema of required fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,43 +11,49 @@ from eventpipe.operators.codec import decode_json
 
 MALFORMED = "body:malformed"
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-
 
 def validate(rows: DataFrame, body: str, schema: record.Schema = record.POSTED) -> DataFrame:
-    """Add the schema's fields, ``accepted`` and ``errors`` to rows with JSON in column ``body``.
+    """Add the schema's fields, ``errors`` and ``accepted`` to rows with JSON in column ``body``.
 
     A text field takes a string or a number. An integer field takes a whole number, quoted or not,
     that fits its type. Unknown fields are ignored. ``errors`` is ``body:malformed``, or the sorted,
     comma-separated ``FIELD:missing`` and ``FIELD:type`` findings, and is empty for a valid body.
     """
-    texts = decode_json(rows, F.col(body), dict.fromkeys(schema, "string"), keep=rows.columns)
-    values = {
-        name: _text_value(name, body) if data_type == "string" else _integer_value(name, data_type)
-        for name, data_type in schema.items()
-    }
-    findings = [
-        F.when(F.isnull(name), f"{name}:missing").when(F.isnull(values[name]), f"{name}:type")
+    text_fields = [name for name, data_type in schema.items() if data_type == "string"]
+    values = {name: _value_sql(name, data_type) for name, data_type in schema.items()}
+    findings = ", ".join(
+        f"CASE WHEN `{name}` IS NULL THEN '{name}:missing'"
+        f" WHEN {values[name]} IS NULL THEN '{name}:type' END"
         for name in sorted(schema, key=lambda name: f"{name}:")
-    ]
-    errors = F.when(F.col("malformed"), MALFORMED).otherwise(F.concat_ws(",", *findings))
-    return texts.select(
-        *rows.columns,
-        *(value.alias(name) for name, value in values.items()),
-        errors.alias("errors"),
-    ).withColumn("accepted", F.col("errors") == "")
-
-
-def _integer_value(name: str, data_type: str) -> Column:
-    text = F.col(name)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
-
-
-def _text_value(name: str, body: str) -> Column:
-    """The field's text, or null if it is the JSON spelling of a boolean, an array or an object.
-
-    A string can look like one of those. Only then is the body read again to see which it is.
+    )
+    return (
+        decode_json(rows, F.col(body), dict.fromkeys(schema, "string"), keep=rows.columns)
+        .withColumn("_typed", _typed_if_in_doubt(body, text_fields))
+        .selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            *(f"{value} AS `{name}`" for name, value in values.items()),
+            f"if(malformed, '{MALFORMED}', concat_ws(',', {findings})) AS errors",
+        )
+        .withColumn("accepted", F.col("errors") == "")
+    )
+
+
+def _value_sql(name: str, data_type: str) -> str:
+    """The field's value, from its JSON text, or null if that does not fit the type."""
+    if data_type == "string":
+        is_unfit = f"schema_of_variant(_typed.`{name}`) RLIKE '^(BOOLEAN|ARRAY|OBJECT)'"
+        return f"if({is_unfit}, NULL, `{name}`)"
+    return rf"if(`{name}` RLIKE r'\A[+-]?[0-9]+\z', try_cast(`{name}` AS {data_type}), NULL)"
+
+
+def _typed_if_in_doubt(body: str, fields: Sequence[str]) -> Column:
+    """The fields as variants, which know their JSON types, or null if no type is in doubt.
+
+    As text, a boolean, array or object looks like a string with the same characters. Only the few
+    bodies with such a text are parsed a second time.
     """
-    text = F.col(name)
-    doubtful = text.startswith("[") | text.startswith("{") | text.isin("true", "false")
-    return F.when(~doubtful, text).when(doubtful & jsontext.holds_string(F.col(body), name), text)
+    doubts = (
+        f"left(`{name}`, 1) IN ('[', '{{') OR `{name}` IN ('true', 'false')" for name in fields
+    )
+    typed = jsontext.parse_object(F.col(body), dict.fromkeys(fields, "variant"))
+    return F.when(F.expr(" OR ".join(doubts) or "false"), typed)

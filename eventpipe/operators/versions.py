@@ -22,10 +22,11 @@ def versions(
     hot = HotKeys.of(states, [key])
     history = _runs(states.filter(~hot.matches()), [key], time, tiebreak)
     if hot:
-        # Range bounds are sampled, so the slices are stored before two plans rely on them.
         in_order = states.filter(hot.matches()).repartitionByRange(key, time, tiebreak)
-        sliced = materialize(in_order.withColumn("slice", F.spark_partition_id()), "slices")
-        history = history.unionByName(_join_up(_runs(sliced, [key, "slice"], time, tiebreak), key))
+        sliced = in_order.withColumn("slice", F.spark_partition_id())
+        # Range bounds are sampled, so the runs are stored before several plans rely on them.
+        slice_runs = materialize(_runs(sliced, [key, "slice"], time, tiebreak), "runs")
+        history = history.unionByName(_join_up(slice_runs, key))
     return history.select(key, "version_no", "state.*", "valid_from", "valid_to", "row_count")
 
 

@@ -15,7 +15,12 @@ from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
 from eventpipe.sources.archives import event_number
 
-COMPACTED = {"object_key": "string", "stored_at": "timestamp", "stored_day": "date", "body": "string"}
+COMPACTED = {
+    "object_key": "string",
+    "stored_at": "timestamp",
+    "stored_day": "date",
+    "body": "string",
+}
 
 
 class IncompleteCopyError(RuntimeError):
@@ -67,9 +72,9 @@ def unarchived(messages: DataFrame, bodies: DataFrame) -> DataFrame:
         *record.MESSAGE_ID,
         "msg_time",
         F.octet_length("msg_value").cast("bigint").alias("payload_bytes"),
-        digest(F.col("msg_value")).alias("digest"),
+        digest("msg_value").alias("digest"),
     )
-    stored = bodies.select(digest(F.col("body")).alias("digest")).distinct()
+    stored = bodies.select(digest("body").alias("digest")).distinct()
     return lookup(sent, stored, ["digest"], "left_anti").drop("digest")
 
 

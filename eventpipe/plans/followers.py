@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from eventpipe.functions.counts import true_count
 from eventpipe.operators.aggregates import top_per_group
 from eventpipe.operators.running import with_running
-from eventpipe.operators.skew import HotKeys
+from eventpipe.operators.skew import lookup
 
 LEADERS = {"category": "string", "position": "int", "unique_id": "string", "follower_count": "int"}
 
-# An estimated quantile is off by at most one in this many positions.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes about 400 kB and misplaces a value by about 0.02% of all.
+_QUANTILE_SKETCH_SIZE = 2**14
 
 
 def leaders(pins: DataFrame, count: int) -> DataFrame:
@@ -35,8 +35,9 @@ def ranking(pins: DataFrame) -> DataFrame:
         (F.col("below") / F.col("total")).alias("share_below"),
     )
     # A count that is common among pins is common among rows, which are cheaper to sample.
-    common_counts = HotKeys.of(pins.filter(F.isnotnull("follower_count")), ["follower_count"])
-    return common_counts.join(best, ranks).select("unique_id", *ranks.columns)
+    counted = pins.filter(F.isnotnull("follower_count"))
+    ranked = lookup(best, ranks, ["follower_count"], keys_like=counted)
+    return ranked.select("unique_id", *ranks.columns)
 
 
 def percentiles(pins: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -60,15 +61,20 @@ def percentiles(pins: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> Data
 
 
 def estimated_quantiles(raw_pins: DataFrame) -> DataFrame:
-    """Percentiles 1 to 99 of the true follower counts, estimated in one pass."""
-    fractions = F.lit([percent / 100 for percent in range(1, 100)])
+    """Percentiles 1 to 99 of the true follower counts, estimated in one pass.
+
+    ``percentile_approx`` would round the largest counts to doubles; the sketch keeps them whole.
+    """
     counts = raw_pins.select(true_count(F.col("follower_count")).alias("followers"))
+    fractions = F.expr(f"array({', '.join(f'{percent}e-2' for percent in range(1, 100))})")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", fractions)
     return (
         counts.agg(
-            F.percentile_approx("followers", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_bigint("followers", _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.count("followers").alias("value_count"),
         )
-        .select(F.posexplode("quantiles").alias("percentile", "follower_count"), "value_count")
+        .filter("value_count > 0")
+        .select(F.posexplode(quantiles).alias("percentile", "follower_count"), "value_count")
         .withColumn("percentile", F.col("percentile") + 1)
     )
 
@@ -79,7 +85,7 @@ def _greatest_count(pins: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _cumulative_histogram(pins: DataFrame, group: Sequence[str], counting: str = "*") -> DataFrame:
-    """Per group and follower count: its ``count``, the count ``below`` it and the group's ``total``."""
+    """Each follower count of a group, with its ``count``, those ``below`` and the ``total``."""
     histogram = pins.groupBy(*group, "follower_count").agg(F.count(counting).alias("count"))
     running = with_running(histogram, group, ["follower_count"], F.col("count"), F.sum)
     return running.withColumn("below", F.coalesce("before", F.lit(0)))

@@ -32,7 +32,7 @@ def load_date(stored_at: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """A clean table with a folder per load date, which also keeps the dates of its finished runs."""
+    """A clean table with a folder per load date, which also keeps the dates of finished runs."""
 
     spark: SparkSession
     path: str

@@ -32,7 +32,7 @@ def republish(raw_pins: DataFrame, topic: Topic) -> None:
 
 def rejection_reasons(requests: DataFrame) -> DataFrame:
     """For each day and error, how many requests had it and what share of the day's they are."""
-    # Every request also counts under the empty reason, which gives the day's total in the same pass.
+    # Every request also counts under the empty reason, which gives the day's total in one pass.
     reasons = F.array_union(F.split("errors", ","), F.array(F.lit("")))
     counts = (
         validate(requests, "body")

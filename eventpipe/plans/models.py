@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.functions.text import words
+from eventpipe.functions.text import letter_runs
 from eventpipe.scratch import materialize
 
 # Words are hashed to this many codes before they are gathered, which bounds the size of any pin.
@@ -32,15 +32,15 @@ class Predictions(NamedTuple):
 def predict_categories(pins: DataFrame, max_categories: int = 500) -> Predictions:
     """Propose a category for every pin with naive Bayes, and measure it on held-out pins.
 
-    Each pin gets a ``role`` (train, test or unlabelled) and a ``predicted_category``. Categories are
-    free text, so the model's size is bounded by letting it choose among the most common ones.
+    Each pin gets a ``role`` (train, test or unlabelled) and a ``predicted_category``. Categories
+    are free text, so the model's size is bounded by letting it choose among the most common ones.
     """
     role = (
         F.when(F.isnull("category"), "unlabelled")
         .when(F.right("unique_id", F.lit(1)).isin(_HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
-    documents = _vectors(_documents(pins), _CLASSIFIER_FEATURES).withColumn("role", role)
+    documents = _documents(pins, _CLASSIFIER_FEATURES).withColumn("role", role)
     training = documents.filter(F.col("role") == "train")
     by_size = training.groupBy("category").count().orderBy(F.desc("count"), "category")
     categories = [row.category for row in by_size.take(max_categories)]
@@ -63,39 +63,32 @@ def predict_categories(pins: DataFrame, max_categories: int = 500) -> Prediction
 
 def find_themes(pins: DataFrame, count: int = 40) -> DataFrame:
     """Give every pin a ``theme`` below ``count``, by k-means on its TF-IDF weighted words."""
-    documents = _documents(pins)
+    documents = _documents(pins, _THEME_FEATURES)
     pin_count = documents.count()
     if pin_count == 0:
         return documents.select("unique_id", "category", F.lit(0).alias("theme"))
 
+    rarity = IDF(minDocFreq=2, inputCol="features", outputCol="weighted").fit(documents)
+    scaling = Normalizer(inputCol="weighted", outputCol="direction")
+    k_means = KMeans(featuresCol="direction", predictionCol="theme", k=count, maxIter=10, seed=0)
+
     # k-means seeds itself by partition and position, so both are made to depend on the data alone.
     tasks = max(pin_count // _PINS_PER_TASK, _MIN_TASKS)
     laid_out = documents.repartition(tasks, "unique_id").sortWithinPartitions("unique_id")
-    rarity = IDF(minDocFreq=2, inputCol="features", outputCol="weighted").fit(
-        _vectors(documents, _THEME_FEATURES)
-    )
-
-    def directions(rows: DataFrame) -> DataFrame:
-        weighted = rarity.transform(_vectors(rows, _THEME_FEATURES))
-        return Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)
-
-    k_means = KMeans(featuresCol="direction", predictionCol="theme", k=count, maxIter=10, seed=0)
-    themed = k_means.fit(directions(laid_out)).transform(directions(documents))
+    model = k_means.fit(scaling.transform(rarity.transform(laid_out)))
+    themed = model.transform(scaling.transform(rarity.transform(documents)))
     return themed.select("unique_id", "category", "theme")
 
 
-def _documents(pins: DataFrame) -> DataFrame:
-    """One row per pin, with its first category and the ``codes`` of the words in all its rows."""
+def _documents(pins: DataFrame, size: int) -> DataFrame:
+    """One row per pin: its first category, and the words of all its rows as hashed ``features``."""
+    text = F.lower(F.concat_ws(" ", *record.DESCRIPTIVE_FIELDS))
     code = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(_WORD_CODES)))
-    documents = (
+    coded = (
         pins.filter(F.isnotnull("unique_id"))
-        .withColumn("word", F.explode_outer(words(*record.DESCRIPTIVE_FIELDS)))
+        .withColumn("word", F.explode_outer(letter_runs(text)))
         .groupBy("unique_id")
         .agg(F.min("category").alias("category"), F.collect_set(code).alias("codes"))
     )
-    return materialize(documents, "documents")
-
-
-def _vectors(documents: DataFrame, size: int) -> DataFrame:
     hashing = HashingTF(inputCol="codes", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(documents)
+    return materialize(hashing.transform(coded).drop("codes"), "documents")

@@ -8,6 +8,8 @@ from eventpipe.functions.counts import standard_count, true_count
 from eventpipe.functions.text import empty_as_null
 from eventpipe.operators.aggregates import max_followers, top_per_group
 from eventpipe.operators.cleaning import clean
+from eventpipe.operators.skew import lookup
+from eventpipe.scratch import materialize
 
 _FREE_TEXT = ["title", "description", "tag_list", "image_src"]
 
@@ -21,21 +23,20 @@ def cleaning_effect(raw_pins: DataFrame) -> DataFrame:
 
 
 def _field_fates(name: str) -> Column:
-    raw = F.col("raw")[name]
-
-    def count_of(text: str | None) -> Column:
+    def count_of(text: str | None) -> str:
         can_occur = text is not None and record.POSTED[name] == "string"
-        return F.count_if(raw == text) if can_occur else F.lit(0).cast("bigint")
+        return f"count_if(raw.{name} = '{text}')" if can_occur else "0L"
 
     empty, placeholder = count_of(""), count_of(record.PLACEHOLDERS.get(name))
-    present, kept = F.count(raw), F.count(record.STORED_NAMES.get(name, name))
-    return F.struct(
-        F.lit(name).alias("field_name"),
-        (F.count("*") - present).alias("null_count"),
-        empty.alias("empty_count"),
-        placeholder.alias("placeholder_count"),
-        (present - empty - placeholder - kept).alias("lost_count"),
-        kept.alias("kept_count"),
+    present, kept = f"count(raw.{name})", f"count({record.stored_name(name)})"
+    return F.expr(
+        f"""struct(
+            '{name}' AS field_name,
+            count(*) - {present} AS null_count,
+            {empty} AS empty_count,
+            {placeholder} AS placeholder_count,
+            {present} - {empty} - {placeholder} - {kept} AS lost_count,
+            {kept} AS kept_count)"""
     )
 
 
@@ -60,10 +61,23 @@ def follower_losses(raw_pins: DataFrame) -> DataFrame:
 
 
 def filler_candidates(pins: DataFrame, per_field: int = 20) -> DataFrame:
-    """The texts that the most pins share across categories, which are likely to be filler."""
-    shared = (
+    """The texts that the most pins share across categories, which are likely to be filler.
+
+    Nearly all texts occur in one category only. A first pass over hashes rules those out.
+    """
+    values = (
         pins.unpivot(["unique_id", "category"], _FREE_TEXT, "field_name", "field_value")
         .filter(F.isnotnull("field_value"))
+        .withColumn("value_hash", F.xxhash64("field_name", "field_value"))
+    )
+    widespread = (
+        values.filter(F.isnotnull("category"))
+        .groupBy("value_hash")
+        .agg(F.expr("min(xxhash64(category)) <> max(xxhash64(category)) AS in_several"))
+        .filter("in_several")
+    )
+    shared = (
+        lookup(values, materialize(widespread, "hashes"), ["value_hash"], "left_semi")
         .groupBy("field_name", "field_value")
         .agg(
             F.count_distinct("unique_id").alias("pin_count"),
@@ -100,7 +114,7 @@ def table_checks(pins: DataFrame) -> DataFrame:
 
 
 def pending_downloads(pins: DataFrame) -> DataFrame:
-    """The images that some pin waits for and none has fetched, with the number and reach of pins."""
+    """The images that pins wait for and none has fetched, with those pins' number and reach."""
     return (
         pins.filter(F.isnotnull("image_src"))
         .groupBy("image_src")

@@ -1,8 +1,5 @@
 """Reports on pins that were posted more than once. They read raw records."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +29,22 @@ def latest_pins(raw_pins: DataFrame) -> DataFrame:
         F.count("*").alias("posting_count"),
     )
     origin = ["event_no", "archived_at", "posting_count"]
-    return clean(newest, keep=origin).select(*record.CLEAN, *origin)
+    # The id is clean already. Left alone, it keeps the rows partitioned for a later join on it.
+    return clean(newest, keep=["unique_id", *origin]).select(*record.CLEAN, *origin)
 
 
 def most_complete_pins(raw_pins: DataFrame) -> DataFrame:
     """Each pin with the newest known value of every column, and how many gaps that filled."""
-    recency = F.struct(*POSTING_ORDER)
-    gaps = reduce(add, (F.isnull(name).cast("int") for name in DETAILS))
+    gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in DETAILS))
+    newest_known = (
+        F.expr(f"max_by({name}, recency) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in DETAILS
+    )
     return (
         clean(raw_pins.filter(has_id()), keep=POSTING_ORDER)
+        .withColumn("recency", F.struct(*POSTING_ORDER))
         .groupBy("unique_id")
-        .agg(
-            F.max_by(gaps, recency).alias("gaps_in_newest"),
-            *(F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name) for name in DETAILS),
-        )
+        .agg(F.max_by(gaps, "recency").alias("gaps_in_newest"), *newest_known)
         .select(*record.CLEAN, (F.col("gaps_in_newest") - gaps).alias("filled_columns"))
     )
 
@@ -55,8 +54,8 @@ def conflicting_ids(raw_pins: DataFrame) -> DataFrame:
     variants = clean(raw_pins.filter(has_id())).groupBy(*record.CLEAN).count()
 
     def disagrees(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
+        partly_null = f"count({name}) BETWEEN 1 AND count(*) - 1"
+        return F.expr(f"min({name}) <> max({name}) OR {partly_null}")
 
     disputed = (F.when(disagrees(name), name) for name in sorted(DETAILS))
     return (

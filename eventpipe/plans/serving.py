@@ -33,8 +33,9 @@ def refresh(archive: Archive, serving: Table, read_count: CountReading = standar
 
 def preview_refresh(archive: Archive, served: DataFrame) -> DataFrame:
     """How many rows of each category `refresh` would keep, add and remove, counting every copy."""
+    digest = row_digest(record.CLEAN).alias("digest")
     old, new = (
-        rows.select("category", row_digest(record.CLEAN).alias("digest"), F.lit(is_new).alias("new"))
+        rows.select("category", digest, F.lit(is_new).alias("new"))
         for rows, is_new in ((served, False), (serving_rows(archive), True))
     )
     copies = (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventpipe.functions.text import tags
 from eventpipe.functions.utc import utc_week
 from eventpipe.operators.aggregates import top_per_group
-from eventpipe.operators.cooccurrence import frequent_pairs, page_rank
+from eventpipe.operators.centrality import page_rank
+from eventpipe.operators.cooccurrence import frequent_pairs
 from eventpipe.operators.itemsets import ItemSets
 from eventpipe.operators.similarity import neighbours
 from eventpipe.plans.reposts import has_id
@@ -15,7 +16,7 @@ from eventpipe.plans.reposts import has_id
 def top_tags(pins: DataFrame, count: int = 10) -> DataFrame:
     """The tags that the most pins use in each category, and the share of its pins that do."""
     # Every pin also gets the empty tag. It ranks first and carries the category's total.
-    with_total = F.array_prepend(tags(F.col("tag_list")), "")
+    with_total = F.array_prepend(tags("tag_list"), "")
     users = (
         pins.filter(F.isnotnull("unique_id"))
         .withColumn("tag", F.explode(with_total))
@@ -32,11 +33,11 @@ def top_tags(pins: DataFrame, count: int = 10) -> DataFrame:
 
 
 def trending(raw_pins: DataFrame, count: int = 10) -> DataFrame:
-    """For each week but the table's first, the tags that gained the most pins on the week before."""
+    """For each week but the first, the tags that gained the most pins on the week before."""
     weekly = (
         raw_pins.filter(has_id())
         .withColumn("week_start", utc_week("archived_at"))
-        .withColumn("tag", F.explode(tags(F.col("tag_list"))))
+        .withColumn("tag", F.explode(tags("tag_list")))
         .groupBy("week_start", "tag")
         .agg(F.count_distinct("unique_id").alias("pin_count"))
     )
@@ -52,7 +53,7 @@ def trending(raw_pins: DataFrame, count: int = 10) -> DataFrame:
 
 
 def affinities(pins: DataFrame, min_pins: int = 5) -> DataFrame:
-    """The pairs of tags that at least ``min_pins`` pins use together, and their lift over chance."""
+    """The pairs of tags that at least ``min_pins`` pins use together, and their lift."""
     return frequent_pairs(_tag_sets(pins), min_pins).toDF("tag_a", "tag_b", "pin_count", "lift")
 
 
@@ -70,4 +71,4 @@ def related(
 
 
 def _tag_sets(pins: DataFrame) -> ItemSets:
-    return ItemSets.of(pins.filter(F.isnotnull("unique_id")), "unique_id", tags(F.col("tag_list")))
+    return ItemSets.of(pins.filter(F.isnotnull("unique_id")), "unique_id", tags("tag_list"))

@@ -40,7 +40,8 @@ def anomalies(raw_pins: DataFrame, factor: int = 2) -> DataFrame:
     and neither is the table's first week.
     """
     # Each day's count is handed on to the next seven days, which also creates the empty days.
-    handed_on = _per_day(raw_pins).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_WEEK))))
+    days_ahead = F.sequence(F.lit(0), F.lit(_WEEK))
+    handed_on = _per_day(raw_pins).withColumn("ahead", F.explode(days_ahead))
     own = F.when(F.col("ahead") == 0, F.col("pin_count")).otherwise(0)
     days = handed_on.groupBy("category", F.date_add("event_day", "ahead").alias("event_day")).agg(
         F.sum(own).alias("pin_count"), F.sum(F.col("pin_count") - own).alias("past_week")

@@ -17,7 +17,8 @@ def archive_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARCHIVE_TOPIC_EVENTS_SQL = rf"""
-    SELECT regexp_replace(coalesce(payload, ''), '[\r\n]', ' ', 'g') AS payload FROM {sql.MESSAGES}"""
+    SELECT regexp_replace(coalesce(payload, ''), '[\r\n]', ' ', 'g') AS payload
+    FROM {sql.MESSAGES}"""
 
 
 def scan_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:

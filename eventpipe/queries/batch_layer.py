@@ -53,14 +53,15 @@ REFRESH_CHANGE_PREVIEW_SQL = f"""
         UNION ALL SELECT category, 'added' FROM (FROM fresh EXCEPT ALL FROM served_pins)
         UNION ALL SELECT category, 'removed' FROM (FROM served_pins EXCEPT ALL FROM fresh))
     SELECT category, count(*) FILTER (fate <> 'added') AS old_rows,
-        count(*) FILTER (fate <> 'removed') AS new_rows, count(*) FILTER (fate = 'kept') AS kept_rows,
+        count(*) FILTER (fate <> 'removed') AS new_rows,
+        count(*) FILTER (fate = 'kept') AS kept_rows,
         count(*) FILTER (fate = 'added') AS added_rows,
         count(*) FILTER (fate = 'removed') AS removed_rows
     FROM fates GROUP BY category"""
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on the archive until its last but one load date, load the last, and return it all."""
+    """Load all the archive's dates but the last in one run, then the last; return the table."""
     archive = Dataset(spark, data_dir).archive()
     last_due = archive.objects().agg(incremental.load_date(F.max("stored_at"))).first()[0]
     last_date = last_due or date.today()

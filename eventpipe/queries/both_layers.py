@@ -54,7 +54,8 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILE_LAYERS_SQL = """
     WITH unmatched AS (
         (FROM served_pins EXCEPT FROM speed_pins) UNION (FROM speed_pins EXCEPT FROM served_pins))
-    SELECT unique_id, count(*) FILTER (batch) AS batch_rows, count(*) FILTER (NOT batch) AS speed_rows,
+    SELECT unique_id, count(*) FILTER (batch) AS batch_rows,
+        count(*) FILTER (NOT batch) AS speed_rows,
         CASE WHEN speed_rows = 0 THEN 'batch_only' WHEN batch_rows = 0 THEN 'speed_only'
              WHEN unique_id IN (SELECT unique_id FROM unmatched) THEN 'different'
              ELSE 'equal' END AS status

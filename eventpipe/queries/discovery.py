@@ -24,7 +24,8 @@ TOP_TAGS_PER_CATEGORY_SQL = f"""
         FROM served_pins WHERE unique_id IS NOT NULL)
     SELECT category,
         (row_number() OVER (
-            PARTITION BY category ORDER BY count(DISTINCT unique_id) DESC, tag))::INTEGER AS position,
+            PARTITION BY category ORDER BY count(DISTINCT unique_id) DESC, tag
+        ))::INTEGER AS position,
         tag, count(DISTINCT unique_id) AS pin_count, pin_count / max(category_pins) AS share
     FROM (SELECT *, unnest({sql.tags("tag_list")}) AS tag FROM pins)
     GROUP BY category, tag QUALIFY position <= 10"""
@@ -36,7 +37,8 @@ def weekly_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_TRENDING_TAGS_SQL = f"""
-    WITH dated AS (SELECT *, date_trunc('week', {sql.utc("archived_at")})::DATE AS week FROM raw_pins),
+    WITH dated AS (
+        SELECT *, date_trunc('week', {sql.utc("archived_at")})::DATE AS week FROM raw_pins),
     weekly AS (
         SELECT week, tag, count(DISTINCT unique_id) AS pins
         FROM (SELECT *, unnest({sql.tags("tag_list")}) AS tag FROM dated WHERE unique_id <> '')
@@ -90,7 +92,8 @@ def search_pins(
 
 
 SEARCH_PINS_SQL = r"""
-    SELECT unique_id, max(len(list_filter(words, lambda word: word IN ('easy', 'ideas')))) AS hit_count
+    SELECT unique_id,
+        max(len(list_filter(words, lambda word: word IN ('easy', 'ideas')))) AS hit_count
     FROM (
         SELECT unique_id, regexp_extract_all(
             lower(concat_ws(' ', title, description, tag_list)), '[\p{L}\p{N}]+') AS words

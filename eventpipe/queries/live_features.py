@@ -56,7 +56,7 @@ STREAM_HOURLY_CATEGORY_COUNTS_SQL = f"""
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final category counts of the hours that ended ten minutes or more before the last message."""
+    """The final category counts of each hour that ended ten minutes before some message."""
     stage = Rehearsal(spark)
     table = stage.table("closed", windows.HOURLY_COUNT)
     windows.publish_closed_hours(Dataset(spark, data_dir).topic(), table, stage.run())

@@ -79,5 +79,6 @@ PAYLOAD_SCHEMA_DRIFT_SQL = f"""
     SELECT field_name, json_type, count(*) AS message_count, min(msg_time) AS first_seen,
         max(msg_time) AS last_seen,
         field_name IN {tuple(record.WIRE)}
-            AND json_type = if(field_name IN ('index', 'downloaded'), 'number', 'string') AS expected
+            AND json_type = if(field_name IN ('index', 'downloaded'), 'number', 'string')
+            AS expected
     FROM fields GROUP BY field_name, json_type"""

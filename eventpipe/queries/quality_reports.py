@@ -16,7 +16,7 @@ def cleaning_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _FIELD_VALUES = " UNION ALL ".join(
     f"""SELECT '{name}' AS field_name, raw_pins."{name}"::VARCHAR AS raw,
             '{record.PLACEHOLDERS.get(name, "")}' AS placeholder,
-            clean.{record.STORED_NAMES.get(name, name)} IS NOT NULL AS kept
+            clean.{record.stored_name(name)} IS NOT NULL AS kept
         FROM raw_pins JOIN clean USING (event_no)"""
     for name in record.POSTED
 )
@@ -38,7 +38,8 @@ def follower_parse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLLOWER_PARSE_LOSS_SQL = f"""
     SELECT category,
-        CASE WHEN standard IS NULL AND exact IS NULL THEN 'unknown' WHEN standard IS NULL THEN 'lost'
+        CASE WHEN standard IS NULL AND exact IS NULL THEN 'unknown'
+             WHEN standard IS NULL THEN 'lost'
              WHEN exact IS NULL THEN 'spurious' WHEN standard = exact THEN 'same'
              ELSE 'distorted' END AS outcome,
         count(*) AS row_count, max(exact) AS max_true_count
@@ -86,7 +87,8 @@ SERVING_QUALITY_CHECKS_SQL = """
             count(*) FILTER (follower_count < 0) AS followers_not_negative
         FROM (SELECT *, count(unique_id) OVER (PARTITION BY unique_id) AS copies FROM served_pins))
     UNPIVOT (failed_rows FOR check_name IN (
-        id_present, id_unique, downloaded_flag, media_kind, image_address, followers_not_negative))"""
+        id_present, id_unique, downloaded_flag, media_kind, image_address,
+        followers_not_negative))"""
 
 
 def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ LATEST_PIN_PER_ID_SQL = f"""
     SELECT {sql.CLEAN_COLUMNS}, event_no, archived_at,
         count(*) OVER (PARTITION BY unique_id) AS posting_count
     FROM {_POSTINGS}
-    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY archived_at DESC, event_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY unique_id ORDER BY archived_at DESC, event_no DESC) = 1"""
 
 
 def fill_gaps_from_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def fill_gaps_from_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NEWEST_FIRST = "ORDER BY archived_at DESC, event_no DESC"
 _NEWEST_KNOWN = ", ".join(
-    f"first({name} {_NEWEST_FIRST}) FILTER ({name} IS NOT NULL) AS {name}" for name in reposts.DETAILS
+    f"first({name} {_NEWEST_FIRST}) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in reposts.DETAILS
 )
 _FILLED = " + ".join(
     f"(first({name} {_NEWEST_FIRST}) IS NULL AND count({name}) > 0)::INTEGER"

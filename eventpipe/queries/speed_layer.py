@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventpipe import record
 from eventpipe.queries import sql
 from eventpipe.queries.rehearsal import Rehearsal
-from eventpipe.session import shuffle_partitions
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.tables import Batch, FolderTable
 from eventpipe.streaming import speed
 
-_DRILL_BATCHES = 3
 _DRILL_MESSAGE = "crash drill: stopped after writing a micro-batch"
 
 
@@ -40,13 +38,14 @@ class _CrashingTable(FolderTable):
 
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill: crash the speed job in the second of three micro-batches, restart it, and return the table."""
+    """A drill: crash the speed job in its second micro-batch, restart it, and return the table."""
     stage = Rehearsal(spark)
     messages = Dataset(spark, data_dir).topic().read()
-    file_count = _DRILL_BATCHES * shuffle_partitions(spark)
-    stage.topic().restore(messages.repartition(file_count, *record.MESSAGE_ID))
-    files = len(stage.topic().read().inputFiles())
-    topic = stage.topic(files_per_batch=max(files // _DRILL_BATCHES, 1))
+    # Files of less than half the messages make at least three files, and so three micro-batches.
+    under_half = max((messages.count() - 1) // 2, 1)
+    messages.write.option("maxRecordsPerFile", under_half).parquet(stage.topic().path)
+    file_count = len(stage.topic().read().inputFiles())
+    topic = stage.topic(files_per_batch=max((file_count - 1) // 2, 1))
 
     table = stage.table("speed", speed.TRACED)
     try:

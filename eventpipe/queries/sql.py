@@ -33,7 +33,8 @@ _SPELLED_COUNT = """
 
 STANDARD_COUNT = rf"""
     CASE WHEN regexp_full_match({_SPELLED_COUNT}, '\s*[+-]?[0-9]*([.][0-9]*)?')
-    THEN TRY_CAST(regexp_replace({_SPELLED_COUNT}, '\s*([+-]?)([0-9]*).*', '\10\2') AS INTEGER) END"""
+    THEN TRY_CAST(regexp_replace({_SPELLED_COUNT}, '\s*([+-]?)([0-9]*).*', '\10\2') AS INTEGER)
+    END"""
 
 
 def cleaned(source: str, keep: str = "") -> str:

@@ -45,8 +45,8 @@ CATEGORY_VOLUME_ANOMALIES_SQL = f"""
         FROM (SELECT DISTINCT category FROM pins))
     SELECT calendar.category, event_day, count(day) AS pin_count,
         avg(count(day)) OVER past_week AS baseline,
-        CASE WHEN pin_count > 2 * baseline THEN 'surge' WHEN 2 * pin_count < baseline THEN 'drop' END
-            AS kind
+        CASE WHEN pin_count > 2 * baseline THEN 'surge'
+             WHEN 2 * pin_count < baseline THEN 'drop' END AS kind
     FROM calendar
     LEFT JOIN pins ON pins.category IS NOT DISTINCT FROM calendar.category AND day = event_day
     GROUP BY calendar.category, event_day
@@ -61,7 +61,7 @@ def approx_distinct_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_rolling_distinct_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate from them the distinct pins of days, weeks and all time."""
+    """Store a sketch per day; estimate from them the distinct pins of days, weeks and all time."""
     sketches = Rehearsal(spark).table("sketches", volume.DAILY_SKETCH)
     sketches.overwrite(volume.daily_sketches(Dataset(spark, data_dir).raw_pins()))
     return volume.rolling_distinct(sketches.read())

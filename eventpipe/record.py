@@ -85,7 +85,12 @@ PLACEHOLDERS = {
 LOCATION_LABEL = "Local save in "
 
 # Fields that are stored under another name; INDEX is a reserved word in the serving database.
-STORED_NAMES = {"index": "ind"}
+_STORED_NAMES = {"index": "ind"}
+
+
+def stored_name(field: str) -> str:
+    """The name of the column in which a posted field is stored."""
+    return _STORED_NAMES.get(field, field)
 
 
 def ddl(schema: Schema) -> str:

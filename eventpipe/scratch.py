@@ -7,15 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpipe.sources.files import Location
+from eventpipe.sources.files import Location, OwnFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = Location(spark, _shared_root(spark)) / f"eventpipe-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = folder.hadoop()
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    """Make a folder that every executor can reach. It is removed when the application ends."""
+    root = Location(spark, _shared_root(spark))
+    folder = OwnFolder(root, f"eventpipe-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
     return folder
 
 

@@ -1,9 +1,9 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""What the library reads from the Spark session, and the session of the command line."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def job_session(job: str) -> SparkSession:
@@ -16,6 +16,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer finds the table small enough to broadcast it in a join."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(table.sparkSession)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of the settings that the session has not chosen itself."""

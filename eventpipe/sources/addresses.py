@@ -14,7 +14,13 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import SparkSession
 
 from eventpipe.record import Schema
-from eventpipe.sources.archives import Archive, LineArchive, ObjectArchive, ObjectFiles, PackedObjects
+from eventpipe.sources.archives import (
+    Archive,
+    LineArchive,
+    ObjectArchive,
+    ObjectFiles,
+    PackedObjects,
+)
 from eventpipe.sources.jdbc import JdbcTable
 from eventpipe.sources.tables import CassandraTable, FolderTable, Table
 from eventpipe.sources.topics import FolderTopic, KafkaTopic, Topic

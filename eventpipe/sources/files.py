@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,35 +22,27 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self.hadoop()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
+
+    def is_mounted(self) -> bool:
+        """Whether this lies on a local disk or network mount, not in HDFS or an object store."""
+        return self._file_system.getUri().getScheme() == "file"
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        file_system, path = self.hadoop()
-        if not file_system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
-        file_system, path = self.hadoop()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._path)
 
     def read_text(self) -> str:
-        file_system, path = self.hadoop()
-        stream = file_system.open(path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str = "") -> None:
-        file_system, path = self.hadoop()
-        stream = file_system.create(path)
-        try:
+        with closing(self._file_system.create(self._path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def holds_finished_write(self) -> bool:
         """Whether `write_once` has run to its end here."""
@@ -66,7 +60,26 @@ class Location:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.path)
 
-    def hadoop(self):
-        """Hadoop's ``FileSystem`` and ``Path`` objects for this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Location):
+    """A folder that this process makes. No other kind of location can be removed."""
+
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, (parent / name).path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventpipe.operators.aggregates import latest_per_key
 from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
-from eventpipe.sources.files import Location
+from eventpipe.sources.files import Location, OwnFolder
 from eventpipe.sources.tables import Batch, no_rows
 
 # This many parts that cover equally many batches are merged into one.
@@ -52,7 +52,7 @@ class KeyedTable:
         self._schema = description["schema"]
         self._key = description["key"]
         self._newest_by = description["newest_by"]
-        self._own_parts: set[_Part] = set()
+        self._own_parts: dict[_Part, OwnFolder] = {}
 
     @classmethod
     def create(
@@ -100,7 +100,7 @@ class KeyedTable:
         part = _Part(first, batch.number)
         subfolder = self._folder / part.name
         if not subfolder.exists():
-            self._own_parts.add(part)
+            self._own_parts[part] = OwnFolder(self._folder, part.name)
         subfolder.write_once(rows)
 
     def _claim_for(self, stream_id: str) -> None:
@@ -112,12 +112,12 @@ class KeyedTable:
             raise ValueError(f"{self._folder.path} belongs to a stream with another checkpoint.")
 
     def _remove_superseded_parts(self, batch: Batch) -> None:
-        """Only parts that this object wrote are removed, one batch after they were last current."""
-        superseded = self._own_parts - set(self._parts_before(batch.number))
-        for part in (part for part in superseded if part.last < batch.number):
-            file_system, path = (self._folder / part.name).hadoop()
-            file_system.delete(path, True)
-            self._own_parts.remove(part)
+        """Only parts that this object wrote are removed, a batch after they were last current."""
+        if not self._own_parts:
+            return
+        for part in self._own_parts.keys() - self._parts_before(batch.number):
+            if part.last < batch.number:
+                self._own_parts.pop(part).remove()
 
     def _parts_before(self, end: float) -> list[_Part]:
         """The complete parts that together cover the batches before ``end``, oldest first."""

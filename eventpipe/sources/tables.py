@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
-from eventpipe.sources.files import Location
+from eventpipe.session import shuffle_partitions
+from eventpipe.sources.files import Location, OwnFolder
 
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 _APPLIED = "_APPLIED"
+_BATCH_BYTES_PER_SHUFFLE_PARTITION = 256 * 2**20
 
 
 class Batch(NamedTuple):
@@ -52,9 +54,17 @@ class FolderTable:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of all present and future files, oldest file first."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    def read_stream(self, files_per_batch: int | None = None, bounded: bool = True) -> DataFrame:
+        """The rows of all present and future files, oldest file first.
+
+        Without ``files_per_batch``, a ``bounded`` micro-batch is sized to the session's shuffles.
+        """
+        limit = {}
+        if files_per_batch:
+            limit["maxFilesPerTrigger"] = files_per_batch
+        elif bounded:
+            partitions = shuffle_partitions(self.spark)
+            limit["maxBytesPerTrigger"] = partitions * _BATCH_BYTES_PER_SHUFFLE_PARTITION
         return self._load(self.spark.readStream.options(**limit))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -122,11 +132,10 @@ def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], journal: str
         if entry.holds_finished_write() and not (entries / f"{name}{_APPLIED}").exists():
             _apply(entry, table)
 
-    entry = entries / uuid.uuid4().hex
-    entry.write_once(change(table.read()))
-    _apply(entry, table)
-    file_system, own_copy = entry.hadoop()
-    file_system.delete(own_copy, True)
+    copy = OwnFolder(entries, uuid.uuid4().hex)
+    copy.write_once(change(table.read()))
+    _apply(copy, table)
+    copy.remove()
 
 
 def _apply(entry: Location, table: Table) -> None:

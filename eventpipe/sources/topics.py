@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
+from eventpipe.session import shuffle_partitions
 from eventpipe.sources.files import Location
 from eventpipe.sources.tables import FolderTable
 
@@ -20,6 +21,7 @@ _KAFKA_COLUMNS = {
     "msg_time": "timestamp",
     "msg_value": "value",
 }
+_MESSAGES_PER_TASK = 500_000
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -30,8 +32,12 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained messages."""
 
-    def read_stream(self) -> DataFrame:
-        """All retained and future messages, from the earliest offsets."""
+    def read_stream(self, bounded: bool = True) -> DataFrame:
+        """All retained and future messages, from the earliest offsets.
+
+        If ``bounded``, a backlog comes in micro-batches of limited size, each of which saves its
+        progress. Otherwise every micro-batch takes all the messages that are there.
+        """
 
     def publish(self, payloads: DataFrame) -> None:
         """Add one unkeyed message for the ``payload`` of each row."""
@@ -39,7 +45,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it."""
+    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
+
+    A partition that holds many of the messages is read by several tasks.
+    """
 
     spark: SparkSession
     servers: str
@@ -49,8 +58,12 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+    def read_stream(self, bounded: bool = True) -> DataFrame:
+        reader = self.spark.readStream
+        if bounded:
+            batch_size = _MESSAGES_PER_TASK * shuffle_partitions(self.spark)
+            reader = reader.option("maxOffsetsPerTrigger", batch_size)
+        return self._load(reader)
 
     def publish(self, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").cast("binary").alias("value"))
@@ -58,7 +71,11 @@ class KafkaTopic:
         writer.save(mode="append")
 
     def _load(self, reader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxRecordsPerPartition=str(_MESSAGES_PER_TASK),
+        )
         messages = reader.format(KAFKA_FORMAT).options(**options).load()
         return messages.select(*(F.col(kafka).alias(own) for own, kafka in _KAFKA_COLUMNS.items()))
 
@@ -77,13 +94,13 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def read_stream(self) -> DataFrame:
-        return self._table().read_stream(self.files_per_batch)
+    def read_stream(self, bounded: bool = True) -> DataFrame:
+        return self._table().read_stream(self.files_per_batch, bounded)
 
     def publish(self, payloads: DataFrame) -> None:
         """Each task writes a partition of its own, so publishing needs no shuffle."""
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        self.restore(
+        self._table().append(
             payloads.select(
                 F.spark_partition_id().alias("msg_partition"),
                 (row_in_task + self._next_offset()).alias("msg_offset"),
@@ -92,10 +109,6 @@ class FolderTopic:
             )
         )
 
-    def restore(self, messages: DataFrame) -> None:
-        """Add messages that keep the partitions, offsets and times they have."""
-        self._table().append(messages)
-
     def _next_offset(self) -> int:
         if not Location(self.spark, self.path).exists():
             return 0

@@ -11,26 +11,26 @@ from eventpipe.functions.utc import slot
 from eventpipe.operators.asof import with_next_event
 from eventpipe.operators.codec import payload_text
 from eventpipe.operators.skew import lookup
+from eventpipe.scratch import cached
 from eventpipe.sources.archives import LineArchive, ObjectArchive
+from eventpipe.sources.files import Location
 from eventpipe.sources.keyed import KeyedTable
-from eventpipe.sources.tables import Batch, FolderTable
+from eventpipe.sources.tables import Batch
 from eventpipe.sources.topics import Topic
 from eventpipe.streaming.runner import StreamRun
 
 CONFIRMED = record.MESSAGE_ID | {"msg_time": "timestamp", "confirmed_at": "timestamp"}
 
 # A message, or an object if it has no offset. Times are epoch microseconds.
-_SIGHTING = record.MESSAGE_ID | {
-    "digest": "binary",
-    "time": "bigint",
-    "slot": "bigint",
-    "batch": "bigint",
-}
+_SIGHTING = record.MESSAGE_ID | {"digest": "binary", "time": "bigint", "slot": "bigint"}
+# The log of sightings has a folder for each period of 2**7 slots, which is about a day by default.
+_PERIOD_BITS = 7
 
 
 def archive_topic(topic: Topic, archive: LineArchive, run: StreamRun) -> None:
-    """Store every message's text exactly once. Nothing is parsed, so no message can stop the job."""
-    run.execute(archive.stream_writer(topic.read_stream().select(payload_text().alias("body"))))
+    """Store every message's text exactly once. Nothing is parsed, so no message stops the job."""
+    events = topic.read_stream().select(payload_text().alias("body"))
+    run.execute(archive.spark, archive.stream_writer(events))
 
 
 def confirm_archiving(
@@ -48,18 +48,24 @@ def confirm_archiving(
     """
     sightings = _sightings(topic.read_stream(), archive.object_stream(), within)
     spark = sightings.sparkSession
-    log = FolderTable(spark, f"{run.checkpoint}/sightings", _SIGHTING)
+    log = Location(spark, run.checkpoint) / "sightings"
     table = KeyedTable.create(spark, path, CONFIRMED, list(record.MESSAGE_ID))
 
-    def settle(rows: DataFrame, batch: Batch) -> None:
-        log.append_once(rows.withColumn("batch", F.lit(batch.number)), batch)
-        relevant = _around_batch(log.read(), batch.number)
-        is_message = F.isnotnull("msg_offset")
-        messages, objects = relevant.filter(is_message & F.col("due")), relevant.filter(~is_message)
-        settled = with_next_event(messages, objects, "digest", "time", within).withColumns(
-            {"msg_time": F.timestamp_micros("time"), "confirmed_at": F.timestamp_micros("next_event")}
-        )
-        table.upsert(settled, batch)
+    def settle(arrivals: DataFrame, batch: Batch) -> None:
+        with cached(arrivals):
+            _add_to_log(arrivals, batch, log)
+            if batch.number == 0:
+                relevant = arrivals.withColumn("due", F.lit(True))
+            else:
+                relevant = _around(arrivals, log)
+            messages = relevant.filter("msg_offset IS NOT NULL AND due")
+            objects = relevant.filter("msg_offset IS NULL")
+            settled = with_next_event(messages, objects, "digest", "time", within).select(
+                *record.MESSAGE_ID,
+                F.timestamp_micros("time").alias("msg_time"),
+                F.timestamp_micros("next_event").alias("confirmed_at"),
+            )
+            table.upsert(settled, batch)
 
     run.for_each_batch(sightings, settle)
     return table
@@ -68,30 +74,34 @@ def confirm_archiving(
 def _sightings(messages: DataFrame, objects: DataFrame, within: timedelta) -> DataFrame:
     sent = messages.filter(F.isnotnull("msg_value")).select(
         *record.MESSAGE_ID,
-        digest(F.col("msg_value")).alias("digest"),
+        digest("msg_value").alias("digest"),
         F.unix_micros("msg_time").alias("time"),
     )
     stored = objects.select(
-        digest(F.col("body")).alias("digest"), F.unix_micros("stored_at").alias("time")
+        digest("body").alias("digest"), F.unix_micros("stored_at").alias("time")
     )
     both = sent.unionByName(stored, allowMissingColumns=True)
     return both.withColumn("slot", slot(F.col("time"), within))
 
 
-def _around_batch(log: DataFrame, number: int) -> DataFrame:
-    """The sightings that matter to a micro-batch; ``due`` marks the messages to be settled.
+def _add_to_log(arrivals: DataFrame, batch: Batch, log: Location) -> None:
+    """A micro-batch that is replayed replaces its own subfolders and no others."""
+    folders = {"period": F.shiftright("slot", _PERIOD_BITS), "batch": F.lit(batch.number)}
+    writer = arrivals.withColumns(folders).write.partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(log.path, mode="overwrite")
+
+
+def _around(arrivals: DataFrame, log: Location) -> DataFrame:
+    """The logged sightings that matter to the arrivals; ``due`` marks the messages to be settled.
 
     An arrival can affect messages in its own slot and the one before, and those can be confirmed by
-    objects up to the slot after.
+    objects up to the slot after. Only the periods of these slots are listed and read.
     """
-    if number == 0:
-        return log.withColumn("due", F.lit(True))
-    arrivals = log.filter(F.col("batch") == number)
-    first, last = arrivals.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-    nearby = (
-        arrivals.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("digest", (F.col("slot") + F.col("step")).alias("slot"))
-        .agg(F.bool_or(F.col("step") <= 0).alias("due"))
-    )
-    in_period = log.filter(F.col("slot").between(F.lit(first), F.lit(last)))
-    return lookup(in_period, nearby, ["digest", "slot"])
+    steps = arrivals.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    nearby = steps.withColumn("slot", F.col("slot") + F.col("step"))
+    periods = nearby.select(F.shiftright("slot", _PERIOD_BITS)).distinct().collect()
+    folders = (log / f"period={period}" for (period,) in periods)
+    reader = log.spark.read.schema(record.ddl(_SIGHTING)).option("recursiveFileLookup", True)
+    logged = reader.parquet(*(folder.path for folder in folders if folder.exists()))
+    due = nearby.groupBy("digest", "slot").agg(F.bool_or(F.col("step") <= 0).alias("due"))
+    return lookup(logged, due, ["digest", "slot"])

@@ -17,10 +17,10 @@ from eventpipe.sources.tables import Batch
 from eventpipe.sources.topics import Topic
 from eventpipe.streaming.runner import StreamRun
 
-# Times are epoch microseconds, by which Parquet statistics let a reader skip old files. A span that
-# has been merged into a longer one is overwritten with a count of 0.
+# Times are epoch microseconds. A span that has been merged into a longer one is overwritten with a
+# count of 0. Merged parts are in key order, so that Parquet statistics let a reader skip old spans.
 _SPAN = {"unique_id": "string", "first": "bigint", "last": "bigint", "message_count": "bigint"}
-_SPAN_KEY = ["unique_id", "first", "last"]
+_SPAN_KEY = ["last", "first", "unique_id"]
 
 
 def track_bursts(

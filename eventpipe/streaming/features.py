@@ -58,7 +58,7 @@ def track_frequent_tags(
     """
     error, reported_share = min_share / 4, min_share * 3 / 4
     uses = decode_messages(topic.read_stream(), ["tag_list"]).select(
-        F.explode(tags(F.col("tag_list"))).alias("tag")
+        F.explode(tags("tag_list")).alias("tag")
     )
     sketch = frequent_items(F.col("tag"), math.ceil(1 / (reported_share - error)), error)
     frequent = (

@@ -1,16 +1,33 @@
 """Starting streams and handing their micro-batches to tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventpipe.session import default_settings
+from eventpipe.sources.files import Location
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import Batch
 
+logger = logging.getLogger(__name__)
+
 BatchWriter = Callable[[DataFrame, Batch], None]
 
+_SECONDS_BETWEEN_REPORTS = 10
+
+# On a mounted file system a rename is atomic as it is, and Hadoop keeps checksums of its own.
+# Spark's defaults for other storage would start some thirty processes for each state file there.
+_FOR_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -24,32 +41,54 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def execute(self, writer: DataStreamWriter) -> None:
-        """Run the stream and wait for its end."""
+    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        """Run the stream and wait for its end, logging each micro-batch."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        is_mounted = Location(spark, self.checkpoint).is_mounted()
+        with default_settings(spark, _FOR_MOUNTED_CHECKPOINTS if is_mounted else {}):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+            try:
+                _watch(query)
+            finally:
+                query.stop()
 
     def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Run the stream, handing each micro-batch to ``write``, which may see a batch again."""
-        context = stream.sparkSession.sparkContext
+        spark = stream.sparkSession
 
         def write_named(rows: DataFrame, number: int) -> None:
-            write(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
+            write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        self.execute(stream.writeStream.outputMode(mode).foreachBatch(write_named))
+        self.execute(spark, stream.writeStream.outputMode(mode).foreachBatch(write_named))
 
     def maintain(self, aggregate: DataFrame, key: Sequence[str], path: str) -> KeyedTable:
-        """Keep a table equal to a streaming aggregate by writing the groups that each batch changes."""
+        """Keep a table equal to a streaming aggregate by writing each batch's changed groups."""
         table = KeyedTable.create(aggregate.sparkSession, path, dict(aggregate.dtypes), key)
         self.for_each_batch(aggregate, table.upsert, mode="update")
         return table
 
     def publish(self, aggregate: DataFrame, key: Sequence[str], path: str) -> KeyedTable:
-        """Keep a table equal to a small streaming aggregate by writing it whole after each batch."""
+        """Keep a table equal to a small streaming aggregate by writing it whole in each batch."""
         table = KeyedTable.create(aggregate.sparkSession, path, dict(aggregate.dtypes), key)
         self.for_each_batch(aggregate, table.replace, mode="complete")
         return table
+
+
+def _watch(query: StreamingQuery) -> None:
+    has_ended, last_reported = False, -1
+    while not has_ended:
+        has_ended = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+        if not logger.isEnabledFor(logging.INFO):
+            continue
+        for progress in query.recentProgress:
+            # An idle stream also reports progress, under the number of a batch yet to come.
+            if progress.batchId > last_reported and "addBatch" in progress.durationMs:
+                last_reported = progress.batchId
+                logger.info(
+                    "Batch %d: %d rows in %.1f s, %d in state, %d dropped as late",
+                    progress.batchId,
+                    progress.numInputRows,
+                    progress.batchDuration / 1000,
+                    sum(state.numRowsTotal for state in progress.stateOperators),
+                    sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                )

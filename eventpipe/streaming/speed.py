@@ -1,5 +1,9 @@
 """The speed layer: streams that decode and clean topic messages into tables."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from eventpipe.operators.codec import clean_messages, decode_messages, payload_t
 from eventpipe.operators.skew import lookup
 from eventpipe.operators.validation import validate
 from eventpipe.scratch import cached
-from eventpipe.session import default_settings, shuffle_partitions
+from eventpipe.session import default_settings
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import Batch, Table
 from eventpipe.sources.topics import Topic
@@ -56,21 +60,31 @@ def fill_without_repeats(topic: Topic, table: Table, run: StreamRun) -> None:
 
     The state holds a digest of each record, on disk unless the session names another state store.
     """
-    pins = clean_messages(topic.read_stream(), keep=record.MESSAGE_ID)
-    spark = pins.sparkSession
-    # Streams drop duplicates only after a shuffle. A first pass within salts keeps the copies of a
-    # much-repeated record from all meeting in one task.
-    salt = F.pmod(F.xxhash64(*record.MESSAGE_ID), F.lit(shuffle_partitions(spark)))
-    first_seen = (
-        pins.dropna(how="all", subset=list(record.CLEAN))
-        .withColumns({"digest": row_digest(record.CLEAN), "salt": salt})
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
+    pins = (
+        clean_messages(topic.read_stream())
+        .dropna(how="all")
+        .withColumn("digest", row_digest(record.CLEAN))
     )
-    with default_settings(spark, _STATE_ON_DISK):
+    first_seen = _thinned(pins, "digest").dropDuplicates(["digest"])
+    with default_settings(pins.sparkSession, _STATE_ON_DISK):
         run.for_each_batch(first_seen, table.append_once)
 
 
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of each Arrow batch, where the rows are.
+
+    A stream drops duplicates only after its shuffle, so without this all the copies of a
+    much-repeated record would meet in one task.
+    """
+
+    # Defined here, it is sent to the executors whole, and they need not have this package.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def keep_latest(topic: Topic, path: str, run: StreamRun) -> KeyedTable:
     """Maintain each pin's newest record. A late message never replaces a newer one.
 
@@ -118,7 +132,8 @@ def compare_with_serving(topic: Topic, served: DataFrame, table: Table, run: Str
 
     def compare(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            asked_for = served_counts.join(rows.select("unique_id").distinct(), "unique_id")
+            ids = rows.select("unique_id").distinct()
+            asked_for = served_counts.join(ids, "unique_id", "left_semi")
             matched = lookup(rows, asked_for, ["unique_id"], "left").fillna({"known": False})
             table.append_once(matched.withColumn("follower_change", change), batch)
 

@@ -31,10 +31,11 @@ def publish_closed_hours(
 
     An hour closes when a message is seen that was sent ``wait`` after its end; messages for it that
     come in later micro-batches are not counted. A time in the future is taken as now, so that one
-    sender's fast clock cannot close hours that are still running.
+    sender's fast clock cannot close hours that are still running. A backlog is read in one
+    micro-batch, or the partitions that catch up first would close hours for the others.
     """
     pins = (
-        clean_messages(topic.read_stream(), ["category"], keep=["msg_time"])
+        clean_messages(topic.read_stream(bounded=False), ["category"], keep=["msg_time"])
         .withColumn("msg_time", F.least("msg_time", F.current_timestamp()))
         .withWatermark("msg_time", wait)
     )
@@ -62,7 +63,7 @@ def track_sliding_max_followers(
 def track_collection_failures(
     topic: Topic, path: str, run: StreamRun, alert_share: float = 0.25
 ) -> KeyedTable:
-    """Each hour's malformed messages and error placeholders, with an alert if any are too common."""
+    """Each hour's malformed messages and error placeholders, with an alert if any abound."""
     failures = {
         "malformed_count": F.col("malformed"),
         "follower_errors": F.col("follower_count") == record.PLACEHOLDERS["follower_count"],

@@ -1,7 +1,8 @@
-"""A small dataset of awkward rows. All of it, the broken JSON included, is made up for the tests."""
+"""A small dataset of awkward rows. All of it, broken JSON included, is made up for the tests."""
 
 import json
 import random
+from datetime import timedelta
 
 from eventpipe import record
 from tests.support import at, posted
@@ -36,7 +37,9 @@ COUNTS = [
     *("５k", "", None, "2147483k", "2147484k", "9999999999B", "User Info Error"),
 ]
 TAGS = ["Clay", " clay ", "GLAZE", "kiln", "Wheel", "ideas", "easy", "", " ", "手作り", "🌿", "￮"]
-IMAGES = [None, "", "Image src error.", "ftp://x", *(f"https://pics.example/{n}" for n in range(150))]
+IMAGES = [None, "", "Image src error.", "ftp://x"]
+IMAGES += [f"https://pics.example/{no}" for no in range(150)]
+LOCATIONS = ["Local save in ", "Local save in /a/Local save in b", None]
 WRONG_TYPES = [None, True, 5, 2**40, 2**70, 1.5, "7", "+7", " 7", "none", [1, 2], {"a": 1}]
 
 
@@ -69,11 +72,12 @@ def _record(chance: random.Random) -> dict:
         "title": chance.choice(TEXTS),
         "description": chance.choice(TEXTS),
         "follower_count": chance.choice(COUNTS),
-        "tag_list": ",".join(chance.choices(TAGS, k=chance.randrange(7))) or chance.choice(["", None]),
+        "tag_list": ",".join(chance.choices(TAGS, k=chance.randrange(7)))
+        or chance.choice(["", None]),
         "is_image_or_video": chance.choice(["image", "video", "Image", "story", "", None]),
         "image_src": chance.choice(IMAGES[: chance.choice([4, 4, len(IMAGES)])]),
         "downloaded": chance.choice([0, 0, 1, 2, None, 2**33]),
-        "save_location": chance.choice(["Local save in ", "Local save in /a/Local save in b", None]),
+        "save_location": chance.choice(LOCATIONS),
     }
 
 
@@ -92,8 +96,10 @@ def _stored(chance: random.Random) -> dict:
 
 
 def _body(chance: random.Random) -> str:
-    fields = posted() | {name: value for name, value in _record(chance).items() if value is not None}
-    for name in chance.sample([*fields, "Title", "poster_name", "a.b"], chance.choice([0, 0, 1, 3])):
+    known = {name: value for name, value in _record(chance).items() if value is not None}
+    fields = posted() | known
+    names = [*fields, "Title", "poster_name", "a.b"]
+    for name in chance.sample(names, chance.choice([0, 0, 1, 3])):
         fields[name] = chance.choice(WRONG_TYPES)
     if chance.random() < 0.1:
         del fields[chance.choice(list(fields))]
@@ -121,10 +127,11 @@ def _topic(chance: random.Random, bodies: list[str | None]) -> list[dict]:
 def _archive(chance: random.Random, topic: list[dict]) -> list[dict]:
     strays = ["events/old/{}.json", "events/{}.json.tmp", "trial/{}.json", "events/{}.json\n"]
     patterns = ["events/{}.json"] * 12 + ["events/00{}.json", "events/x{}.json", *strays]
+    delays = [-1, 0, 3, 10, 10.001, 90]
     objects = [
         {
             "object_key": chance.choice(patterns).format(no + 2),
-            "stored_at": message["msg_time"] + (at(chance.choice([-1, 0, 3, 10, 10.001, 90])) - at(0)),
+            "stored_at": message["msg_time"] + timedelta(minutes=chance.choice(delays)),
             "body": (message["msg_value"] or b"").decode(),
         }
         for no, message in enumerate(topic)

@@ -2,7 +2,6 @@
 
 import io
 import json
-import math
 import sys
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -150,7 +149,7 @@ def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
     """The rows without their order, with floats rounded to twelve digits."""
 
     def comparable(value):
-        return float(f"{value:.12g}") if isinstance(value, float) and math.isfinite(value) else value
+        return float(f"{value:.12g}") if isinstance(value, float) else value
 
     listed = rows if isinstance(rows, list) else tuples(rows)
     return Counter(tuple(map(comparable, row)) for row in listed)

@@ -31,7 +31,7 @@ DUE = 13 * 60 + 9
 
 
 class InterruptedTable(FolderTable):
-    """Fails at the worst moment of an overwrite: the old rows are gone and the new ones not there."""
+    """Fails at the worst moment of an overwrite: the old rows are gone, the new not there."""
 
     def overwrite(self, rows):
         super().overwrite(rows.limit(0))
@@ -63,7 +63,8 @@ def test_every_request_is_published_or_set_aside(spark, odd_data, tmp_path):
 
 
 def test_a_refresh_after_a_failed_and_a_finished_one_leaves_one_copy(spark, odd_data, tmp_path):
-    source, table = Dataset(spark, odd_data).archive(), FolderTable(spark, str(tmp_path), record.CLEAN)
+    source = Dataset(spark, odd_data).archive()
+    table = FolderTable(spark, str(tmp_path), record.CLEAN)
     with pytest.raises(InterruptedError):
         serving.refresh(source, InterruptedTable(spark, table.path, table.schema))
     for _ in range(2):
@@ -81,21 +82,22 @@ def test_a_repeated_merge_changes_no_record(spark, odd_data, tmp_path):
     serving.upsert(data.raw_pins(), table, without_id, str(tmp_path / "journal"))
 
     assert_same_rows(table.read(), merged_once)
-    assert_same_rows(without_id.read(), data.raw_pins().filter("unique_id IS NULL OR unique_id = ''"))
+    assert_same_rows(without_id.read(), data.raw_pins().filter("ifnull(unique_id, '') = ''"))
 
 
 def test_an_interrupted_repair_loses_no_record(spark, odd_data, tmp_path):
-    table, journal = FolderTable(spark, str(tmp_path / "speed"), record.STORED), tmp_path / "journal"
+    table = FolderTable(spark, str(tmp_path / "speed"), record.STORED)
+    journal = str(tmp_path / "journal")
     table.overwrite(Dataset(spark, odd_data).speed_pins())
     for _ in range(2):
         with pytest.raises(InterruptedError):
-            layers.repair_speed_table(InterruptedTable(spark, table.path, table.schema), str(journal))
-    layers.repair_speed_table(table, str(journal))
+            layers.repair_speed_table(InterruptedTable(spark, table.path, table.schema), journal)
+    layers.repair_speed_table(table, journal)
     assert_matches_statement(table.read(), "dedupe_speed_table", odd_data)
 
     repaired = table.read().count()
     table.append(frame(spark, [{"unique_id": "added later"}] * 2, record.STORED))
-    layers.repair_speed_table(table, str(journal))
+    layers.repair_speed_table(table, journal)
     assert table.read().count() == repaired + 1
 
 
@@ -181,7 +183,8 @@ def test_a_query_on_one_category_opens_no_other_files(spark, tmp_path):
 
 def test_any_sql_runs_over_the_named_tables(spark):
     pins = frame(spark, [{"ind": 1}, {"ind": 2}], record.STORED)
-    statement = "SELECT ind, '{braces}' FROM old_pins EXCEPT SELECT ind + 1, '{braces}' FROM new_pins"
+    statement = """
+        SELECT ind, '{braces}' FROM old_pins EXCEPT SELECT ind + 1, '{braces}' FROM new_pins"""
     found = serving.run_sql(spark, statement, {"old_pins": pins, "new_pins": pins})
     assert tuples(found) == [(1, "{braces}")]
 

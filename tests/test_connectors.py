@@ -1,6 +1,6 @@
 """Topics, archives and addresses.
 
-Kafka and Cassandra are played by data sources that record what Spark would hand to their connectors.
+Kafka and Cassandra are played by data sources that record what their connectors would be given.
 """
 
 import json
@@ -8,7 +8,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from eventpipe import record
 from eventpipe.plans.archive import read_events
@@ -23,7 +28,7 @@ from tests.support import add_file, assert_same_rows, at, message, posted, tuple
 
 
 def stand_in(spark, format_name: str, log: Path, schema: str, rows: list[tuple]):
-    """Register a format that returns the rows and notes each use; gives a reader of the last note."""
+    """Register a format that gives the rows and notes each use. Returns a reader of the note."""
 
     class Connector(DataSourceReader, DataSourceWriter):
         def __init__(self, note):
@@ -66,13 +71,18 @@ def test_kafka_gets_unkeyed_values_and_is_read_from_the_start(spark, tmp_path, m
     topic.publish(spark.sql("SELECT '{}' AS payload, 1 AS event_no"))
     assert last_use() == settings | {"topic": "pins", "overwrite": False, "rows": [{"value": "{}"}]}
     assert tuples(topic.read()) == [(2, 9, at(0), b"{}")]
-    assert last_use() == settings | {"subscribe": "pins", "startingoffsets": "earliest"}
+    assert last_use() == settings | {
+        "subscribe": "pins",
+        "startingoffsets": "earliest",
+        "maxrecordsperpartition": "500000",
+    }
     assert topic.read_stream().isStreaming
     assert topic.read_stream().dtypes == list(record.MESSAGE.items())
 
 
 def test_cassandra_is_truncated_only_by_an_overwrite(spark, tmp_path):
-    last_use = stand_in(spark, "org.apache.spark.sql.cassandra", tmp_path / "log", "ind int", [(7,)])
+    format_name = "org.apache.spark.sql.cassandra"
+    last_use = stand_in(spark, format_name, tmp_path / "log", "ind int", [(7,)])
     table = open_table(spark, "cassandra://db:9042/shop/pins", {"ind": "bigint"})
     settings = {
         "keyspace": "shop",
@@ -136,7 +146,8 @@ def test_single_objects_are_read_whole_and_strays_passed_over(spark, tmp_path):
     assert dict(tuples(archive.objects().select("object_key", "body"))) == events
     assert_same_rows(read_events(archive.bodies()).select("category"), [("pottery",), (None,)])
     streamed = FolderTable(spark, str(tmp_path / "streamed"), record.OBJECT)
-    StreamRun(str(tmp_path / "progress")).for_each_batch(archive.object_stream(), streamed.append_once)
+    run = StreamRun(str(tmp_path / "progress"))
+    run.for_each_batch(archive.object_stream(), streamed.append_once)
     assert_same_rows(streamed.read(), archive.objects())
 
 

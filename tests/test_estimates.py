@@ -14,7 +14,10 @@ from eventpipe.queries import sql
 from eventpipe.queries.discovery import discover_pin_themes, predict_missing_category
 from eventpipe.queries.follower_reports import approx_follower_quantiles
 from eventpipe.queries.live_features import stream_frequent_tags
-from eventpipe.queries.volume_reports import approx_distinct_by_category, approx_rolling_distinct_pins
+from eventpipe.queries.volume_reports import (
+    approx_distinct_by_category,
+    approx_rolling_distinct_pins,
+)
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.topics import FolderTopic
 from eventpipe.streaming.features import track_frequent_tags
@@ -44,7 +47,8 @@ def assert_frequent_tags_within_bounds(reported, tag_lists):
 
 
 def first_categories(data_dir: str) -> dict[str, str | None]:
-    statement = "SELECT unique_id, min(category) FROM served_pins WHERE unique_id NOT NULL GROUP BY 1"
+    statement = """
+        SELECT unique_id, min(category) FROM served_pins WHERE unique_id NOT NULL GROUP BY 1"""
     return dict(tuples(duck(data_dir, statement)))
 
 
@@ -78,7 +82,8 @@ def test_rolling_distinct_pins(spark, any_data):
 
 def test_sketches_stay_small_and_accurate_for_many_pins(spark):
     raw_pins = spark.range(900_000).selectExpr(
-        "timestamp_seconds(id div 300000 * 86400) AS archived_at", "string(id % 500000) AS unique_id"
+        "timestamp_seconds(id div 300000 * 86400) AS archived_at",
+        "string(id % 500000) AS unique_id",
     )
     sketches = volume.daily_sketches(raw_pins)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
@@ -104,6 +109,12 @@ def test_follower_quantiles_of_many_values(spark):
         assert value == pytest.approx(percent * 5_000, abs=500)
 
 
+def test_a_follower_quantile_is_never_rounded(spark):
+    raw_pins = frame(spark, [{"follower_count": "9" * 18}], record.RAW)
+    quantiles = tuples(followers.estimated_quantiles(raw_pins))
+    assert {value for _, value, _ in quantiles} == {10**18 - 1}
+
+
 def test_frequent_tags(spark, any_data):
     tag_lists = duck(any_data, f"SELECT tag_list FROM {sql.DECODED_MESSAGES}")["tag_list"]
     assert_frequent_tags_within_bounds(stream_frequent_tags(spark, any_data), tag_lists.to_pylist())

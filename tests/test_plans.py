@@ -72,14 +72,20 @@ def test_a_message_is_parsed_once_and_only_for_the_needed_fields(spark, sample_d
 
 @pytest.mark.parametrize(
     "name",
-    ["top_pins_per_category", "top_tags_per_category", "weekly_trending_tags", "leftover_placeholders"],
+    [
+        "top_pins_per_category",
+        "top_tags_per_category",
+        "weekly_trending_tags",
+        "leftover_placeholders",
+    ],
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_data, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_data)))
 
 
 @pytest.mark.parametrize(
-    "name", ["unarchived_messages", "merged_layers_view", "follower_ranking", "category_volume_anomalies"]
+    "name",
+    ["unarchived_messages", "merged_layers_view", "follower_ranking", "category_volume_anomalies"],
 )
 def test_tables_that_grow_with_the_data_are_not_broadcast(spark, sample_data, name):
     assert not re.search("Broadcast|Cartesian", plan_of(QUERIES[name](spark, sample_data)))

@@ -51,7 +51,7 @@ def test_cleaning_rules(spark):
     pins = clean(frame(spark, [posted(**{field: raw}) for field, raw, _ in cases], record.RAW))
     assert pins.dtypes == list(record.CLEAN.items())
     for (field, raw, expected), row in zip(cases, pins.collect(), strict=True):
-        assert row[record.STORED_NAMES.get(field, field)] == expected, raw
+        assert row[record.stored_name(field)] == expected, raw
 
 
 def test_cleaning_takes_any_subset_of_fields_and_leaves_kept_columns_alone(spark):

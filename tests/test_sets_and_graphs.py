@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventpipe.operators.centrality import page_rank
 from eventpipe.operators.components import linked_groups
-from eventpipe.operators.cooccurrence import frequent_pairs, page_rank
+from eventpipe.operators.cooccurrence import frequent_pairs
 from eventpipe.operators.itemsets import ItemSets
 from eventpipe.operators.similarity import neighbours
 from eventpipe.queries.discovery import related_pins, tag_importance
@@ -20,7 +21,7 @@ VOCABULARY = [f"tag-{no}" for no in range(400)]
 
 def item_sets(spark, sets: brute_force.Sets) -> ItemSets:
     """The sets, from rows that hold one item each and all occur twice."""
-    listed = [{"id": owner, "item": item} for owner, items in sets.items() for item in sorted(items)]
+    listed = [{"id": owner, "item": item} for owner in sets for item in sorted(sets[owner])]
     rows = frame(spark, listed * 2, {"id": "string", "item": "string"})
     return ItemSets.of(rows, "id", F.array("item"), CHUNK_SIZE)
 
@@ -31,7 +32,8 @@ def mixed_sets(large_count: int) -> brute_force.Sets:
     sets = [set(chance.sample(VOCABULARY[:40], chance.randint(1, 6))) for _ in range(300)]
     sets += [{"hub", f"leaf-{no}"} for no in range(1_500)]
     sets += [{"x", "y", "z"}] * 500 + [{"alone"}, {"just", "two"}]
-    sets += [set(chance.sample(VOCABULARY[:120], chance.randint(17, 70))) for _ in range(large_count)]
+    for _ in range(large_count):
+        sets.append(set(chance.sample(VOCABULARY[:120], chance.randint(17, 70))))
     return {f"pin-{no}": items for no, items in enumerate(sets)}
 
 

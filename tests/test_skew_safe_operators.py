@@ -60,7 +60,9 @@ def test_a_table_is_broadcast_only_within_its_limit(skewed, even_keys, limit, is
 @pytest.mark.parametrize(("group", "leading", "combine"), [(["g"], [], F.max), ([], ["g"], F.sum)])
 def test_running_aggregate_equals_a_plain_window(spark, data_type, bits, group, leading, combine):
     chance = random.Random(1)
-    scattered = (chance.choice([-1, 1]) * chance.getrandbits(chance.randint(1, bits)) for _ in range(900))
+    scattered = (
+        chance.choice([-1, 1]) * chance.getrandbits(chance.randint(1, bits)) for _ in range(900)
+    )
     listed = [
         {"g": chance.choice([None, 1, 2]), "place": place, "value": chance.randint(-99, 99)}
         for place in {-(2**bits), 2**bits - 1, 65_535, 65_536, *scattered}
@@ -97,14 +99,16 @@ def test_versions_are_joined_up_across_the_slices_of_hot_keys(spark, change_rate
 
 def test_next_event_equals_a_search_of_all_events(spark):
     chance, schema = random.Random(3), {"key": "int", "time": "bigint"}
-    asking = [(1, 95)] * 1_000 + [(chance.randrange(4), chance.randint(-60, 200)) for _ in range(900)]
+    asking = [(1, 95)] * 1_000
+    asking += [(chance.randrange(4), chance.randint(-60, 200)) for _ in range(900)]
     events = [(1, 105)] * 500 + [(chance.randrange(3), chance.randint(-60, 90)) for _ in range(40)]
-    expected = [
-        (key, time, min((t for k, t in set(events) if k == key and 0 <= t - time <= 10), default=None))
-        for key, time in asking
-    ]
+    expected = []
+    for key, time in asking:
+        in_time = [at for own, at in set(events) if own == key and 0 <= at - time <= 10]
+        expected.append((key, time, min(in_time, default=None)))
     rows, answers = (
-        frame(spark, [dict(zip(schema, pair)) for pair in pairs], schema) for pairs in (asking, events)
+        frame(spark, [dict(zip(schema, pair)) for pair in pairs], schema)
+        for pairs in (asking, events)
     )
     found = with_next_event(rows, answers, "key", "time", timedelta(microseconds=10))
     assert_same_rows(found, expected)

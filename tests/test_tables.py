@@ -74,7 +74,8 @@ def test_rows_are_rolled_back_if_their_batch_cannot_be_entered(spark, database):
 def test_credentials_come_from_the_environment(spark, database, monkeypatch):
     # A user name made up for the test. Derby puts a user's tables in a schema of that name.
     monkeypatch.setenv(CREDENTIAL_VARIABLES["user"], "loader")
-    JdbcTable(spark, database, "amounts", SCHEMA).append_once(rows_of(spark, ("a", 1)), Batch("s", 0))
+    table = JdbcTable(spark, database, "amounts", SCHEMA)
+    table.append_once(rows_of(spark, ("a", 1)), Batch("stream", 0))
     monkeypatch.delenv(CREDENTIAL_VARIABLES["user"])
     assert contents(JdbcTable(spark, database, "loader.amounts", SCHEMA)) == [("a", 1)]
 
