@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexerModel
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ from eventpipe.scratch import materialize
 _WORD_CODES = 2**20
 _CLASSIFIER_FEATURES = 2**15
 _THEME_FEATURES = 2**13
+# Every pin has one more feature of this weight, so that even one without words has a direction.
+_FAINT_FEATURE = 1e-3
 _PINS_PER_TASK = 250_000
 _MIN_TASKS = 8
 
@@ -62,22 +64,37 @@ def predict_categories(pins: DataFrame, max_categories: int = 500) -> Prediction
 
 
 def find_themes(pins: DataFrame, count: int = 40) -> DataFrame:
-    """Give every pin a ``theme`` below ``count``, by k-means on its TF-IDF weighted words."""
+    """Give every pin a ``theme`` below ``count``, by k-means on its TF-IDF weighted words.
+
+    Pins are compared by angle. By distance, the vaguest theme would be the nearest for most.
+    """
     documents = _documents(pins, _THEME_FEATURES)
     pin_count = documents.count()
     if pin_count == 0:
         return documents.select("unique_id", "category", F.lit(0).alias("theme"))
 
     rarity = IDF(minDocFreq=2, inputCol="features", outputCol="weighted").fit(documents)
-    scaling = Normalizer(inputCol="weighted", outputCol="direction")
-    k_means = KMeans(featuresCol="direction", predictionCol="theme", k=count, maxIter=10, seed=0)
+    assembler = VectorAssembler(inputCols=["weighted", "faint"], outputCol="direction")
+    k_means = KMeans(
+        featuresCol="direction",
+        predictionCol="theme",
+        k=count,
+        distanceMeasure="cosine",
+        maxIter=10,
+        seed=0,
+        # The block solver fails when there are fewer different pins than themes.
+        solver="row",
+    )
+
+    def with_direction(rows: DataFrame) -> DataFrame:
+        faint = F.lit(_FAINT_FEATURE)
+        return assembler.transform(rarity.transform(rows).withColumn("faint", faint))
 
     # k-means seeds itself by partition and position, so both are made to depend on the data alone.
     tasks = max(pin_count // _PINS_PER_TASK, _MIN_TASKS)
     laid_out = documents.repartition(tasks, "unique_id").sortWithinPartitions("unique_id")
-    model = k_means.fit(scaling.transform(rarity.transform(laid_out)))
-    themed = model.transform(scaling.transform(rarity.transform(documents)))
-    return themed.select("unique_id", "category", "theme")
+    model = k_means.fit(with_direction(laid_out))
+    return model.transform(with_direction(documents)).select("unique_id", "category", "theme")
 
 
 def _documents(pins: DataFrame, size: int) -> DataFrame:
