@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,13 @@ from eventpipe.session import job_session
 from eventpipe.sources import addresses
 from eventpipe.streaming.runner import StreamRun
 
+
+def instant(text: str) -> datetime:
+    """An ISO 8601 date and time, which is in UTC unless it says otherwise."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "requests": {"help": "table of posted requests"},
     "raw": {"help": "table of raw records"},
@@ -27,6 +34,8 @@ _OPTIONS = {
     "target": {"help": "folder that the job maintains"},
     "journal": {"help": "folder for a safety copy; give the same one when retrying"},
     "day": {"help": "UTC date, as YYYY-MM-DD", "type": date.fromisoformat},
+    "start": {"help": "UTC time, as YYYY-MM-DDTHH:MM", "type": instant},
+    "words": {"help": "words to search for, in any case", "nargs": "+"},
     "true_counts": {"help": "hold true, 64-bit follower counts", "action": "store_true"},
     "feature": {"help": "what to keep up to date", "choices": list(commands.FEATURES)},
     "statement": {"help": "a Spark SQL query"},

@@ -1,6 +1,7 @@
 """The jobs with plain text for their parameters, as the command line and schedulers call them."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +10,17 @@ from eventpipe.functions.counts import CountReading, standard_count, true_count
 from eventpipe.plans import archive as archive_jobs
 from eventpipe.plans import ingest as ingest_jobs
 from eventpipe.plans import layers
+from eventpipe.plans import search as search_jobs
 from eventpipe.plans import serving as serving_jobs
 from eventpipe.plans.export import CategoryExport
 from eventpipe.plans.incremental import DailyLoad
+from eventpipe.plans.topic import replay_from
 from eventpipe.queries.catalog import named_queries
 from eventpipe.sources.addresses import open_archive, open_objects, open_table, open_topic
 from eventpipe.sources.archives import LineArchive
 from eventpipe.sources.keyed import KeyedTable
-from eventpipe.streaming import archiving, bursts, features, windows
+from eventpipe.sources.tables import FolderTable
+from eventpipe.streaming import archiving, bursts, features, intake, windows
 from eventpipe.streaming import speed as speed_jobs
 from eventpipe.streaming.runner import StreamRun
 
@@ -42,11 +46,28 @@ def ingest(spark: SparkSession, requests: str, topic: str, rejected: str) -> Non
     )
 
 
+def ingest_stream(
+    spark: SparkSession, requests: str, topic: str, rejected: str, run: StreamRun
+) -> None:
+    """Ingest the requests that arrive in a folder, going on from where the last run stopped."""
+    intake.ingest_stream(
+        FolderTable(spark, requests, record.REQUEST).read_stream(),
+        open_topic(spark, topic),
+        open_table(spark, rejected, ingest_jobs.REJECTED),
+        run,
+    )
+
+
 def republish(spark: SparkSession, raw: str, topic: str) -> None:
     """Publish raw records again."""
     ingest_jobs.republish(open_table(spark, raw, record.RAW).read(), open_topic(spark, topic))
 
 
+def replay(spark: SparkSession, topic: str, start: datetime) -> DataFrame:
+    """Read the topic again from a point in time."""
+    return replay_from(open_topic(spark, topic).read(), start)
+
+
 def archive_topic(spark: SparkSession, topic: str, archive: str, run: StreamRun) -> None:
     """Stream the topic into a JSON Lines archive."""
     archiving.archive_topic(open_topic(spark, topic), LineArchive(spark, archive), run)
@@ -152,6 +173,12 @@ def repair(spark: SparkSession, speed: str, journal: str) -> None:
     layers.repair_speed_table(open_table(spark, speed, record.STORED), journal)
 
 
+def trim(spark: SparkSession, speed: str, serving: str, journal: str) -> None:
+    """Remove from the speed table the rows that the serving table holds as well."""
+    served = open_table(spark, serving, record.STORED).read()
+    layers.drop_served_rows(open_table(spark, speed, record.STORED), served, journal)
+
+
 def end_to_end(
     spark: SparkSession,
     requests: str,
@@ -162,9 +189,9 @@ def end_to_end(
     speed: str,
     checkpoint: str,
 ) -> None:
-    """Take requests through topic and archive to both the serving and the speed table."""
+    """Take a folder's new requests through topic and archive to the serving and speed tables."""
     layers.run_end_to_end(
-        open_table(spark, requests, record.REQUEST).read(),
+        FolderTable(spark, requests, record.REQUEST).read_stream(),
         rejected=open_table(spark, rejected, ingest_jobs.REJECTED),
         topic=open_topic(spark, topic),
         archive=LineArchive(spark, archive),
@@ -191,6 +218,11 @@ def sql(
     return serving_jobs.run_sql(spark, statement, tables)
 
 
+def search(spark: SparkSession, serving: str, words: Sequence[str]) -> DataFrame:
+    """Find the served pins whose title, description and tags hold all the words."""
+    return search_jobs.search(open_table(spark, serving, record.STORED).read(), words)
+
+
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a named query on a dataset."""
     return named_queries()[name](spark, data)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eventpipe import record
 from eventpipe.functions.digests import digest
 from eventpipe.functions.text import is_blank
-from eventpipe.functions.utc import utc_day
+from eventpipe.functions.utc import micros, slot, utc_day
+from eventpipe.operators.asof import with_next_event
 from eventpipe.operators.codec import decode_json, field_kinds
 from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
@@ -78,6 +79,36 @@ def unarchived(messages: DataFrame, bodies: DataFrame) -> DataFrame:
     return lookup(sent, stored, ["digest"], "left_anti").drop("digest")
 
 
+def hourly_delays(
+    messages: DataFrame,
+    objects: DataFrame,
+    late_after: timedelta = timedelta(minutes=10),
+    missing_after: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """For each hour of sending, how long its messages took to reach the archive.
+
+    A message's delay lasts until the next object with the same bytes is stored. An outage of the
+    archiver shows as a run of hours with many late or missing messages.
+    """
+    sent = messages.filter(F.isnotnull("msg_value")).select(
+        digest("msg_value").alias("digest"), F.unix_micros("msg_time").alias("time")
+    )
+    stored = objects.select(digest("body"), F.unix_micros("stored_at")).toDF(*sent.columns)
+    hour = timedelta(hours=1)
+    window_start = F.timestamp_micros(slot(F.col("time"), hour) * micros(hour))
+    delay = F.col("next_event") - F.col("time")
+    return (
+        with_next_event(sent, stored, "digest", "time", missing_after)
+        .groupBy(window_start.alias("window_start"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(delay > micros(late_after)).alias("late_count"),
+            F.count_if(delay.isNull()).alias("missing_count"),
+            slot(F.max(delay), timedelta(seconds=1)).alias("max_delay_seconds"),
+        )
+    )
+
+
 def compact(objects: DataFrame, target: str, day: date | None = None) -> DataFrame:
     """Pack the objects, or those of one UTC day, into a folder of large Parquet files per day.
 

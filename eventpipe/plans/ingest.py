@@ -1,5 +1,7 @@
 """The way in: posted requests are validated, and the accepted ones published."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,24 @@ REJECTED = record.REQUEST | {"errors": "string"}
 
 def ingest(requests: DataFrame, topic: Topic, rejected: Table) -> None:
     """Publish each valid request as one ASCII JSON message; store the others with their errors."""
+    route(requests, publish=topic.publish, set_aside=rejected.append)
+
+
+def route(
+    requests: DataFrame,
+    publish: Callable[[DataFrame], None],
+    set_aside: Callable[[DataFrame], None],
+) -> None:
+    """Validate the requests once, and hand on the payloads and the rejected ones.
+
+    Publishing cannot be undone, so it comes last.
+    """
     accepted = F.col("accepted")
     outgoing = F.when(accepted, ascii_json(record.POSTED)).otherwise(F.col("body"))
     judged = validate(requests, "body").withColumn("body", outgoing).select("accepted", *REJECTED)
     with cached(judged):
-        topic.publish(judged.filter(accepted).select(F.col("body").alias("payload")))
-        rejected.append(judged.filter(~accepted))
+        set_aside(judged.filter(~accepted))
+        publish(judged.filter(accepted).select(F.col("body").alias("payload")))
 
 
 def republish(raw_pins: DataFrame, topic: Topic) -> None:

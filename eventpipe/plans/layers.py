@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from eventpipe import record
 from eventpipe.functions.digests import row_digest
 from eventpipe.operators.skew import lookup
-from eventpipe.plans.ingest import ingest
 from eventpipe.plans.serving import refresh
 from eventpipe.sources.archives import LineArchive
 from eventpipe.sources.tables import Table, rewrite
 from eventpipe.sources.topics import Topic
 from eventpipe.streaming.archiving import archive_topic
+from eventpipe.streaming.intake import ingest_stream
 from eventpipe.streaming.runner import StreamRun
 from eventpipe.streaming.speed import fill_speed_table
 
@@ -29,7 +29,10 @@ def run_end_to_end(
     speed: Table,
     checkpoints: str,
 ) -> None:
-    """Take requests through the topic to both tables. The two layers run side by side."""
+    """Take a stream of requests through the topic to both tables, as far as it has come.
+
+    The two layers run side by side. A later run with the same ``checkpoints`` goes on from there.
+    """
 
     def batch_layer() -> None:
         archive_topic(topic, archive, StreamRun(f"{checkpoints}/archive"))
@@ -38,7 +41,7 @@ def run_end_to_end(
     def speed_layer() -> None:
         fill_speed_table(topic, speed, StreamRun(f"{checkpoints}/speed"))
 
-    ingest(requests, topic, rejected)
+    ingest_stream(requests, topic, rejected, StreamRun(f"{checkpoints}/ingest"))
     in_this_session = inheritable_thread_target(requests.sparkSession)
     with ThreadPoolExecutor() as threads:
         for layer in [threads.submit(in_this_session(job)) for job in (batch_layer, speed_layer)]:
@@ -85,3 +88,17 @@ def reconcile(served: DataFrame, speed: DataFrame) -> DataFrame:
 def repair_speed_table(speed: Table, journal: str) -> None:
     """Drop repeated and wholly null rows from the table. See `rewrite` for ``journal``."""
     rewrite(speed, lambda rows: rows.dropna(how="all").distinct(), journal)
+
+
+def drop_served_rows(speed: Table, served: DataFrame, journal: str) -> None:
+    """Drop the rows that a refresh has caught up with, which keeps the speed table small.
+
+    A row goes only if the serving table has it in all columns. See `rewrite` for ``journal``.
+    """
+    digest = row_digest(record.STORED).alias("digest")
+    caught_up = served.select(digest).distinct()
+
+    def still_ahead(rows: DataFrame) -> DataFrame:
+        return lookup(rows.select("*", digest), caught_up, ["digest"], "left_anti").drop("digest")
+
+    rewrite(speed, still_ahead, journal)

@@ -84,6 +84,25 @@ UNARCHIVED_MESSAGES_SQL = f"""
     WHERE payload IS NOT NULL"""
 
 
+def hourly_archive_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's messages that took over ten minutes to be archived, or were not within a day."""
+    data = Dataset(spark, data_dir)
+    return archive.hourly_delays(data.topic().read(), data.archive().objects())
+
+
+HOURLY_ARCHIVE_DELAY_SQL = f"""
+    SELECT date_trunc('hour', msg_time) AS window_start, count(*) AS message_count,
+        count(*) FILTER (delay > 600000000) AS late_count,
+        count(*) - count(delay) AS missing_count, max(delay) // 1000000 AS max_delay_seconds
+    FROM (
+        SELECT msg_time, CASE WHEN stored_at <= msg_time + INTERVAL 1 DAY
+            THEN epoch_us(stored_at) - epoch_us(msg_time) END AS delay
+        FROM {sql.MESSAGES}
+        ASOF LEFT JOIN {sql.OBJECTS} ON payload = body AND msg_time <= stored_at
+        WHERE payload IS NOT NULL)
+    GROUP BY window_start"""
+
+
 def stream_archive_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream topic and archive together, and return when each message was archived, if in time."""
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)

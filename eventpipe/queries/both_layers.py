@@ -16,7 +16,7 @@ def requests_to_both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = Rehearsal(spark)
     serving, speed = stage.table("serving", record.CLEAN), stage.table("speed", record.CLEAN)
     layers.run_end_to_end(
-        Dataset(spark, data_dir).requests(),
+        Dataset(spark, data_dir).request_stream(),
         rejected=stage.table("rejected", REJECTED),
         topic=stage.topic(),
         archive=stage.archive(),
@@ -74,3 +74,16 @@ def dedupe_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_SPEED_TABLE_SQL = f"FROM speed_pins EXCEPT SELECT {', '.join('NULL' for _ in record.STORED)}"
+
+
+def trim_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the rows that are served already from a copy of the speed table, and return it."""
+    data, stage = Dataset(spark, data_dir), Rehearsal(spark)
+    speed = stage.table("speed", record.STORED, holding=data.speed_pins())
+    layers.drop_served_rows(speed, data.served_pins(), stage.path("journal"))
+    return speed.read()
+
+
+TRIM_SPEED_TABLE_SQL = "FROM speed_pins speed ANTI JOIN served_pins served ON " + " AND ".join(
+    f"speed.{name} IS NOT DISTINCT FROM served.{name}" for name in record.STORED
+)

@@ -19,6 +19,14 @@ def clean_raw_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_RAW_PINS_SQL = f"SELECT event_no, {sql.CLEAN_COLUMNS} FROM {sql.CLEAN_RAW_PINS}"
 
 
+def clean_with_true_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record after the same rules, but with the follower count that its text means."""
+    return cleaning.clean(Dataset(spark, data_dir).raw_pins(), ["event_no"], true_count)
+
+
+CLEAN_WITH_TRUE_COUNTS_SQL = f"SELECT * FROM {sql.cleaned('raw_pins', 'event_no,', sql.TRUE_COUNT)}"
+
+
 def parse_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each follower count as posted, and the number that it means."""
     text = F.col("follower_count")

@@ -10,6 +10,7 @@ from eventpipe.queries import sql
 from eventpipe.queries.rehearsal import Rehearsal
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.topics import Topic
+from eventpipe.streaming.intake import ingest_stream
 
 
 def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_AND_PUBLISH_SQL = f"SELECT * FROM {sql.ACCEPTED_REQUESTS}"
 
 
+def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the valid requests as they stream in, and return the topic's messages decoded."""
+    stage = Rehearsal(spark)
+    topic, rejected = stage.topic(), stage.table("rejected", ingest.REJECTED)
+    ingest_stream(Dataset(spark, data_dir).request_stream(), topic, rejected, stage.run())
+    return _published_records(topic)
+
+
+STREAM_INGEST_REQUESTS_SQL = INGEST_AND_PUBLISH_SQL
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is accepted, and if not, why."""
     judged = validate(Dataset(spark, data_dir).requests(), "body")

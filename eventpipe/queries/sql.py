@@ -37,7 +37,7 @@ STANDARD_COUNT = rf"""
     END"""
 
 
-def cleaned(source: str, keep: str = "") -> str:
+def cleaned(source: str, keep: str = "", count: str = STANDARD_COUNT) -> str:
     """The ``keep`` columns, each followed by a comma, and the clean record of every source row."""
     return f"""(
         SELECT {keep}
@@ -45,7 +45,7 @@ def cleaned(source: str, keep: str = "") -> str:
             nullif(unique_id, '') AS unique_id,
             nullif(nullif(title, '{record.PLACEHOLDERS["title"]}'), '') AS title,
             nullif(nullif(description, '{record.PLACEHOLDERS["description"]}'), '') AS description,
-            {STANDARD_COUNT} AS follower_count,
+            {count} AS follower_count,
             nullif(tag_list, '') AS tag_list,
             nullif(is_image_or_video, '') AS is_image_or_video,
             nullif(nullif(image_src, '{record.PLACEHOLDERS["image_src"]}'), '') AS image_src,

@@ -21,6 +21,10 @@ class Dataset:
         """Posted bodies, not yet validated."""
         return self._read("pin_requests", record.REQUEST)
 
+    def request_stream(self) -> DataFrame:
+        """The same bodies as a stream."""
+        return FolderTable(self.spark, self._station("pin_requests"), record.REQUEST).read_stream()
+
     def topic(self) -> FolderTopic:
         """The retained messages of the topic."""
         return FolderTopic(self.spark, self._station("pin_topic"))

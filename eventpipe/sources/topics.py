@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventpipe import record
 from eventpipe.session import shuffle_partitions
 from eventpipe.sources.files import Location
-from eventpipe.sources.tables import FolderTable
+from eventpipe.sources.tables import Batch, FolderTable
 
 KAFKA_FORMAT = "kafka"
 
@@ -42,6 +42,9 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> None:
         """Add one unkeyed message for the ``payload`` of each row."""
 
+    def publish_batch(self, payloads: DataFrame, batch: Batch) -> None:
+        """Publish a micro-batch, which a stream hands over again if it failed before its end."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -70,6 +73,10 @@ class KafkaTopic:
         writer = values.write.format(KAFKA_FORMAT).options(**self._options(topic=self.name))
         writer.save(mode="append")
 
+    def publish_batch(self, payloads: DataFrame, batch: Batch) -> None:
+        """Spark's connector has no transactions, so a replayed micro-batch is published again."""
+        self.publish(payloads)
+
     def _load(self, reader) -> DataFrame:
         options = self._options(
             subscribe=self.name,
@@ -98,15 +105,20 @@ class FolderTopic:
         return self._table().read_stream(self.files_per_batch, bounded)
 
     def publish(self, payloads: DataFrame) -> None:
-        """Each task writes a partition of its own, so publishing needs no shuffle."""
+        self._table().append(self._as_messages(payloads))
+
+    def publish_batch(self, payloads: DataFrame, batch: Batch) -> None:
+        """A replayed micro-batch adds nothing."""
+        self._table().append_once(self._as_messages(payloads), batch)
+
+    def _as_messages(self, payloads: DataFrame) -> DataFrame:
+        """Each task fills a partition of its own, so publishing needs no shuffle."""
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        self._table().append(
-            payloads.select(
-                F.spark_partition_id().alias("msg_partition"),
-                (row_in_task + self._next_offset()).alias("msg_offset"),
-                F.current_timestamp().alias("msg_time"),
-                F.col("payload").alias("msg_value"),
-            )
+        return payloads.select(
+            F.spark_partition_id().alias("msg_partition"),
+            (row_in_task + self._next_offset()).alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            F.col("payload").alias("msg_value"),
         )
 
     def _next_offset(self) -> int:

@@ -29,6 +29,7 @@ def output(spark, tmp_path):
 TOPIC = "--topic DATA/pin_topic.parquet --checkpoint OUT/progress"
 ARCHIVE = "--archive packed:DATA/archive_objects.parquet"
 SERVING = "--serving DATA/served_pins.parquet"
+REPLAY = "replay --topic DATA/pin_topic.parquet"
 
 
 def test_the_stages_one_by_one_fill_both_tables_alike(run, output, odd_data):
@@ -44,19 +45,38 @@ def test_the_stages_one_by_one_fill_both_tables_alike(run, output, odd_data):
     assert_same_rows(output("counts"), true_counts)
 
 
-def test_one_command_runs_all_stages(run, output, odd_data):
-    run(
+def test_one_command_runs_all_stages_and_adds_nothing_when_repeated(run, output, odd_data):
+    line = (
         "end-to-end --requests DATA/pin_requests.parquet --rejected OUT/rejected --topic OUT/topic"
         " --archive OUT/archive --serving OUT/serving --speed OUT/speed --checkpoint OUT/progress"
     )
-    assert_same_rows(output("serving"), output("speed"))
-    assert output("speed").count() == len(duck(odd_data, STATEMENTS["ingest_and_publish"]))
+    for _ in range(2):
+        run(line)
+        assert_same_rows(output("serving"), output("speed"))
+        assert output("speed").count() == len(duck(odd_data, STATEMENTS["ingest_and_publish"]))
+
+
+@pytest.mark.parametrize(
+    ("query", "line"),
+    [
+        ("search_pins", f"search {SERVING} --words IDEAS easy"),
+        ("replay_topic_from_time", f"{REPLAY} --start 2025-03-10T10:00"),
+        ("replay_topic_from_time", f"{REPLAY} --start 2025-03-10T12:00+02:00"),
+    ],
+)
+def test_a_report_takes_its_parameters_from_the_command(run, output, odd_data, query, line):
+    run(f"{line} --out OUT/result")
+    assert_matches_statement(output("result"), query, odd_data)
 
 
 @pytest.mark.parametrize(
     ("query", "lines"),
     {
         "republish_raw_pins": ["republish --raw DATA/raw_pins.parquet --topic OUT/result"],
+        "stream_ingest_requests": [
+            "ingest-stream --requests DATA/pin_requests.parquet --topic OUT/result"
+            " --rejected OUT/rejected --checkpoint OUT/progress"
+        ],
         "incremental_daily_load": [f"load {ARCHIVE} --target OUT/result --day 2025-04-01"],
         "compact_archive": [f"compact {ARCHIVE} --target OUT/result"],
         "export_serving_by_category": [f"export {SERVING} --target OUT/result"],
@@ -94,6 +114,13 @@ def test_tables_are_repaired_and_merged_in_place(spark, run, output, odd_data, t
     assert_same_rows(output("served_pins"), merged)
 
 
+def test_the_speed_table_is_trimmed_in_place(spark, run, output, odd_data, tmp_path):
+    spark.read.parquet(f"{odd_data}/speed_pins.parquet").write.parquet(str(tmp_path / "speed"))
+    for _ in range(2):
+        run(f"trim --speed OUT/speed {SERVING} --journal OUT/journal")
+        assert_matches_statement(output("speed"), "trim_speed_table", odd_data)
+
+
 def test_a_result_is_shown_unless_it_is_written(run, capsys):
     run("query --name serving_quality_checks --data DATA")
     assert "followers_not_negative" in capsys.readouterr().out
