@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch with M counters is off by at most 3.5 / M of all rows.
 _SKETCH_ERROR_PER_COUNTER = 3.5
+_TASKS_PER_MERGE = 1024
 
 
 def pin_count() -> Column:
@@ -29,6 +30,14 @@ def frequent_items(item: Column, count: int, error: float) -> Column:
     return F.call_function("approx_top_k", item, F.lit(count), F.lit(tracked))
 
 
+def task_group() -> Column:
+    """A further key under which to merge sketches in two steps.
+
+    Every task emits a sketch. From a million tasks, that is too much for one to merge.
+    """
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("task_group")
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *extras: Column
 ) -> DataFrame:

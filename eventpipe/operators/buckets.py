@@ -1,0 +1,133 @@
+"""Buckets in which Jaccard-similar sets meet.
+
+Memberships are rows of a set's ``id`` and ``size``, the ``bucket``, the ``overlap`` that the bucket
+guarantees, if any, and whether the set ``asks`` for partners there and ``offers`` itself.
+
+Short sets meet in their subsets, which misses no pair. Long sets have too many subsets and meet in
+MinHash bands instead.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventpipe.operators.skew import lookup
+from eventpipe.scratch import materialize
+
+MAX_SHORT_SIZE = 12
+
+# A band is made so long that a barely similar pair agrees in it about this often ...
+_BAND_HIT_RATE = 0.07
+# ... and there are so many bands that the pair agrees in none at most this often.
+_MISS_RATE = 0.04
+
+
+def jaccard(shared: Column) -> Column:
+    """The similarity of two sets of ``size`` and ``other_size`` that share so many items."""
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def memberships(chunks: DataFrame, threshold: float) -> DataFrame:
+    """The members of all buckets in which any sets meet. In most, a set is alone."""
+    members = _in_subsets(chunks, threshold).unionByName(_in_bands(chunks, threshold))
+    return in_buckets_where(members, (F.count("*") > 1) & F.bool_or("asks") & F.bool_or("offers"))
+
+
+def in_buckets_where(members: DataFrame, condition: Column) -> DataFrame:
+    """A table of the members of those buckets for which the aggregate ``condition`` holds."""
+    judged = members.groupBy("bucket").agg(condition.alias("holds"))
+    buckets = materialize(judged.filter("holds").drop("holds"), "buckets")
+    if buckets.isEmpty():
+        return members.limit(0)
+    return materialize(lookup(members, buckets, ["bucket"], "left_semi"), "members")
+
+
+def split_by_rare_items(
+    asking: DataFrame, offering: DataFrame, chunks: DataFrame, threshold: float
+) -> DataFrame:
+    """Finer buckets, in which the similar members of a bucket still meet (Xiao et al., WWW 2008).
+
+    With items ordered from rare to common, two sets share at most the ``rest`` of either from their
+    first common item on. They meet under that item only if this is enough, so a crowd that has only
+    boilerplate in common falls apart. That is decided for each kind of offer, not for each pair.
+    """
+    prefixes = _prefixes(chunks, asking.select("id").union(offering.select("id")), threshold)
+    asks, offers = (side.select("id", "bucket").join(prefixes, "id") for side in (asking, offering))
+    offers = offers.withColumn("finer", F.xxhash64("bucket", "item", "size", "rest"))
+    kinds = offers.selectExpr("bucket", "item", "finer", "size AS other_size", "rest AS other_rest")
+    asks = lookup(asks, materialize(kinds.distinct(), "kinds"), ["bucket", "item"]).filter(
+        jaccard(F.least("rest", "other_rest")) >= threshold
+    )
+    member = ["id", "size", "finer AS bucket", "int(NULL) AS overlap"]
+    members = asks.selectExpr(*member, "true AS asks", "false AS offers").unionByName(
+        offers.selectExpr(*member, "false AS asks", "true AS offers")
+    )
+    return materialize(members, "members")
+
+
+def _prefixes(chunks: DataFrame, ids: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest items, as far as the ``rest`` from there on can make it similar to any."""
+    involved = chunks.join(ids.distinct(), "id", "left_semi")
+    items = materialize(involved.selectExpr("id", "size", "explode(items) AS item"), "items")
+    common_first = Window.partitionBy("id").orderBy(F.desc("count"), "item")
+    prefixes = (
+        lookup(items, items.groupBy("item").count(), ["item"])
+        .withColumn("rest", F.row_number().over(common_first))
+        .filter(F.col("rest") / F.col("size") >= threshold)
+    )
+    return materialize(prefixes.drop("count"), "prefixes")
+
+
+def _in_subsets(chunks: DataFrame, threshold: float) -> DataFrame:
+    """A short set is in one bucket for each subset that it could share with a similar set."""
+    masks_by_size = [
+        [mask for mask in range(1, 2**size) if mask.bit_count() / size >= threshold]
+        for size in range(1, MAX_SHORT_SIZE + 1)
+    ]
+    masks = F.from_json(F.lit(str(masks_by_size)), "array<array<int>>")
+    chosen = " ^ ".join(
+        f"if(bit_get(mask, {place}) = 1, hashes[{place}], 0)" for place in range(MAX_SHORT_SIZE)
+    )
+    return (
+        chunks.filter(F.col("size") <= MAX_SHORT_SIZE)
+        .selectExpr("id", "size", "transform(items, item -> xxhash64(item)) AS hashes")
+        .withColumn("mask", F.explode(F.get(masks, F.size("hashes") - 1)))
+        .selectExpr("id", "size", f"{chosen} AS bucket", "bit_count(mask) AS overlap")
+        .selectExpr("*", "true AS asks", "true AS offers", "NULL AS content")
+    )
+
+
+def _in_bands(chunks: DataFrame, threshold: float) -> DataFrame:
+    """Members of MinHash buckets, which guarantee no overlap, with a hash of their ``content``.
+
+    Each band has a bucket where long sets offer themselves to all, and one where short sets offer
+    themselves to long ones. Sets take part only where their size allows a match.
+    """
+    band_length = max(math.floor(math.log(_BAND_HIT_RATE, threshold)), 1)
+    band_count = math.ceil(math.log(_MISS_RATE, 1 - threshold**band_length))
+    minima = (F.expr(f"min(xxhash64(hash, band, {no}))") for no in range(band_length))
+    signatures = (
+        chunks.filter(F.col("size") / (MAX_SHORT_SIZE + 1) >= threshold)
+        .selectExpr("id", "size", "explode(items) AS item")
+        .selectExpr("id", "size", "xxhash64(item) AS hash")
+        .selectExpr("*", f"explode(sequence(1, {band_count})) AS band")
+        .groupBy("id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("signature"), F.bit_xor("hash").alias("content"))
+    )
+    of_long_sets, is_long = F.col("of_long_sets"), F.col("size") > MAX_SHORT_SIZE
+    can_match_short = MAX_SHORT_SIZE / F.col("size") >= threshold
+    return (
+        materialize(signatures, "bands")
+        .withColumn("of_long_sets", F.explode(F.lit([True, False])))
+        .select(
+            "id",
+            "size",
+            F.xxhash64("signature", of_long_sets).alias("bucket"),
+            F.lit(None).cast("int").alias("overlap"),
+            (of_long_sets | (is_long & can_match_short)).alias("asks"),
+            (of_long_sets == is_long).alias("offers"),
+            "content",
+        )
+        .filter("asks OR offers")
+    )

@@ -1,31 +1,26 @@
 """A few Jaccard-similar neighbours for every set, without comparing all that share an item.
 
-Sets meet in buckets. Each bucket nominates a handful of members, and its other members are compared
-with only those, so even a bucket that holds a third of all sets costs linear time.
+Sets meet in `buckets`. Each bucket nominates a handful of members, and its other members are
+compared with only those, so even a bucket that holds a third of all sets costs linear time.
 
-Short sets are handled exactly. A bucket is a subset large enough to make two sets similar, and its
-smallest members are the best partners that it has for anyone: none are missed by nominating them.
-
-Long sets have too many subsets and meet in MinHash bands instead. A set for which the nominees do
-not suffice is then compared with the other, differing sets in its buckets.
+Where a bucket guarantees an overlap, its smallest members are the best partners that it has for
+anyone, and nominating them misses nothing. Other buckets may hide neighbours behind their nominees.
+For the sets that still lack some, those buckets are split and then nominate ever more members,
+until the sets have enough or have seen them all.
 """
 
-import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.aggregates import top_per_group
+from eventpipe.operators.buckets import in_buckets_where, jaccard, memberships, split_by_rare_items
 from eventpipe.operators.itemsets import ItemSets
-from eventpipe.operators.skew import HotKeys, lookup
+from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 
-MAX_SHORT_SIZE = 12
-
-# A band is made so long that a barely similar pair agrees in it about this often ...
-_BAND_HIT_RATE = 0.07
-# ... and there are so many bands that the pair agrees in none at most this often.
-_MISS_RATE = 0.04
+_NOMINEE_GROWTH = 8
 
 
 def neighbours(sets: ItemSets, threshold: float, count: int, min_size: int = 1) -> DataFrame:
@@ -37,137 +32,79 @@ def neighbours(sets: ItemSets, threshold: float, count: int, min_size: int = 1)
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     # Candidates travel as hashes of their owners; every result is checked on the real sets.
     chunks = sets.chunks.filter(F.col("size") >= min_size).withColumn("id", F.xxhash64("owner"))
-    in_bands = _band_members(chunks, threshold)
-    members = _subset_members(chunks, threshold).unionByName(in_bands)
-
-    def similar_among(asking: DataFrame, offering: DataFrame) -> DataFrame:
-        candidates = materialize(_candidates(asking, offering, threshold, count), "candidates")
-        return _verified(candidates, chunks, threshold)
-
-    # One more than is asked for, as a nominee cannot be its own neighbour.
-    preference = [F.expr("if(overlap IS NULL, 0, size)"), F.xxhash64("id", "bucket")]
-    nominees = top_per_group(members.filter("offers"), ["bucket"], preference, count + 1)
-    found = materialize(similar_among(members.filter("asks"), nominees), "neighbours")
-
-    open_buckets = _open_buckets(in_bands, found, count)
-    if not open_buckets.isEmpty():
-        remaining = lookup(in_bands, open_buckets, ["bucket"], "left_semi")
-        # Equal sets can stand in for each other, so a few of each kind are enough.
-        kinds = top_per_group(remaining.filter("offers"), ["bucket", "content"], ["id"], count + 1)
-        more = similar_among(_wanting(remaining, found, count), kinds)
-        found = found.unionByName(more).distinct()
-
+    found = _Search(chunks, threshold, count).run()
     best = top_per_group(found, ["owner"], [F.desc("similarity"), "other"], count)
     return best.select("owner", "other", "similarity")
 
 
-def _subset_members(chunks: DataFrame, threshold: float) -> DataFrame:
-    """A short set is a member of one bucket for each subset that it could share with a similar set.
+@dataclass(frozen=True)
+class _Search:
+    chunks: DataFrame
+    threshold: float
+    count: int
+
+    def run(self) -> DataFrame:
+        """Similar pairs, with ``id``, ``owner``, ``other`` and ``similarity``."""
+        # One more than is asked for, as a nominee cannot be its own neighbour.
+        nominees = self.count + 1
+        members = memberships(self.chunks, self.threshold)
+        found = materialize(self._verified(self._candidates(members, nominees)), "neighbours")
+
+        crowds = self._unsettled(members.filter("overlap IS NULL"), found, nominees)
+        if crowds.isEmpty():
+            return found
+        # Equal sets can stand in for each other, so a few copies of each are enough.
+        offering = top_per_group(crowds.filter("offers"), ["bucket", "content"], ["id"], nominees)
+        members = split_by_rare_items(crowds.filter("asks"), offering, self.chunks, self.threshold)
+        while not members.isEmpty():
+            more = self._verified(self._candidates(members, nominees))
+            found = materialize(found.unionByName(more).distinct(), "neighbours")
+            members = self._unsettled(members, found, nominees)
+            nominees *= _NOMINEE_GROWTH
+        return found
+
+    def _candidates(self, members: DataFrame, nominees: int) -> DataFrame:
+        """For each ``id``, enough nominees that are sure to be similar, or else all that may be."""
+        preference = [F.expr("if(overlap IS NULL, 0, size)"), "id"]
+        nominated = top_per_group(members.filter("offers"), ["bucket"], preference, nominees)
+        others = nominated.selectExpr("bucket", "id AS other_id", "size AS other_size")
+        best_case = jaccard(F.coalesce("overlap", F.least("size", "other_size")))
+        surer_ones = (
+            Window.partitionBy("id")
+            .orderBy(F.desc_nulls_last("at_least"), "other_id")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        candidates = (
+            lookup(members.filter("asks"), others, ["bucket"])
+            .filter((F.col("id") != F.col("other_id")) & (best_case >= self.threshold))
+            .groupBy("id", "other_id")
+            .agg(F.max(jaccard(F.col("overlap"))).alias("at_least"))
+            .withColumn("sure_before", F.count("at_least").over(surer_ones))
+            .filter(F.col("sure_before") < self.count)
+        )
+        return materialize(candidates.select("id", "other_id"), "candidates")
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        others = self.chunks.selectExpr(
+            "id AS other_id", "owner AS other", "size AS other_size", "items AS other_items"
+        )
+        shared = F.sum(F.size(F.array_intersect("items", "other_items")))
+        return (
+            lookup(candidates, others, ["other_id"])
+            .join(self.chunks, "id")
+            .groupBy("id", "owner", "other", "size", "other_size")
+            .agg(jaccard(shared).alias("similarity"))
+            .filter(F.col("similarity") >= self.threshold)
+            .drop("size", "other_size")
+        )
 
-    Members are rows of the set's ``id`` and ``size``, the ``bucket``, the ``overlap`` that the
-    bucket guarantees, and whether the set ``asks`` for partners there and ``offers`` itself.
-    """
-    masks_by_size = [
-        [mask for mask in range(1, 2**size) if mask.bit_count() / size >= threshold]
-        for size in range(1, MAX_SHORT_SIZE + 1)
-    ]
-    masks = F.from_json(F.lit(str(masks_by_size)), "array<array<int>>")
-    chosen = " ^ ".join(
-        f"if(bit_get(mask, {place}) = 1, hashes[{place}], 0)" for place in range(MAX_SHORT_SIZE)
-    )
-    return (
-        chunks.filter(F.col("size") <= MAX_SHORT_SIZE)
-        .selectExpr("id", "size", "transform(items, item -> xxhash64(item)) AS hashes")
-        .withColumn("mask", F.explode(F.get(masks, F.size("hashes") - 1)))
-        .selectExpr("id", "size", f"{chosen} AS bucket", "bit_count(mask) AS overlap")
-        .selectExpr("*", "true AS asks", "true AS offers", "NULL AS content")
-    )
-
-
-def _band_members(chunks: DataFrame, threshold: float) -> DataFrame:
-    """Members of MinHash buckets, which guarantee no overlap, with a hash of their ``content``.
-
-    Each band has a bucket where long sets offer themselves to all, and one where short sets offer
-    themselves to long ones. Sets take part only where their size allows a match.
-    """
-    band_length = max(math.floor(math.log(_BAND_HIT_RATE, threshold)), 1)
-    band_count = math.ceil(math.log(_MISS_RATE, 1 - threshold**band_length))
-    minima = (F.expr(f"min(xxhash64(hash, band, {no}))") for no in range(band_length))
-    signatures = (
-        chunks.filter(F.col("size") / (MAX_SHORT_SIZE + 1) >= threshold)
-        .selectExpr("id", "size", "explode(items) AS item")
-        .selectExpr("id", "size", "xxhash64(item) AS hash")
-        .selectExpr("*", f"explode(sequence(1, {band_count})) AS band")
-        .groupBy("id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("signature"), F.bit_xor("hash").alias("content"))
-    )
-    of_long_sets, is_long = F.col("of_long_sets"), F.col("size") > MAX_SHORT_SIZE
-    can_match_short = MAX_SHORT_SIZE / F.col("size") >= threshold
-    return (
-        materialize(signatures, "bands")
-        .withColumn("of_long_sets", F.explode(F.lit([True, False])))
-        .select(
-            "id",
-            "size",
-            F.xxhash64("signature", of_long_sets).alias("bucket"),
-            F.lit(None).cast("int").alias("overlap"),
-            (of_long_sets | (is_long & can_match_short)).alias("asks"),
-            (of_long_sets == is_long).alias("offers"),
-            "content",
+    def _unsettled(self, members: DataFrame, found: DataFrame, nominees: int) -> DataFrame:
+        """The members of the buckets that have offers left for a set that lacks neighbours."""
+        has_enough = F.coalesce("count", F.lit(0)) >= self.count
+        remaining = (
+            members.join(found.groupBy("id").count(), "id", "left")
+            .withColumn("asks", F.col("asks") & ~has_enough)
+            .filter("asks OR offers")
+            .drop("count")
         )
-    )
-
-
-def _candidates(asking: DataFrame, offering: DataFrame, threshold: float, count: int) -> DataFrame:
-    """For each ``id``, ``count`` partners that are sure to be similar, or else all that may be."""
-    # The optimizer does not see how many buckets a set has, and might broadcast them unless told.
-    others = offering.selectExpr("bucket", "id AS other_id", "size AS other_size").hint("merge")
-    best_case = _jaccard(F.coalesce("overlap", F.least("size", "other_size")))
-    surer_ones = (
-        Window.partitionBy("id")
-        .orderBy(F.desc_nulls_last("at_least"), "other_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        HotKeys.of(asking, ["bucket"])
-        .join(asking, others)
-        .filter((F.col("id") != F.col("other_id")) & (best_case >= threshold))
-        .groupBy("id", "other_id")
-        .agg(F.max(_jaccard(F.col("overlap"))).alias("at_least"))
-        .withColumn("sure_before", F.count("at_least").over(surer_ones))
-        .filter(F.col("sure_before") < count)
-        .select("id", "other_id")
-    )
-
-
-def _verified(candidates: DataFrame, chunks: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that are similar, with ``id``, ``owner``, ``other`` and ``similarity``."""
-    others = chunks.selectExpr(
-        "id AS other_id", "owner AS other", "size AS other_size", "items AS other_items"
-    )
-    shared = F.sum(F.size(F.array_intersect("items", "other_items")))
-    return (
-        lookup(candidates, others, ["other_id"])
-        .join(chunks, "id")
-        .groupBy("id", "owner", "other", "size", "other_size")
-        .agg(_jaccard(shared).alias("similarity"))
-        .filter(F.col("similarity") >= threshold)
-        .drop("size", "other_size")
-    )
-
-
-def _open_buckets(members: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """The buckets with more offers than nominees in which a set still lacks neighbours."""
-    offers = members.filter("offers").groupBy("bucket").count()
-    asked = _wanting(members, found, count).select("bucket").distinct()
-    crowded = offers.filter(F.col("count") > count + 1)
-    return materialize(crowded.join(asked, "bucket").select("bucket"), "buckets")
-
-
-def _wanting(members: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    satisfied = found.groupBy("id").count().filter(F.col("count") >= count)
-    return members.filter("asks").join(satisfied, "id", "left_anti")
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+        return in_buckets_where(remaining, (F.count_if("offers") > nominees) & F.bool_or("asks"))

@@ -12,14 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.aggregates import frequent_items
 from eventpipe.session import shuffle_partitions, will_be_broadcast
 
 SALT = "_salt"
-MAX_HOT_KEYS = 128
 
 _SAMPLE_FRACTION = 0.05
-_SKETCH_ERROR = 0.005
 # A key is hot if it alone would fill this share of an average shuffle partition.
 _HOT_SHARE_OF_PARTITION = 0.5
 _MIN_SAMPLED_ROWS = 8
@@ -37,12 +34,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Find them with one job, which feeds a sample of the keys to a fixed-size sketch."""
-        frequent = frequent_items(F.xxhash64(*key), MAX_HOT_KEYS, _SKETCH_ERROR)
-        sampled, leaders = rows.sample(_SAMPLE_FRACTION, seed=0).agg(F.count("*"), frequent).first()
-        partition_rows = sampled / shuffle_partitions(rows.sparkSession)
-        threshold = max(_HOT_SHARE_OF_PARTITION * partition_rows, _MIN_SAMPLED_ROWS)
-        return cls(key, [item for item, count in leaders if count >= threshold])
+        """Find them by counting a sample. There can be only a few for each shuffle partition."""
+        most = int(shuffle_partitions(rows.sparkSession) / _HOT_SHARE_OF_PARTITION)
+        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*key).alias("hash"))
+        # The rollup adds the size of the sample, under the hash None.
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
+        threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
+        return cls(key, [hashed for hashed, count in counts.items() if count >= threshold])
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.functions.counts import true_count
-from eventpipe.operators.aggregates import top_per_group
+from eventpipe.operators.aggregates import task_group, top_per_group
 from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
 
@@ -69,10 +69,15 @@ def estimated_quantiles(raw_pins: DataFrame) -> DataFrame:
     fractions = F.expr(f"array({', '.join(f'{percent}e-2' for percent in range(1, 100))})")
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", fractions)
     return (
-        counts.agg(
+        counts.groupBy(task_group())
+        .agg(
             F.kll_sketch_agg_bigint("followers", _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.count("followers").alias("value_count"),
         )
+        .agg(
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.sum("value_count").alias("value_count"),
+        )
         .filter("value_count > 0")
         .select(F.posexplode(quantiles).alias("percentile", "follower_count"), "value_count")
         .withColumn("percentile", F.col("percentile") + 1)

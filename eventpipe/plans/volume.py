@@ -1,10 +1,12 @@
 """Reports on how many pins arrive, by category and over time. They read raw records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.functions.utc import utc_day
-from eventpipe.operators.aggregates import max_followers, pin_count
+from eventpipe.operators.aggregates import max_followers, pin_count, task_group
 from eventpipe.operators.cleaning import clean
 from eventpipe.plans.reposts import has_id
 
@@ -65,20 +67,18 @@ def anomalies(raw_pins: DataFrame, factor: int = 2) -> DataFrame:
 def distinct_estimates(raw_pins: DataFrame) -> DataFrame:
     """Each category's row count, with estimates of its distinct pins and images."""
     pins = clean(raw_pins.select("category", "unique_id", "image_src"))
-    return pins.groupBy("category").agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_estimate(_sketch("unique_id")).alias("distinct_pins"),
-        F.hll_sketch_estimate(_sketch("image_src")).alias("distinct_images"),
+    return _sketches(pins, "category", ["unique_id", "image_src"]).select(
+        "category",
+        "row_count",
+        F.hll_sketch_estimate("unique_id").alias("distinct_pins"),
+        F.hll_sketch_estimate("image_src").alias("distinct_images"),
     )
 
 
 def daily_sketches(raw_pins: DataFrame) -> DataFrame:
     """One summary of bounded size per day, to be stored for `rolling_distinct`."""
-    return (
-        raw_pins.filter(has_id())
-        .groupBy(utc_day("archived_at").alias("event_day"))
-        .agg(F.count("*").alias("row_count"), _sketch("unique_id").alias("sketch"))
-    )
+    dated = raw_pins.filter(has_id()).withColumn("event_day", utc_day("archived_at"))
+    return _sketches(dated, "event_day", ["unique_id"]).toDF(*DAILY_SKETCH)
 
 
 def rolling_distinct(sketches: DataFrame) -> DataFrame:
@@ -106,5 +106,13 @@ def _per_day(raw_pins: DataFrame) -> DataFrame:
     return pins.groupBy("category", "event_day").agg(pin_count(), max_followers())
 
 
-def _sketch(column: str) -> Column:
-    return F.hll_sketch_agg(column, _SKETCH_BITS)
+def _sketches(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each key with its ``row_count`` and, in place of each column, a sketch of its values."""
+    sketched = (F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in columns)
+    merged = (F.hll_union_agg(name).alias(name) for name in columns)
+    return (
+        rows.groupBy(key, task_group())
+        .agg(F.count("*").alias("row_count"), *sketched)
+        .groupBy(key)
+        .agg(F.sum("row_count").alias("row_count"), *merged)
+    )

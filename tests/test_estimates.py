@@ -109,6 +109,20 @@ def test_follower_quantiles_of_many_values(spark):
         assert value == pytest.approx(percent * 5_000, abs=500)
 
 
+def test_sketches_of_several_task_groups_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("eventpipe.operators.aggregates._TASKS_PER_MERGE", 4)
+    raw_pins = spark.range(1, 400_001, numPartitions=16).selectExpr(
+        "'pottery' AS category",
+        "string(id % 150000) AS unique_id",
+        "string(NULL) AS image_src",
+        "if(id <= 300000, string(id), NULL) AS follower_count",
+    )
+    assert tuples(volume.distinct_estimates(raw_pins)) == [("pottery", 400_000, about(150_000), 0)]
+    assert sorted(tuples(followers.estimated_quantiles(raw_pins))) == [
+        (percent, pytest.approx(percent * 3_000, abs=300), 300_000) for percent in range(1, 100)
+    ]
+
+
 def test_a_follower_quantile_is_never_rounded(spark):
     raw_pins = frame(spark, [{"follower_count": "9" * 18}], record.RAW)
     quantiles = tuples(followers.estimated_quantiles(raw_pins))

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventpipe.operators.buckets import split_by_rare_items
 from eventpipe.operators.centrality import page_rank
 from eventpipe.operators.components import linked_groups
 from eventpipe.operators.cooccurrence import frequent_pairs
@@ -131,6 +132,37 @@ def test_a_crowd_of_near_misses_hides_no_neighbour(spark):
     assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) >= 0.97
 
 
+def test_neighbours_are_found_among_many_that_share_even_their_rarest_items(spark):
+    # Boilerplate and a line of the plane modulo 11. Two lines share at most one point, which is one
+    # too few, so only the copies of a line are similar.
+    lines = [
+        {f"{x}/{(slope * x + height) % 11}" for x in range(11)}
+        for slope in range(11)
+        for height in range(11)
+    ]
+    sets = {
+        f"pin-{no}-{twin}": line | set(VOCABULARY[:28])
+        for no, line in enumerate(lines)
+        for twin in "ab"
+    }
+    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) == 1
+
+
+def test_splitting_a_bucket_parts_a_crowd_and_no_similar_pair(spark):
+    chance = random.Random(9)
+    listed = [set(chance.sample(VOCABULARY[:20], chance.randint(8, 18))) for _ in range(60)]
+    listed += [{*"boilerplate", *(f"own-{no}-{n}" for n in range(4))} for no in range(1_000)]
+    sets = {f"pin-{no}": items for no, items in enumerate(listed)}
+    chunks = item_sets(spark, sets).chunks.withColumnRenamed("owner", "id")
+    together = chunks.selectExpr("id", "0 AS bucket").distinct()
+
+    members = split_by_rare_items(together, together, chunks, 0.6)
+    offers = members.filter("offers").selectExpr("bucket", "id AS other")
+    meetings = set(tuples(members.filter("asks").join(offers, "bucket").select("id", "other")))
+    assert set() < set(brute_force.similar_pairs(sets, 0.6)) <= meetings
+    assert len(meetings) <= 60 * 60 + 1_000
+
+
 def test_related_pins(spark, any_data):
     sets = {pin: tags for pin, tags in brute_force.tag_sets(any_data).items() if len(tags) >= 3}
     related = related_pins(spark, any_data)

@@ -12,7 +12,7 @@ from eventpipe.operators.asof import with_next_event
 from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import HotKeys, lookup, lookup_small
 from eventpipe.operators.versions import versions
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -49,6 +49,13 @@ def test_evenly_spread_keys_are_not_hot(even_keys):
     assert not HotKeys.of(even_keys, ["key"])
 
 
+def test_the_more_partitions_there_are_the_more_keys_are_hot(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id % 2 = 0, id % 600, id) AS key")
+    assert not HotKeys.of(rows, ["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "800"}):
+        assert len(HotKeys.of(rows, ["key"]).hashes) == 300
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(15_000, True), (14_999, False)])
 def test_a_table_is_broadcast_only_within_its_limit(skewed, even_keys, limit, is_broadcast):
     joined = lookup_small(skewed, even_keys, ["key"], max_broadcast_rows=limit)
