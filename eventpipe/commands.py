@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe import record
 from eventpipe.functions.counts import CountReading, standard_count, true_count
+from eventpipe.functions.utc import start_of
 from eventpipe.plans import archive as archive_jobs
 from eventpipe.plans import ingest as ingest_jobs
 from eventpipe.plans import layers
@@ -65,12 +66,15 @@ def republish(spark: SparkSession, raw: str, topic: str) -> None:
 
 def replay(spark: SparkSession, topic: str, start: datetime) -> DataFrame:
     """Read the topic again from a point in time."""
-    return replay_from(open_topic(spark, topic).read(), start)
+    return replay_from(open_topic(spark, topic), start)
 
 
-def archive_topic(spark: SparkSession, topic: str, archive: str, run: StreamRun) -> None:
+def archive_topic(
+    spark: SparkSession, topic: str, archive: str, run: StreamRun, compress: bool = False
+) -> None:
     """Stream the topic into a JSON Lines archive."""
-    archiving.archive_topic(open_topic(spark, topic), LineArchive(spark, archive), run)
+    lines = LineArchive(spark, archive, compression="gzip" if compress else "none")
+    archiving.archive_topic(open_topic(spark, topic), lines, run)
 
 
 def refresh(spark: SparkSession, archive: str, serving: str, true_counts: bool = False) -> None:
@@ -97,7 +101,8 @@ def upsert(spark: SparkSession, raw: str, serving: str, rejected: str, journal:
 
 def compact(spark: SparkSession, archive: str, target: str, day: date | None = None) -> None:
     """Pack an archive of single objects, or one day of it, into large files."""
-    archive_jobs.compact(open_objects(spark, archive).objects(), target, day)
+    objects = open_objects(spark, archive).objects(since=start_of(day) if day else None)
+    archive_jobs.compact(objects, target, day)
 
 
 def export(spark: SparkSession, serving: str, target: str) -> None:
@@ -168,15 +173,19 @@ def show_bursts(spark: SparkSession, target: str) -> DataFrame:
     return bursts.bursts_in(KeyedTable(spark, target))
 
 
-def repair(spark: SparkSession, speed: str, journal: str) -> None:
+def repair(spark: SparkSession, speed: str, journal: str, true_counts: bool = False) -> None:
     """Remove repeated and empty rows from the speed table."""
-    layers.repair_speed_table(open_table(spark, speed, record.STORED), journal)
+    schema, _ = _counting(true_counts)
+    layers.repair_speed_table(open_table(spark, speed, schema), journal)
 
 
-def trim(spark: SparkSession, speed: str, serving: str, journal: str) -> None:
+def trim(
+    spark: SparkSession, speed: str, serving: str, journal: str, true_counts: bool = False
+) -> None:
     """Remove from the speed table the rows that the serving table holds as well."""
-    served = open_table(spark, serving, record.STORED).read()
-    layers.drop_served_rows(open_table(spark, speed, record.STORED), served, journal)
+    schema, _ = _counting(true_counts)
+    served = open_table(spark, serving, schema).read()
+    layers.drop_served_rows(open_table(spark, speed, schema), served, journal)
 
 
 def end_to_end(

@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever time zone the session is set to."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def start_of(day: date) -> datetime:
+    """The first instant of a UTC date."""
+    return datetime.combine(day, time(), UTC)
+
+
 def slot(epoch_micros: Column, length: timedelta) -> Column:
     """The number of the period that holds the instant, counting periods from the epoch."""
     width = F.lit(micros(length))

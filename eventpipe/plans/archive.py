@@ -1,7 +1,7 @@
 """Reading, auditing and compacting the raw archive."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 from eventpipe import record
 from eventpipe.functions.digests import digest
 from eventpipe.functions.text import is_blank
-from eventpipe.functions.utc import micros, slot, utc_day
+from eventpipe.functions.utc import micros, slot, start_of, utc_day
 from eventpipe.operators.asof import with_next_event
 from eventpipe.operators.codec import decode_json, field_kinds
 from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
-from eventpipe.sources.archives import event_number
-
-COMPACTED = {
-    "object_key": "string",
-    "stored_at": "timestamp",
-    "stored_day": "date",
-    "body": "string",
-}
+from eventpipe.sources.archives import PACKED, event_number
 
 
 class IncompleteCopyError(RuntimeError):
@@ -116,8 +109,7 @@ def compact(objects: DataFrame, target: str, day: date | None = None) -> DataFra
     against the source, and their rows are returned as read back.
     """
     if day:
-        start = datetime.combine(day, time(), UTC)
-        stored_at = F.col("stored_at")
+        start, stored_at = start_of(day), F.col("stored_at")
         objects = objects.filter((stored_at >= start) & (stored_at < start + timedelta(days=1)))
     dated = objects.withColumn("stored_day", utc_day("stored_at"))
     # Rebalancing gathers each day into files of a good size and splits a day that is too large.
@@ -126,14 +118,14 @@ def compact(objects: DataFrame, target: str, day: date | None = None) -> DataFra
 
     expected = _events_per_day(dated)
     packed = (
-        objects.sparkSession.read.schema(record.ddl(COMPACTED))
+        objects.sparkSession.read.schema(record.ddl(PACKED))
         .parquet(target)
         .filter(F.col("stored_day").isin(list(expected)))
     )
     found = _events_per_day(packed)
     if wrong := sorted(str(day) for day in expected if found.get(day) != expected[day]):
         raise IncompleteCopyError(f"Event counts in {target} differ on {', '.join(wrong)}.")
-    return packed.select(*COMPACTED)
+    return packed.select(*PACKED)
 
 
 def _events_per_day(objects: DataFrame) -> dict[date, int]:

@@ -1,13 +1,13 @@
 """A daily load that adds only the newly archived events instead of reloading them all."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.functions.utc import micros, utc_day
+from eventpipe.functions.utc import micros, start_of, utc_day
 from eventpipe.operators.cleaning import clean
 from eventpipe.plans.archive import read_events
 from eventpipe.sources.archives import ObjectArchive
@@ -21,7 +21,7 @@ LOADED = {"object_key": "string", "load_date": "date"} | record.CLEAN
 
 def due_time(run_date: date) -> datetime:
     """When the load of that date is due. It covers the events stored before this instant."""
-    return datetime.combine(run_date, time(), UTC) + DUE_AFTER_MIDNIGHT
+    return start_of(run_date) + DUE_AFTER_MIDNIGHT
 
 
 def load_date(stored_at: Column | str) -> Column:
@@ -41,7 +41,8 @@ class DailyLoad:
         """Add the events that are due by ``run_date`` and not yet loaded, catching up if need be.
 
         A run is recorded only after its folders are written. If it fails before that, the next run
-        replaces those same folders, so no event is ever added twice.
+        replaces those same folders, so no event is ever added twice. Later runs do not look back,
+        so a packed archive must have been brought up to the due time first.
         """
         if due_time(run_date) > (now or datetime.now(UTC)):
             raise ValueError(f"The load of {run_date} is not due yet and would miss events.")
@@ -49,9 +50,8 @@ class DailyLoad:
         if loaded_until and run_date <= loaded_until:
             return
 
-        due = archive.objects().filter(F.col("stored_at") < due_time(run_date))
-        if loaded_until:
-            due = due.filter(F.col("stored_at") >= due_time(loaded_until))
+        not_loaded = archive.objects(since=due_time(loaded_until) if loaded_until else None)
+        due = not_loaded.filter(F.col("stored_at") < due_time(run_date))
         keep = ["object_key", "load_date"]
         rows = clean(read_events(due.withColumn("load_date", load_date("stored_at")), keep), keep)
         writer = rows.write.partitionBy("load_date").option("partitionOverwriteMode", "dynamic")

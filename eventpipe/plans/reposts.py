@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
+from eventpipe.functions.digests import row_digest
 from eventpipe.operators.aggregates import latest_per_key
 from eventpipe.operators.cleaning import clean
 from eventpipe.operators.components import linked_groups
@@ -50,16 +51,18 @@ def most_complete_pins(raw_pins: DataFrame) -> DataFrame:
 
 
 def conflicting_ids(raw_pins: DataFrame) -> DataFrame:
-    """The ids that carry different clean records, and the columns in which those disagree."""
-    variants = clean(raw_pins.filter(has_id())).groupBy(*record.CLEAN).count()
+    """The ids that carry different clean records, and the columns in which those disagree.
 
-    def disagrees(name: str) -> Column:
-        partly_null = f"count({name}) BETWEEN 1 AND count(*) - 1"
-        return F.expr(f"min({name}) <> max({name}) OR {partly_null}")
-
-    disputed = (F.when(disagrees(name), name) for name in sorted(DETAILS))
+    No text is shuffled but the id: a record stands as its digest, and each value as its hash.
+    """
+    hashes = (F.xxhash64(name).alias(name) for name in DETAILS)
+    disputed = (F.when(F.min(name) != F.max(name), name) for name in sorted(DETAILS))
     return (
-        variants.groupBy("unique_id")
+        clean(raw_pins.filter(has_id()))
+        .select("unique_id", row_digest(DETAILS).alias("variant"), *hashes)
+        .groupBy("unique_id", "variant", *DETAILS)
+        .count()
+        .groupBy("unique_id")
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("variant_count"),

@@ -9,8 +9,8 @@ from eventpipe import record
 from eventpipe.functions.utc import micros, slot
 from eventpipe.operators.codec import field_kinds, payload_text
 from eventpipe.operators.running import with_running
-from eventpipe.operators.skew import lookup_small
 from eventpipe.sources.archives import event_key
+from eventpipe.sources.topics import Topic
 
 
 def number_events(messages: DataFrame) -> DataFrame:
@@ -25,21 +25,10 @@ def number_events(messages: DataFrame) -> DataFrame:
     return counted.select(*record.MESSAGE_ID, seq.alias("seq"), event_key(seq).alias("object_key"))
 
 
-def replay_from(messages: DataFrame, start: datetime) -> DataFrame:
-    """What a reader receives that rewinds each partition to its first message sent from ``start``.
-
-    Later messages of the partition all come along, even if their senders dated them earlier.
-    """
-    start_offsets = (
-        messages.filter(F.col("msg_time") >= start)
-        .groupBy("msg_partition")
-        .agg(F.min("msg_offset").alias("start_offset"))
-    )
-    return (
-        lookup_small(messages, start_offsets, ["msg_partition"])
-        .filter(F.col("msg_offset") >= F.col("start_offset"))
-        .select(*record.MESSAGE_ID, "msg_time", payload_text().alias("payload"))
-    )
+def replay_from(topic: Topic, start: datetime) -> DataFrame:
+    """The texts that a reader receives after rewinding each partition to the time ``start``."""
+    messages = topic.read_from(start)
+    return messages.select(*record.MESSAGE_ID, "msg_time", payload_text().alias("payload"))
 
 
 def partition_health(

@@ -37,7 +37,7 @@ def replay_topic_from_time(
     spark: SparkSession, data_dir: str, start: datetime = REPLAY_START
 ) -> DataFrame:
     """The messages that a reader gets after rewinding to a point in time."""
-    return topic.replay_from(Dataset(spark, data_dir).topic().read(), start)
+    return topic.replay_from(Dataset(spark, data_dir).topic(), start)
 
 
 REPLAY_TOPIC_FROM_TIME_SQL = f"""

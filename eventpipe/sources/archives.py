@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventpipe import record
 from eventpipe.functions.text import on_one_line
-from eventpipe.sources.files import Location
-from eventpipe.sources.tables import FolderTable
+from eventpipe.sources.files import Location, Reader, file_stream
+
+PACKED = {"object_key": "string", "stored_at": "timestamp", "stored_day": "date", "body": "string"}
 
 # An event's object is named events/N.json, with N counting from 0.
 _KEY_PREFIX, _KEY_SUFFIX = "events/", ".json"
@@ -28,11 +30,15 @@ class Archive(Protocol):
 
 @dataclass(frozen=True)
 class LineArchive:
-    """A folder of JSON Lines files, each with many events unless ``events_per_file`` is set."""
+    """A folder of JSON Lines files, each with many events unless ``events_per_file`` is set.
+
+    ``compression`` applies to new files. Readers take any mix of compressed and plain ones.
+    """
 
     spark: SparkSession
     path: str
     events_per_file: int = 0
+    compression: str = "none"
 
     def bodies(self) -> DataFrame:
         return self.spark.read.text(self.path).toDF("body")
@@ -40,8 +46,7 @@ class LineArchive:
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """A writer that archives each ``body`` exactly once, with spaces for its line breaks."""
         lines = events.select(on_one_line(F.coalesce("body", F.lit("")), " "))
-        writer = lines.writeStream.format("text")
-        return writer.options(path=self.path, maxRecordsPerFile=self.events_per_file)
+        return lines.writeStream.format("text").options(path=self.path, **self._file_options())
 
     def append(self, events: DataFrame) -> None:
         """Import bodies from another archive, without changing what any of them decodes to.
@@ -51,37 +56,46 @@ class LineArchive:
         if (Location(self.spark, self.path) / "_spark_metadata").exists():
             raise ValueError(f"A stream writes {self.path}; readers would miss files added to it.")
         lines = events.select(on_one_line(F.col("body"), "\t"))
-        lines.write.mode("append").option("maxRecordsPerFile", self.events_per_file).text(self.path)
+        lines.write.mode("append").options(**self._file_options()).text(self.path)
 
+    def _file_options(self) -> dict[str, str | int]:
+        return {"maxRecordsPerFile": self.events_per_file, "compression": self.compression}
 
+
+@dataclass(frozen=True)
 class ObjectArchive(ABC):
     """An archive with one object per event. Objects come with the columns of `record.OBJECT`.
 
     Only keys that match ``events/*.json`` are events; all other objects are passed over.
     """
 
-    def objects(self) -> DataFrame:
-        return self._all_objects(streaming=False).filter(F.col("object_key").rlike(_EVENT_KEY))
+    spark: SparkSession
+    path: str
+
+    def objects(self, since: datetime | None = None) -> DataFrame:
+        """All events, or those stored from ``since`` on, for which older files are not opened."""
+        events = self._load(self.spark.read, since).filter(_is_event())
+        return events.filter(F.col("stored_at") >= since) if since else events
 
     def object_stream(self) -> DataFrame:
-        return self._all_objects(streaming=True).filter(F.col("object_key").rlike(_EVENT_KEY))
+        """All present and future events, oldest file first."""
+        return self._load(file_stream(self.spark), since=None).filter(_is_event())
 
     def bodies(self) -> DataFrame:
         return self.objects().select("body")
 
     @abstractmethod
-    def _all_objects(self, streaming: bool) -> DataFrame: ...
+    def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
+        """Objects of any key, among them all that were stored from ``since`` on."""
 
 
-@dataclass(frozen=True)
 class ObjectFiles(ObjectArchive):
     """The objects themselves, in a bucket or folder. Spark does not list files of zero bytes."""
 
-    spark: SparkSession
-    path: str
-
-    def _all_objects(self, streaming: bool) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
+    def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
+        if since:
+            just_before = since.astimezone(UTC) - timedelta(seconds=1)
+            reader = reader.options(modifiedAfter=f"{just_before:%FT%T}", timeZone="UTC")
         folder = Location(self.spark, self.path) / _KEY_PREFIX
         files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder.path)
         return files.select(
@@ -91,17 +105,16 @@ class ObjectFiles(ObjectArchive):
         )
 
 
-@dataclass(frozen=True)
 class PackedObjects(ObjectArchive):
-    """The objects as rows of Parquet files, as compaction leaves them."""
+    """The objects as rows of Parquet files: side by side, or by day as compaction leaves them."""
 
-    spark: SparkSession
-    path: str
-    files_per_batch: int | None = None
-
-    def _all_objects(self, streaming: bool) -> DataFrame:
-        table = FolderTable(self.spark, self.path, record.OBJECT)
-        return table.read_stream(self.files_per_batch) if streaming else table.read()
+    def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
+        if not since:
+            reader = reader.schema(record.ddl(record.OBJECT))
+            return reader.parquet(self.path, recursiveFileLookup=True)
+        # The day is that in the name of a file's folder, and null if there is none.
+        rows, day = reader.schema(record.ddl(PACKED)).parquet(self.path), F.col("stored_day")
+        return rows.filter(day.isNull() | (day >= since.astimezone(UTC).date())).drop(day)
 
 
 def event_key(number: Column) -> Column:
@@ -112,3 +125,7 @@ def event_key(number: Column) -> Column:
 def event_number(key: Column) -> Column:
     """The number in an object key, or null if the key is not that of a numbered event."""
     return F.regexp_extract(key, _NUMBERED_KEY, 1).try_cast("bigint")
+
+
+def _is_event() -> Column:
+    return F.col("object_key").rlike(_EVENT_KEY)

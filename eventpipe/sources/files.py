@@ -6,9 +6,21 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from eventpipe.session import shuffle_partitions
+
+Reader = DataFrameReader | DataStreamReader
 
 _WRITE_FINISHED = "_SUCCESS"
+_BATCH_BYTES_PER_SHUFFLE_PARTITION = 256 * 2**20
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of files whose micro-batches are sized to the session's shuffles."""
+    batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_SHUFFLE_PARTITION
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
-from eventpipe.session import shuffle_partitions
-from eventpipe.sources.files import Location, OwnFolder
+from eventpipe.sources.files import Location, OwnFolder, Reader, file_stream
 
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 _APPLIED = "_APPLIED"
-_BATCH_BYTES_PER_SHUFFLE_PARTITION = 256 * 2**20
 
 
 class Batch(NamedTuple):
@@ -59,13 +57,9 @@ class FolderTable:
 
         Without ``files_per_batch``, a ``bounded`` micro-batch is sized to the session's shuffles.
         """
-        limit = {}
         if files_per_batch:
-            limit["maxFilesPerTrigger"] = files_per_batch
-        elif bounded:
-            partitions = shuffle_partitions(self.spark)
-            limit["maxBytesPerTrigger"] = partitions * _BATCH_BYTES_PER_SHUFFLE_PARTITION
-        return self._load(self.spark.readStream.options(**limit))
+            return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        return self._load(file_stream(self.spark) if bounded else self.spark.readStream)
 
     def overwrite(self, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(self.path, mode="overwrite")
@@ -77,7 +71,7 @@ class FolderTable:
         subfolder = Location(self.spark, self.path) / f"{batch.stream_id}-{batch.number:010d}"
         subfolder.write_once(conform(rows, self.schema))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
 
 

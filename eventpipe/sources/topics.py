@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
+from eventpipe.operators.skew import lookup_small
 from eventpipe.session import shuffle_partitions
-from eventpipe.sources.files import Location
+from eventpipe.sources.files import Location, Reader
 from eventpipe.sources.tables import Batch, FolderTable
 
 KAFKA_FORMAT = "kafka"
@@ -32,6 +34,12 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained messages."""
 
+    def read_from(self, start: datetime) -> DataFrame:
+        """Each partition from its first message that was sent at or after ``start``, if any.
+
+        Later messages of the partition all come along, even if their senders dated them earlier.
+        """
+
     def read_stream(self, bounded: bool = True) -> DataFrame:
         """All retained and future messages, from the earliest offsets.
 
@@ -61,6 +69,14 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
+    def read_from(self, start: datetime) -> DataFrame:
+        """The brokers look the offsets up in their time index, so earlier messages are not read."""
+        rewound = self.spark.read.options(
+            startingTimestamp=round(start.timestamp() * 1000),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        return self._load(rewound)
+
     def read_stream(self, bounded: bool = True) -> DataFrame:
         reader = self.spark.readStream
         if bounded:
@@ -77,7 +93,7 @@ class KafkaTopic:
         """Spark's connector has no transactions, so a replayed micro-batch is published again."""
         self.publish(payloads)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         options = self._options(
             subscribe=self.name,
             startingOffsets="earliest",
@@ -101,6 +117,19 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._table().read()
 
+    def read_from(self, start: datetime) -> DataFrame:
+        messages = self.read()
+        start_offsets = (
+            messages.filter(F.col("msg_time") >= start)
+            .groupBy("msg_partition")
+            .agg(F.min("msg_offset").alias("start_offset"))
+        )
+        return (
+            lookup_small(messages, start_offsets, ["msg_partition"])
+            .filter(F.col("msg_offset") >= F.col("start_offset"))
+            .select(*record.MESSAGE)
+        )
+
     def read_stream(self, bounded: bool = True) -> DataFrame:
         return self._table().read_stream(self.files_per_batch, bounded)
 

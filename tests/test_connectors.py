@@ -4,6 +4,7 @@ Kafka and Cassandra are played by data sources that record what their connectors
 """
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql.datasource import (
 )
 
 from eventpipe import record
-from eventpipe.plans.archive import read_events
+from eventpipe.plans.archive import compact, read_events
 from eventpipe.sources.addresses import open_archive, open_objects, open_table, open_topic
 from eventpipe.sources.archives import LineArchive, ObjectFiles, PackedObjects
 from eventpipe.sources.jdbc import JdbcTable
@@ -24,7 +25,7 @@ from eventpipe.sources.tables import Batch, FolderTable
 from eventpipe.sources.topics import FolderTopic
 from eventpipe.streaming.archiving import archive_topic
 from eventpipe.streaming.runner import StreamRun
-from tests.support import add_file, assert_same_rows, at, message, posted, tuples
+from tests.support import add_file, assert_same_rows, at, frame, message, posted, tuples
 
 
 def stand_in(spark, format_name: str, log: Path, schema: str, rows: list[tuple]):
@@ -76,6 +77,9 @@ def test_kafka_gets_unkeyed_values_and_is_read_from_the_start(spark, tmp_path, m
         "startingoffsets": "earliest",
         "maxrecordsperpartition": "500000",
     }
+    assert tuples(topic.read_from(at(0))) == [(2, 9, at(0), b"{}")]
+    rewound = {"startingtimestamp": "1741564800000", "startingoffsetsbytimestampstrategy": "latest"}
+    assert rewound.items() <= last_use().items()
     assert topic.read_stream().isStreaming
     assert topic.read_stream().dtypes == list(record.MESSAGE.items())
 
@@ -151,6 +155,41 @@ def test_single_objects_are_read_whole_and_strays_passed_over(spark, tmp_path):
     assert_same_rows(streamed.read(), archive.objects())
 
 
+def test_single_objects_from_before_a_time_are_left_out_of_the_scan(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    for no, minutes in enumerate([-60, -0.005, 0, 60]):
+        (tmp_path / f"events/{no}.json").write_text("{}")
+        os.utime(tmp_path / f"events/{no}.json", (0, at(minutes).timestamp()))
+    recent = ObjectFiles(spark, str(tmp_path)).objects(since=at(0))
+    assert_same_rows(recent, [("events/2.json", at(0), "{}"), ("events/3.json", at(60), "{}")])
+    assert not any(path.endswith("/0.json") for path in recent.inputFiles())
+
+
+def test_packed_days_are_streamed_whole_and_not_opened_before_a_time(spark, tmp_path):
+    listed = [(f"events/{no}.json", at(minutes), "{}") for no, minutes in enumerate([-1, 4, 5])]
+    objects = frame(spark, [dict(zip(record.OBJECT, row)) for row in listed], record.OBJECT)
+    archive = PackedObjects(spark, str(tmp_path / "packed"))
+    compact(objects, archive.path)
+    streamed = FolderTable(spark, str(tmp_path / "streamed"), record.OBJECT)
+    run = StreamRun(str(tmp_path / "progress"))
+    run.for_each_batch(archive.object_stream(), streamed.append_once)
+    assert_same_rows(streamed.read(), listed)
+
+    (older_file,) = (tmp_path / "packed/stored_day=2025-03-09").glob("*.parquet")
+    older_file.write_text("made-up damage that fails any query which opens this file")
+    assert tuples(archive.objects(since=at(5))) == listed[2:]
+
+
+def test_an_archive_may_mix_plain_and_compressed_files(spark, tmp_path):
+    topic, path = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "archive")
+    for no, compression in enumerate(["none", "gzip"]):
+        add_file(tmp_path / "topic", [message(no)], record.MESSAGE)
+        archive = LineArchive(spark, path, compression=compression)
+        archive_topic(topic, archive, StreamRun(str(tmp_path / "progress")))
+    assert sorted(file.suffix for file in Path(path).glob("part-*")) == [".gz", ".txt"]
+    assert tuples(LineArchive(spark, path).bodies()) == [(json.dumps(posted()),)] * 2
+
+
 def test_an_archive_can_keep_one_event_per_file_and_has_one_writer(spark, tmp_path):
     add_file(tmp_path / "topic", [message(no) for no in range(3)], record.MESSAGE)
     archive = LineArchive(spark, str(tmp_path / "archive"), events_per_file=1)
