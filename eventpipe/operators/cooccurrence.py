@@ -17,6 +17,9 @@ from eventpipe.session import shuffle_partitions
 
 MAX_GIANTS = 8
 
+# From this size on, shuffling a set to find its copies costs little beside forming its pairs.
+_MIN_SIZE_TO_GATHER = 16
+
 
 def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
     """The pairs ``a`` < ``b`` in at least ``min_sets`` sets, with ``set_count`` and ``lift``."""
@@ -38,12 +41,16 @@ def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
 def pair_counts(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
     """For items ``a`` < ``b``, the ``count`` of sets other than the giants that hold both."""
     chunks = sets.chunks.filter(~F.col("owner").isin([giant.owner for giant in giants]))
-    pairs = chunks.selectExpr("items", "posexplode(items) AS (place, a)").selectExpr(
-        "a", "explode(slice(items, place + 2, size(items))) AS b"
+    is_long = F.col("size") >= _MIN_SIZE_TO_GATHER
+    gathered = chunks.filter(is_long).groupBy("items").count()
+    pairs = (
+        gathered.unionByName(chunks.filter(~is_long).selectExpr("items", "1L AS count"))
+        .selectExpr("*", "posexplode(items) AS (place, a)")
+        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "count")
     )
     if len(sets.largest) > len(giants):
         pairs = pairs.unionByName(_pairs_between_chunks(chunks))
-    return pairs.groupBy("a", "b").count()
+    return pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
 
 
 def item_totals(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
@@ -85,5 +92,5 @@ def _pairs_between_chunks(chunks: DataFrame) -> DataFrame:
     return (
         meetings.selectExpr("explode(get(both, 0)) AS one", "get(both, 1) AS others")
         .selectExpr("one", "explode(others) AS other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "1L AS count")
     )

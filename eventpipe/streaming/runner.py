@@ -48,7 +48,7 @@ class StreamRun:
         with default_settings(spark, _FOR_MOUNTED_CHECKPOINTS if is_mounted else {}):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
             try:
-                _watch(query)
+                _watch(query, self.checkpoint)
             finally:
                 query.stop()
 
@@ -74,7 +74,7 @@ class StreamRun:
         return table
 
 
-def _watch(query: StreamingQuery) -> None:
+def _watch(query: StreamingQuery, name: str) -> None:
     has_ended, last_reported = False, -1
     while not has_ended:
         has_ended = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
@@ -85,7 +85,8 @@ def _watch(query: StreamingQuery) -> None:
             if progress.batchId > last_reported and "addBatch" in progress.durationMs:
                 last_reported = progress.batchId
                 logger.info(
-                    "Batch %d: %d rows in %.1f s, %d in state, %d dropped as late",
+                    "%s, batch %d: %d rows in %.1f s, %d in state, %d dropped as late",
+                    name,
                     progress.batchId,
                     progress.numInputRows,
                     progress.batchDuration / 1000,

@@ -87,6 +87,13 @@ def test_frequent_pairs_count_large_sets_in_full(spark, large_count, min_sets):
     assert_same_rows(found, brute_force.frequent_pairs(sets, min_sets))
 
 
+def test_every_copy_of_a_long_set_counts(spark):
+    listed = [VOCABULARY[:CHUNK_SIZE]] * 50 + [VOCABULARY[10:50]] * 9 + [VOCABULARY[:3]] * 4
+    sets = {f"pin-{no}": set(items) for no, items in enumerate(listed)}
+    found = frequent_pairs(item_sets(spark, sets), 5)
+    assert_same_rows(found, brute_force.frequent_pairs(sets, 5))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("large_count", [0, 2, 11])
 def test_page_rank_counts_large_sets_in_full(spark, large_count):
