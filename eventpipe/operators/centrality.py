@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventpipe.operators.cooccurrence import MAX_GIANTS, describe_ends, item_totals, pair_counts
-from eventpipe.operators.fixpoint import solve
+from eventpipe.operators.fixpoint import Equations, solve
 from eventpipe.operators.itemsets import ItemSets
 from eventpipe.scratch import materialize
 
@@ -33,14 +33,14 @@ def page_rank(sets: ItemSets, damping: float = 0.85, tolerance: float = 0.01) ->
     item_count = max(sum(size for _, size, _ in classes), 1)
     all_weight = max(sum(weight for _, _, weight in classes), 1)
 
-    per_weight = solve(
-        _equations(items, links, giants, damping, teleport=(1 - damping) / item_count),
+    equations = Equations(
+        _rank_terms(items, links, giants, damping, teleport=(1 - damping) / item_count),
         node_count=item_count + len(giants),
-        start=damping / all_weight,
+        max_terms=item_count + all_weight,
         contraction=_contraction(damping, giants),
         hops=2 if giants else 1,
-        tolerance=tolerance,
     )
+    per_weight = solve(equations, start=damping / all_weight, tolerance=tolerance)
     partners_elsewhere = links.filter("own.giants & partner.giants = 0").groupBy("own.node").count()
     partner_count = F.coalesce("count", F.lit(0)) + _partners_in_giants(classes)
     return (
@@ -50,7 +50,7 @@ def page_rank(sets: ItemSets, damping: float = 0.85, tolerance: float = 0.01) ->
     )
 
 
-def _equations(
+def _rank_terms(
     items: DataFrame, links: DataFrame, giants: Sequence[Row], damping: float, teleport: float
 ) -> DataFrame:
     """The terms of ``weight * x = teleport + damping * (sum of count * partner's x)``.

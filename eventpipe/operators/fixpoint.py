@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,31 @@ from eventpipe.session import broadcast_limit, shuffle_partitions
 _STEPS_PER_CUT = 6
 _MAX_CUTS = 100
 _STATE_BYTES_PER_NODE = 32
+_MIN_TERMS_PER_TASK = 100_000
 
 
-def solve(
-    terms: DataFrame, node_count: int, start: float, contraction: float, hops: int, tolerance: float
-) -> DataFrame:
-    """Each ``node`` with the ``value`` that is the sum of its ``base + factor * source's value``.
+@dataclass(frozen=True)
+class Equations:
+    """A ``node``'s value is the sum of ``base + factor * source's value`` over its ``terms``.
 
     Every node has one term with itself as the source, which holds its base. Bases and factors are
-    not negative, and any ``hops`` steps shrink an error to the share ``contraction``. Iteration
-    begins at ``start`` above the bases, and ends when every value is provably within the share
-    ``tolerance`` of the solution.
+    not negative, and any ``hops`` steps shrink an error to the share ``contraction``.
     """
-    terms, join_sources = _lay_out(terms, node_count)
-    boosts = _chebyshev_boosts(contraction ** (1 / hops))
+
+    terms: DataFrame
+    node_count: int
+    max_terms: int
+    contraction: float
+    hops: int
+
+
+def solve(equations: Equations, start: float, tolerance: float) -> DataFrame:
+    """Each ``node`` with its ``value``, provably within the share ``tolerance`` of the solution.
+
+    Iteration begins at ``start`` above the bases.
+    """
+    terms, join_sources = _lay_out(equations)
+    boosts = _chebyshev_boosts(equations.contraction ** (1 / equations.hops))
     with cached(terms):
         # Fill the cache first, or each step of the first plan would set out to.
         terms.count()
@@ -38,26 +50,25 @@ def solve(
                 sources = state.selectExpr("node AS source", "guess", "previous")
                 state = _step(join_sources(sources), boost)
             state = materialize(state, "values")
-            if _is_accurate(state, hops / (1 - contraction), tolerance):
+            if _is_accurate(state, equations.hops / (1 - equations.contraction), tolerance):
                 return state.select("node", "value")
     raise ArithmeticError(f"No convergence within {_MAX_CUTS * _STEPS_PER_CUT} steps.")
 
 
-def _lay_out(
-    terms: DataFrame, node_count: int
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+def _lay_out(equations: Equations) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The terms, partitioned so that no step shuffles them again, and how to join values to them.
 
     Values within the broadcast limit go to the terms of each node, and a step needs no shuffle at
     all. More values than that are shuffled to the terms of each source, with salt on the hubs.
     """
-    spark = terms.sparkSession
-    if node_count * _STATE_BYTES_PER_NODE <= broadcast_limit(spark):
-        by_node = terms.repartition(shuffle_partitions(spark), "node")
+    terms, spark = equations.terms, equations.terms.sparkSession
+    tasks = min(shuffle_partitions(spark), equations.max_terms // _MIN_TERMS_PER_TASK + 1)
+    if equations.node_count * _STATE_BYTES_PER_NODE <= broadcast_limit(spark):
+        by_node = terms.repartition(tasks, "node")
         return by_node, lambda sources: by_node.join(F.broadcast(sources), "source")
 
     hubs, key = HotKeys.of(terms, ["source"]), ["source", SALT]
-    by_source = hubs.scatter(terms).repartition(shuffle_partitions(spark), *key)
+    by_source = hubs.scatter(terms).repartition(tasks, *key)
     return by_source, lambda sources: by_source.join(
         hubs.replicate(sources).hint("shuffle_hash"), key
     )
