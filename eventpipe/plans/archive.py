@@ -120,13 +120,13 @@ def compact(objects: DataFrame, target: str, day: date | None = None) -> DataFra
     packed = (
         objects.sparkSession.read.schema(record.ddl(PACKED))
         .parquet(target)
-        .filter(F.col("stored_day").isin(list(expected)))
+        .filter(F.col("stored_day").cast("string").isin(list(expected)))
     )
     found = _events_per_day(packed)
-    if wrong := sorted(str(day) for day in expected if found.get(day) != expected[day]):
+    if wrong := sorted(name for name, count in expected.items() if found.get(name) != count):
         raise IncompleteCopyError(f"Event counts in {target} differ on {', '.join(wrong)}.")
     return packed.select(*PACKED)
 
 
-def _events_per_day(objects: DataFrame) -> dict[date, int]:
-    return dict(objects.groupBy("stored_day").count().collect())
+def _events_per_day(objects: DataFrame) -> dict[str, int]:
+    return dict(objects.groupBy(F.col("stored_day").cast("string")).count().collect())

@@ -1,7 +1,7 @@
 """Batch jobs can be repeated, resumed and interrupted."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -151,9 +151,19 @@ def test_packing_one_day_again_leaves_the_others_untouched(spark, tmp_path):
     assert_same_rows(archive.compact(objects, str(tmp_path)), packed)
 
 
+def test_compaction_takes_objects_whose_time_was_never_set(spark, tmp_path):
+    unset = datetime(1, 1, 1, tzinfo=UTC)
+    objects = frame(spark, [objects_at(0)[0] | {"stored_at": unset}], record.OBJECT)
+    packed = archive.compact(objects, str(tmp_path))
+    assert tuples(packed.select("stored_at", "stored_day")) == [(unset, unset.date())]
+
+
 def test_compaction_notices_a_day_that_lacks_events(spark, tmp_path, monkeypatch):
     objects = frame(spark, objects_at(0, 1, DAY), record.OBJECT)
-    losing_one = lambda rows, *_: rows.filter("object_key <> 'events/1.json'")
+
+    def losing_one(rows, *_):
+        return rows.filter("object_key <> 'events/1.json'")
+
     monkeypatch.setattr(type(objects), "hint", losing_one)
     with pytest.raises(archive.IncompleteCopyError, match=r"on 2025-03-10\.$"):
         archive.compact(objects, str(tmp_path))
