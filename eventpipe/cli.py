@@ -56,7 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, out = options.pop("command"), options.pop("out", None)
     if "every" in options:
         options["run"] = StreamRun(options.pop("checkpoint"), options.pop("every"))
-    result = command(job_session(command.__name__), **options)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = job_session(command.__name__)
+    result = command(**options)
     if out:
         result.write.parquet(out)
     elif result is not None:

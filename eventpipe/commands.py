@@ -1,5 +1,7 @@
 """The jobs with plain text for their parameters, as the command line and schedulers call them."""
 
+import inspect
+import textwrap
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -237,6 +239,13 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return named_queries()[name](spark, data)
 
 
+def describe(name: str | None = None) -> None:
+    """Explain one named query, or all of them."""
+    for known, function in named_queries().items():
+        if name in (None, known):
+            print(known, textwrap.indent(inspect.getdoc(function), "    "), "", sep="\n")
+
+
 def _counting(true_counts: bool) -> tuple[record.Schema, CountReading]:
     if true_counts:
         return record.STORED | {"follower_count": "bigint"}, true_count

@@ -1,5 +1,6 @@
 """Models that learn from the words of pins' titles, descriptions and tags."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
@@ -12,6 +13,8 @@ from eventpipe import record
 from eventpipe.functions.text import letter_runs
 from eventpipe.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Words are hashed to this many codes before they are gathered, which bounds the size of any pin.
 _WORD_CODES = 2**20
 _CLASSIFIER_FEATURES = 2**15
@@ -45,7 +48,9 @@ def predict_categories(pins: DataFrame, max_categories: int = 500) -> Prediction
     documents = _documents(pins, _CLASSIFIER_FEATURES).withColumn("role", role)
     training = documents.filter(F.col("role") == "train")
     by_size = training.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in by_size.take(max_categories)]
+    categories = [row.category for row in by_size.take(max_categories + 1)]
+    if len(categories) > max_categories:
+        logger.warning("%r and all rarer categories will never be proposed.", categories.pop())
 
     if len(categories) > 1:
         labeller = StringIndexerModel.from_labels(categories, "category", "label", "skip")

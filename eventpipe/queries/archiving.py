@@ -10,7 +10,11 @@ from eventpipe.streaming.archiving import archive_topic, confirm_archiving
 
 
 def archive_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new archive, and return the archived texts."""
+    """Stream the topic into a new archive, and return the archived texts.
+
+    The topic forgets; the archive is what every table can be rebuilt from. Each message becomes one
+    line, valid or not, with spaces for its line breaks.
+    """
     stage = Rehearsal(spark)
     archive_topic(Dataset(spark, data_dir).topic(), stage.archive(), stage.run())
     return stage.archive().bodies().toDF("payload")
@@ -22,7 +26,10 @@ ARCHIVE_TOPIC_EVENTS_SQL = rf"""
 
 
 def scan_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived event decoded and not yet cleaned, with the object that it came from."""
+    """Every archived event decoded and not yet cleaned, with the object that it came from.
+
+    Use it to trace a suspicious row of the serving table back to its source.
+    """
     return archive.read_events(Dataset(spark, data_dir).archive().objects(), keep=["object_key"])
 
 
@@ -30,7 +37,11 @@ SCAN_ARCHIVE_EVENTS_SQL = f"SELECT * EXCLUDE (stored_at, body, doc) FROM {sql.EV
 
 
 def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's fields and their types, as all its events together imply them."""
+    """The archive's fields and their types, as all its events together imply them.
+
+    Compare it with the declared fields before a load. A field whose values are of mixed kinds comes
+    out as a string.
+    """
     return archive.infer_schema(Dataset(spark, data_dir).archive().bodies())
 
 
@@ -49,7 +60,11 @@ INFER_ARCHIVE_SCHEMA_SQL = f"""
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the archive into a few large files per day, and return it read back."""
+    """Pack the archive into a few large files per day, and return it read back.
+
+    Listing and opening one object per event costs far more than reading it. Keys, times and bodies
+    are kept as they are, and each day's count is checked against the source.
+    """
     objects = Dataset(spark, data_dir).archive().objects()
     return archive.compact(objects, Rehearsal(spark).path("compacted"))
 
@@ -59,7 +74,10 @@ COMPACT_ARCHIVE_SQL = f"""
 
 
 def archive_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of object numbers that are missing from the archive."""
+    """The runs of object numbers that are missing from the archive.
+
+    Objects are numbered consecutively from 0, so every gap stands for events that were lost.
+    """
     return archive.numbering_gaps(Dataset(spark, data_dir).archive().objects())
 
 
@@ -73,7 +91,11 @@ ARCHIVE_NUMBERING_GAPS_SQL = """
 
 
 def unarchived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages whose content is not in the archive."""
+    """The messages whose content is not in the archive.
+
+    These will be gone for good once the topic expires them. Content is compared byte for byte,
+    whenever it was stored.
+    """
     data = Dataset(spark, data_dir)
     return archive.unarchived(data.topic().read(), data.archive().bodies())
 
@@ -85,7 +107,10 @@ UNARCHIVED_MESSAGES_SQL = f"""
 
 
 def hourly_archive_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's messages that took over ten minutes to be archived, or were not within a day."""
+    """Each hour's messages that took over ten minutes to be archived, or were not within a day.
+
+    An outage of the archiver shows as a run of such hours.
+    """
     data = Dataset(spark, data_dir)
     return archive.hourly_delays(data.topic().read(), data.archive().objects())
 
@@ -104,7 +129,11 @@ HOURLY_ARCHIVE_DELAY_SQL = f"""
 
 
 def stream_archive_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream topic and archive together, and return when each message was archived, if in time."""
+    """Stream topic and archive together, and return when each message was archived, if in time.
+
+    A null ``confirmed_at`` means that no object with the message's bytes was stored within ten
+    minutes of its sending. Either side may arrive first.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     return confirm_archiving(data.topic(), data.archive(), stage.path("table"), stage.run()).read()
 

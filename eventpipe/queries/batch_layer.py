@@ -29,7 +29,11 @@ CATEGORY_MEDIA_REPORT_SQL = """
 
 
 def daily_serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a copy of the serving table from the archive as JSON files, and return the table."""
+    """Replace a copy of the serving table from the archive as JSON files, and return the table.
+
+    This is the daily job. As it starts from the raw events each time, a corrected rule reaches all
+    old rows with the next run.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     stage.archive().append(data.archive().bodies())
     table = stage.table("serving", record.CLEAN, holding=data.served_pins())
@@ -41,7 +45,11 @@ DAILY_SERVING_REFRESH_SQL = f"SELECT {sql.CLEAN_COLUMNS} FROM {sql.CLEAN_EVENTS}
 
 
 def refresh_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next refresh would keep, add and remove in each category."""
+    """What the next refresh would keep, add and remove in each category.
+
+    A refresh empties the table first. Many removed rows warn of an incomplete archive while there
+    is still time to hold it back.
+    """
     data = Dataset(spark, data_dir)
     return serving.preview_refresh(data.archive(), data.served_pins())
 
@@ -61,7 +69,11 @@ REFRESH_CHANGE_PREVIEW_SQL = f"""
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all the archive's dates but the last in one run, then the last; return the table."""
+    """Load all the archive's dates but the last in one run, then the last; return the table.
+
+    It ends with the same records as a full refresh, but a run costs only as much as the events that
+    are new. An event belongs to the first 13:09 UTC after it was stored.
+    """
     archive = Dataset(spark, data_dir).archive()
     last_due = archive.objects().agg(incremental.load_date(F.max("stored_at"))).first()[0]
     last_date = last_due or date.today()
@@ -78,7 +90,11 @@ INCREMENTAL_DAILY_LOAD_SQL = f"""
 
 
 def upsert_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw records into a copy of the serving table by id, and return the table."""
+    """Merge the raw records into a copy of the serving table by id, and return the table.
+
+    A pin's newest record takes the place of all its served rows, and ``action`` tells whether a row
+    was kept, updated or inserted. Records without an id are set aside.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     table = stage.table("serving", serving.MERGED, holding=data.served_pins())
     without_id = stage.table("without_id", record.RAW)
@@ -97,7 +113,10 @@ UPSERT_SERVING_TABLE_SQL = f"""
 
 
 def export_serving_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the serving table with one folder per category, and return the export."""
+    """Export the serving table with one folder per category, and return the export.
+
+    A reader that wants one category then opens only that category's files.
+    """
     export = CategoryExport(spark, Rehearsal(spark).path("export"))
     export.write(Dataset(spark, data_dir).served_pins())
     return export.read()

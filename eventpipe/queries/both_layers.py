@@ -12,7 +12,11 @@ from eventpipe.sources.dataset import Dataset
 
 
 def requests_to_both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system on the requests, and return the serving table and the speed table."""
+    """Run the whole system on the requests, and return the serving table and the speed table.
+
+    ``layer`` says which table a row is from. Both must hold the same rows, which makes this a check
+    of the whole chain.
+    """
     stage = Rehearsal(spark)
     serving, speed = stage.table("serving", record.CLEAN), stage.table("speed", record.CLEAN)
     layers.run_end_to_end(
@@ -33,7 +37,11 @@ REQUESTS_TO_BOTH_LAYERS_SQL = f"""
 
 
 def merged_layers_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table, topped up with the pins that only the speed table has."""
+    """The serving table, topped up with the pins that only the speed table has.
+
+    It is the one place to read for everything up to now. Repeated rows appear once, and rows
+    without an id not at all.
+    """
     data = Dataset(spark, data_dir)
     return layers.merged_view(data.served_pins(), data.speed_pins())
 
@@ -46,7 +54,11 @@ MERGED_LAYERS_VIEW_SQL = """
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pin, how the two tables compare."""
+    """For each pin, how the two tables compare.
+
+    Both layers see the same events, so a pin that one lacks or holds differently points to lag,
+    loss or diverging rules. How often a row is repeated does not matter for its ``status``.
+    """
     data = Dataset(spark, data_dir)
     return layers.reconcile(data.served_pins(), data.speed_pins())
 
@@ -66,7 +78,11 @@ RECONCILE_LAYERS_SQL = """
 
 
 def dedupe_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated and empty rows from a copy of the speed table, and return the table."""
+    """Remove repeated and empty rows from a copy of the speed table, and return the table.
+
+    A stream that is restarted without its checkpoint appends the whole topic again. This undoes the
+    damage; rows that differ in anything all stay.
+    """
     stage = Rehearsal(spark)
     speed = stage.table("speed", record.STORED, holding=Dataset(spark, data_dir).speed_pins())
     layers.repair_speed_table(speed, stage.path("journal"))
@@ -77,7 +93,10 @@ DEDUPE_SPEED_TABLE_SQL = f"FROM speed_pins EXCEPT SELECT {', '.join('NULL' for _
 
 
 def trim_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the rows that are served already from a copy of the speed table, and return it."""
+    """Remove the rows that are served already from a copy of the speed table, and return it.
+
+    The speed table only has to bridge the time to the next refresh. Run this after each one.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     speed = stage.table("speed", record.STORED, holding=data.speed_pins())
     layers.drop_served_rows(speed, data.served_pins(), stage.path("journal"))

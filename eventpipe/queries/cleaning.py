@@ -12,7 +12,11 @@ from eventpipe.sources.dataset import Dataset
 
 
 def clean_raw_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record after all the cleaning rules."""
+    """Every raw record after all the cleaning rules.
+
+    These are the rules of both layers: placeholders and empty texts become null, the follower count
+    becomes a number, and the save location loses its label. No row is dropped.
+    """
     return cleaning.clean(Dataset(spark, data_dir).raw_pins(), keep=["event_no"])
 
 
@@ -20,7 +24,10 @@ CLEAN_RAW_PINS_SQL = f"SELECT event_no, {sql.CLEAN_COLUMNS} FROM {sql.CLEAN_RAW_
 
 
 def clean_with_true_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record after the same rules, but with the follower count that its text means."""
+    """Every raw record after the same rules, but with the follower count that its text means.
+
+    This is what the tables hold when they are filled with ``--true-counts``.
+    """
     return cleaning.clean(Dataset(spark, data_dir).raw_pins(), ["event_no"], true_count)
 
 
@@ -28,7 +35,10 @@ CLEAN_WITH_TRUE_COUNTS_SQL = f"SELECT * FROM {sql.cleaned('raw_pins', 'event_no,
 
 
 def parse_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each follower count as posted, and the number that it means."""
+    """Each follower count as posted, and the number that it means.
+
+    It keeps the plain, fractional and very large counts that the standard cleaning loses.
+    """
     text = F.col("follower_count")
     return _per_event(spark, data_dir, {"follower_text": text, "follower_count": true_count(text)})
 

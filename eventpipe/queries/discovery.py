@@ -14,7 +14,10 @@ logger = logging.getLogger(__name__)
 
 
 def top_tags_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags that the most served pins use in each category."""
+    """The ten tags that the most served pins use in each category.
+
+    They describe what a category is about. Tags are compared trimmed and in lower case.
+    """
     return tags.top_tags(Dataset(spark, data_dir).served_pins())
 
 
@@ -32,7 +35,10 @@ TOP_TAGS_PER_CATEGORY_SQL = f"""
 
 
 def weekly_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags of each week that gained the most pins."""
+    """The ten tags of each week that gained the most pins.
+
+    Ranking by gain lets new topics pass the tags that are always popular. Weeks start on Monday.
+    """
     return tags.trending(Dataset(spark, data_dir).raw_pins())
 
 
@@ -57,7 +63,10 @@ WEEKLY_TRENDING_TAGS_SQL = f"""
 
 
 def tag_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tags that at least five pins use together, with their lift."""
+    """The pairs of tags that at least five pins use together, with their lift.
+
+    Lift is how many times more often that is than by chance, which suits it for suggesting tags.
+    """
     return tags.affinities(Dataset(spark, data_dir).served_pins())
 
 
@@ -75,19 +84,30 @@ TAG_PAIR_AFFINITY_SQL = f"""
 
 
 def tag_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each tag is among the tags used with it."""
+    """How central each tag is among the tags used with it.
+
+    The score is a PageRank, weighted by shared pins. High scorers make good starts for browsing.
+    """
     return tags.importance(Dataset(spark, data_dir).served_pins())
 
 
 def related_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pin up to five others that share at least 60% of the tags of the two."""
+    """For each pin up to five others that share at least 60% of the tags of the two.
+
+    Every suggestion is checked and has its exact similarity. Pins need three tags to take part, and
+    those with over twelve may miss a few percent of their matches.
+    """
     return tags.related(Dataset(spark, data_dir).served_pins())
 
 
 def search_pins(
     spark: SparkSession, data_dir: str, search_words: Iterable[str] = ("easy", "ideas")
 ) -> DataFrame:
-    """The served pins that contain all the search words."""
+    """The served pins that contain all the search words.
+
+    Only whole words of the title, description and tags count, in any case. Sort by ``hit_count``
+    for the best matches.
+    """
     return search(Dataset(spark, data_dir).served_pins(), search_words)
 
 
@@ -102,12 +122,19 @@ SEARCH_PINS_SQL = r"""
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every served pin, learned from the words of the pins that have one."""
+    """A category for every served pin, learned from the words of the pins that have one.
+
+    Use the rows whose ``role`` is unlabelled. The accuracy on the held-out pins, which is logged,
+    says how far to trust them.
+    """
     predictions = models.predict_categories(Dataset(spark, data_dir).served_pins())
     logger.info("Accuracy on the held-out pins: %s", predictions.accuracy)
     return predictions.pins
 
 
 def discover_pin_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served pins grouped into forty themes by their words alone."""
+    """The served pins grouped into forty themes by their words alone.
+
+    The category comes along unused, to reveal categories that overlap or hold several subjects.
+    """
     return models.find_themes(Dataset(spark, data_dir).served_pins())

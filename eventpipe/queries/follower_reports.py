@@ -8,7 +8,10 @@ from eventpipe.sources.dataset import Dataset
 
 
 def top_pins_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten served pins with the most followers in each category."""
+    """The ten served pins with the most followers in each category.
+
+    A pin competes once in a category, with its greatest count there. Ties go to the lesser id.
+    """
     return followers.leaders(Dataset(spark, data_dir).served_pins(), 10)
 
 
@@ -16,7 +19,10 @@ TOP_PINS_PER_CATEGORY_SQL = sql.leaders("served_pins", 10)
 
 
 def follower_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every served pin's rank by follower count."""
+    """Every served pin's rank by follower count.
+
+    Tied pins share a rank. ``share_below`` is the share of ranked pins with fewer followers.
+    """
     return followers.ranking(Dataset(spark, data_dir).served_pins())
 
 
@@ -29,7 +35,10 @@ FOLLOWER_RANKING_SQL = """
 
 
 def follower_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median, 90th and 99th percentile of each category's follower counts."""
+    """The exact median, 90th and 99th percentile of each category's follower counts.
+
+    A few huge accounts make the mean useless. Each percentile is a count that really occurs.
+    """
     return followers.percentiles(Dataset(spark, data_dir).served_pins())
 
 
@@ -43,5 +52,8 @@ FOLLOWER_PERCENTILES_SQL = """
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of percentiles 1 to 99 of the raw records' true follower counts."""
+    """Estimates of percentiles 1 to 99 of the raw records' true follower counts.
+
+    One pass gives the whole distribution, for instance to choose the borders of audience tiers.
+    """
     return followers.estimated_quantiles(Dataset(spark, data_dir).raw_pins())

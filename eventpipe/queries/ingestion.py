@@ -14,7 +14,11 @@ from eventpipe.streaming.intake import ingest_stream
 
 
 def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid requests to a new topic, and return its messages decoded."""
+    """Publish the valid requests to a new topic, and return its messages decoded.
+
+    This is the system's front door: readers of the topic can count on all eleven fields. Values go
+    out as posted, uncleaned, and the rejected requests are kept with their errors.
+    """
     stage = Rehearsal(spark)
     topic, rejected = stage.topic(), stage.table("rejected", ingest.REJECTED)
     ingest.ingest(Dataset(spark, data_dir).requests(), topic, rejected)
@@ -25,7 +29,10 @@ INGEST_AND_PUBLISH_SQL = f"SELECT * FROM {sql.ACCEPTED_REQUESTS}"
 
 
 def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid requests as they stream in, and return the topic's messages decoded."""
+    """Publish the valid requests as they stream in, and return the topic's messages decoded.
+
+    Unlike the batch form it remembers its progress, so it can be left running or restarted.
+    """
     stage = Rehearsal(spark)
     topic, rejected = stage.topic(), stage.table("rejected", ingest.REJECTED)
     ingest_stream(Dataset(spark, data_dir).request_stream(), topic, rejected, stage.run())
@@ -36,7 +43,10 @@ STREAM_INGEST_REQUESTS_SQL = INGEST_AND_PUBLISH_SQL
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request is accepted, and if not, why."""
+    """Whether each request is accepted, and if not, why.
+
+    A dry run of ingest for debugging a client. ``errors`` is empty for an accepted request.
+    """
     judged = validate(Dataset(spark, data_dir).requests(), "body")
     return judged.select("request_id", "accepted", "errors")
 
@@ -46,7 +56,11 @@ VALIDATE_REQUESTS_SQL = f"""
 
 
 def daily_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's requests each error affects."""
+    """How many of each day's requests each error affects.
+
+    A jump in one error's share points to a client that has changed, and ``first_request_id`` gives
+    an example to look at. A request with several errors counts under each.
+    """
     return ingest.rejection_reasons(Dataset(spark, data_dir).requests())
 
 
@@ -62,12 +76,18 @@ DAILY_REJECTION_REASONS_SQL = f"""
 
 
 def encode_pin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw record as the ASCII JSON message that would publish it."""
+    """Each raw record as the ASCII JSON message that would publish it.
+
+    Nulls are written out and nothing is cleaned, so decoding gives the record back exactly.
+    """
     return encode_pins(Dataset(spark, data_dir).raw_pins(), keep=["event_no"])
 
 
 def republish_raw_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all raw records to a new topic, and return its messages decoded."""
+    """Publish all raw records to a new topic, and return its messages decoded.
+
+    This refills a topic whose messages have expired, for instance to start a new reader.
+    """
     topic = Rehearsal(spark).topic()
     ingest.republish(Dataset(spark, data_dir).raw_pins(), topic)
     return _published_records(topic)

@@ -15,7 +15,10 @@ from eventpipe.streaming.runner import StreamRun
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running number of pins in each category."""
+    """The running number of pins in each category.
+
+    Every message counts. Those without a readable category count under null.
+    """
     return _tracked(features.track_category_counts, spark, data_dir).read()
 
 
@@ -24,7 +27,10 @@ STREAM_CATEGORY_COUNTS_SQL = f"""
 
 
 def stream_max_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest follower count seen on the stream."""
+    """The greatest follower count seen on the stream.
+
+    Counts are read as in the standard cleaning. The one row is null until there is one.
+    """
     return _tracked(features.track_max_followers, spark, data_dir).read()
 
 
@@ -33,7 +39,10 @@ STREAM_MAX_FOLLOWERS_SQL = f"""
 
 
 def stream_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three streamed pins with the most followers in each category."""
+    """The three streamed pins with the most followers in each category.
+
+    A live leaderboard. A pin competes once in a category, with the best count it has had there.
+    """
     return _tracked(features.track_category_leaders, spark, data_dir).read()
 
 
@@ -41,12 +50,20 @@ STREAM_CATEGORY_LEADERS_SQL = sql.leaders(sql.CLEAN_MESSAGES, 3)
 
 
 def stream_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags with more than 0.2% of all uses on the stream, with estimated counts."""
+    """The tags with more than 0.2% of all uses on the stream, with estimated counts.
+
+    Tags are free text, so exact counts would need ever more state. A few tags between 0.1% and 0.2%
+    may be listed too.
+    """
     return _tracked(features.track_frequent_tags, spark, data_dir).read()
 
 
 def stream_hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pins of each hour and category, corrected for late messages."""
+    """The pins of each hour and category, corrected for late messages.
+
+    It suits dashboards that redraw the past. For counts that never change, see
+    `stream_closed_hours`.
+    """
     return _tracked(windows.track_hourly_counts, spark, data_dir).read()
 
 
@@ -56,7 +73,11 @@ STREAM_HOURLY_CATEGORY_COUNTS_SQL = f"""
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final category counts of each hour that ended ten minutes before some message."""
+    """The final category counts of each hour that ended ten minutes before some message.
+
+    It suits consumers that cannot take corrections. A published hour is forgotten, so the state
+    stays small, and messages that come for it after that are not counted.
+    """
     stage = Rehearsal(spark)
     table = stage.table("closed", windows.HOURLY_COUNT)
     windows.publish_closed_hours(Dataset(spark, data_dir).topic(), table, stage.run())
@@ -69,7 +90,10 @@ STREAM_CLOSED_HOURS_SQL = f"""
 
 
 def stream_sliding_max_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest follower count of each hour that starts on a quarter hour."""
+    """The greatest follower count of each hour that starts on a quarter hour.
+
+    Unlike the all-time maximum it falls again, and so shows when large accounts are active.
+    """
     return _tracked(windows.track_sliding_max_followers, spark, data_dir).read()
 
 
@@ -82,7 +106,11 @@ STREAM_SLIDING_MAX_FOLLOWERS_SQL = f"""
 
 
 def stream_placeholder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's collection failures, with an alert where one kind exceeds a quarter."""
+    """Each hour's collection failures, with an alert where one kind exceeds a quarter.
+
+    A failing collector keeps sending, with error texts for values. Cleaning hides those, so they
+    are counted here before it.
+    """
     return _tracked(windows.track_collection_failures, spark, data_dir).read()
 
 
@@ -97,7 +125,10 @@ STREAM_PLACEHOLDER_ALERTS_SQL = f"""
 
 
 def stream_repost_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts in which a pin was sent at least twice, at most ten minutes apart."""
+    """The bursts in which a pin was sent at least twice, at most ten minutes apart.
+
+    Long bursts betray a client that is stuck in retries. A late message may join two into one.
+    """
     return bursts.bursts_in(_tracked(bursts.track_bursts, spark, data_dir))
 
 

@@ -14,7 +14,11 @@ REPLAY_START = datetime(2025, 3, 10, 10, tzinfo=UTC)
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's twelve declared fields, and whether it is malformed."""
+    """Every message's twelve declared fields, and whether it is malformed.
+
+    It shows what the streams see before cleaning. A value of the wrong type costs only its own
+    field, and fields that are not declared are passed over.
+    """
     return decode_messages(Dataset(spark, data_dir).topic().read(), keep=record.MESSAGE_ID)
 
 
@@ -22,7 +26,11 @@ DECODE_TOPIC_MESSAGES_SQL = f"SELECT * EXCLUDE (msg_time, payload, doc) FROM {sq
 
 
 def number_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's running number and archive object name."""
+    """Every message's running number and archive object name.
+
+    Offsets have holes and start anew in each partition, so they cannot name objects. These numbers
+    run from 0 without a gap, by partition and then offset.
+    """
     return topic.number_events(Dataset(spark, data_dir).topic().read())
 
 
@@ -36,7 +44,10 @@ NUMBER_TOPIC_EVENTS_SQL = """
 def replay_topic_from_time(
     spark: SparkSession, data_dir: str, start: datetime = REPLAY_START
 ) -> DataFrame:
-    """The messages that a reader gets after rewinding to a point in time."""
+    """The messages that a reader gets after rewinding to a point in time.
+
+    Use it to see what a consumer would process again after an incident that began at ``start``.
+    """
     return topic.replay_from(Dataset(spark, data_dir).topic(), start)
 
 
@@ -47,7 +58,11 @@ REPLAY_TOPIC_FROM_TIME_SQL = f"""
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's volume, offset holes and late messages."""
+    """Each partition's volume, offset holes and late messages.
+
+    Uneven volumes show where readers will lag, and the lateness how long a watermark must wait. A
+    message is late if it trails an earlier one of its partition by over ten minutes.
+    """
     return topic.partition_health(Dataset(spark, data_dir).topic().read())
 
 
@@ -66,7 +81,11 @@ TOPIC_PARTITION_HEALTH_SQL = """
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that occur in the topic, expected or not."""
+    """The fields and JSON types that occur in the topic, expected or not.
+
+    The decoder ignores new fields and wrong types without complaint. This report makes them
+    visible, and ``first_seen`` dates the change in the producer.
+    """
     return topic.schema_drift(Dataset(spark, data_dir).topic().read())
 
 

@@ -9,7 +9,10 @@ from eventpipe.sources.dataset import Dataset
 
 
 def cleaning_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each field, how many values cleaning keeps and why it loses the others."""
+    """For each field, how many values cleaning keeps and why it loses the others.
+
+    It tells gaps in the source from losses to the rules. A field's five counts add up to all rows.
+    """
     return quality.cleaning_effect(Dataset(spark, data_dir).raw_pins())
 
 
@@ -32,7 +35,11 @@ CLEANING_EFFECT_REPORT_SQL = f"""
 
 
 def follower_parse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each category's follower counts the standard cleaning loses or distorts."""
+    """How many of each category's follower counts the standard cleaning loses or distorts.
+
+    It shows what switching to true counts would change. An outcome is same, distorted, lost,
+    spurious (only the standard reading finds a number) or unknown.
+    """
     return quality.follower_losses(Dataset(spark, data_dir).raw_pins())
 
 
@@ -51,7 +58,11 @@ FOLLOWER_PARSE_LOSS_SQL = f"""
 
 
 def leftover_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty texts per field that are most likely filler which the placeholder rules miss."""
+    """The twenty texts per field that are most likely filler which the placeholder rules miss.
+
+    Real titles and images rarely recur across categories. Texts that do, on many pins, are
+    candidates for a new rule.
+    """
     return quality.filler_candidates(Dataset(spark, data_dir).served_pins())
 
 
@@ -70,7 +81,11 @@ LEFTOVER_PLACEHOLDERS_SQL = """
 
 
 def serving_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six checks of the serving table, with the number of rows that fail each."""
+    """Six checks of the serving table, with the number of rows that fail each.
+
+    Ingest checks only types. These check the meaning: ids, the download flag, the media kind, the
+    image address and the sign of the follower count.
+    """
     return quality.table_checks(Dataset(spark, data_dir).served_pins())
 
 
@@ -92,7 +107,11 @@ SERVING_QUALITY_CHECKS_SQL = """
 
 
 def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The images that still have to be downloaded."""
+    """The images that still have to be downloaded.
+
+    An image is due if some pin waits for it and none has it. The pins' number and reach help to
+    choose what to fetch first.
+    """
     return quality.pending_downloads(Dataset(spark, data_dir).served_pins())
 
 

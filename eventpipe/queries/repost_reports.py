@@ -10,7 +10,10 @@ _POSTINGS = f"(SELECT * FROM {sql.CLEAN_RAW_PINS} WHERE unique_id IS NOT NULL)"
 
 
 def latest_pin_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pin's newest record, as a table keyed by id would hold it."""
+    """Each pin's newest record, as a table keyed by id would hold it.
+
+    Reposts and retries collapse into one row, and ``posting_count`` says how many there were.
+    """
     return reposts.latest_pins(Dataset(spark, data_dir).raw_pins())
 
 
@@ -23,7 +26,10 @@ LATEST_PIN_PER_ID_SQL = f"""
 
 
 def fill_gaps_from_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pin's newest record, with its missing values taken from earlier postings."""
+    """Each pin's newest record, with its missing values taken from earlier postings.
+
+    A collection error in the latest posting need not cost a value that was known before.
+    """
     return reposts.most_complete_pins(Dataset(spark, data_dir).raw_pins())
 
 
@@ -43,7 +49,11 @@ FILL_GAPS_FROM_REPOSTS_SQL = f"""
 
 
 def conflicting_pin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that carry different records, and the columns in dispute."""
+    """The ids that carry different records, and the columns in dispute.
+
+    Nothing checks that an id is unique. Look here before keying a table by it, as all but one of
+    these records would be overwritten.
+    """
     return reposts.conflicting_ids(Dataset(spark, data_dir).raw_pins())
 
 
@@ -57,7 +67,10 @@ CONFLICTING_PIN_IDS_SQL = f"""
 
 
 def pin_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each pin's title, category and follower count."""
+    """The versions of each pin's title, category and follower count.
+
+    It answers what a pin looked like at a given time. ``valid_to`` is null for the current version.
+    """
     return reposts.change_history(Dataset(spark, data_dir).raw_pins())
 
 
@@ -78,7 +91,11 @@ PIN_CHANGE_HISTORY_SQL = f"""
 
 
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pin's cluster of pins that are linked by shared images."""
+    """Each pin's cluster of pins that are linked by shared images.
+
+    A repost often gets a new id but keeps the image, so clusters count originals where ids count
+    copies. A cluster is named after its least id.
+    """
     return reposts.clusters(Dataset(spark, data_dir).raw_pins())
 
 

@@ -16,7 +16,11 @@ _DRILL_MESSAGE = "crash drill: stopped after writing a micro-batch"
 
 
 def stream_to_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a copy of the speed table, and return the table."""
+    """Stream the topic into a copy of the speed table, and return the table.
+
+    This is the standing job that makes pins visible before the next refresh. Every message adds one
+    clean row, which is wholly null if the message is malformed.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     table = stage.table("speed", record.STORED, holding=data.speed_pins())
     speed.fill_speed_table(data.topic(), table, stage.run())
@@ -38,7 +42,11 @@ class _CrashingTable(FolderTable):
 
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill: crash the speed job in its second micro-batch, restart it, and return the table."""
+    """A drill: crash the speed job in its second micro-batch, restart it, and return the table.
+
+    It proves on given data that a batch which was written but not yet recorded as done is not added
+    twice. Each row names its message, so that anyone can check.
+    """
     stage = Rehearsal(spark)
     messages = Dataset(spark, data_dir).topic().read()
     # Files of less than half the messages make at least three files, and so three micro-batches.
@@ -61,7 +69,11 @@ STREAM_CRASH_RECOVERY_SQL = f"SELECT * EXCLUDE (msg_time) FROM {sql.CLEAN_MESSAG
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream each distinct clean record into a new table once, and return the table."""
+    """Stream each distinct clean record into a new table once, and return the table.
+
+    Client retries and unchanged reposts would otherwise inflate every count on the speed table. The
+    wholly null record is left out too.
+    """
     stage = Rehearsal(spark)
     table = stage.table("speed", record.CLEAN)
     speed.fill_without_repeats(Dataset(spark, data_dir).topic(), table, stage.run())
@@ -74,7 +86,10 @@ STREAM_DROP_REPEATS_SQL = f"""
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table of each pin's newest record, and return the table."""
+    """Stream the topic into a table of each pin's newest record, and return the table.
+
+    Newest means by the sender's time and not by arrival, so a delayed message cannot undo a change.
+    """
     topic, stage = Dataset(spark, data_dir).topic(), Rehearsal(spark)
     return speed.keep_latest(topic, stage.path("table"), stage.run()).read()
 
@@ -87,7 +102,11 @@ STREAM_UPSERT_LATEST_SQL = f"""
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through ingest's validation, and return the messages that fail it."""
+    """Stream the topic through ingest's validation, and return the messages that fail it.
+
+    Not every producer goes through ingest. Instead of ending as null rows, their invalid messages
+    are kept with their text and errors, to be repaired and sent again.
+    """
     stage = Rehearsal(spark)
     valid, dead = stage.table("valid", record.MESSAGE), stage.table("dead", speed.DEAD_LETTER)
     speed.divert_dead_letters(Dataset(spark, data_dir).topic(), valid, dead, stage.run())
@@ -100,7 +119,10 @@ STREAM_DEAD_LETTERS_SQL = f"""
 
 
 def stream_compare_with_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each streamed pin, whether it is served already and how its follower count has moved."""
+    """For each streamed pin, whether it is served already and how its follower count has moved.
+
+    It tells new pins from reposts as they arrive. The change is against the greatest served count.
+    """
     data, stage = Dataset(spark, data_dir), Rehearsal(spark)
     table = stage.table("compared", speed.COMPARED)
     speed.compare_with_serving(data.topic(), data.served_pins(), table, stage.run())

@@ -9,7 +9,10 @@ from eventpipe.sources.dataset import Dataset
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's number of pins and greatest follower count."""
+    """Each category's number of pins and greatest follower count.
+
+    These are the two basic stream features in batch, for history that the topic no longer holds.
+    """
     return volume.category_totals(Dataset(spark, data_dir).raw_pins())
 
 
@@ -19,7 +22,10 @@ CATEGORY_SUMMARY_SQL = f"""
 
 
 def daily_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's running pin count and follower maximum at the end of each day."""
+    """Each category's running pin count and follower maximum at the end of each day.
+
+    The stream keeps only the current values; this recovers their past.
+    """
     return volume.category_history(Dataset(spark, data_dir).raw_pins())
 
 
@@ -32,7 +38,10 @@ DAILY_FEATURE_HISTORY_SQL = f"""
 
 
 def category_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a category had over twice or under half its past week's daily pins."""
+    """The days on which a category had over twice or under half its past week's daily pins.
+
+    A surge suggests a source that repeats itself, and a drop one that has failed.
+    """
     return volume.anomalies(Dataset(spark, data_dir).raw_pins())
 
 
@@ -56,12 +65,18 @@ CATEGORY_VOLUME_ANOMALIES_SQL = f"""
 
 
 def approx_distinct_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each category's distinct pins and images."""
+    """Estimates of each category's distinct pins and images.
+
+    Beside the exact row count they show how much is repetition, without shuffling a single id.
+    """
     return volume.distinct_estimates(Dataset(spark, data_dir).raw_pins())
 
 
 def approx_rolling_distinct_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day; estimate from them the distinct pins of days, weeks and all time."""
+    """Store a sketch per day; estimate from them the distinct pins of days, weeks and all time.
+
+    Daily distinct counts cannot be added up, but sketches can, so old days are never read again.
+    """
     sketches = Rehearsal(spark).table("sketches", volume.DAILY_SKETCH)
     sketches.overwrite(volume.daily_sketches(Dataset(spark, data_dir).raw_pins()))
     return volume.rolling_distinct(sketches.read())

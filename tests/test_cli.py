@@ -8,7 +8,7 @@ from eventpipe import record
 from eventpipe.cli import main
 from eventpipe.queries import sql
 from eventpipe.sources.tables import FolderTable
-from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, duck
+from tests.support import QUERIES, STATEMENTS, assert_matches_statement, assert_same_rows, duck
 
 
 @pytest.fixture
@@ -126,6 +126,13 @@ def test_a_result_is_shown_unless_it_is_written(run, capsys):
     assert "followers_not_negative" in capsys.readouterr().out
 
 
+def test_queries_are_described_singly_or_together(run, capsys):
+    run("describe --name download_backlog")
+    assert capsys.readouterr().out.startswith("download_backlog\n    The images that")
+    run("describe")
+    assert set(QUERIES) <= set(capsys.readouterr().out.splitlines())
+
+
 @pytest.mark.parametrize("line", ["", "refresh --archive OUT", "query --name unknown --data DATA"])
 def test_wrong_arguments_end_with_usage(run, capsys, line):
     with pytest.raises(SystemExit):

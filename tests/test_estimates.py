@@ -179,6 +179,17 @@ def test_prediction_from_no_category_or_only_one(spark, labelled_id, choice):
     assert [row.predicted_category for row in predictions.pins.collect()] == [choice, choice]
 
 
+def test_categories_beyond_the_models_size_are_reported(spark, caplog):
+    rows = [
+        {"unique_id": f"{no}-pin", "category": category, "title": category}
+        for no, category in enumerate(["pottery"] * 3 + ["knitwear"] * 2 + ["origami"])
+    ]
+    predictions = models.predict_categories(frame(spark, rows, record.STORED), max_categories=2)
+    chosen = [row.predicted_category for row in predictions.pins.collect()]
+    assert (len(chosen), set(chosen)) == (6, {"pottery", "knitwear"})
+    assert "'origami' and all rarer categories" in caplog.text
+
+
 def test_every_pin_gets_a_theme(spark, any_data):
     found = tuples(discover_pin_themes(spark, any_data))
     assert_same_rows([row[:2] for row in found], list(first_categories(any_data).items()))
