@@ -217,15 +217,19 @@ def sql(
     statement: str,
     serving: str,
     speed: str | None = None,
+    archive: str | None = None,
     true_counts: bool = False,
 ) -> DataFrame:
-    """Run a SQL query over served_pins and, if it is given, speed_pins."""
+    """Run a SQL query over served_pins and, if they are given, speed_pins and archived_events."""
     schema, _ = _counting(true_counts)
     tables = {
         name: open_table(spark, address, schema).read()
         for name, address in (("served_pins", serving), ("speed_pins", speed))
         if address
     }
+    if archive:
+        bodies = open_archive(spark, archive).bodies()
+        tables["archived_events"] = archive_jobs.read_all_fields(bodies)
     return serving_jobs.run_sql(spark, statement, tables)
 
 

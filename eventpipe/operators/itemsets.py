@@ -61,7 +61,8 @@ def _large_sets(lists: DataFrame, chunk_size: int) -> DataFrame:
     owners = materialize(lengths.filter(F.col("length") > chunk_size), "owners")
     return (
         lookup(lists, owners, ["owner"], "left_semi")
-        .select("owner", F.explode("items").alias("item"))
+        # For a plain explode, Spark would compute every row's items ahead of the join.
+        .select("owner", F.explode_outer("items").alias("item"))
         .groupBy("owner")
         .agg(F.count_distinct("item").alias("size"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.digests import digest
+from eventpipe.functions.jsontext import members
 from eventpipe.functions.text import is_blank
 from eventpipe.functions.utc import micros, slot, start_of, utc_day
 from eventpipe.operators.asof import with_next_event
@@ -45,6 +46,20 @@ def infer_schema(bodies: DataFrame) -> DataFrame:
     return seen.groupBy("field_name").agg(data_type.alias("data_type"))
 
 
+def read_all_fields(bodies: DataFrame, max_fields: int = 1_000) -> DataFrame:
+    """As `read_events`, but with a column for every field that `infer_schema` finds, by name.
+
+    This takes a second pass over the archive. Arrays and objects come as their JSON text.
+    """
+    fields = infer_schema(bodies).orderBy("field_name").take(max_fields + 1)
+    if len(fields) > max_fields:
+        raise ValueError(f"The archive has over {max_fields} fields, too many for one table.")
+    types = {name: "string" if kind in ("array", "struct") else kind for name, kind in fields}
+    body = F.col("body")
+    events = bodies.filter(~is_blank(body)).select(members(body).alias("event"))
+    return events.select(*(F.col("event")[name].cast(to).alias(name) for name, to in types.items()))
+
+
 def numbering_gaps(objects: DataFrame) -> DataFrame:
     """The runs of numbers, from 0 up to the greatest, for which there is no object."""
     numbers = objects.select(event_number(F.col("object_key")).alias("number")).dropna()

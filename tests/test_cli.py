@@ -121,6 +121,12 @@ def test_the_speed_table_is_trimmed_in_place(spark, run, output, odd_data, tmp_p
         assert_matches_statement(output("speed"), "trim_speed_table", odd_data)
 
 
+def test_sql_reaches_archived_fields_that_are_not_declared(run, output, odd_data):
+    run(f"sql {SERVING} {ARCHIVE} --statement 'SELECT `a.b` FROM archived_events' --out OUT/values")
+    present = f"""FROM {sql.EVENTS} WHERE (doc ->> '$."a.b"') IS NOT NULL"""
+    assert output("values").toDF("value").dropna().count() == len(duck(odd_data, present)) > 0
+
+
 def test_a_result_is_shown_unless_it_is_written(run, capsys):
     run("query --name serving_quality_checks --data DATA")
     assert "followers_not_negative" in capsys.readouterr().out

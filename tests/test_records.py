@@ -12,7 +12,7 @@ from eventpipe.functions.counts import true_count
 from eventpipe.operators.cleaning import clean
 from eventpipe.operators.codec import decode_json, encode_pins
 from eventpipe.operators.validation import validate
-from eventpipe.plans.archive import infer_schema
+from eventpipe.plans.archive import infer_schema, read_all_fields
 from eventpipe.queries.ingestion import encode_pin_messages
 from tests.odd_rows import BROKEN_BODIES
 from tests.support import frame, posted, station_rows, tuples
@@ -135,6 +135,23 @@ def test_schema_inference_unites_the_kinds_of_each_field(spark):
     }
 
 
+def test_a_scan_with_the_inferred_schema_keeps_every_field(spark):
+    events = [
+        {"index": 2**40, "mixed": 1, "real": 1, "flag": True, "a.b": [1], "Index": {"x": None}},
+        {"index": None, "mixed": "one", "real": 0.5},
+    ]
+    archived = bodies(spark, [*map(json.dumps, events), "{", " "])
+    scanned = read_all_fields(archived)
+    assert scanned.columns == ["Index", "a.b", "flag", "index", "mixed", "real"]
+    assert tuples(scanned) == [
+        ('{"x":null}', "[1]", True, 2**40, "1", 1.0),
+        (None, None, None, None, "one", 0.5),
+        (None,) * 6,
+    ]
+    with pytest.raises(ValueError, match="over 5 fields"):
+        read_all_fields(archived, max_fields=5)
+
+
 ANY_RECORD = st.fixed_dictionaries(
     {
         name: st.none() | (st.text() if data_type == "string" else st.integers(-(2**63), 2**63 - 1))
