@@ -25,6 +25,7 @@ from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import FolderTable
 from eventpipe.streaming import archiving, bursts, features, intake, windows
 from eventpipe.streaming import speed as speed_jobs
+from eventpipe.streaming.end_to_end import run_end_to_end
 from eventpipe.streaming.runner import StreamRun
 
 FEATURES = {
@@ -201,7 +202,7 @@ def end_to_end(
     checkpoint: str,
 ) -> None:
     """Take a folder's new requests through topic and archive to the serving and speed tables."""
-    layers.run_end_to_end(
+    run_end_to_end(
         FolderTable(spark, requests, record.REQUEST).read_stream(),
         rejected=open_table(spark, rejected, ingest_jobs.REJECTED),
         topic=open_topic(spark, topic),

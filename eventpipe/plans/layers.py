@@ -1,51 +1,12 @@
 """Jobs and reports that concern the batch layer and the speed layer together."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.digests import row_digest
 from eventpipe.operators.skew import lookup
-from eventpipe.plans.serving import refresh
-from eventpipe.sources.archives import LineArchive
 from eventpipe.sources.tables import Table, rewrite
-from eventpipe.sources.topics import Topic
-from eventpipe.streaming.archiving import archive_topic
-from eventpipe.streaming.intake import ingest_stream
-from eventpipe.streaming.runner import StreamRun
-from eventpipe.streaming.speed import fill_speed_table
-
-
-def run_end_to_end(
-    requests: DataFrame,
-    *,
-    rejected: Table,
-    topic: Topic,
-    archive: LineArchive,
-    serving: Table,
-    speed: Table,
-    checkpoints: str,
-) -> None:
-    """Take a stream of requests through the topic to both tables, as far as it has come.
-
-    The two layers run side by side. A later run with the same ``checkpoints`` goes on from there.
-    """
-
-    def batch_layer() -> None:
-        archive_topic(topic, archive, StreamRun(f"{checkpoints}/archive"))
-        refresh(archive, serving)
-
-    def speed_layer() -> None:
-        fill_speed_table(topic, speed, StreamRun(f"{checkpoints}/speed"))
-
-    ingest_stream(requests, topic, rejected, StreamRun(f"{checkpoints}/ingest"))
-    in_this_session = inheritable_thread_target(requests.sparkSession)
-    with ThreadPoolExecutor() as threads:
-        for layer in [threads.submit(in_this_session(job)) for job in (batch_layer, speed_layer)]:
-            layer.result()
 
 
 def merged_view(served: DataFrame, speed: DataFrame) -> DataFrame:

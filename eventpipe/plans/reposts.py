@@ -37,19 +37,21 @@ def latest_pins(raw_pins: DataFrame) -> DataFrame:
 def most_complete_pins(raw_pins: DataFrame) -> DataFrame:
     """Each pin with the newest known value of every column, and how many gaps that filled."""
     gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in DETAILS))
-    newest_known = (
-        F.expr(f"max_by({name}, recency) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-        for name in DETAILS
-    )
     return (
         clean(raw_pins.filter(has_id()), keep=POSTING_ORDER)
-        .withColumn("recency", F.struct(*POSTING_ORDER))
+        .withColumn("own_gaps", gaps)
         .groupBy("unique_id")
-        .agg(F.max_by(gaps, "recency").alias("gaps_in_newest"), *newest_known)
-        .select(*record.CLEAN, (F.col("gaps_in_newest") - gaps).alias("filled_columns"))
+        .agg(*map(_newest_known, ["own_gaps", *DETAILS]))
+        .select(*record.CLEAN, (F.col("own_gaps") - gaps).alias("filled_columns"))
     )
 
 
+def _newest_known(name: str) -> Column:
+    """The column's value in the newest posting that has one."""
+    dated = f"struct({', '.join(POSTING_ORDER)}, {name})"
+    return F.expr(f"max({dated}) FILTER (WHERE {name} IS NOT NULL)")[name].alias(name)
+
+
 def conflicting_ids(raw_pins: DataFrame) -> DataFrame:
     """The ids that carry different clean records, and the columns in which those disagree.
 

@@ -9,6 +9,7 @@ from eventpipe.plans.ingest import REJECTED
 from eventpipe.queries import sql
 from eventpipe.queries.rehearsal import Rehearsal
 from eventpipe.sources.dataset import Dataset
+from eventpipe.streaming.end_to_end import run_end_to_end
 
 
 def requests_to_both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def requests_to_both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stage = Rehearsal(spark)
     serving, speed = stage.table("serving", record.CLEAN), stage.table("speed", record.CLEAN)
-    layers.run_end_to_end(
+    run_end_to_end(
         Dataset(spark, data_dir).request_stream(),
         rejected=stage.table("rejected", REJECTED),
         topic=stage.topic(),
