@@ -2,17 +2,27 @@
 
 Each step merges every node into the neighbour that comes first in a pseudo-random order. The graph
 shrinks by a constant factor, so a chain of any length takes a logarithmic number of steps, and the
-steps together cost only a few times as much as the first.
+steps together cost only a few times as much as the first. The last steps would be all overhead, so
+a graph that has shrunk to one task's worth of edges is finished by that task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.skew import lookup
-from eventpipe.scratch import materialize
+from eventpipe.operators.skew import HotKeys, lookup
+from eventpipe.scratch import Workspace, materialize
+from eventpipe.shipping import ship_library
+
+EDGES_PER_TASK = 250_000
 
 
-def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
+def linked_groups(
+    rows: DataFrame, member: str, link: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Group the members that share a ``link`` value, directly or through other members.
 
     Returns each member with ``group_id``, its group's least member, and ``group_size``. A null link
@@ -26,7 +36,9 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
         .filter("first.node <> last.node")
         .select(link, F.col("first.node").alias("other"))
     )
-    labels = components(lookup(linked, materialize(anchors, "anchors"), [link]).drop(link))
+    with Workspace(rows.sparkSession, "groups") as work:
+        edges = lookup(linked, work.store(anchors, "anchors"), [link]).drop(link)
+        labels = materialize(components(edges, work, edges_per_task), "labels")
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return (
         ties.select("node")
@@ -40,31 +52,55 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     )
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has an edge to some ``other`` a ``label`` shared by its component."""
-    edges = materialize(edges.filter("node <> other").distinct(), "edges")
-    if edges.isEmpty():
-        return edges.withColumnRenamed("other", "label")
+def components(
+    edges: DataFrame, work: Workspace, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Give each ``node`` that has an edge to some ``other`` a ``label``: a node of its component.
+
+    The result reads tables of the workspace, and should be stored before it is used twice.
+    """
+    edges = work.store(edges.select("node", "other").filter("node <> other").distinct(), "edges")
+    if edges.count() <= edges_per_task:
+        ship_library(edges.sparkSession)
+        labelled = edges.withColumnRenamed("other", "label").schema
+        return edges.coalesce(1).mapInArrow(_label_in_memory, labelled)
 
     ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    hubs = HotKeys.of(ends, ["node"])
     first_nearby = F.least(F.min(_priority("other")), _priority("node"))["node"]
     nearest = ends.groupBy("node").agg(first_nearby.alias("label"))
-    merges = materialize(_relabel(nearest, "label", nearest, ends), "merges")
+    merges = work.store(_relabel(nearest, "label", nearest, hubs), "merges")
 
-    contracted = _relabel(_relabel(edges, "node", merges, ends), "other", merges, ends)
-    return materialize(_relabel(merges, "label", components(contracted), ends), "labels")
+    contracted = _relabel(_relabel(edges, "node", merges, hubs), "other", merges, hubs)
+    labels = work.store(components(contracted, work, edges_per_task), "labels")
+    return _relabel(merges, "label", labels, hubs)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, ends: DataFrame) -> DataFrame:
-    """Replace each node in the column by its label, if it has one.
-
-    The nodes that are frequent in the column are hubs, which are cheaper to find in ``ends``.
-    """
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace each node in the column by its label, if it has one."""
     by_column = labels.selectExpr(f"node AS {column}", "label AS _new")
-    hubs = ends.selectExpr(f"node AS {column}")
-    labelled = lookup(rows, by_column, [column], "left", keys_like=hubs)
+    labelled = HotKeys([column], hubs.hashes).join(rows, by_column, "left")
     return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _priority(column: str) -> Column:
     return F.expr(f"struct(xxhash64({column}) AS rank, {column} AS node)")
+
+
+def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each tree under its least neighbouring tree and flatten it, until no edge joins two."""
+    edges = [batch for batch in batches if batch.num_rows]
+    if not edges:
+        return
+    ends = [batch[side] for side in ("node", "other") for batch in edges]
+    numbered = pa.concat_arrays(ends).dictionary_encode()
+    pairs = numbered.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(numbered.dictionary))
+    while pairs.size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        pairs = root[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    nodes = numbered.dictionary
+    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "label"])

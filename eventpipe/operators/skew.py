@@ -6,7 +6,7 @@ not so when one side is an aggregate, as it is in nearly every join here, so hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +33,19 @@ class HotKeys:
     hashes: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Find them by counting a sample. There can be only a few for each shuffle partition."""
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> HotKeys:
+        """Find them by counting a sample. There can be only a few for each shuffle partition.
+
+        If the keys are costly to compute, ``derive`` makes them from the sampled rows alone.
+        """
         most = int(shuffle_partitions(rows.sparkSession) / _HOT_SHARE_OF_PARTITION)
-        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*key).alias("hash"))
+        sample = derive(rows.sample(_SAMPLE_FRACTION, seed=0))
+        sample = sample.select(F.xxhash64(*key).alias("hash"))
         # The rollup adds the size of the sample, under the hash None.
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
         threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)

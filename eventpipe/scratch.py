@@ -1,16 +1,18 @@
 """Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe.sources.files import Location, OwnFolder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make a folder that every executor can reach. It is removed when the application ends."""
     root = Location(spark, _shared_root(spark))
     folder = OwnFolder(root, f"eventpipe-{purpose}-{uuid.uuid4().hex}")
@@ -22,12 +24,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
     This cuts the lineage in a way that outlives any executor. It also gives the optimizer the true
-    size, so that it broadcasts the table only when it really is small.
+    size, so that it broadcasts the table only when it really is small. The table lasts as long as
+    the application, so this is for what a result reads; earlier steps belong in a `Workspace`.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
+
+
+class Workspace:
+    """Scratch tables for the steps of one computation, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """As `materialize`, for a table that nothing reads after the block."""
+        return _stored(rows, self._folder / f"{next(self._numbers)}-{purpose}")
 
 
 @contextmanager
@@ -39,6 +57,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

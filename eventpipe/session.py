@@ -21,10 +21,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that the optimizer expects; for a plain scan, that of the files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer finds the table small enough to broadcast it in a join."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(table.sparkSession)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 @contextmanager

@@ -33,6 +33,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -53,8 +57,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._file_system.create(self._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def holds_finished_write(self) -> bool:
         """Whether `write_once` has run to its end here."""

@@ -58,14 +58,16 @@ def recall_of(suggestions, sets, threshold=0.6) -> float:
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_groups_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 300, 100_000])
+def test_groups_follow_long_chains_and_hubs(spark, edges_per_task):
     chance = random.Random(4)
     chain = [(f"chain-{no:04d}", f"link-{no + step}") for no in range(500) for step in (0, 1)]
     star = [(f"star-{no}", "stock photo") for no in range(1_500)]
     loose = [(f"pin-{chance.randrange(400)}", f"image-{chance.randrange(400)}") for _ in range(400)]
     ties = chain + star + loose * 2 + [("alone", None), ("also alone", None), ("star-1", None)]
     rows = spark.createDataFrame(ties, "member string, link string")
-    assert_same_rows(linked_groups(rows, "member", "link"), brute_force.linked_groups(ties))
+    groups = linked_groups(rows, "member", "link", edges_per_task)
+    assert_same_rows(groups, brute_force.linked_groups(ties))
 
 
 def test_large_sets_are_split_into_chunks_without_loss(spark):
