@@ -1,9 +1,10 @@
 """Toxicity scores from the labelled examples that are nearest by TF-IDF cosine.
 
 An insult is a few words in a text about something else, so over all words the nearest texts merely
-share its topic. Vectors therefore span only the cues: the terms that the labels tie to toxicity
-(Yang and Pedersen, ICML 1997). The nearest examples vote by their similarity, the vote is
-calibrated on examples that are left out of their own vote, and the voters are the evidence.
+share its topic. Vectors therefore span the cues, the terms that the labels tie to toxicity (Yang
+and Pedersen, ICML 1997), and one more dimension that stands for the bulk of the text. The nearest
+examples vote by their similarity, the vote is calibrated on examples that are left out of their own
+vote, and the voters are the evidence.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 5
 # A cue is this many times as common in toxic texts, with a G statistic that chance reaches for
-# about four terms in a million.
+# about one term in 20,000.
 _MIN_LIFT = 3
-_MIN_G = 20
+_MIN_G = 15
+# The bulk goes by the empty term. It weighs as the root of the number of terms, as their norm does,
+# so one cue in a long text lies far from many in a short one. This keeps it from drowning the cues.
+_BULK = ""
+_BULK_DAMPING = 0.25
 _FAMILY_SHINGLE_WORDS = 3
 _EVIDENCE = 3
 _JUDGEMENT = """struct<score: double, cues: array<string>,
@@ -58,14 +63,19 @@ class Cues:
     numbers: dict[str, int]
     idf: np.ndarray
 
-    def found_in(self, text: str) -> Counter[str]:
-        return Counter(filter(self.numbers.__contains__, terms(text)))
+    def found_in(self, text: str) -> dict[str, int]:
+        """How often each cue occurs, most frequent first, and last the size of the bulk."""
+        every = terms(text)
+        counts = Counter(filter(self.numbers.__contains__, every))
+        return dict(counts.most_common()) | {_BULK: len(every)}
 
     def vector(self, counts: dict[str, int]) -> Vector:
-        """Logarithmic term frequency times IDF, scaled to length 1."""
-        numbers = np.array([self.numbers[cue] for cue in counts], int)
-        weights = (1 + np.log(list(counts.values()))) * self.idf[numbers]
-        return Vector(numbers, weights / np.linalg.norm(weights))
+        """Logarithmic term frequency times IDF, and the bulk, scaled to length 1."""
+        cues = [cue for cue in counts if cue != _BULK]
+        numbers = np.array([self.numbers[cue] for cue in cues], int)
+        weights = (1 + np.log([counts[cue] for cue in cues])) * self.idf[numbers]
+        weights = np.append(weights, _BULK_DAMPING * counts[_BULK] ** 0.5)
+        return Vector(np.append(numbers, len(self.numbers)), weights / np.linalg.norm(weights))
 
 
 @dataclass(frozen=True)
@@ -82,11 +92,12 @@ class ToxicityModel:
     def judge(self, text: str) -> tuple[float, list[str], list[tuple]]:
         """The text's score, its cues, and the examples nearest to it."""
         counts = self.cues.found_in(text)
-        if not counts:
+        cues = sorted(counts.keys() - {_BULK})
+        if not cues:
             return self.calibration(0), [], []
         voters, similarities = self.index.nearest(self.cues.vector(counts), self.neighbours)
         evidence = zip(self.doc_ids[voters[:_EVIDENCE]], similarities, self.toxic[voters])
-        return self.calibration(self._vote(voters, similarities)), sorted(counts), list(evidence)
+        return self.calibration(self._vote(voters, similarities)), cues, list(evidence)
 
     def vote_without(self, example: int, counts: dict[str, int]) -> float:
         """The vote of all other examples on the one that has these cues."""
@@ -122,7 +133,7 @@ def fit_toxicity(
         vectors = [cues.vector(dict(counts)) for counts in indexed["counts"].to_pylist()]
         model = ToxicityModel(
             cues,
-            BlockMaxIndex(vectors, len(cues.numbers)),
+            BlockMaxIndex(vectors, len(cues.numbers) + 1),
             indexed["doc_id"].to_numpy(),
             indexed["toxic"].to_numpy(),
             neighbours,
@@ -197,16 +208,13 @@ def _select_cues(examples: DataFrame, most: int) -> list[str]:
 
 
 def _weighted(selected: list[str], docs: DataFrame) -> Cues:
-    """The cues with their smoothed IDF in the whole corpus."""
+    """The cues with their smoothed IDF in the whole corpus, every text of which has a bulk."""
     cues = Cues({cue: number for number, cue in enumerate(selected)}, np.ones(len(selected)))
-    # No term is empty, so the empty one can count the documents in the same pass.
-    found = text_function(
-        docs.sparkSession, lambda text: ["", *cues.found_in(text)], "array<string>"
-    )
+    found = text_function(docs.sparkSession, lambda text: [*cues.found_in(text)], "array<string>")
     counted = docs.select(F.explode(found(whole_text())).alias("cue")).groupBy("cue").count()
     holders = Counter(dict(counted.collect()))
     frequencies = np.array([holders[cue] for cue in selected])
-    return replace(cues, idf=1 + np.log((1 + holders[""]) / (1 + frequencies)))
+    return replace(cues, idf=1 + np.log((1 + holders[_BULK]) / (1 + frequencies)))
 
 
 def _with_cues(examples: DataFrame, cues: Cues, max_postings: int) -> DataFrame:
@@ -214,16 +222,15 @@ def _with_cues(examples: DataFrame, cues: Cues, max_postings: int) -> DataFrame:
 
     The windows see no more than the sample.
     """
-    found = text_function(
-        examples.sparkSession, lambda text: cues.found_in(text).most_common(), "map<string, int>"
-    )
+    found = text_function(examples.sparkSession, cues.found_in, "map<string, int>")
     counted = examples.withColumn("counts", found("text")).drop("text")
     postings = F.sum(F.size("counts")).over(Window.orderBy("content"))
-    like_together = Window.orderBy(F.size("counts") == 0, F.map_keys("counts"), "content", "toxic")
+    has_cues = F.size("counts") > 1
+    like_together = Window.orderBy(~has_cues, F.map_keys("counts"), "content", "toxic")
     return (
         counted.withColumn("postings", postings)
         .filter(F.col("postings") <= max_postings)
-        .withColumn("example", F.when(F.size("counts") > 0, F.row_number().over(like_together) - 1))
+        .withColumn("example", F.when(has_cues, F.row_number().over(like_together) - 1))
     )
 
 
@@ -232,7 +239,7 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> Calibration:
 
     @F.udf("double", useArrow=True)
     def vote(example: int | None, counts: dict[str, int]) -> float:
-        return shared.value.vote_without(example, counts) if counts else 0.0
+        return 0.0 if example is None else shared.value.vote_without(example, counts)
 
     dealt = examples.repartition(shuffle_partitions(examples.sparkSession), "content")
     votes = dealt.select(vote("example", "counts").alias("vote"), "toxic")
