@@ -4,16 +4,16 @@ The groups need enough links to connect them, not all links, so a bucket's membe
 
 1. Each is compared with the bucket's most central member, which connects most of a group of
    edited copies in linear time.
-2. What then still lies apart within a bucket is settled without loss. Texts with too many shingles
-   of their own are ruled out, and the others are screened against the other groups in the bucket,
-   in tiles that spread a large bucket over many tasks.
+2. The members of buckets that still hold several groups are settled without loss, by prefix
+   filtering (Xiao et al., WWW 2008). They meet only under their rarest shingles, only across
+   groups, and in tiles that spread a crowd over many tasks.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import content, kept_documents, whole_text
@@ -103,7 +103,7 @@ class _Linker:
         unsettled = self._unsettled(followers, labels)
         if unsettled.isEmpty():
             return labels
-        bridges = self._confirm(self._across_groups(self._viable(unsettled), tile_side))
+        bridges = self._confirm(self._across_groups(self._by_rare_shingles(unsettled), tile_side))
         if bridges.isEmpty():
             return labels
         return self.work.store(components(links.union(bridges), self.work), "labels")
@@ -136,34 +136,35 @@ class _Linker:
         mixed = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
         mixed = self.work.store(mixed.filter("mixed"), "mixed")
         unsettled = lookup(members, mixed, ["bucket"], "left_semi", keys_like=followers)
-        return self.work.store(unsettled, "unsettled")
+        unsettled = unsettled.drop("bucket").distinct().join(self.nodes, "node")
+        return self.work.store(unsettled.select("node", "label", "bits", "n_shingles"), "unsettled")
 
-    def _viable(self, members: DataFrame) -> DataFrame:
-        """The members that could still have a link, with ``n_shared`` and their signatures.
+    def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
+        """Put the nodes into a new ``bucket`` for each of their rarest shingles.
 
-        ``n_shared`` counts the shingles that any other member has too, and so bounds each overlap.
+        With shingles ordered from rare to common, two texts share at most the ``rest`` of either
+        from their first common one on. Edits come first in that order and the original's shingles
+        last, where a copy that has lost too many of those is ruled out against all others at once.
         """
         width = self.resemblance.shingle_words
         hashes = text_function(
-            members.sparkSession,
+            nodes.sparkSession,
             lambda text: shingle_hashes(text, width).view("int64"),
             "array<bigint>",
         )
-        own = (
-            self.texts.join(members, "node", "left_semi")
-            .select("node", F.explode_outer(hashes("text")).alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-            .filter("holders = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("n_own"))
-        )
-        nodes = self.nodes.join(own, "node", "left").selectExpr(
-            "node", "bits", "n_shingles", "n_shingles - ifnull(n_own, 0) AS n_shared"
+        texts = self.texts.join(nodes, "node", "left_semi")
+        sets = self.work.store(texts.select("node", hashes("text").alias("shingles")), "shingles")
+        uses = sets.select("node", F.explode("shingles").alias("bucket"))
+        shared = self.work.store(uses.groupBy("bucket").count().filter("count > 1"), "shared")
+        common_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        rest = F.col("rest")
+        prefixes = (
+            lookup(uses, shared, ["bucket"])
+            .select("bucket", "node", F.row_number().over(common_first).cast("long").alias("rest"))
+            .join(nodes, "node")
+            .filter(self.resemblance.is_reached(rest, F.col("n_shingles"), rest))
         )
-        shared = F.col("n_shared")
-        viable = nodes.filter(self.resemblance.is_reached(shared, F.col("n_shingles"), shared))
-        return self.work.store(members.join(viable, "node"), "viable")
+        return self.work.store(prefixes, "prefixes")
 
     def _across_groups(self, members: DataFrame, tile_side: int) -> DataFrame:
         """Plausible pairs from different groups of a bucket. Its largest group never asks."""
@@ -179,16 +180,16 @@ class _Linker:
         buckets = self.work.store(buckets.filter("tile_rows > 0"), "tiles")
         members = lookup(members, buckets, ["bucket"])
 
-        reached, size, shared = self.resemblance.is_reached, F.col("n_shingles"), F.col("n_shared")
-        asking = members.filter("label <> main").filter(reached(shared, size, F.col("shortest")))
+        reached, size, rest = self.resemblance.is_reached, F.col("n_shingles"), F.col("rest")
+        asking = members.filter("label <> main").filter(reached(rest, size, F.col("shortest")))
         asked = _tiled(members, "tile_column", "tile_row").withColumnsRenamed(
-            _as_other(["node", "label", "bits", "n_shingles", "n_shared"])
+            _as_other(["node", "label", "bits", "n_shingles", "rest"])
         )
         return (
             _tiled(asking, "tile_row", "tile_column")
             .join(asked, ["bucket", "main", "tile_row", "tile_column"])
             .filter("other_label = main OR other_label < label")
-            .filter(reached(F.least(shared, "other_n_shared"), size, F.col("other_n_shingles")))
+            .filter(reached(F.least(rest, "other_rest"), size, F.col("other_n_shingles")))
             .filter(self.resemblance.is_plausible("bits", "other_bits"))
         )
 
