@@ -122,7 +122,8 @@ def _name(symbols: DataFrame, some_are_hot: bool, work: Workspace) -> DataFrame:
     """
     runs = shuffle_partitions(symbols.sparkSession)
     scattered = F.pmod(F.xxhash64("doc", "position", F.spark_partition_id()), F.lit(runs))
-    key = ["symbol", "run"]
+    # Spark would drop a constant run from the window alone, and so shuffle a second time.
+    key = ["symbol", "run"] if some_are_hot else ["symbol"]
     named = work.store(
         symbols.withColumn("run", F.when(F.col("hot"), scattered).otherwise(0))
         .repartition(*key)
