@@ -1,24 +1,28 @@
 """Models that learn from the words of pins' titles, descriptions and tags."""
 
-import logging
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.text import letter_runs
-from eventpipe.scratch import materialize
+from eventpipe.operators.skew import lookup
+from eventpipe.scratch import Workspace, materialize
 
-logger = logging.getLogger(__name__)
+# A word speaks for a category if it raises the category's odds at least this many times.
+_MIN_ODDS_RATIO = 1.5
+# Weights are whole millionths, so that their sums do not depend on the order of adding.
+_WEIGHT_UNITS = 10**6
 
+_THEME_FEATURES = 2**13
 # Words are hashed to this many codes before they are gathered, which bounds the size of any pin.
 _WORD_CODES = 2**20
-_CLASSIFIER_FEATURES = 2**15
-_THEME_FEATURES = 2**13
+# k-means ends when no theme's centre moves by more than this cosine distance, and only then.
+_THEME_TOLERANCE = 1e-3
+_UNLIMITED = 2**31 - 1
 # Every pin has one more feature of this weight, so that even one without words has a direction.
 _FAINT_FEATURE = 1e-3
 _PINS_PER_TASK = 250_000
@@ -34,35 +38,39 @@ class Predictions(NamedTuple):
     accuracy: float | None
 
 
-def predict_categories(pins: DataFrame, max_categories: int = 500) -> Predictions:
-    """Propose a category for every pin with naive Bayes, and measure it on held-out pins.
+def predict_categories(pins: DataFrame) -> Predictions:
+    """Propose a category for every pin by its words' log odds, and measure it on held-out pins.
 
-    Each pin gets a ``role`` (train, test or unlabelled) and a ``predicted_category``. Categories
-    are free text, so the model's size is bounded by letting it choose among the most common ones.
+    Each pin gets a ``role`` (train, test or unlabelled) and a ``predicted_category``. The model is
+    a sparse table of word and category, so there may be any number of either. A pin without a
+    telling word gets the most common category.
     """
     role = (
         F.when(F.isnull("category"), "unlabelled")
         .when(F.right("unique_id", F.lit(1)).isin(_HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
-    documents = _documents(pins, _CLASSIFIER_FEATURES).withColumn("role", role)
-    training = documents.filter(F.col("role") == "train")
-    by_size = training.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in by_size.take(max_categories + 1)]
-    if len(categories) > max_categories:
-        logger.warning("%r and all rarer categories will never be proposed.", categories.pop())
-
-    if len(categories) > 1:
-        labeller = StringIndexerModel.from_labels(categories, "category", "label", "skip")
-        model = NaiveBayes(modelType="complement").fit(labeller.transform(training))
-        names = IndexToString(inputCol="prediction", outputCol="choice", labels=categories)
-        chosen = names.transform(model.setProbabilityCol("").transform(documents))
-    else:
-        chosen = documents.withColumn("choice", F.lit(min(categories, default=None)).cast("string"))
-
-    predicted = chosen.select(
-        "unique_id", "category", "role", F.col("choice").alias("predicted_category")
-    )
+    pins = pins.filter(F.isnotnull("unique_id"))
+    with Workspace(pins.sparkSession, "categories") as work:
+        roles = pins.groupBy("unique_id").agg(F.min("category").alias("category"))
+        roles = work.store(roles.withColumn("role", role), "roles")
+        uses = pins.select("unique_id", F.explode(_word_hashes()).alias("word")).distinct()
+        uses = work.store(uses, "words")
+        training = roles.filter(F.col("role") == "train")
+        sizes = work.store(training.groupBy("category").agg(F.count("*").alias("size")), "sizes")
+
+        choices = (
+            lookup(uses, _word_weights(uses.join(training, "unique_id"), sizes, work), ["word"])
+            .groupBy("unique_id", "category")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy("unique_id")
+            .agg(F.max(F.struct("score", "category")).category.alias("choice"))
+        )
+        most_common = sizes.agg(F.max(F.struct("size", "category")).category).scalar()
+        predicted = roles.join(choices, "unique_id", "left").select(
+            *roles.columns, F.coalesce("choice", most_common).alias("predicted_category")
+        )
+        predicted = materialize(predicted, "predictions")
     is_right = F.col("category").eqNullSafe(F.col("predicted_category")).cast("int")
     accuracy = predicted.filter(F.col("role") == "test").agg(F.avg(is_right)).first()[0]
     return Predictions(predicted, accuracy)
@@ -73,7 +81,7 @@ def find_themes(pins: DataFrame, count: int = 40) -> DataFrame:
 
     Pins are compared by angle. By distance, the vaguest theme would be the nearest for most.
     """
-    documents = _documents(pins, _THEME_FEATURES)
+    documents = _documents(pins)
     pin_count = documents.count()
     if pin_count == 0:
         return documents.select("unique_id", "category", F.lit(0).alias("theme"))
@@ -85,7 +93,8 @@ def find_themes(pins: DataFrame, count: int = 40) -> DataFrame:
         predictionCol="theme",
         k=count,
         distanceMeasure="cosine",
-        maxIter=10,
+        tol=_THEME_TOLERANCE,
+        maxIter=_UNLIMITED,
         seed=0,
         # The block solver fails when there are fewer different pins than themes.
         solver="row",
@@ -102,15 +111,42 @@ def find_themes(pins: DataFrame, count: int = 40) -> DataFrame:
     return model.transform(with_direction(documents)).select("unique_id", "category", "theme")
 
 
-def _documents(pins: DataFrame, size: int) -> DataFrame:
+def _word_weights(uses: DataFrame, sizes: DataFrame, work: Workspace) -> DataFrame:
+    """The ``weight`` of each ``word`` for each ``category`` that it speaks for.
+
+    That is the log of the category's odds among the word's pins over its odds by chance. One pin is
+    added to every count, so that a rare word says little.
+    """
+    seen = work.store(uses.groupBy("word", "category").agg(F.count("*").alias("seen")), "counts")
+    users = work.store(seen.groupBy("word").agg(F.sum("seen").alias("users")), "users")
+    expected = F.col("users") * (F.col("size") / sizes.agg(F.sum("size")).scalar())
+
+    def odds(inside: Column) -> Column:
+        return (inside + 1) / (F.col("users") - inside + 1)
+
+    counts = lookup(lookup(seen, users, ["word"]), sizes, ["category"], keys_like=seen)
+    ratios = counts.withColumn("ratio", odds(F.col("seen")) / odds(expected))
+    weight = F.round(F.log("ratio") * _WEIGHT_UNITS).cast("long").alias("weight")
+    telling = ratios.filter(F.col("ratio") >= _MIN_ODDS_RATIO)
+    return work.store(telling.select("word", "category", weight), "weights")
+
+
+def _documents(pins: DataFrame) -> DataFrame:
     """One row per pin: its first category, and the words of all its rows as hashed ``features``."""
-    text = F.lower(F.concat_ws(" ", *record.DESCRIPTIVE_FIELDS))
-    code = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(_WORD_CODES)))
+    code = F.pmod("word", F.lit(_WORD_CODES)).cast("int")
     coded = (
         pins.filter(F.isnotnull("unique_id"))
-        .withColumn("word", F.explode_outer(letter_runs(text)))
+        .withColumn("word", F.explode_outer(_word_hashes()))
         .groupBy("unique_id")
         .agg(F.min("category").alias("category"), F.collect_set(code).alias("codes"))
     )
-    hashing = HashingTF(inputCol="codes", outputCol="features", numFeatures=size, binary=True)
+    hashing = HashingTF(
+        inputCol="codes", outputCol="features", numFeatures=_THEME_FEATURES, binary=True
+    )
     return materialize(hashing.transform(coded).drop("codes"), "documents")
+
+
+def _word_hashes() -> Column:
+    """The distinct words of a row, as 64-bit hashes."""
+    words = letter_runs(F.lower(F.concat_ws(" ", *record.DESCRIPTIVE_FIELDS)))
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))

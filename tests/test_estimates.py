@@ -179,15 +179,22 @@ def test_prediction_from_no_category_or_only_one(spark, labelled_id, choice):
     assert [row.predicted_category for row in predictions.pins.collect()] == [choice, choice]
 
 
-def test_categories_beyond_the_models_size_are_reported(spark, caplog):
+def test_any_number_of_categories_can_be_predicted(spark):
     rows = [
-        {"unique_id": f"{no}-pin", "category": category, "title": category}
-        for no, category in enumerate(["pottery"] * 3 + ["knitwear"] * 2 + ["origami"])
+        {"unique_id": f"{no}-{ending}", "category": f"kind {no}", "title": f"A nice thing{no}"}
+        for no in range(1_000)
+        for ending in ("0", "9")
     ]
-    predictions = models.predict_categories(frame(spark, rows, record.STORED), max_categories=2)
-    chosen = [row.predicted_category for row in predictions.pins.collect()]
-    assert (len(chosen), set(chosen)) == (6, {"pottery", "knitwear"})
-    assert "'origami' and all rarer categories" in caplog.text
+    predictions = models.predict_categories(frame(spark, rows, record.STORED))
+    assert predictions.accuracy == 1
+    assert predictions.pins.select("predicted_category").distinct().count() == 1_000
+
+
+def test_themes_are_refined_until_they_settle(spark, sample_data, monkeypatch):
+    fitted, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    models.find_themes(Dataset(spark, sample_data).served_pins())
+    assert 1 < fitted[0].summary.numIter < fitted[0].getMaxIter()
 
 
 def test_every_pin_gets_a_theme(spark, any_data):
