@@ -1,17 +1,15 @@
 """PageRank of items in the graph whose weights are the numbers of sets that two items share.
 
-As in `cooccurrence`, the giant sets are never expanded into pairs. Each becomes one extra node.
+Only the short sets are expanded into pairs. Each long set becomes one extra node, its hub.
 """
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.cooccurrence import MAX_GIANTS, describe_ends, item_totals, pair_counts
+from eventpipe.operators.cooccurrence import describe_ends, item_totals, pair_counts
 from eventpipe.operators.fixpoint import Equations, solve
 from eventpipe.operators.itemsets import ItemSets
+from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 
 
@@ -20,60 +18,53 @@ def page_rank(sets: ItemSets, damping: float = 0.85, tolerance: float = 0.01) ->
 
     Every score is within the share ``tolerance`` of the exact one.
     """
-    giants = sets.largest[:MAX_GIANTS]
-    connected = item_totals(sets, giants).filter("weight > 0").drop("sets")
-    items = materialize(connected.withColumn("node", F.monotonically_increasing_id()), "items")
-    pairs = describe_ends(pair_counts(sets, giants), items, sets).drop("a", "b")
-    links = materialize(pairs, "pairs").selectExpr(
+    connected = item_totals(sets).filter("weight > 0").drop("sets")
+    items = sets.work.store(connected.withColumn("node", F.monotonically_increasing_id()), "items")
+    pairs = describe_ends(pair_counts(sets.short_sets()), items, sets).drop("a", "b")
+    links = sets.work.store(pairs, "pairs").selectExpr(
         "count", "stack(2, of_a, of_b, of_b, of_a) AS (own, partner)"
     )
+    totals = items.agg(F.count("*"), F.sum("weight"), F.sum("long_sets")).first()
+    item_count, all_weight, memberships = (total or 1 for total in totals)
 
-    # One row for each combination of giants that occurs, so 256 at most.
-    classes = items.groupBy("giants").agg(F.count("*"), F.sum("weight")).collect()
-    item_count = max(sum(size for _, size, _ in classes), 1)
-    all_weight = max(sum(weight for _, _, weight in classes), 1)
-
+    # An item's factors add up to the most if all its sets are the shortest long ones.
+    own_share = 1 / sets.chunk_size if sets.has_long_sets else 0
     equations = Equations(
-        _rank_terms(items, links, giants, damping, teleport=(1 - damping) / item_count),
-        node_count=item_count + len(giants),
-        max_terms=item_count + all_weight,
-        contraction=_contraction(damping, giants),
-        hops=2 if giants else 1,
-    )
-    per_weight = solve(equations, start=damping / all_weight, tolerance=tolerance)
-    partners_elsewhere = links.filter("own.giants & partner.giants = 0").groupBy("own.node").count()
-    partner_count = F.coalesce("count", F.lit(0)) + _partners_in_giants(classes)
-    return (
-        items.join(per_weight, "node")
-        .join(partners_elsewhere, "node", "left")
-        .select("item", partner_count.alias("partner_count"), F.expr("value * weight AS score"))
+        _rank_terms(sets, items, links, damping, teleport=(1 - damping) / item_count),
+        node_count=item_count + memberships // sets.chunk_size,
+        max_terms=item_count + links.count() + 2 * memberships,
+        contraction=damping / (1 - (1 - damping) * own_share),
+        hops=2 if sets.has_long_sets else 1,
     )
+    per_weight = solve(equations, damping / all_weight, tolerance, sets.work)
+    ranked = items.join(per_weight, "node").join(_partner_counts(sets, items, links), "node")
+    ranked = ranked.selectExpr("item", "partner_count", "value * weight AS score")
+    return materialize(ranked, "ranks")
 
 
 def _rank_terms(
-    items: DataFrame, links: DataFrame, giants: Sequence[Row], damping: float, teleport: float
+    sets: ItemSets, items: DataFrame, links: DataFrame, damping: float, teleport: float
 ) -> DataFrame:
     """The terms of ``weight * x = teleport + damping * (sum of count * partner's x)``.
 
-    ``x`` is an item's score per unit of weight. A giant's node holds the mean ``x`` of its items.
-    That mean includes the item's own ``x``, which the item's divisor takes out again.
+    ``x`` is an item's score per unit of weight. A hub holds the mean ``x`` of its set's items. That
+    mean includes the item's own ``x``, which the item's divisor takes out again.
     """
-    divisor = F.col("weight") + damping * F.bit_count("giants")
+    divisor = F.col("weight") + damping * F.col("long_sets")
     links = links.selectExpr("own.*", "partner.node AS source", "count")
     terms = _terms(items, "node", "node", base=teleport / divisor).union(
         _terms(links, "node", "source", factor=damping * F.col("count") / divisor)
     )
-    if not giants:
+    if not sets.has_long_sets:
         return terms
 
-    hubs = items.sparkSession.range(-len(giants), 0, numPartitions=1)
-    members = (
-        items.select("*", F.posexplode(F.lit([giant.size for giant in giants])).alias("no", "size"))
-        .filter("bit_get(giants, no) = 1")
-        .withColumn("hub", -1 - F.col("no"))
-    )
+    owners = sets.chunks.filter("chunk_count > 1").select("owner").distinct()
+    hubs = sets.work.store(owners.withColumn("hub", -1 - F.monotonically_increasing_id()), "hubs")
+    members = lookup(lookup(sets.in_long_sets(), hubs, ["owner"]), items, ["item"])
+    members = members.select("hub", "node", "size", "weight", "long_sets")
+    members = sets.work.store(members, "members")
     return (
-        terms.union(_terms(hubs, "id", "id"))
+        terms.union(_terms(hubs, "hub", "hub"))
         .union(_terms(members, "hub", "node", factor=1 / F.col("size")))
         .union(_terms(members, "node", "hub", factor=damping * F.col("size") / divisor))
     )
@@ -90,16 +81,25 @@ def _terms(
     return terms.toDF("node", "source", "factor", "base")
 
 
-def _contraction(damping: float, giants: Sequence[Row]) -> float:
-    """The most that the factors of one item's equation can add up to."""
-    smallest = min((giant.size for giant in giants), default=math.inf)
-    return damping / (1 - (1 - damping) / smallest)
-
+def _partner_counts(sets: ItemSets, items: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``partner_count``. Partners in long sets are counted by families."""
+    if not sets.has_long_sets:
+        return links.groupBy("own.node").agg(F.count("*").alias("partner_count"))
 
-def _partners_in_giants(classes: Sequence[Row]) -> Column:
-    """How many other items share a giant with an item, which depends only on its mask."""
-    reach = {
-        mask: sum(size for other, size, _ in classes if other & mask) for mask, _, _ in classes
-    }
-    by_mask = [max(reach.get(mask, 0) - 1, 0) for mask in range(max(reach, default=0) + 1)]
-    return F.get(F.lit(by_mask), "giants")
+    members = lookup(sets.in_long_sets(), items, ["item"]).select("owner", "family").distinct()
+    members = sets.work.store(members, "families")
+    by_family = ItemSets.of(members, "owner", F.array("family"), sets.work, sets.chunk_size)
+    sizes = items.filter("long_sets > 0").groupBy(F.col("family").alias("kin")).count()
+    kinship = (
+        pair_counts(by_family.chunks, by_family.has_long_sets)
+        .selectExpr("stack(2, a, b, b, a) AS (family, kin)")
+        .union(sizes.select("kin", "kin"))
+    )
+    kinship = sets.work.store(kinship, "kinship")
+
+    reach = lookup(kinship, sizes, ["kin"]).groupBy("family").agg(F.sum("count").alias("reach"))
+    in_long_sets = lookup(items, reach, ["family"]).selectExpr("node", "reach - 1 AS partners")
+    short = links.selectExpr("own.node", "own.family", "partner.family AS kin")
+    only_short = lookup(short, kinship, ["family", "kin"], "left_anti").selectExpr("node", "1L")
+    partners = in_long_sets.union(only_short)
+    return partners.groupBy("node").agg(F.sum("partners").alias("partner_count"))

@@ -1,13 +1,10 @@
 """Which items occur in the same sets, and how often.
 
 Pairs are formed only within and between chunks of bounded size, and are counted in each task before
-they are shuffled. The few largest sets, the giants, are not expanded into pairs at all. Each item
-carries a bit mask of the giants that hold it, from which their part of the result follows exactly.
+they are shuffled. Of a long set, only those items are paired that recur in other long sets.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.itemsets import ItemSets
@@ -15,55 +12,53 @@ from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 from eventpipe.session import shuffle_partitions
 
-MAX_GIANTS = 8
-
 # From this size on, shuffling a set to find its copies costs little beside forming its pairs.
 _MIN_SIZE_TO_GATHER = 16
 
 
 def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
     """The pairs ``a`` < ``b`` in at least ``min_sets`` sets, with ``set_count`` and ``lift``."""
-    # With fewer giants than min_sets, every frequent pair also occurs outside them.
-    giants = sets.largest[: min(min_sets - 1, MAX_GIANTS)]
-    candidates = pair_counts(sets, giants).filter(F.col("count") >= min_sets - len(giants))
-    items = materialize(item_totals(sets, giants).filter(F.col("sets") >= min_sets), "items")
+    pairs = pair_counts(sets.short_sets())
+    if sets.has_long_sets:
+        pairs = _with_long_sets(sets.work.store(pairs, "pairs"), sets, min_sets)
+    items = sets.work.store(item_totals(sets).filter(F.col("sets") >= min_sets), "items")
 
     by_chance = F.col("of_a.sets").cast("double") * F.col("of_b.sets")
-    lift = F.col("set_count").cast("double") * sets.count() / by_chance
-    return (
-        describe_ends(candidates, items, sets)
-        .withColumn("set_count", F.expr("count + bit_count(of_a.giants & of_b.giants)"))
-        .filter(F.col("set_count") >= min_sets)
-        .select("a", "b", "set_count", lift.alias("lift"))
-    )
+    lift = F.col("count").cast("double") * sets.count() / by_chance
+    frequent = describe_ends(pairs.filter(F.col("count") >= min_sets), items, sets)
+    frequent = frequent.select("a", "b", F.col("count").alias("set_count"), lift.alias("lift"))
+    return materialize(frequent, "pairs")
 
 
-def pair_counts(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
-    """For items ``a`` < ``b``, the ``count`` of sets other than the giants that hold both."""
-    chunks = sets.chunks.filter(~F.col("owner").isin([giant.owner for giant in giants]))
-    is_long = F.col("size") >= _MIN_SIZE_TO_GATHER
+def pair_counts(chunks: DataFrame, across_chunks: bool = False) -> DataFrame:
+    """For items ``a`` < ``b``, the ``count`` of chunks, or of whole sets, that hold both."""
+    is_long = F.size("items") >= _MIN_SIZE_TO_GATHER
     gathered = chunks.filter(is_long).groupBy("items").count()
     pairs = (
         gathered.unionByName(chunks.filter(~is_long).selectExpr("items", "1L AS count"))
         .selectExpr("*", "posexplode(items) AS (place, a)")
         .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "count")
     )
-    if len(sets.largest) > len(giants):
+    if across_chunks:
         pairs = pairs.unionByName(_pairs_between_chunks(chunks))
     return pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
 
 
-def item_totals(sets: ItemSets, giants: Sequence[Row]) -> DataFrame:
-    """Each item's number of ``sets``, total ``weight`` towards others, and mask of ``giants``."""
-    bits = (F.when(F.col("owner") == giant.owner, 1 << no) for no, giant in enumerate(giants))
+def item_totals(sets: ItemSets) -> DataFrame:
+    """Each item's number of ``sets`` and of ``long_sets``, and its total ``weight`` towards others.
+
+    Items have the same ``family``, a 128-bit hash, if they are in the same long sets.
+    """
+    is_long = F.col("chunk_count") > 1
+    halves = (F.bit_xor(F.when(is_long, F.xxhash64(F.lit(half), "owner"))) for half in range(2))
     return (
-        sets.chunks.withColumn("bit", F.coalesce(*bits, F.lit(0)))
-        .withColumn("item", F.explode("items"))
+        sets.chunks.withColumn("item", F.explode("items"))
         .groupBy("item")
         .agg(
             F.count("*").alias("sets"),
+            F.count_if(is_long).alias("long_sets"),
             F.sum(F.col("size") - 1).alias("weight"),
-            F.bit_or("bit").alias("giants"),
+            F.concat_ws(":", *map(F.hex, halves)).alias("family"),
         )
     )
 
@@ -78,6 +73,31 @@ def describe_ends(pairs: DataFrame, items: DataFrame, sets: ItemSets) -> DataFra
     return pairs
 
 
+def _with_long_sets(short_pairs: DataFrame, sets: ItemSets, min_sets: int) -> DataFrame:
+    """Add the long sets' part to the count of every pair that can be frequent.
+
+    A pair is frequent without any short set only if both its items are in ``min_sets`` long ones.
+    For the other pairs of the short sets, the few long sets of the rarer item are looked through.
+    """
+    members = sets.in_long_sets()
+    members = sets.work.store(lookup(members, members.groupBy("item").count(), ["item"]), "members")
+    recurring = (
+        members.filter(F.col("count") >= min_sets)
+        .groupBy("owner", "chunk_count", "chunk")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    rare = members.filter(F.col("count") < min_sets).select("item", "owner")
+    both_ways = short_pairs.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")
+    looked_up = (
+        lookup(both_ways, rare, ["item"])
+        .join(members.selectExpr("owner", "item AS partner"), ["owner", "partner"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count_distinct("owner").alias("count"))
+    )
+    parts = short_pairs.union(looked_up).union(pair_counts(recurring, across_chunks=True))
+    return parts.groupBy("a", "b").agg(F.sum("count").alias("count"))
+
+
 def _pairs_between_chunks(chunks: DataFrame) -> DataFrame:
     """Every two chunks of a set meet under a key of their own, which spreads the set over tasks."""
     key = ["owner", "low", "high"]

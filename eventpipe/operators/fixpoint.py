@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.skew import SALT, HotKeys
-from eventpipe.scratch import cached, materialize
+from eventpipe.scratch import Workspace, cached
 from eventpipe.session import broadcast_limit, shuffle_partitions
 
 # Steps that run as one plan before the lineage is cut and the accuracy checked.
@@ -33,7 +33,7 @@ class Equations:
     hops: int
 
 
-def solve(equations: Equations, start: float, tolerance: float) -> DataFrame:
+def solve(equations: Equations, start: float, tolerance: float, work: Workspace) -> DataFrame:
     """Each ``node`` with its ``value``, provably within the share ``tolerance`` of the solution.
 
     Iteration begins at ``start`` above the bases.
@@ -49,7 +49,7 @@ def solve(equations: Equations, start: float, tolerance: float) -> DataFrame:
             for boost in itertools.islice(boosts, _STEPS_PER_CUT):
                 sources = state.selectExpr("node AS source", "guess", "previous")
                 state = _step(join_sources(sources), boost)
-            state = materialize(state, "values")
+            state = work.store(state, "values")
             if _is_accurate(state, equations.hops / (1 - equations.contraction), tolerance):
                 return state.select("node", "value")
     raise ArithmeticError(f"No convergence within {_MAX_CUTS * _STEPS_PER_CUT} steps.")

@@ -4,41 +4,47 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.skew import lookup
-from eventpipe.scratch import materialize
+from eventpipe.scratch import Workspace
 
 CHUNK_SIZE = 256
-_LARGEST_NOTED = 16
 
 
 @dataclass(frozen=True)
 class ItemSets:
     """``chunks`` has the columns ``owner``, ``size``, ``chunk_count``, ``chunk`` and ``items``.
 
-    An ordinary set is one row with its sorted items. A larger one is dealt out by hash over as many
-    rows as it needs; ``largest`` lists the ``owner`` and ``size`` of the first few of those.
+    A short set is one row with its sorted items. A long one is dealt out by hash over a power of
+    two of rows, so each chunk of one set can overlap only a single chunk of a shorter one. The
+    chunks lie in the workspace, in which the operators on them also keep their steps.
     """
 
     chunks: DataFrame
-    largest: list[Row]
+    chunk_size: int
+    has_long_sets: bool
+    work: Workspace
 
     @classmethod
     def of(
-        cls, rows: DataFrame, owner: str, items: Column, chunk_size: int = CHUNK_SIZE
+        cls,
+        rows: DataFrame,
+        owner: str,
+        items: Column,
+        work: Workspace,
+        chunk_size: int = CHUNK_SIZE,
     ) -> ItemSets:
         """Unite the ``items`` arrays of each owner's rows. Owners without any item are left out."""
         lists = rows.select(F.col(owner).alias("owner"), items.alias("items"))
-        large = materialize(_large_sets(lists, chunk_size), "sizes")
-        largest = large.orderBy(F.desc("size"), "owner").take(_LARGEST_NOTED)
+        large = work.store(_large_sets(lists, chunk_size, work), "sizes")
 
         # An ordinary set is gathered from whole lists, and a large one item by item.
         pieces = "if(size IS NULL, array(items), transform(items, item -> array(item)))"
         chunks = (
             lookup(lists, large, ["owner"], "left")
-            .withColumn("chunk_count", F.expr(f"ifnull(ceil(size / {chunk_size}), 1)"))
+            .withColumn("chunk_count", chunk_count(F.col("size"), chunk_size))
             .withColumn("piece", F.explode(F.expr(pieces)))
             .filter("size(piece) > 0")
             .withColumn("chunk", F.pmod(F.xxhash64("piece"), "chunk_count"))
@@ -46,7 +52,16 @@ class ItemSets:
             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("piece")))).alias("items"))
             .withColumn("size", F.coalesce("size", F.size("items")))
         )
-        return cls(materialize(chunks, "sets"), [row for row in largest if row.size > chunk_size])
+        has_long_sets = not large.filter(F.col("size") > chunk_size).isEmpty()
+        return cls(work.store(chunks, "sets"), chunk_size, has_long_sets, work)
+
+    def short_sets(self) -> DataFrame:
+        return self.chunks.filter("chunk_count = 1")
+
+    def in_long_sets(self) -> DataFrame:
+        """One row for each ``item`` of each long set, with the other columns of its chunk."""
+        long_sets = self.chunks.filter("chunk_count > 1")
+        return long_sets.withColumn("item", F.explode("items")).drop("items")
 
     def count(self) -> Column:
         """The number of sets, as a scalar subquery."""
@@ -55,10 +70,16 @@ class ItemSets:
         return self.chunks.agg(F.count_if(is_whole) + in_chunks).scalar()
 
 
-def _large_sets(lists: DataFrame, chunk_size: int) -> DataFrame:
+def chunk_count(size: Column, chunk_size: int) -> Column:
+    """The number of chunks of a set of that size; 1 for null."""
+    doublings = F.length(F.bin(F.ceil(size / chunk_size) - 1))
+    return F.when(size > chunk_size, F.pow(F.lit(2), doublings)).otherwise(1).cast("long")
+
+
+def _large_sets(lists: DataFrame, chunk_size: int, work: Workspace) -> DataFrame:
     """The ``size`` of the sets whose lists together, with repeats, are longer than a chunk."""
     lengths = lists.groupBy("owner").agg(F.sum(F.size("items")).alias("length"))
-    owners = materialize(lengths.filter(F.col("length") > chunk_size), "owners")
+    owners = work.store(lengths.filter(F.col("length") > chunk_size), "owners")
     return (
         lookup(lists, owners, ["owner"], "left_semi")
         # For a plain explode, Spark would compute every row's items ahead of the join.

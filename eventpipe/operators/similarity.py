@@ -1,110 +1,175 @@
-"""A few Jaccard-similar neighbours for every set, without comparing all that share an item.
+"""A few Jaccard-similar neighbours for every set, by prefix filtering (Xiao et al., WWW 2008).
 
-Sets meet in `buckets`. Each bucket nominates a handful of members, and its other members are
-compared with only those, so even a bucket that holds a third of all sets costs linear time.
+With items ordered from rare to common, two sets share at most the ``rest`` of either from their
+first common item on. So they need to meet only under their rarest items, and only if those rests
+are enough. A bitmap of each set then bounds the overlap of a pair before its items are fetched.
+None of these filters loses a similar pair, whatever the sizes.
 
-Where a bucket guarantees an overlap, its smallest members are the best partners that it has for
-anyone, and nominating them misses nothing. Other buckets may hide neighbours behind their nominees.
-For the sets that still lack some, those buckets are split and then nominate ever more members,
-until the sets have enough or have seen them all.
+Equal sets are searched for once. The sets under an item are read in pages, ever more at a time, and
+a set stops asking when it has enough neighbours, so a crowd of similar sets costs linear time.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.aggregates import top_per_group
-from eventpipe.operators.buckets import in_buckets_where, jaccard, memberships, split_by_rare_items
-from eventpipe.operators.itemsets import ItemSets
+from eventpipe.operators.itemsets import ItemSets, chunk_count
+from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
 from eventpipe.scratch import materialize
 
-_NOMINEE_GROWTH = 8
+_PAGE_SIZE = 32
+_PAGE_GROWTH = 8
 
 
 def neighbours(sets: ItemSets, threshold: float, count: int, min_size: int = 1) -> DataFrame:
-    """For each ``owner``, up to ``count`` ``other`` owners with their exact ``similarity``.
+    """For each ``owner``, ``count`` ``other`` owners, or all there are, and their ``similarity``.
 
-    Sets smaller than ``min_size`` take no part. Similarities are at least ``threshold``.
+    Sets smaller than ``min_size`` take no part. Similarities are exact and at least ``threshold``.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1.")
-    # Candidates travel as hashes of their owners; every result is checked on the real sets.
-    chunks = sets.chunks.filter(F.col("size") >= min_size).withColumn("id", F.xxhash64("owner"))
-    found = _Search(chunks, threshold, count).run()
-    best = top_per_group(found, ["owner"], [F.desc("similarity"), "other"], count)
-    return best.select("owner", "other", "similarity")
+    owners = sets.work.store(_summaries(sets.chunks.filter(F.col("size") >= min_size)), "owners")
+    # One more than is asked for, as an owner cannot be its own neighbour.
+    some_owners = top_per_group(owners, ["content"], ["owner"], count + 1)
+    distinct = some_owners.groupBy("content", "size", "bitmap").agg(
+        F.sort_array(F.collect_list("owner")).alias("owners")
+    )
+    distinct = sets.work.store(distinct.withColumn("id", F.monotonically_increasing_id()), "sets")
+
+    found = _Search.of(sets, distinct, threshold, count).run()
+    offered = found.select("id", "similarity", F.explode("others").alias("other"))
+    best = (
+        top_per_group(offered, ["id"], [F.desc("similarity"), "other"], count + 1)
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(position, other, similarity))) AS best"))
+        .join(distinct.select("id", "content"), "id")
+    )
+    chosen = F.slice(F.filter("best", lambda offer: offer.other != F.col("owner")), 1, count)
+    suggestions = lookup(owners, best, ["content"]).select("owner", F.inline(chosen))
+    return materialize(suggestions.drop("position"), "neighbours")
 
 
 @dataclass(frozen=True)
 class _Search:
+    """A search among the ``distinct`` sets, whose ``chunks`` are found by their ``id``."""
+
+    sets: ItemSets
+    distinct: DataFrame
     chunks: DataFrame
     threshold: float
     count: int
 
+    @classmethod
+    def of(cls, sets: ItemSets, distinct: DataFrame, threshold: float, count: int):
+        firsts = distinct.selectExpr("id", "bitmap", "hash(content) AS lot", "owners[0] AS owner")
+        chunks = sets.work.store(lookup(sets.chunks, firsts, ["owner"]).drop("owner"), "chunks")
+        return cls(sets, distinct, chunks, threshold, count)
+
     def run(self) -> DataFrame:
-        """Similar pairs, with ``id``, ``owner``, ``other`` and ``similarity``."""
-        # One more than is asked for, as a nominee cannot be its own neighbour.
-        nominees = self.count + 1
-        members = memberships(self.chunks, self.threshold)
-        found = materialize(self._verified(self._candidates(members, nominees)), "neighbours")
-
-        crowds = self._unsettled(members.filter("overlap IS NULL"), found, nominees)
-        if crowds.isEmpty():
-            return found
-        # Equal sets can stand in for each other, so a few copies of each are enough.
-        offering = top_per_group(crowds.filter("offers"), ["bucket", "content"], ["id"], nominees)
-        members = split_by_rare_items(crowds.filter("asks"), offering, self.chunks, self.threshold)
-        while not members.isEmpty():
-            more = self._verified(self._candidates(members, nominees))
-            found = materialize(found.unionByName(more).distinct(), "neighbours")
-            members = self._unsettled(members, found, nominees)
-            nominees *= _NOMINEE_GROWTH
+        """Each ``id`` with the owners, ``others``, of itself and of enough similar sets."""
+        store = self.sets.work.store
+        prefixes = store(self._prefixes(), "prefixes")
+        offers = prefixes.selectExpr(
+            "item",
+            "size AS other_size",
+            "rest AS other_rest",
+            "lot",
+            "struct(id AS other_id, bitmap AS other_bitmap) AS offer",
+        )
+        kind = ["item", "other_size", "other_rest"]
+        page_count = F.ceil(F.count("*") / _PAGE_SIZE).alias("page_count")
+        kinds = store(offers.groupBy(*kind).agg(page_count), "kinds")
+        page = F.pmod("lot", "page_count").alias("page")
+        pages = lookup(offers, kinds, kind).groupBy(*kind, page)
+        pages = store(pages.agg(F.collect_list("offer").alias("offers")), "pages")
+
+        found = self.distinct.selectExpr("id", "1D AS similarity", "owners AS others")
+        asks, first_page, last_page = prefixes.drop("lot"), 0, 0
+        while not (asks := store(self._open(asks, found, kinds, first_page), "asks")).isEmpty():
+            due = pages.filter(F.col("page").between(first_page, last_page))
+            candidates = store(self._candidates(asks, due), "candidates")
+            found = found.unionByName(store(self._verified(candidates), "found"))
+            first_page, last_page = last_page + 1, (last_page + 1) * _PAGE_GROWTH
         return found
 
-    def _candidates(self, members: DataFrame, nominees: int) -> DataFrame:
-        """For each ``id``, enough nominees that are sure to be similar, or else all that may be."""
-        preference = [F.expr("if(overlap IS NULL, 0, size)"), "id"]
-        nominated = top_per_group(members.filter("offers"), ["bucket"], preference, nominees)
-        others = nominated.selectExpr("bucket", "id AS other_id", "size AS other_size")
-        best_case = jaccard(F.coalesce("overlap", F.least("size", "other_size")))
-        surer_ones = (
-            Window.partitionBy("id")
-            .orderBy(F.desc_nulls_last("at_least"), "other_id")
-            .rowsBetween(Window.unboundedPreceding, -1)
+    def _prefixes(self) -> DataFrame:
+        """Each set's rarest items, as far as the ``rest`` from there on can make it similar."""
+        items = self.chunks.selectExpr("id", "size", "bitmap", "lot", "explode(items) AS item")
+        items = items.withColumn("item", F.hash("item"))
+        counts = self.sets.work.store(items.groupBy("item").count(), "counts")
+        items = lookup(items, counts, ["item"])
+        rare_first = Window.partitionBy("id").orderBy("count", "item")
+        is_long = F.col("size") > self.sets.chunk_size
+        placed = items.filter(~is_long).withColumn("before", F.row_number().over(rare_first) - 1)
+        if self.sets.has_long_sets:
+            spread = with_running(items.filter(is_long), ["id"], ["count", "item"], F.lit(1), F.sum)
+            placed = placed.unionByName(spread.drop("total").fillna({"before": 0}))
+        rests = placed.selectExpr("id", "size", "bitmap", "lot", "item", "size - before AS rest")
+        return rests.filter(F.col("rest") / F.col("size") >= self.threshold)
+
+    def _open(self, asks: DataFrame, found: DataFrame, kinds: DataFrame, page: int) -> DataFrame:
+        """The asks of the sets that lack neighbours, where fitting offers remain from the page on.
+
+        That is decided for each kind of offer, so a crowd that shares only boilerplate never meets.
+        """
+        lacking = found.groupBy("id").agg(F.sum(F.size("others")).alias("owners"))
+        lacking = lacking.filter(F.col("owners") <= self.count)
+        return (
+            lookup(asks, kinds.filter(F.col("page_count") > page), ["item"])
+            .filter(self._reaches(F.least("rest", "other_rest")))
+            .select(*asks.columns)
+            .distinct()
+            .transform(lookup, lacking, ["id"], "left_semi", keys_like=asks)
         )
-        candidates = (
-            lookup(members.filter("asks"), others, ["bucket"])
-            .filter((F.col("id") != F.col("other_id")) & (best_case >= self.threshold))
-            .groupBy("id", "other_id")
-            .agg(F.max(jaccard(F.col("overlap"))).alias("at_least"))
-            .withColumn("sure_before", F.count("at_least").over(surer_ones))
-            .filter(F.col("sure_before") < self.count)
+
+    def _candidates(self, asks: DataFrame, pages: DataFrame) -> DataFrame:
+        """Each bit in which two bitmaps differ stands for an item that only one of the sets has."""
+        most_shared = F.expr("(size + other_size - bit_count(bitmap ^ other_bitmap)) div 2")
+        return (
+            lookup(asks, pages, ["item"])
+            .filter(self._reaches(F.least("rest", "other_rest")))
+            .select("id", "size", "bitmap", "other_size", F.inline("offers"))
+            .filter((F.col("id") != F.col("other_id")) & self._reaches(most_shared))
+            .select("id", "size", "other_id", "other_size")
+            .distinct()
         )
-        return materialize(candidates.select("id", "other_id"), "candidates")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        others = self.chunks.selectExpr(
-            "id AS other_id", "owner AS other", "size AS other_size", "items AS other_items"
-        )
+        """Matching chunks are compared one by one, which spreads a long set over many tasks."""
+        own, other = (chunk_count(F.col(n), self.sets.chunk_size) for n in ("size", "other_size"))
+        numbers = F.sequence(F.lit(1), F.greatest(own, other))
+        parts = candidates.withColumn("part", F.explode(numbers))
+        parts = parts.withColumns({"chunk": parts.part % own, "other_chunk": parts.part % other})
+        chunks = self.chunks.select("id", "chunk", "items")
+        others = chunks.toDF("other_id", "other_chunk", "other_items")
         shared = F.sum(F.size(F.array_intersect("items", "other_items")))
-        return (
-            lookup(candidates, others, ["other_id"])
-            .join(self.chunks, "id")
-            .groupBy("id", "owner", "other", "size", "other_size")
-            .agg(jaccard(shared).alias("similarity"))
+        similar = (
+            lookup(parts, chunks, ["id", "chunk"])
+            .transform(lookup, others, ["other_id", "other_chunk"], keys_like=parts)
+            .groupBy(*candidates.columns)
+            .agg(_jaccard(shared).alias("similarity"))
             .filter(F.col("similarity") >= self.threshold)
-            .drop("size", "other_size")
         )
+        owners = self.distinct.selectExpr("id AS other_id", "owners AS others")
+        named = lookup(similar, owners, ["other_id"], keys_like=candidates)
+        return named.select("id", "similarity", "others")
 
-    def _unsettled(self, members: DataFrame, found: DataFrame, nominees: int) -> DataFrame:
-        """The members of the buckets that have offers left for a set that lacks neighbours."""
-        has_enough = F.coalesce("count", F.lit(0)) >= self.count
-        remaining = (
-            members.join(found.groupBy("id").count(), "id", "left")
-            .withColumn("asks", F.col("asks") & ~has_enough)
-            .filter("asks OR offers")
-            .drop("count")
-        )
-        return in_buckets_where(remaining, (F.count_if("offers") > nominees) & F.bool_or("asks"))
+    def _reaches(self, shared: Column) -> Column:
+        return _jaccard(shared) >= self.threshold
+
+
+def _summaries(chunks: DataFrame) -> DataFrame:
+    """Each ``owner`` with its ``size``, a 128-bit hash of its ``content``, and its ``bitmap``."""
+    items = chunks.select("owner", "size", F.explode("items").alias("item"))
+    return items.groupBy("owner", "size").agg(
+        F.expr("struct(bit_xor(xxhash64(0, item)), bit_xor(xxhash64(1, item))) AS content"),
+        F.expr("bit_xor(shiftleft(1L, hash(item))) AS bitmap"),
+    )
+
+
+def _jaccard(shared: Column) -> Column:
+    """The similarity of two sets of ``size`` and ``other_size`` that share so many items."""
+    return shared / (F.col("size") + F.col("other_size") - shared)

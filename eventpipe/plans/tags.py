@@ -1,5 +1,8 @@
 """Reports on tags. A pin's tags are those of all its rows, so repeated rows change nothing."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from eventpipe.operators.cooccurrence import frequent_pairs
 from eventpipe.operators.itemsets import ItemSets
 from eventpipe.operators.similarity import neighbours
 from eventpipe.plans.reposts import has_id
+from eventpipe.scratch import Workspace
 
 
 def top_tags(pins: DataFrame, count: int = 10) -> DataFrame:
@@ -54,21 +58,27 @@ def trending(raw_pins: DataFrame, count: int = 10) -> DataFrame:
 
 def affinities(pins: DataFrame, min_pins: int = 5) -> DataFrame:
     """The pairs of tags that at least ``min_pins`` pins use together, and their lift."""
-    return frequent_pairs(_tag_sets(pins), min_pins).toDF("tag_a", "tag_b", "pin_count", "lift")
+    with _tag_sets(pins) as sets:
+        return frequent_pairs(sets, min_pins).toDF("tag_a", "tag_b", "pin_count", "lift")
 
 
 def importance(pins: DataFrame) -> DataFrame:
     """Each tag's number of partners and its weighted PageRank among them, to within 1%."""
-    return page_rank(_tag_sets(pins)).withColumnRenamed("item", "tag")
+    with _tag_sets(pins) as sets:
+        return page_rank(sets).withColumnRenamed("item", "tag")
 
 
 def related(
     pins: DataFrame, count: int = 5, min_similarity: float = 0.6, min_tags: int = 3
 ) -> DataFrame:
     """For each pin up to ``count`` others with much the same tags, and their Jaccard similarity."""
-    suggestions = neighbours(_tag_sets(pins), min_similarity, count, min_tags)
+    with _tag_sets(pins) as sets:
+        suggestions = neighbours(sets, min_similarity, count, min_tags)
     return suggestions.toDF("unique_id", "related_id", "similarity")
 
 
-def _tag_sets(pins: DataFrame) -> ItemSets:
-    return ItemSets.of(pins.filter(F.isnotnull("unique_id")), "unique_id", tags("tag_list"))
+@contextmanager
+def _tag_sets(pins: DataFrame) -> Iterator[ItemSets]:
+    identified = pins.filter(F.isnotnull("unique_id"))
+    with Workspace(pins.sparkSession, "tags") as work:
+        yield ItemSets.of(identified, "unique_id", tags("tag_list"), work)

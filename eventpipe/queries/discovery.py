@@ -94,8 +94,8 @@ def tag_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pin up to five others that share at least 60% of the tags of the two.
 
-    Every suggestion is checked and has its exact similarity. Pins need three tags to take part, and
-    those with over twelve may miss a few percent of their matches.
+    Every suggestion is checked and has its exact similarity. Pins need three tags to take part. One
+    gets fewer than five suggestions only if there are no more.
     """
     return tags.related(Dataset(spark, data_dir).served_pins())
 

@@ -3,7 +3,7 @@
 import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -43,9 +43,12 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """As `materialize`, for a table that nothing reads after the block."""
-        return _stored(rows, self._folder / f"{next(self._numbers)}-{purpose}")
+    def store(self, rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) -> DataFrame:
+        """As `materialize`, for a table that nothing reads after the block.
+
+        Each value of the columns ``split_by`` gets a folder of its own, and can be read alone.
+        """
+        return _stored(rows, self._folder / f"{next(self._numbers)}-{purpose}", split_by)
 
 
 @contextmanager
@@ -57,8 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stored(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _stored(rows: DataFrame, folder: Location, split_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder.path, partitionBy=list(split_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -1,10 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from eventpipe.scratch import cached, materialize, scratch_folder
+from eventpipe.scratch import Workspace, cached, materialize, scratch_folder
 from eventpipe.session import default_settings
-from tests.support import plan_of, tuples
+from tests.support import QUERIES, plan_of, tuples
 
 
 def test_a_materialized_table_lies_in_the_shared_folder_and_has_no_lineage(spark):
@@ -15,6 +16,31 @@ def test_a_materialized_table_lies_in_the_shared_folder_and_has_no_lineage(spark
     assert "Range" not in plan_of(table)
 
 
+def test_a_workspace_is_removed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), Workspace(spark, "steps") as work:
+        file = Path(work.store(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parent.exists()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "repost_clusters",
+        "related_pins",
+        "tag_importance",
+        "tag_pair_affinity",
+        "predict_missing_category",
+    ],
+)
+def test_a_query_leaves_only_the_table_that_its_result_reads(spark, odd_data, name):
+    shared = Path(scratch_folder(spark, "probe").uri().removeprefix("file:")).parent
+    before = set(shared.rglob("_SUCCESS"))
+    QUERIES[name](spark, odd_data).count()
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

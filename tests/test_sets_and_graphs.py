@@ -6,13 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventpipe.operators.buckets import split_by_rare_items
 from eventpipe.operators.centrality import page_rank
-from eventpipe.operators.components import linked_groups
+from eventpipe.operators.components import components, linked_groups
 from eventpipe.operators.cooccurrence import frequent_pairs
 from eventpipe.operators.itemsets import ItemSets
 from eventpipe.operators.similarity import neighbours
+from eventpipe.operators.skew import HotKeys
 from eventpipe.queries.discovery import related_pins, tag_importance
+from eventpipe.scratch import Workspace
 from tests import brute_force
 from tests.support import assert_same_rows, frame, tuples
 
@@ -20,11 +21,26 @@ CHUNK_SIZE = 16
 VOCABULARY = [f"tag-{no}" for no in range(400)]
 
 
+class CountingWorkspace(Workspace):
+    """Notes how many rows the steps of each kind store."""
+
+    def __init__(self, spark):
+        super().__init__(spark, "test")
+        self.tables = []
+
+    def store(self, rows, purpose, split_by=()):
+        self.tables.append((purpose, super().store(rows, purpose, split_by)))
+        return self.tables[-1][1]
+
+    def rows(self, *purposes: str) -> int:
+        return sum(table.count() for purpose, table in self.tables if purpose in purposes)
+
+
 def item_sets(spark, sets: brute_force.Sets) -> ItemSets:
     """The sets, from rows that hold one item each and all occur twice."""
     listed = [{"id": owner, "item": item} for owner in sets for item in sorted(sets[owner])]
     rows = frame(spark, listed * 2, {"id": "string", "item": "string"})
-    return ItemSets.of(rows, "id", F.array("item"), CHUNK_SIZE)
+    return ItemSets.of(rows, "id", F.array("item"), CountingWorkspace(spark), CHUNK_SIZE)
 
 
 def mixed_sets(large_count: int) -> brute_force.Sets:
@@ -70,6 +86,16 @@ def test_groups_follow_long_chains_and_hubs(spark, edges_per_task):
     assert_same_rows(groups, brute_force.linked_groups(ties))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_hubs_are_looked_for_once_in_each_contraction(spark, monkeypatch):
+    searches, search = [], HotKeys.of
+    monkeypatch.setattr(HotKeys, "of", lambda *given: searches.append(given) or search(*given))
+    chain = spark.range(200).selectExpr("id AS node", "id + 1 AS other")
+    work = CountingWorkspace(spark)
+    assert components(chain, work, edges_per_task=10).select("label").distinct().count() == 1
+    assert len(searches) == [purpose for purpose, _ in work.tables].count("merges") > 1
+
+
 def test_large_sets_are_split_into_chunks_without_loss(spark):
     sets = {"large": set(VOCABULARY), "whole": set(VOCABULARY[:CHUNK_SIZE])}
     chunks = item_sets(spark, sets).chunks.collect()
@@ -103,6 +129,18 @@ def test_page_rank_counts_large_sets_in_full(spark, large_count):
     assert_ranked_like_brute_force(page_rank(item_sets(spark, sets)), sets)
 
 
+def test_many_long_sets_of_private_items_cost_linear_work(spark):
+    # As pairs, these would be 625 million rows.
+    rows = spark.range(250_000).selectExpr("id % 50 AS id", "array(string(id), 'a', 'b') AS items")
+    sets = ItemSets.of(rows, "id", F.col("items"), work := CountingWorkspace(spark))
+    assert tuples(frequent_pairs(sets, 5)) == [("a", "b", 50, 1.0)]
+    ranked = page_rank(sets).groupBy("partner_count").agg(F.count("*"), F.sum("score"))
+    private, shared = sorted(tuples(ranked))
+    assert (private[:2], shared[:2]) == ((5_001, 250_000), (250_001, 2))
+    assert shared[2] == pytest.approx(0.85 * 2 / 5_001, rel=0.02)
+    assert work.rows("pairs", "kinship") < 1_000
+
+
 def test_tag_importance(spark, any_data):
     ranked = tag_importance(spark, any_data)
     assert ranked.dtypes == [("tag", "string"), ("partner_count", "bigint"), ("score", "double")]
@@ -119,14 +157,14 @@ def test_no_neighbour_of_a_short_set_is_missed(spark, threshold):
     assert recall_of(neighbours(item_sets(spark, sets), threshold, 5), sets, threshold) == 1
 
 
-def test_long_sets_find_nearly_all_their_neighbours(spark):
+def test_long_sets_find_all_their_neighbours(spark):
     chance, listed = random.Random(6), []
     for family_size in [2, 3, 4] * 20 + [60]:
         core = chance.sample(VOCABULARY, chance.randint(12, 60))
         listed += [set(chance.sample(core, len(core) * 4 // 5)) for _ in range(family_size)]
         listed.append(set(core))
     sets = {f"pin-{no}": items for no, items in enumerate(listed)}
-    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) >= 0.97
+    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) == 1
 
 
 def test_a_crowd_of_near_misses_hides_no_neighbour(spark):
@@ -138,7 +176,7 @@ def test_a_crowd_of_near_misses_hides_no_neighbour(spark):
         for no in range(100)
         for twin in "ab"
     }
-    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) >= 0.97
+    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) == 1
 
 
 def test_neighbours_are_found_among_many_that_share_even_their_rarest_items(spark):
@@ -157,23 +195,39 @@ def test_neighbours_are_found_among_many_that_share_even_their_rarest_items(spar
     assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) == 1
 
 
-def test_splitting_a_bucket_parts_a_crowd_and_no_similar_pair(spark):
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared(spark):
     chance = random.Random(9)
     listed = [set(chance.sample(VOCABULARY[:20], chance.randint(8, 18))) for _ in range(60)]
     listed += [{*"boilerplate", *(f"own-{no}-{n}" for n in range(4))} for no in range(1_000)]
     sets = {f"pin-{no}": items for no, items in enumerate(listed)}
-    chunks = item_sets(spark, sets).chunks.withColumnRenamed("owner", "id")
-    together = chunks.selectExpr("id", "0 AS bucket").distinct()
+    stored = item_sets(spark, sets)
+    assert recall_of(neighbours(stored, 0.6, 5), sets) == 1
+    assert stored.work.rows("candidates") <= 60 * 60
+
+
+def test_a_crowd_of_similar_sets_stops_asking(spark):
+    sets = {f"pin-{no}": {"w", "x", "y", "z", f"own-{no}"} for no in range(3_000)}
+    stored = item_sets(spark, sets)
+    assert neighbours(stored, 0.6, 5).count() == 5 * len(sets)
+    assert stored.work.rows("candidates") < 64 * len(sets)
+
 
-    members = split_by_rare_items(together, together, chunks, 0.6)
-    offers = members.filter("offers").selectExpr("bucket", "id AS other")
-    meetings = set(tuples(members.filter("asks").join(offers, "bucket").select("id", "other")))
-    assert set() < set(brute_force.similar_pairs(sets, 0.6)) <= meetings
-    assert len(meetings) <= 60 * 60 + 1_000
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_pairs_right_at_the_threshold_are_found_at_every_size(spark):
+    sets = {
+        f"pin-{size}-{no}-{start}": {f"{size}-{no}-{tag}" for tag in range(start, start + size)}
+        for size in (8, 16, 200)
+        for no in range(40)
+        for start in (0, size // 4)
+    }
+    found = tuples(neighbours(item_sets(spark, sets), 0.6, 5))
+    assert sorted((pin, similarity) for pin, _, similarity in found) == [
+        (pin, 0.6) for pin in sorted(sets)
+    ]
 
 
 def test_related_pins(spark, any_data):
     sets = {pin: tags for pin, tags in brute_force.tag_sets(any_data).items() if len(tags) >= 3}
     related = related_pins(spark, any_data)
     assert related.columns == ["unique_id", "related_id", "similarity"]
-    assert recall_of(related, sets) >= 0.99
+    assert recall_of(related, sets) == 1
