@@ -1,5 +1,6 @@
 """Strict reading and ASCII writing of JSON text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,16 @@ _STRICT = {
 }
 _ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
 
+# The parser gives up on a longer string, and with it on all the fields of its object.
+_MAX_STRING_LENGTH = 20_000_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The numbers that the parser would spell anew: fractions, powers of ten and minus zero.
+_RESPELT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+_MAY_HOLD_RESPELT = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# Stands on both sides of a number while it passes as a string. It is made of noncharacters.
+_NUMBER_MARK = "\ufdd0\ufdef\ufdd1\ufdee"
+
 # The JSON kind behind each Spark type, by the first three letters of the type's name.
 _KINDS = {
     "STR": "string",
@@ -33,20 +44,42 @@ def parse_object(text: Column, schema: Schema) -> Column:
     return F.from_json(text, ddl({**schema, _UNPARSED: "string"}), _STRICT)
 
 
+def protect_numbers(text: Column, schema: Schema) -> Column:
+    """Turn the numbers that parsing would respell into marked strings; see `restore_numbers`.
+
+    Invalid JSON stays invalid. A number that is the value of a field other than text is left alone.
+    """
+    typed = (re.escape(name) for name, data_type in schema.items() if data_type != "string")
+    typed_numbers = "".join(rf'"{name}"\s*+:\s*+[-+.\deE]*+|' for name in typed)
+    passed_over = rf'{typed_numbers}{_STRING}|[^"\d-]++|(?!{_RESPELT})[\d-][-+.\deE]*+'
+    marked = F.regexp_replace(
+        text, rf"\G((?:{passed_over})*+)({_RESPELT})", f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"'
+    )
+    return F.when(text.rlike(_MAY_HOLD_RESPELT), marked).otherwise(text)
+
+
+def restore_numbers(value: str) -> str:
+    """SQL for a parsed text field with its protected numbers spelt as they were sent."""
+    unquoted = f"""replace(replace({value}, '"{_NUMBER_MARK}'), '{_NUMBER_MARK}"')"""
+    unmarked = f"replace({unquoted}, '{_NUMBER_MARK}')"
+    return f"if(contains({value}, '{_NUMBER_MARK}'), {unmarked}, {value})"
+
+
 def is_malformed(parsed: Column) -> Column:
-    """Whether a result of `parse_object` came from anything but one JSON object.
+    """Whether a result of `parse_object` came from anything but one readable JSON object.
 
     The parser reports a field of the wrong type as it does broken syntax. Only the few texts it
     complains about are parsed again, without any fields, to tell the two apart.
     """
     complaint = parsed[_UNPARSED]
+    too_long = F.length(complaint) > _MAX_STRING_LENGTH
     still_fails = parse_object(complaint, {})[_UNPARSED].isNotNull()
-    return F.when(complaint.isNotNull(), still_fails).otherwise(parsed.isNull())
+    return F.when(complaint.isNotNull(), too_long | still_fails).otherwise(parsed.isNull())
 
 
-def members(text: Column) -> Column:
-    """A map from each top-level name to its value as a variant; null unless text is an object."""
-    return F.from_json(text, "map<string, variant>", _STRICT)
+def members(text: Column, value_type: str = "variant") -> Column:
+    """A map from each top-level name to its value; null unless the text is an object."""
+    return F.from_json(text, f"map<string, {value_type}>", _STRICT)
 
 
 def kind_of(value: Column) -> Column:

@@ -25,17 +25,19 @@ def decode_json(
 ) -> DataFrame:
     """The ``keep`` columns, ``malformed``, and one column for each field of the schema.
 
-    A field is null if it is missing or does not fit its type. If the text is anything but one JSON
-    object, the row stays, with ``malformed`` true and all fields null.
+    A field is null if it is missing or does not fit its type. A text field takes any other value as
+    its JSON text, with numbers spelt as they were sent. If the text is anything but one JSON object
+    within the parser's limits, the row stays, with ``malformed`` true and all fields null.
     """
     keep = list(keep)
+    protected = jsontext.protect_numbers(text, schema)
     # Behind a generator the text is parsed once; later filters would each copy a plain projection.
-    parsed = F.explode(F.array(jsontext.parse_object(text, schema))).alias("_parsed")
+    parsed = F.explode(F.array(jsontext.parse_object(protected, schema))).alias("_parsed")
     return (
         rows.select(*keep, parsed)
         .withColumn("malformed", jsontext.is_malformed(F.col("_parsed")))
         .withColumn("_fields", F.when(~F.col("malformed"), F.col("_parsed")))
-        .select(*keep, "malformed", *(f"_fields.`{name}`" for name in schema))
+        .selectExpr(*(f"`{name}`" for name in keep), "malformed", *map(_field_sql, schema.items()))
     )
 
 
@@ -59,3 +61,9 @@ def field_kinds(rows: DataFrame, text: Column, keep: Iterable[str] = ()) -> Data
     keep = list(keep)
     fields = rows.select(*keep, F.explode(jsontext.members(text)).alias("field_name", "_value"))
     return fields.select(*keep, "field_name", jsontext.kind_of(F.col("_value")).alias("kind"))
+
+
+def _field_sql(field: tuple[str, str]) -> str:
+    name, data_type = field
+    value = f"_fields.`{name}`"
+    return f"{jsontext.restore_numbers(value) if data_type == 'string' else value} AS `{name}`"

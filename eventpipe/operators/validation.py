@@ -11,6 +11,9 @@ from eventpipe.operators.codec import decode_json
 
 MALFORMED = "body:malformed"
 
+# The kinds of value that never fit a text field, with a type that takes only that kind.
+_UNFIT_KINDS = {"boolean": "boolean", "array": "array<string>", "object": "struct<>"}
+
 
 def validate(rows: DataFrame, body: str, schema: record.Schema = record.POSTED) -> DataFrame:
     """Add the schema's fields, ``errors`` and ``accepted`` to rows with JSON in column ``body``.
@@ -41,19 +44,22 @@ def validate(rows: DataFrame, body: str, schema: record.Schema = record.POSTED)
 def _value_sql(name: str, data_type: str) -> str:
     """The field's value, from its JSON text, or null if that does not fit the type."""
     if data_type == "string":
-        is_unfit = f"schema_of_variant(_typed.`{name}`) RLIKE '^(BOOLEAN|ARRAY|OBJECT)'"
+        is_unfit = " OR ".join(f"_typed.{kind}.`{name}` IS NOT NULL" for kind in _UNFIT_KINDS)
         return f"if({is_unfit}, NULL, `{name}`)"
     return rf"if(`{name}` RLIKE r'\A[+-]?[0-9]+\z', try_cast(`{name}` AS {data_type}), NULL)"
 
 
 def _typed_if_in_doubt(body: str, fields: Sequence[str]) -> Column:
-    """The fields as variants, which know their JSON types, or null if no type is in doubt.
+    """The fields read as each of the unfit kinds, or null if no field's kind is in doubt.
 
     As text, a boolean, array or object looks like a string with the same characters. Only the few
-    bodies with such a text are parsed a second time.
+    bodies with such a text are parsed again.
     """
     doubts = (
         f"left(`{name}`, 1) IN ('[', '{{') OR `{name}` IN ('true', 'false')" for name in fields
     )
-    typed = jsontext.parse_object(F.col(body), dict.fromkeys(fields, "variant"))
-    return F.when(F.expr(" OR ".join(doubts) or "false"), typed)
+    typed = (
+        jsontext.parse_object(F.col(body), dict.fromkeys(fields, data_type)).alias(kind)
+        for kind, data_type in _UNFIT_KINDS.items()
+    )
+    return F.when(F.expr(" OR ".join(doubts) or "false"), F.struct(*typed))

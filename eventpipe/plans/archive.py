@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.digests import digest
-from eventpipe.functions.jsontext import members
+from eventpipe.functions.jsontext import members, protect_numbers, restore_numbers
 from eventpipe.functions.text import is_blank
 from eventpipe.functions.utc import micros, slot, start_of, utc_day
 from eventpipe.operators.asof import with_next_event
 from eventpipe.operators.codec import decode_json, field_kinds
 from eventpipe.operators.running import with_running
 from eventpipe.operators.skew import lookup
+from eventpipe.scratch import materialize
 from eventpipe.sources.archives import PACKED, event_number
 
 
@@ -46,20 +47,54 @@ def infer_schema(bodies: DataFrame) -> DataFrame:
     return seen.groupBy("field_name").agg(data_type.alias("data_type"))
 
 
-def read_all_fields(bodies: DataFrame, max_fields: int = 1_000) -> DataFrame:
+def read_all_fields(bodies: DataFrame, named_in: str | None = None) -> DataFrame:
     """As `read_events`, but with a column for every field that `infer_schema` finds, by name.
 
-    This takes a second pass over the archive. Arrays and objects come as their JSON text.
+    This takes a second pass over the archive. Arrays and objects come as their JSON text. Junk
+    events can bring any number of fields, so a query should pass its text as ``named_in``. It then
+    gets the declared fields and those that it mentions.
     """
-    fields = infer_schema(bodies).orderBy("field_name").take(max_fields + 1)
-    if len(fields) > max_fields:
-        raise ValueError(f"The archive has over {max_fields} fields, too many for one table.")
-    types = {name: "string" if kind in ("array", "struct") else kind for name, kind in fields}
+    fields, name = infer_schema(bodies), F.col("field_name")
+    if named_in is not None:
+        mentioned = F.lit(named_in.replace("``", "`").lower()).contains(F.lower(name))
+        fields = fields.filter(name.isin(list(record.WIRE)) | mentioned)
+    types = {
+        name: "string" if kind in ("array", "struct") else kind
+        for name, kind in sorted(fields.collect())
+    }
     body = F.col("body")
     events = bodies.filter(~is_blank(body)).select(members(body).alias("event"))
     return events.select(*(F.col("event")[name].cast(to).alias(name) for name, to in types.items()))
 
 
+def field_values(bodies: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """One row for each non-null field of each event, however many fields there are.
+
+    The value is in ``long_value``, ``double_value`` or ``text_value``, as suits the ``data_type``
+    that `infer_schema` gives its field. A malformed body gives one row with itself as the text.
+    """
+    keep, body, value = list(keep), F.col("body"), F.expr(restore_numbers("value"))
+    fields = (
+        bodies.filter(~is_blank(body))
+        .withColumn("event", members(protect_numbers(body, {}), "string"))
+        .select(*keep, "event", F.when(F.isnull("event"), body).alias("unreadable"))
+        .select(*keep, "unreadable", F.explode_outer("event").alias("field_name", "value"))
+        .filter("unreadable IS NOT NULL OR value IS NOT NULL")
+    )
+    whole, real = (
+        F.when(F.col("data_type") == kind, value.try_cast(kind)) for kind in ("bigint", "double")
+    )
+    schema = materialize(infer_schema(bodies), "schema")
+    return lookup(fields, schema, ["field_name"], "left").select(
+        *keep,
+        "field_name",
+        "data_type",
+        whole.alias("long_value"),
+        real.alias("double_value"),
+        F.when(whole.isNull() & real.isNull(), F.coalesce("unreadable", value)).alias("text_value"),
+    )
+
+
 def numbering_gaps(objects: DataFrame) -> DataFrame:
     """The runs of numbers, from 0 up to the greatest, for which there is no object."""
     numbers = objects.select(event_number(F.col("object_key")).alias("number")).dropna()

@@ -12,7 +12,7 @@ from eventpipe.functions.counts import true_count
 from eventpipe.operators.cleaning import clean
 from eventpipe.operators.codec import decode_json, encode_pins
 from eventpipe.operators.validation import validate
-from eventpipe.plans.archive import infer_schema, read_all_fields
+from eventpipe.plans.archive import field_values, infer_schema, read_all_fields
 from eventpipe.queries.ingestion import encode_pin_messages
 from tests.odd_rows import BROKEN_BODIES
 from tests.support import frame, posted, station_rows, tuples
@@ -76,6 +76,32 @@ def test_a_field_of_the_wrong_type_spoils_only_itself(spark):
         assert (row.malformed, row[field], row.title) == (False, expected, posted()["title"])
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1.50", "1e3", "12345678.50", "-1E+999", "-0", f"0.{'123' * 20}", "7"]
+    values += ['[1.10,{"a":-0.0,"b":"2.50"}]', r'{"say \": 1.0,":2e0}']
+    texts = [f'{{"index": -0, "x": 1.0, "title":\n{value} , "downloaded": 1.0}}' for value in values]
+    decoded = decode_json(bodies(spark, texts), F.col("body"), record.WIRE)
+    assert tuples(decoded["index", "title", "downloaded"]) == [(0, text, None) for text in values]
+
+
+def test_a_number_is_not_mended_into_valid_json(spark):
+    texts = [f'{{"a": 1.5, "title": {value}}}' for value in ("01.5", "1.", "1.5.5", "1e", "-.5")]
+    decoded = decode_json(bodies(spark, [*texts, '{"a": 0, 1.5: 2}']), F.col("body"), record.WIRE)
+    assert tuples(decoded.select("malformed").distinct()) == [(True,)]
+
+
+def test_a_text_beyond_the_parsers_limit_is_flagged(spark):
+    body = F.expr("""concat('{"index": 1, "title": "', repeat('x', int(id)), '"}')""")
+    decoded = decode_json(spark.range(19_000_000, 23_000_000, 2_000_000), body, record.WIRE)
+    assert tuples(decoded["malformed", "index"]) == [(False, 1), (True, None)]
+
+
+def test_an_object_with_repeated_names_never_fits_a_text_field(spark):
+    body = json.dumps(posted(title=0, tag_list="[draft]"))
+    body = body.replace('"title": 0', '"title": {"a": {"b": 1, "b": 2}, "a": 2}')
+    assert validate(bodies(spark, [body]), "body").first().errors == "title:type"
+
+
 def test_anything_but_one_object_is_malformed_and_wholly_null(spark):
     texts = bodies(spark, NOT_OBJECTS)
     all_null = (True, *[None] * len(record.WIRE))
@@ -148,8 +174,27 @@ def test_a_scan_with_the_inferred_schema_keeps_every_field(spark):
         (None, None, None, None, "one", 0.5),
         (None,) * 6,
     ]
-    with pytest.raises(ValueError, match="over 5 fields"):
-        read_all_fields(archived, max_fields=5)
+
+
+def test_any_number_of_fields_can_be_queried(spark):
+    archived = bodies(spark, [json.dumps({f"junk{no}_": no for no in range(1_500)} | {"title": 1})])
+    named = read_all_fields(archived, named_in="SELECT JUNK1200_ FROM archived_events")
+    assert named.first().asDict() == {"junk1200_": 1200, "title": 1}
+    assert field_values(archived).count() == 1_501
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_each_value_comes_under_its_fields_type(spark):
+    events = ['{"n": 1, "real": 1, "mixed": 5, "no": null}', '{"real": 0.5, "mixed": "", "N": [1]}']
+    assert set(tuples(field_values(bodies(spark, [*events, "{}", " ", "[1]"])))) == {
+        ("n", "bigint", 1, None, None),
+        ("real", "double", None, 1.0, None),
+        ("real", "double", None, 0.5, None),
+        ("mixed", "string", None, None, "5"),
+        ("mixed", "string", None, None, ""),
+        ("N", "array", None, None, "[1]"),
+        (None, None, None, None, "[1]"),
+    }
 
 
 ANY_RECORD = st.fixed_dictionaries(
