@@ -9,6 +9,7 @@ from eventpipe.functions.utc import utc_day
 from eventpipe.operators.aggregates import max_followers, pin_count, task_group
 from eventpipe.operators.cleaning import clean
 from eventpipe.plans.reposts import has_id
+from eventpipe.scratch import materialize
 
 DAILY_SKETCH = {"event_day": "date", "row_count": "bigint", "sketch": "binary"}
 
@@ -41,17 +42,16 @@ def anomalies(raw_pins: DataFrame, factor: int = 2) -> DataFrame:
     Days without pins count as 0. Categories that averaged less than one pin a day are not judged,
     and neither is the table's first week.
     """
+    daily = materialize(_per_day(raw_pins).drop("max_follower_count"), "days")
     # Each day's count is handed on to the next seven days, which also creates the empty days.
     days_ahead = F.sequence(F.lit(0), F.lit(_WEEK))
-    handed_on = _per_day(raw_pins).withColumn("ahead", F.explode(days_ahead))
+    handed_on = daily.withColumn("ahead", F.explode(days_ahead))
     own = F.when(F.col("ahead") == 0, F.col("pin_count")).otherwise(0)
     days = handed_on.groupBy("category", F.date_add("event_day", "ahead").alias("event_day")).agg(
         F.sum(own).alias("pin_count"), F.sum(F.col("pin_count") - own).alias("past_week")
     )
 
-    first_day, last_day = (
-        raw_pins.agg(utc_day(end("archived_at"))).scalar() for end in (F.min, F.max)
-    )
+    first_day, last_day = (daily.agg(end("event_day")).scalar() for end in (F.min, F.max))
     at_this_pace, past_week = F.col("pin_count") * _WEEK, F.col("past_week")
     kind = F.when(at_this_pace > past_week * factor, "surge").when(
         at_this_pace * factor < past_week, "drop"

@@ -89,3 +89,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_data, name):
 )
 def test_tables_that_grow_with_the_data_are_not_broadcast(spark, sample_data, name):
     assert not re.search("Broadcast|Cartesian", plan_of(QUERIES[name](spark, sample_data)))
+
+
+def test_anomalies_read_the_raw_records_only_for_the_daily_counts(spark, sample_data):
+    assert "raw_pins" not in plan_of(QUERIES["category_volume_anomalies"](spark, sample_data))
