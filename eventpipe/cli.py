@@ -36,6 +36,7 @@ _OPTIONS = {
     "day": {"help": "UTC date, as YYYY-MM-DD", "type": date.fromisoformat},
     "start": {"help": "UTC time, as YYYY-MM-DDTHH:MM", "type": instant},
     "words": {"help": "words to search for, in any case", "nargs": "+"},
+    "images": {"help": "addresses of the withdrawn images", "nargs": "+"},
     "compress": {"help": "write gzip files", "action": "store_true"},
     "true_counts": {"help": "hold true, 64-bit follower counts", "action": "store_true"},
     "feature": {"help": "what to keep up to date", "choices": list(commands.FEATURES)},

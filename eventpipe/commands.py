@@ -12,18 +12,24 @@ from eventpipe.functions.counts import CountReading, standard_count, true_count
 from eventpipe.functions.utc import start_of
 from eventpipe.plans import archive as archive_jobs
 from eventpipe.plans import ingest as ingest_jobs
-from eventpipe.plans import layers
+from eventpipe.plans import layers, mending, takedown
 from eventpipe.plans import search as search_jobs
 from eventpipe.plans import serving as serving_jobs
 from eventpipe.plans.export import CategoryExport
 from eventpipe.plans.incremental import DailyLoad
 from eventpipe.plans.topic import replay_from
 from eventpipe.queries.catalog import named_queries
-from eventpipe.sources.addresses import open_archive, open_objects, open_table, open_topic
+from eventpipe.sources.addresses import (
+    open_archive,
+    open_objects,
+    open_packed,
+    open_table,
+    open_topic,
+)
 from eventpipe.sources.archives import LineArchive
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import FolderTable
-from eventpipe.streaming import archiving, bursts, features, intake, windows
+from eventpipe.streaming import archiving, bursts, closing, features, intake, windows
 from eventpipe.streaming import speed as speed_jobs
 from eventpipe.streaming.end_to_end import run_end_to_end
 from eventpipe.streaming.runner import StreamRun
@@ -108,6 +114,35 @@ def compact(spark: SparkSession, archive: str, target: str, day: date | None = N
     archive_jobs.compact(objects, target, day)
 
 
+def mend_archive(
+    spark: SparkSession, topic: str, archive: str, rejected: str, journal: str
+) -> None:
+    """Add the messages that a packed archive lacks to it, under new numbers."""
+    aside = FolderTable(spark, rejected, record.MESSAGE)
+    mending.mend_archive(open_topic(spark, topic), open_packed(spark, archive), aside, journal)
+
+
+def take_down(
+    spark: SparkSession,
+    images: Sequence[str],
+    archive: str,
+    raw: str,
+    serving: str,
+    speed: str,
+    journal: str,
+    true_counts: bool = False,
+) -> None:
+    """Erase every pin that used one of the images from both archives and both tables."""
+    schema, _ = _counting(true_counts)
+    stores = {
+        "archive": open_packed(spark, archive).table(),
+        "raw": open_table(spark, raw, record.RAW),
+        "serving": open_table(spark, serving, schema),
+        "speed": open_table(spark, speed, schema),
+    }
+    takedown.take_down(images, stores, journal)
+
+
 def export(spark: SparkSession, serving: str, target: str) -> None:
     """Write the serving table with one folder per category."""
     CategoryExport(spark, target).write(open_table(spark, serving, record.STORED).read())
@@ -155,10 +190,13 @@ def confirm(spark: SparkSession, topic: str, archive: str, target: str, run: Str
     archiving.confirm_archiving(open_topic(spark, topic), open_objects(spark, archive), target, run)
 
 
-def closed_hours(spark: SparkSession, topic: str, table: str, run: StreamRun) -> None:
-    """Append each hour's category counts once they are final."""
+def closed_hours(
+    spark: SparkSession, topic: str, table: str, run: StreamRun, rejected: str | None = None
+) -> None:
+    """Append each hour's category counts once they are final, and count apart what comes later."""
     hours = open_table(spark, table, windows.HOURLY_COUNT)
-    windows.publish_closed_hours(open_topic(spark, topic), hours, run)
+    late = open_table(spark, rejected, windows.HOURLY_COUNT) if rejected else None
+    closing.publish_closed_hours(open_topic(spark, topic), hours, run, late)
 
 
 def track(spark: SparkSession, feature: str, topic: str, target: str, run: StreamRun) -> None:
@@ -176,6 +214,12 @@ def show_bursts(spark: SparkSession, target: str) -> DataFrame:
     return bursts.bursts_in(KeyedTable(spark, target))
 
 
+def outdated(spark: SparkSession, target: str) -> None:
+    """List the subfolders of a maintained folder that no reader or restart needs any longer."""
+    for path in KeyedTable(spark, target).outdated():
+        print(path)
+
+
 def repair(spark: SparkSession, speed: str, journal: str, true_counts: bool = False) -> None:
     """Remove repeated and empty rows from the speed table."""
     schema, _ = _counting(true_counts)
@@ -230,7 +274,9 @@ def sql(
     }
     if archive:
         bodies = open_archive(spark, archive).bodies()
-        tables["archived_events"] = archive_jobs.read_all_fields(bodies)
+        tables["archived_events"] = archive_jobs.read_all_fields(bodies, named_in=statement)
+        if "archived_fields" in statement.lower():
+            tables["archived_fields"] = archive_jobs.field_values(bodies)
     return serving_jobs.run_sql(spark, statement, tables)
 
 

@@ -1,5 +1,6 @@
 """A daily load that adds only the newly archived events instead of reloading them all."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -32,7 +33,7 @@ def load_date(stored_at: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """A clean table with a folder per load date, which also keeps the dates of finished runs."""
+    """A clean table with a folder per load date, and a list of the source files it is done with."""
 
     spark: SparkSession
     path: str
@@ -40,30 +41,40 @@ class DailyLoad:
     def run(self, archive: ObjectArchive, run_date: date, now: datetime | None = None) -> None:
         """Add the events that are due by ``run_date`` and not yet loaded, catching up if need be.
 
-        A run is recorded only after its folders are written. If it fails before that, the next run
-        replaces those same folders, so no event is ever added twice. Later runs do not look back,
-        so a packed archive must have been brought up to the due time first.
+        A source file is read until all its events have been due, so an event that reaches the
+        archive late is loaded by the next run, under its own date. Events whose keys are already
+        there, after a failed run or because their day was packed anew, are passed over.
         """
         if due_time(run_date) > (now or datetime.now(UTC)):
             raise ValueError(f"The load of {run_date} is not due yet and would miss events.")
-        loaded_until = self.loaded_until()
-        if loaded_until and run_date <= loaded_until:
+        files = set(archive.objects().inputFiles()) - self._finished_files()
+        self._runs().make_folder()
+        if not files:
             return
 
-        not_loaded = archive.objects(since=due_time(loaded_until) if loaded_until else None)
-        due = not_loaded.filter(F.col("stored_at") < due_time(run_date))
-        keep = ["object_key", "load_date"]
-        rows = clean(read_events(due.withColumn("load_date", load_date("stored_at")), keep), keep)
-        writer = rows.write.partitionBy("load_date").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        (self._runs() / run_date.isoformat()).write_text()
+        objects = archive.objects_in(files).withColumn("load_date", load_date("stored_at"))
+        is_due = F.col("load_date") <= run_date
+        day = F.unix_date("load_date")
+        days, unfinished = (
+            objects.withColumn("file", F.input_file_name())
+            .agg(F.collect_set(F.when(is_due, day)), F.collect_set(F.when(~is_due, F.col("file"))))
+            .first()
+        )
+        loaded = self.read().filter(day.isin(days))
+        new = objects.filter(is_due).join(loaded, ["load_date", "object_key"], "left_anti")
 
-    def loaded_until(self) -> date | None:
-        """The date of the latest finished run, if there is one."""
-        return max(map(date.fromisoformat, self._runs().names()), default=None)
+        keep = ["object_key", "load_date"]
+        rows = clean(read_events(new, keep), keep)
+        rows.write.partitionBy("load_date").parquet(self.path, mode="append")
+        finished = "\n".join(sorted(files.difference(unfinished)))
+        (self._runs() / f"{run_date}-{uuid.uuid4().hex}").write_text(finished)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(record.ddl(LOADED)).parquet(self.path).select(*LOADED)
 
+    def _finished_files(self) -> set[str]:
+        runs = self._runs()
+        return {file for name in runs.names() for file in (runs / name).read_text().splitlines()}
+
     def _runs(self) -> Location:
         return Location(self.spark, self.path) / "_runs"

@@ -10,7 +10,7 @@ from eventpipe.functions.jsontext import ascii_json
 from eventpipe.functions.utc import utc_day
 from eventpipe.operators.codec import encode_pins
 from eventpipe.operators.validation import validate
-from eventpipe.scratch import cached
+from eventpipe.scratch import Workspace
 from eventpipe.sources.tables import Table
 from eventpipe.sources.topics import Topic
 
@@ -18,25 +18,29 @@ REJECTED = record.REQUEST | {"errors": "string"}
 
 
 def ingest(requests: DataFrame, topic: Topic, rejected: Table) -> None:
-    """Publish each valid request as one ASCII JSON message; store the others with their errors."""
-    route(requests, publish=topic.publish, set_aside=rejected.append)
+    """Publish each valid request as one ASCII JSON message; store the others with their errors.
+
+    The requests may be far more than the executors can hold, so the verdicts go to shared storage.
+    """
+    with Workspace(requests.sparkSession, "ingest") as work:
+        judged = work.store(judge(requests), "judged", split_by=["accepted"])
+        route(judged, publish=topic.publish, set_aside=rejected.append)
+
+
+def judge(requests: DataFrame) -> DataFrame:
+    """The requests with ``accepted`` and ``errors``. An accepted body becomes its message."""
+    outgoing = F.when(F.col("accepted"), ascii_json(record.POSTED)).otherwise(F.col("body"))
+    return validate(requests, "body").withColumn("body", outgoing).select("accepted", *REJECTED)
 
 
 def route(
-    requests: DataFrame,
+    judged: DataFrame,
     publish: Callable[[DataFrame], None],
     set_aside: Callable[[DataFrame], None],
 ) -> None:
-    """Validate the requests once, and hand on the payloads and the rejected ones.
-
-    Publishing cannot be undone, so it comes last.
-    """
-    accepted = F.col("accepted")
-    outgoing = F.when(accepted, ascii_json(record.POSTED)).otherwise(F.col("body"))
-    judged = validate(requests, "body").withColumn("body", outgoing).select("accepted", *REJECTED)
-    with cached(judged):
-        set_aside(judged.filter(~accepted))
-        publish(judged.filter(accepted).select(F.col("body").alias("payload")))
+    """Hand on the rejected requests, and then the payloads, as publishing cannot be undone."""
+    set_aside(judged.filter("NOT accepted"))
+    publish(judged.filter("accepted").select(F.col("body").alias("payload")))
 
 
 def republish(raw_pins: DataFrame, topic: Topic) -> None:

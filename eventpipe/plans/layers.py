@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventpipe import record
 from eventpipe.functions.digests import row_digest
 from eventpipe.operators.skew import lookup
-from eventpipe.sources.tables import Table, rewrite
+from eventpipe.sources.journal import rewrite
+from eventpipe.sources.tables import Table
 
 
 def merged_view(served: DataFrame, speed: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from eventpipe.operators.cleaning import clean, conform
 from eventpipe.operators.skew import lookup
 from eventpipe.plans.archive import read_events
 from eventpipe.plans.reposts import has_id, latest_pins
+from eventpipe.scratch import Workspace
 from eventpipe.sources.archives import Archive
-from eventpipe.sources.tables import Table, rewrite
+from eventpipe.sources.journal import rewrite
+from eventpipe.sources.tables import Table
 
 MERGED = record.STORED | {"action": "string"}
 
@@ -60,8 +62,9 @@ def upsert(raw_pins: DataFrame, serving: Table, without_id: Table, journal: str)
     ``without_id`` is replaced by each merge. See `rewrite` for ``journal``.
     """
     without_id.overwrite(raw_pins.filter(~has_id()))
-    updates = conform(latest_pins(raw_pins), record.STORED)
-    rewrite(serving, lambda served: _merge(served.select(*record.STORED), updates), journal)
+    with Workspace(serving.spark, "upsert") as work:
+        updates = work.store(conform(latest_pins(raw_pins), record.STORED), "updates")
+        rewrite(serving, lambda served: _merge(served.select(*record.STORED), updates), journal)
 
 
 def _merge(served: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpipe import record
 from eventpipe.plans import archive
+from eventpipe.plans.mending import mend_archive
 from eventpipe.queries import sql
 from eventpipe.queries.rehearsal import Rehearsal
 from eventpipe.sources.dataset import Dataset
@@ -59,6 +61,28 @@ INFER_ARCHIVE_SCHEMA_SQL = f"""
     GROUP BY field_name"""
 
 
+def scan_inferred_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every archived event, under the type that is inferred for its field.
+
+    Filter on ``field_name`` to query any field, declared or not. A body that is no JSON object
+    comes as one row without a field.
+    """
+    return archive.field_values(Dataset(spark, data_dir).archive().objects(), keep=["object_key"])
+
+
+SCAN_INFERRED_ARCHIVE_SQL = f"""
+    SELECT object_key, field_name, data_type,
+        CASE data_type WHEN 'bigint' THEN text::BIGINT END AS long_value,
+        CASE data_type WHEN 'double' THEN text::DOUBLE END AS double_value,
+        CASE WHEN data_type NOT IN ('bigint', 'double') THEN text END AS text_value
+    FROM (
+        SELECT object_key, member.key AS field_name, member.value ->> '$' AS text
+        FROM {sql.with_object(sql.OBJECTS, "body")}, json_each(doc) AS member
+        WHERE member.type <> 'NULL')
+    JOIN ({INFER_ARCHIVE_SCHEMA_SQL}) USING (field_name)
+    UNION ALL SELECT object_key, NULL, NULL, NULL, NULL, body FROM {sql.EVENTS} WHERE malformed"""
+
+
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the archive into a few large files per day, and return it read back.
 
@@ -106,6 +130,32 @@ UNARCHIVED_MESSAGES_SQL = f"""
     WHERE payload IS NOT NULL"""
 
 
+def repair_archive_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the messages that a copy of the archive lacks under new numbers, and return the copy.
+
+    Run it after an outage of the archiver, before the topic expires them. The new objects name
+    their messages; all earlier ones stay as they are.
+    """
+    data, stage = Dataset(spark, data_dir), Rehearsal(spark)
+    copy = stage.packed_archive(holding=data.archive())
+    mend_archive(data.topic(), copy, stage.table("aside", record.MESSAGE), stage.path("journal"))
+    return copy.table().read().drop("stored_at")
+
+
+REPAIR_ARCHIVE_FROM_TOPIC_SQL = f"""
+    WITH numbers AS (
+        SELECT regexp_extract(object_key, '[0-9]+')::BIGINT AS n
+        FROM archive_objects WHERE regexp_full_match(object_key, 'events/[0-9]{{1,18}}[.]json'))
+    SELECT object_key, body, NULL::INTEGER AS msg_partition, NULL::BIGINT AS msg_offset
+    FROM archive_objects
+    UNION ALL
+    SELECT 'events/' || ((SELECT coalesce(max(n), -1) FROM numbers)
+            + row_number() OVER (ORDER BY msg_partition, msg_offset)) || '.json',
+        payload, msg_partition, msg_offset
+    FROM {sql.MESSAGES} ANTI JOIN {sql.OBJECTS} ON payload = body
+    WHERE payload IS NOT NULL"""
+
+
 def hourly_archive_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's messages that took over ten minutes to be archived, or were not within a day.
 

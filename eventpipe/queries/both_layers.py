@@ -1,16 +1,24 @@
 """Named queries that concern the serving table and the speed table together."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.plans import layers
+from eventpipe.plans import layers, takedown
 from eventpipe.plans.ingest import REJECTED
 from eventpipe.queries import sql
 from eventpipe.queries.rehearsal import Rehearsal
 from eventpipe.sources.dataset import Dataset
 from eventpipe.streaming.end_to_end import run_end_to_end
 
+WITHDRAWN_IMAGES = (
+    "https://cdn1.pics.example/stock/cover1.png",
+    "https://cdn1.pics.example/stock/cover2.png",
+)
+
 
 def requests_to_both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the requests, and return the serving table and the speed table.
@@ -107,3 +115,44 @@ def trim_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIM_SPEED_TABLE_SQL = "FROM speed_pins speed ANTI JOIN served_pins served ON " + " AND ".join(
     f"speed.{name} IS NOT DISTINCT FROM served.{name}" for name in record.STORED
 )
+
+
+def take_down_pins(
+    spark: SparkSession, data_dir: str, images: Sequence[str] = WITHDRAWN_IMAGES
+) -> DataFrame:
+    """Erase the pins that used withdrawn images from copies of all four stores; return what stays.
+
+    Deleting them from the tables alone would not last, as the next refresh or merge would bring
+    them back from an archive.
+    """
+    data, stage = Dataset(spark, data_dir), Rehearsal(spark)
+    stores = {
+        "archive_objects": stage.packed_archive(holding=data.archive()).table(),
+        "raw_pins": stage.table("raw", record.RAW, holding=data.raw_pins()),
+        "served_pins": stage.table("serving", record.STORED, holding=data.served_pins()),
+        "speed_pins": stage.table("speed", record.STORED, holding=data.speed_pins()),
+    }
+    takedown.take_down(images, stores, stage.path("journal"))
+
+    def listed(name: str) -> DataFrame:
+        rows = takedown.with_pin_fields(stores[name].read())
+        keys = (
+            key if key in rows.columns else F.lit(None).cast(data_type).alias(key)
+            for key, data_type in (("object_key", "string"), ("event_no", "bigint"))
+        )
+        return rows.select(F.lit(name).alias("store"), *keys, "unique_id", "image_src")
+
+    return reduce(DataFrame.union, map(listed, stores))
+
+
+TAKE_DOWN_PINS_SQL = f"""
+    WITH records AS (
+        SELECT 'archive_objects' AS store, object_key, NULL::BIGINT AS event_no,
+            unique_id, image_src
+        FROM {sql.decoded("archive_objects", "body")}
+        UNION ALL SELECT 'raw_pins', NULL, event_no, unique_id, image_src FROM raw_pins
+        UNION ALL SELECT 'served_pins', NULL, NULL, unique_id, image_src FROM served_pins
+        UNION ALL SELECT 'speed_pins', NULL, NULL, unique_id, image_src FROM speed_pins),
+    taken_down AS (FROM records WHERE image_src IN {WITHDRAWN_IMAGES} AND unique_id <> '')
+    FROM records ANTI JOIN taken_down USING (unique_id)
+    WHERE coalesce(image_src NOT IN {WITHDRAWN_IMAGES}, true)"""

@@ -10,7 +10,7 @@ from eventpipe.queries.rehearsal import Rehearsal
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.topics import Topic
-from eventpipe.streaming import bursts, features, windows
+from eventpipe.streaming import bursts, closing, features, windows
 from eventpipe.streaming.runner import StreamRun
 
 
@@ -73,20 +73,21 @@ STREAM_HOURLY_CATEGORY_COUNTS_SQL = f"""
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final category counts of each hour that ended ten minutes before some message.
+    """The final category counts of each hour that every partition has passed by ten minutes.
 
     It suits consumers that cannot take corrections. A published hour is forgotten, so the state
-    stays small, and messages that come for it after that are not counted.
+    stays small. Messages that come for it after that are counted in a table of their own.
     """
     stage = Rehearsal(spark)
-    table = stage.table("closed", windows.HOURLY_COUNT)
-    windows.publish_closed_hours(Dataset(spark, data_dir).topic(), table, stage.run())
-    return table.read()
+    closed, late = (stage.table(name, windows.HOURLY_COUNT) for name in ("closed", "late"))
+    closing.publish_closed_hours(Dataset(spark, data_dir).topic(), closed, stage.run(), late)
+    return closed.read()
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
+    WITH clocks AS (SELECT max(msg_time) AS clock FROM {sql.MESSAGES} GROUP BY msg_partition)
     SELECT * FROM ({STREAM_HOURLY_CATEGORY_COUNTS_SQL})
-    WHERE window_start + INTERVAL 70 MINUTE <= (SELECT max(msg_time) FROM {sql.MESSAGES})"""
+    WHERE window_start + INTERVAL 70 MINUTE <= (SELECT min(clock) FROM clocks)"""
 
 
 def stream_sliding_max_followers(spark: SparkSession, data_dir: str) -> DataFrame:

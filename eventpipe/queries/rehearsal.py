@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe.record import Schema
 from eventpipe.scratch import scratch_folder
-from eventpipe.sources.archives import LineArchive
+from eventpipe.sources.archives import LineArchive, PackedObjects
 from eventpipe.sources.tables import FolderTable
 from eventpipe.sources.topics import FolderTopic
 from eventpipe.streaming.runner import StreamRun
@@ -26,6 +26,12 @@ class Rehearsal:
     def archive(self) -> LineArchive:
         return LineArchive(self._spark, self.path("archive"))
 
+    def packed_archive(self, holding: PackedObjects) -> PackedObjects:
+        """A copy of the archive, with its objects of any key."""
+        copy = PackedObjects(self._spark, self.path("packed"))
+        copy.table().overwrite(holding.table().read())
+        return copy
+
     def table(self, name: str, schema: Schema, holding: DataFrame | None = None) -> FolderTable:
         """A table that starts empty, or with a copy of the given rows."""
         if holding is None:

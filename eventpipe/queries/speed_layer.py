@@ -61,6 +61,9 @@ def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if _DRILL_MESSAGE not in str(failure):
             raise
+    else:
+        if file_count > 1:
+            raise RuntimeError("The drill proves nothing, as the stream ended without its crash.")
     speed.fill_speed_table(topic, table, stage.run())
     return table.read()
 

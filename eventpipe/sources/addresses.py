@@ -62,6 +62,14 @@ def open_objects(spark: SparkSession, address: str) -> ObjectArchive:
     return _OBJECT_ARCHIVES[layout](spark, path)
 
 
+def open_packed(spark: SparkSession, address: str) -> PackedObjects:
+    """An archive whose objects can be added to and erased."""
+    layout, _, path = address.partition(":")
+    if layout != "packed" or not path:
+        raise ValueError("This job needs an archive addressed as packed:FOLDER.")
+    return PackedObjects(spark, path)
+
+
 def _jdbc_table(spark: SparkSession, address: str, schema: Schema) -> JdbcTable:
     url, _, target = address.rpartition("#")
     name, _, query = target.partition("?")

@@ -1,19 +1,24 @@
 """Archives: the long-term store of every event's text, uncleaned."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventpipe import record
 from eventpipe.functions.text import on_one_line
-from eventpipe.sources.files import Location, Reader, file_stream
+from eventpipe.functions.utc import utc_day
+from eventpipe.sources.files import Location, Reader, file_stream, loadable
+from eventpipe.sources.tables import FolderTable
 
 PACKED = {"object_key": "string", "stored_at": "timestamp", "stored_day": "date", "body": "string"}
+# An object that was stored by a repair also names its message.
+TRACED_OBJECT = record.OBJECT | record.MESSAGE_ID
 
 # An event's object is named events/N.json, with N counting from 0.
 _KEY_PREFIX, _KEY_SUFFIX = "events/", ".json"
@@ -21,6 +26,7 @@ _EVENT_KEY = r"\Aevents/[^/]*\.json\z"
 _NUMBERED_KEY = r"\Aevents/([0-9]{1,18})\.json\z"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Archive(Protocol):
@@ -33,6 +39,9 @@ class LineArchive:
     """A folder of JSON Lines files, each with many events unless ``events_per_file`` is set.
 
     ``compression`` applies to new files. Readers take any mix of compressed and plain ones.
+
+    Text readers drop a byte order mark at the start of a file. So a line that begins with one, even
+    after spaces, is written with one more space before it, which `bodies` takes away again.
     """
 
     spark: SparkSession
@@ -41,11 +50,14 @@ class LineArchive:
     compression: str = "none"
 
     def bodies(self) -> DataFrame:
-        return self.spark.read.text(self.path).toDF("body")
+        line = F.col("value")
+        is_escaped = line.startswith(" ") & _begins_with_mark(line)
+        body = F.when(is_escaped, F.substr(line, F.lit(2))).otherwise(line)
+        return self.spark.read.text(self.path).select(body.alias("body"))
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """A writer that archives each ``body`` exactly once, with spaces for its line breaks."""
-        lines = events.select(on_one_line(F.coalesce("body", F.lit("")), " "))
+        lines = events.select(_as_line(F.coalesce("body", F.lit("")), " "))
         return lines.writeStream.format("text").options(path=self.path, **self._file_options())
 
     def append(self, events: DataFrame) -> None:
@@ -55,7 +67,7 @@ class LineArchive:
         """
         if (Location(self.spark, self.path) / "_spark_metadata").exists():
             raise ValueError(f"A stream writes {self.path}; readers would miss files added to it.")
-        lines = events.select(on_one_line(F.col("body"), "\t"))
+        lines = events.select(_as_line(F.col("body"), "\t"))
         lines.write.mode("append").options(**self._file_options()).text(self.path)
 
     def _file_options(self) -> dict[str, str | int]:
@@ -84,6 +96,10 @@ class ObjectArchive(ABC):
     def bodies(self) -> DataFrame:
         return self.objects().select("body")
 
+    @abstractmethod
+    def objects_in(self, files: Collection[str]) -> DataFrame:
+        """The events in some of the ``inputFiles`` of `objects`."""
+
     @abstractmethod
     def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
         """Objects of any key, among them all that were stored from ``since`` on."""
@@ -92,12 +108,17 @@ class ObjectArchive(ABC):
 class ObjectFiles(ObjectArchive):
     """The objects themselves, in a bucket or folder. Spark does not list files of zero bytes."""
 
+    def objects_in(self, files: Collection[str]) -> DataFrame:
+        return self._files(self.spark.read, loadable(files)).filter(_is_event())
+
     def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
         if since:
             just_before = since.astimezone(UTC) - timedelta(seconds=1)
             reader = reader.options(modifiedAfter=f"{just_before:%FT%T}", timeZone="UTC")
-        folder = Location(self.spark, self.path) / _KEY_PREFIX
-        files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder.path)
+        return self._files(reader, (Location(self.spark, self.path) / _KEY_PREFIX).path)
+
+    def _files(self, reader: Reader, paths: str | list[str]) -> DataFrame:
+        files = reader.format("binaryFile").schema(_BINARY_FILE).load(paths)
         return files.select(
             F.substring_index("path", "/", -2).alias("object_key"),
             F.col("modificationTime").alias("stored_at"),
@@ -108,6 +129,16 @@ class ObjectFiles(ObjectArchive):
 class PackedObjects(ObjectArchive):
     """The objects as rows of Parquet files: side by side, or by day as compaction leaves them."""
 
+    def table(self) -> FolderTable:
+        """The objects of any key, as a table. Its writes keep the layout, or else go by day."""
+        names = Location(self.spark, self.path).names()
+        is_flat = any(name.endswith(".parquet") for name in names)
+        return (FolderTable if is_flat else _DayFolders)(self.spark, self.path, TRACED_OBJECT)
+
+    def objects_in(self, files: Collection[str]) -> DataFrame:
+        packed = FolderTable(self.spark, self.path, record.OBJECT)
+        return packed.read_files(files).filter(_is_event())
+
     def _load(self, reader: Reader, since: datetime | None) -> DataFrame:
         if not since:
             reader = reader.schema(record.ddl(record.OBJECT))
@@ -117,6 +148,13 @@ class PackedObjects(ObjectArchive):
         return rows.filter(day.isNull() | (day >= since.astimezone(UTC).date())).drop(day)
 
 
+class _DayFolders(FolderTable):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = replace(self, schema={**self.schema, "stored_day": "date"})
+        rows = rows.withColumn("stored_day", utc_day("stored_at"))
+        return FolderTable._writer(dated, rows).partitionBy("stored_day")
+
+
 def event_key(number: Column) -> Column:
     """The object key of the event with that number."""
     return F.concat(F.lit(_KEY_PREFIX), number.cast("string"), F.lit(_KEY_SUFFIX))
@@ -129,3 +167,13 @@ def event_number(key: Column) -> Column:
 
 def _is_event() -> Column:
     return F.col("object_key").rlike(_EVENT_KEY)
+
+
+def _as_line(body: Column, for_line_breaks: str) -> Column:
+    line = on_one_line(body, for_line_breaks)
+    needs_escape = body.contains(_BYTE_ORDER_MARK) & _begins_with_mark(line)
+    return F.when(needs_escape, F.concat(F.lit(" "), line)).otherwise(line)
+
+
+def _begins_with_mark(line: Column) -> Column:
+    return F.ltrim(line).startswith(_BYTE_ORDER_MARK)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -23,6 +26,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
+def loadable(files: Iterable[str]) -> list[str]:
+    """The URIs that ``inputFiles`` gives, as paths that a reader takes literally."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in sorted(files)]
+
+
 @dataclass(frozen=True)
 class Location:
     """A path or URI, opened with the session's Hadoop settings."""
@@ -33,6 +41,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
@@ -40,10 +52,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def is_mounted(self) -> bool:
-        """Whether this lies on a local disk or network mount, not in HDFS or an object store."""
-        return self._file_system.getUri().getScheme() == "file"
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []

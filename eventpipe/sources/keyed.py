@@ -77,7 +77,10 @@ class KeyedTable:
         return cls(spark, path)
 
     def read(self, before: Batch | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a micro-batch."""
+        """The current rows, or the rows as they were before a micro-batch.
+
+        A filter on key columns reaches the parts' files before these are merged.
+        """
         parts = self._parts_before(before.number if before else math.inf)
         return self._merge([self._load(part) for part in parts])
 
@@ -88,12 +91,24 @@ class KeyedTable:
             span *= MERGE_FACTOR
         absorbed = [p for p in self._parts_before(batch.number) if p.last > batch.number - span]
         merged = self._merge([*map(self._load, absorbed), conform(rows, self._schema)])
+        merged = merged.sortWithinPartitions(*self._key) if self._key else merged
         self._add(merged, absorbed[0].first if absorbed else batch.number, batch)
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Make a micro-batch's rows the whole table."""
         self._add(conform(rows, self._schema), 0, batch)
 
+    def outdated(self) -> list[str]:
+        """The parts that even a replay of the last batch would not read, and so can be deleted.
+
+        A stream removes those that it has written since its start, but none of an earlier run.
+        """
+        current = self._parts_before(math.inf)
+        last = current[-1].last if current else 0
+        needed = {*current, *self._parts_before(last)}
+        unread = (part for part in self._parts() if part.last < last and part not in needed)
+        return [(self._folder / part.name).path for part in unread]
+
     def _add(self, rows: DataFrame, first: int, batch: Batch) -> None:
         self._claim_for(batch.stream_id)
         self._remove_superseded_parts(batch)
@@ -119,12 +134,14 @@ class KeyedTable:
             if part.last < batch.number:
                 self._own_parts.pop(part).remove()
 
+    def _parts(self) -> list[_Part]:
+        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
+        return [_Part(int(match[1]), int(match[2])) for match in matches]
+
     def _parts_before(self, end: float) -> list[_Part]:
         """The complete parts that together cover the batches before ``end``, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        stored = [_Part(int(match[1]), int(match[2])) for match in matches]
         chosen = []
-        for part in sorted(stored, key=lambda part: part.last, reverse=True):
+        for part in sorted(self._parts(), key=lambda part: part.last, reverse=True):
             if part.last < end and (self._folder / part.name).holds_finished_write():
                 chosen.insert(0, part)
                 end = part.first

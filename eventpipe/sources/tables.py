@@ -1,19 +1,19 @@
 """Tables that jobs overwrite or append to: Parquet folders and Cassandra tables."""
 
-import uuid
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
-from eventpipe.sources.files import Location, OwnFolder, Reader, file_stream
+from eventpipe.sources.files import Location, Reader, file_stream, loadable
 
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
-_APPLIED = "_APPLIED"
+_BATCH_FOLDER = re.compile(r"(?P<stream>.+)-\d{10}")
 
 
 class Batch(NamedTuple):
@@ -27,6 +27,7 @@ class Table(Protocol):
     """Rows are brought to the table's schema as they are written."""
 
     spark: SparkSession
+    schema: Schema
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -43,33 +44,63 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class FolderTable:
-    """All Parquet files in a folder and its subfolders, of which each micro-batch gets its own."""
+    """All Parquet files in a folder and its subfolders, of which each micro-batch gets its own.
+
+    An overwrite replaces those subfolders. So that their batches are still not added again, it
+    first notes each stream's last one in the folder ``PATH_batches``.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
+    file_prefix: str = "part"
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def read_stream(self, files_per_batch: int | None = None, bounded: bool = True) -> DataFrame:
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's ``inputFiles``."""
+        if not files:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*loadable(files))
+
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of all present and future files, oldest file first.
 
-        Without ``files_per_batch``, a ``bounded`` micro-batch is sized to the session's shuffles.
+        Without ``files_per_batch``, a micro-batch is sized to the session's shuffles.
         """
         if files_per_batch:
             return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
-        return self._load(file_stream(self.spark) if bounded else self.spark.readStream)
+        return self._load(file_stream(self.spark))
 
     def overwrite(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.parquet(self.path, mode="overwrite")
+        self._note_last_batches()
+        self._writer(rows).parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.parquet(self.path, mode="append")
+        self._writer(rows).parquet(self.path, mode="append")
 
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
-        subfolder = Location(self.spark, self.path) / f"{batch.stream_id}-{batch.number:010d}"
-        subfolder.write_once(conform(rows, self.schema))
+        name = f"{batch.stream_id}-{batch.number:010d}"
+        if (self._replaced_batches() / name).exists():
+            # A stream commits its state only when the rows have been computed.
+            rows.write.format("noop").save(mode="append")
+        else:
+            (Location(self.spark, self.path) / name).write_once(conform(rows, self.schema))
+
+    def _note_last_batches(self) -> None:
+        folder, noted = Location(self.spark, self.path), set()
+        for batch in filter(None, map(_BATCH_FOLDER.fullmatch, reversed(folder.names()))):
+            if batch["stream"] not in noted and (folder / batch[0]).holds_finished_write():
+                (self._replaced_batches() / batch[0]).write_text()
+                noted.add(batch["stream"])
+
+    def _replaced_batches(self) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}_batches")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = conform(rows, self.schema).write
+        return writer.option("mapreduce.output.basename", self.file_prefix)
 
     def _load(self, reader: Reader) -> DataFrame:
         return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
@@ -111,27 +142,3 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items())
     return spark.range(0).select(*columns).limit(0)
-
-
-def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], journal: str) -> None:
-    """Replace a table's rows with a function of them, in a way that no interruption loses any.
-
-    The new rows are first stored in the table's ``journal`` folder, and the table is overwritten
-    only from that complete copy. The next call finishes an interrupted overwrite before it does its
-    own work. Nothing else may write to the table until a call has succeeded.
-    """
-    entries = Location(table.spark, journal)
-    for name in entries.names():
-        entry = entries / name
-        if entry.holds_finished_write() and not (entries / f"{name}{_APPLIED}").exists():
-            _apply(entry, table)
-
-    copy = OwnFolder(entries, uuid.uuid4().hex)
-    copy.write_once(change(table.read()))
-    _apply(copy, table)
-    copy.remove()
-
-
-def _apply(entry: Location, table: Table) -> None:
-    table.overwrite(entry.spark.read.parquet(entry.path))
-    Location(entry.spark, f"{entry.path}{_APPLIED}").write_text()

@@ -12,7 +12,7 @@ from eventpipe import record
 from eventpipe.operators.skew import lookup_small
 from eventpipe.session import shuffle_partitions
 from eventpipe.sources.files import Location, Reader
-from eventpipe.sources.tables import Batch, FolderTable
+from eventpipe.sources.tables import Batch, FolderTable, no_rows
 
 KAFKA_FORMAT = "kafka"
 
@@ -40,13 +40,15 @@ class Topic(Protocol):
         Later messages of the partition all come along, even if their senders dated them earlier.
         """
 
-    def read_stream(self, bounded: bool = True) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """All retained and future messages, from the earliest offsets.
 
-        If ``bounded``, a backlog comes in micro-batches of limited size, each of which saves its
-        progress. Otherwise every micro-batch takes all the messages that are there.
+        A backlog comes in micro-batches of limited size, each of which saves its progress.
         """
 
+    def backlog(self) -> DataFrame:
+        """The ``retained`` messages of each ``msg_partition`` that a stream may come to late."""
+
     def publish(self, payloads: DataFrame) -> None:
         """Add one unkeyed message for the ``payload`` of each row."""
 
@@ -77,12 +79,13 @@ class KafkaTopic:
         )
         return self._load(rewound)
 
-    def read_stream(self, bounded: bool = True) -> DataFrame:
-        reader = self.spark.readStream
-        if bounded:
-            batch_size = _MESSAGES_PER_TASK * shuffle_partitions(self.spark)
-            reader = reader.option("maxOffsetsPerTrigger", batch_size)
-        return self._load(reader)
+    def read_stream(self) -> DataFrame:
+        batch_size = _MESSAGES_PER_TASK * shuffle_partitions(self.spark)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_size))
+
+    def backlog(self) -> DataFrame:
+        """Nothing: the connector gives every partition its share of each micro-batch."""
+        return no_rows(self.spark, {"msg_partition": "int", "retained": "bigint"})
 
     def publish(self, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").cast("binary").alias("value"))
@@ -130,8 +133,12 @@ class FolderTopic:
             .select(*record.MESSAGE)
         )
 
-    def read_stream(self, bounded: bool = True) -> DataFrame:
-        return self._table().read_stream(self.files_per_batch, bounded)
+    def read_stream(self) -> DataFrame:
+        return self._table().read_stream(self.files_per_batch)
+
+    def backlog(self) -> DataFrame:
+        """All of them, as files are read oldest first, whatever partitions they hold."""
+        return self.read().groupBy("msg_partition").agg(F.count("*").alias("retained"))
 
     def publish(self, payloads: DataFrame) -> None:
         self._table().append(self._as_messages(payloads))
@@ -145,15 +152,23 @@ class FolderTopic:
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
         return payloads.select(
             F.spark_partition_id().alias("msg_partition"),
-            (row_in_task + self._next_offset()).alias("msg_offset"),
+            (row_in_task + self._reserve_offsets()).alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             F.col("payload").alias("msg_value"),
         )
 
-    def _next_offset(self) -> int:
-        if not Location(self.spark, self.path).exists():
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+    def _reserve_offsets(self) -> int:
+        """The first of a range of unused offsets. Only a topic without a counter is scanned."""
+        folder = Location(self.spark, self.path)
+        counter = folder / "_next_offset"
+        if counter.exists() and (stored := counter.read_text()):
+            first = int(stored)
+        elif folder.exists():
+            first = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        else:
+            first = 0
+        counter.write_text(str(first + _ROW_IN_TASK_MASK + 1))
+        return first
 
     def _table(self) -> FolderTable:
         return FolderTable(self.spark, self.path, record.MESSAGE)

@@ -1,8 +1,10 @@
 """Copying the topic into the archive, and confirming that it arrives there in time."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
@@ -13,24 +15,23 @@ from eventpipe.operators.codec import payload_text
 from eventpipe.operators.skew import lookup
 from eventpipe.scratch import cached
 from eventpipe.sources.archives import LineArchive, ObjectArchive
-from eventpipe.sources.files import Location
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import Batch
 from eventpipe.sources.topics import Topic
-from eventpipe.streaming.runner import StreamRun
+from eventpipe.streaming.runner import StreamRun, state_on_disk
 
 CONFIRMED = record.MESSAGE_ID | {"msg_time": "timestamp", "confirmed_at": "timestamp"}
 
-# A message, or an object if it has no offset. Times are epoch microseconds.
-_SIGHTING = record.MESSAGE_ID | {"digest": "binary", "time": "bigint", "slot": "bigint"}
-# The log of sightings has a folder for each period of 2**7 slots, which is about a day by default.
-_PERIOD_BITS = 7
+# A message as it is logged. Its time is in epoch microseconds, and its slot is the period of the
+# allowed delay's length in which that lies.
+_SENT = {"slot": "bigint"} | record.MESSAGE_ID | {"digest": "binary", "time": "bigint"}
+_MEETING = ["digest", "slot"]
 
 
 def archive_topic(topic: Topic, archive: LineArchive, run: StreamRun) -> None:
     """Store every message's text exactly once. Nothing is parsed, so no message stops the job."""
     events = topic.read_stream().select(payload_text().alias("body"))
-    run.execute(archive.spark, archive.stream_writer(events))
+    run.execute(archive.stream_writer(events))
 
 
 def confirm_archiving(
@@ -43,65 +44,65 @@ def confirm_archiving(
     """Maintain for each message when its bytes were first archived, or null if not ``within`` time.
 
     A join of the two streams would pair every copy of a message with every copy of its object, and
-    needs a watermark to report the unconfirmed. Instead both sides' digests are logged beside the
-    checkpoint, and each micro-batch settles anew the messages that its arrivals can affect.
+    needs a watermark to report the unconfirmed. Instead the state holds, for each digest and slot,
+    the times of the objects that could confirm a message. A new message, however late, is settled
+    from that alone. Earlier messages are read again, from a log beside the checkpoint, only in the
+    slots for which a new object has come.
     """
-    sightings = _sightings(topic.read_stream(), archive.object_stream(), within)
-    spark = sightings.sparkSession
-    log = Location(spark, run.checkpoint) / "sightings"
+    arrivals = _arrivals(topic.read_stream(), archive.object_stream(), within)
+    known = arrivals.groupBy(*_MEETING).agg(
+        F.collect_set("stored").alias("all_stored"), F.count("time").alias("all_sent")
+    )
+    spark = arrivals.sparkSession
+    log = KeyedTable.create(spark, f"{run.checkpoint}/sent", _SENT, ["slot", *record.MESSAGE_ID])
     table = KeyedTable.create(spark, path, CONFIRMED, list(record.MESSAGE_ID))
 
-    def settle(arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals):
-            _add_to_log(arrivals, batch, log)
-            if batch.number == 0:
-                relevant = arrivals.withColumn("due", F.lit(True))
-            else:
-                relevant = _around(arrivals, log)
-            messages = relevant.filter("msg_offset IS NOT NULL AND due")
-            objects = relevant.filter("msg_offset IS NULL")
-            settled = with_next_event(messages, objects, "digest", "time", within).select(
+    def settle(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            sent = rows.filter("time IS NOT NULL").select(*_SENT)
+            log.upsert(sent, batch)
+            due = sent.unionByName(_answered(log.read(before=batch), rows))
+            stored = rows.select("digest", F.explode("all_stored").alias("time"))
+            settled = with_next_event(due, stored, "digest", "time", within).select(
                 *record.MESSAGE_ID,
                 F.timestamp_micros("time").alias("msg_time"),
                 F.timestamp_micros("next_event").alias("confirmed_at"),
             )
             table.upsert(settled, batch)
 
-    run.for_each_batch(sightings, settle)
+    with state_on_disk(spark):
+        run.for_each_batch(arrivals.unionByName(known, allowMissingColumns=True), settle, "update")
     return table
 
 
-def _sightings(messages: DataFrame, objects: DataFrame, within: timedelta) -> DataFrame:
+def _arrivals(messages: DataFrame, objects: DataFrame, within: timedelta) -> DataFrame:
+    """Each message in its slot, and each object, as ``stored``, in the two that it can confirm."""
+    time, stored = F.unix_micros("msg_time"), F.unix_micros("stored_at")
     sent = messages.filter(F.isnotnull("msg_value")).select(
         *record.MESSAGE_ID,
         digest("msg_value").alias("digest"),
-        F.unix_micros("msg_time").alias("time"),
+        time.alias("time"),
+        slot(time, within).alias("slot"),
     )
-    stored = objects.select(
-        digest("body").alias("digest"), F.unix_micros("stored_at").alias("time")
+    answers = objects.select(
+        digest("body").alias("digest"),
+        stored.alias("stored"),
+        F.explode(F.array(slot(stored, within), slot(stored, within) - 1)).alias("slot"),
     )
-    both = sent.unionByName(stored, allowMissingColumns=True)
-    return both.withColumn("slot", slot(F.col("time"), within))
-
+    return sent.unionByName(answers, allowMissingColumns=True)
 
-def _add_to_log(arrivals: DataFrame, batch: Batch, log: Location) -> None:
-    """A micro-batch that is replayed replaces its own subfolders and no others."""
-    folders = {"period": F.shiftright("slot", _PERIOD_BITS), "batch": F.lit(batch.number)}
-    writer = arrivals.withColumns(folders).write.partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(log.path, mode="overwrite")
 
+def _answered(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """The earlier messages for whose digest and slot the micro-batch has an object."""
+    has_news = F.expr("count(stored) > 0 AND sum(all_sent) > count(time) AS has_news")
+    meetings = rows.groupBy(*_MEETING).agg(has_news).filter("has_news")
+    return lookup(earlier.filter(_around_slots(meetings)), meetings, _MEETING, "left_semi")
 
-def _around(arrivals: DataFrame, log: Location) -> DataFrame:
-    """The logged sightings that matter to the arrivals; ``due`` marks the messages to be settled.
 
-    An arrival can affect messages in its own slot and the one before, and those can be confirmed by
-    objects up to the slot after. Only the periods of these slots are listed and read.
-    """
-    steps = arrivals.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-    nearby = steps.withColumn("slot", F.col("slot") + F.col("step"))
-    periods = nearby.select(F.shiftright("slot", _PERIOD_BITS)).distinct().collect()
-    folders = (log / f"period={period}" for (period,) in periods)
-    reader = log.spark.read.schema(record.ddl(_SIGHTING)).option("recursiveFileLookup", True)
-    logged = reader.parquet(*(folder.path for folder in folders if folder.exists()))
-    due = nearby.groupBy("digest", "slot").agg(F.bool_or(F.col("step") <= 0).alias("due"))
-    return lookup(logged, due, ["digest", "slot"])
+def _around_slots(meetings: DataFrame) -> Column:
+    """A filter for Parquet that covers their slots: one range for each doubling of their age."""
+    age = meetings.agg(F.max("slot")).scalar() - F.col("slot")
+    by_age = meetings.withColumn("doublings", F.floor(F.log2(age + 1))).groupBy("doublings")
+    ranges = by_age.agg(F.min("slot"), F.max("slot")).collect()
+    covered = (F.col("slot").between(first, last) for _, first, last in ranges)
+    return reduce(operator.or_, covered, F.lit(False))

@@ -1,7 +1,9 @@
 """Detection of bursts in which one pin is sent again and again.
 
 Spark's session windows need a watermark, which would drop late messages, or else rewrite every
-session in every micro-batch. Here each micro-batch revises only the stored bursts that it touches.
+session in every micro-batch. But messages within one period of the gap's length always belong
+together. So the stream keeps one span for each pin and period, which a message of any age updates
+at a fixed cost, and a burst is a run of spans that lie close enough.
 """
 
 from datetime import timedelta
@@ -11,101 +13,48 @@ from pyspark.sql import functions as F
 
 from eventpipe.functions.utc import micros, slot
 from eventpipe.operators.codec import clean_messages
-from eventpipe.scratch import cached
 from eventpipe.sources.keyed import KeyedTable
-from eventpipe.sources.tables import Batch
 from eventpipe.sources.topics import Topic
-from eventpipe.streaming.runner import StreamRun
-
-# Times are epoch microseconds. A span that has been merged into a longer one is overwritten with a
-# count of 0. Merged parts are in key order, so that Parquet statistics let a reader skip old spans.
-_SPAN = {"unique_id": "string", "first": "bigint", "last": "bigint", "message_count": "bigint"}
-_SPAN_KEY = ["last", "first", "unique_id"]
+from eventpipe.streaming.runner import StreamRun, state_on_disk
 
 
 def track_bursts(
     topic: Topic, path: str, run: StreamRun, gap: timedelta = timedelta(minutes=10)
 ) -> KeyedTable:
-    """Maintain the spans in which a pin's messages are at most ``gap`` apart; see `bursts_in`."""
-    sendings = (
-        clean_messages(topic.read_stream(), ["unique_id"], keep=["msg_time"])
-        .filter(F.isnotnull("unique_id"))
-        .select("unique_id", F.unix_micros("msg_time").alias("sent"))
-    )
-    table = KeyedTable.create(sendings.sparkSession, path, _SPAN, _SPAN_KEY)
-
-    def revise(rows: DataFrame, batch: Batch) -> None:
-        fresh = _spans_per_slot(rows, gap)
-        if batch.number == 0:
-            table.upsert(_joined(fresh, gap), batch)
-            return
-        with cached(fresh):
-            touched = _within_reach(table.read(before=batch), fresh, gap)
-            table.upsert(_revisions(touched, fresh, gap), batch)
-
-    run.for_each_batch(sendings, revise)
-    return table
-
-
-def bursts_in(spans: KeyedTable, min_messages: int = 2) -> DataFrame:
-    """The bursts that `track_bursts` has found so far, including those that may still go on."""
-    return (
-        spans.read()
-        .filter(F.col("message_count") >= min_messages)
-        .select(
-            "unique_id",
-            F.timestamp_micros("first").alias("first_time"),
-            F.timestamp_micros("last").alias("last_time"),
-            "message_count",
-        )
-    )
+    """Maintain the spans in which a pin's messages are at most ``gap`` apart; see `bursts_in`.
 
-
-def _spans_per_slot(sendings: DataFrame, gap: timedelta) -> DataFrame:
-    """Messages in one period of the gap's length always belong together.
-
-    Aggregating them first leaves even the busiest pin with one row per period.
+    A span lasts from ``first`` to ``last``, and a message until ``reach`` would continue it. These
+    are epoch microseconds.
     """
-    return (
-        sendings.groupBy("unique_id", slot(F.col("sent"), gap))
+    sent = F.unix_micros("msg_time")
+    spans = (
+        clean_messages(topic.read_stream(), ["unique_id"], keep=["msg_time"])
+        .filter(F.isnotnull("unique_id"))
+        .groupBy(slot(sent, gap).alias("period"), "unique_id")
         .agg(
-            F.min("sent").alias("first"),
-            F.max("sent").alias("last"),
+            F.min(sent).alias("first"),
+            F.max(sent).alias("last"),
             F.count("*").alias("message_count"),
         )
-        .select(*_SPAN)
+        .withColumn("reach", F.col("last") + micros(gap))
     )
+    with state_on_disk(spans.sparkSession):
+        return run.maintain(spans, ["period", "unique_id"], path)
 
 
-def _joined(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each pin's spans that overlap or lie at most ``gap`` apart."""
-    ordered = Window.partitionBy("unique_id").orderBy("first")
-    reach = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1)) + micros(gap)
+def bursts_in(spans: KeyedTable, min_messages: int = 2) -> DataFrame:
+    """The bursts that `track_bursts` has found so far, including those that may still go on."""
+    ordered = Window.partitionBy("unique_id").orderBy("period")
     return (
-        spans.withColumn("opens", F.col("first") > reach)
+        spans.read()
+        .withColumn("opens", F.col("first") > F.lag("reach").over(ordered))
         .withColumn("burst_no", F.count_if("opens").over(ordered))
         .groupBy("unique_id", "burst_no")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
+            F.timestamp_micros(F.min("first")).alias("first_time"),
+            F.timestamp_micros(F.max("last")).alias("last_time"),
             F.sum("message_count").alias("message_count"),
         )
-        .select(*_SPAN)
-    )
-
-
-def _within_reach(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored spans of the micro-batch's pins that end late enough to be extended by it."""
-    earliest = fresh.agg(F.min("first") - micros(gap)).first()[0]
-    recent = stored.filter((F.col("last") >= F.lit(earliest)) & (F.col("message_count") > 0))
-    return recent.join(fresh, "unique_id", "left_semi")
-
-
-def _revisions(touched: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
-    """The merged spans, and a count of 0 for each stored span that is no longer among them."""
-    return (
-        _joined(fresh.unionByName(touched), gap)
-        .unionByName(touched.withColumn("message_count", F.lit(0)))
-        .groupBy(*_SPAN_KEY)
-        .agg(F.max("message_count").alias("message_count"))
+        .filter(F.col("message_count") >= min_messages)
+        .drop("burst_no")
     )

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from eventpipe.plans.ingest import route
+from eventpipe.plans.ingest import judge, route
+from eventpipe.scratch import cached
 from eventpipe.sources.tables import Batch, Table
 from eventpipe.sources.topics import Topic
 from eventpipe.streaming.runner import StreamRun
@@ -14,10 +15,11 @@ def ingest_stream(requests: DataFrame, topic: Topic, rejected: Table, run: Strea
     """Publish a stream's valid requests and store the others. A restart takes only new ones."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        route(
-            rows,
-            publish=partial(topic.publish_batch, batch=batch),
-            set_aside=partial(rejected.append_once, batch=batch),
-        )
+        with cached(judge(rows)) as judged:
+            route(
+                judged,
+                publish=partial(topic.publish_batch, batch=batch),
+                set_aside=partial(rejected.append_once, batch=batch),
+            )
 
     run.for_each_batch(requests, write)

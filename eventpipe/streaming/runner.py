@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventpipe.session import default_settings
-from eventpipe.sources.files import Location
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import Batch
 
@@ -18,17 +18,19 @@ BatchWriter = Callable[[DataFrame, Batch], None]
 
 _SECONDS_BETWEEN_REPORTS = 10
 
-# On a mounted file system a rename is atomic as it is, and Hadoop keeps checksums of its own.
-# Spark's defaults for other storage would start some thirty processes for each state file there.
-_FOR_MOUNTED_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that start in this block keep their state in RocksDB, unless the session objects."""
+    return default_settings(spark, _STATE_ON_DISK)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and for how long it runs.
@@ -41,16 +43,14 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+    def execute(self, writer: DataStreamWriter) -> None:
         """Run the stream and wait for its end, logging each micro-batch."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        is_mounted = Location(spark, self.checkpoint).is_mounted()
-        with default_settings(spark, _FOR_MOUNTED_CHECKPOINTS if is_mounted else {}):
-            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-            try:
-                _watch(query, self.checkpoint)
-            finally:
-                query.stop()
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        try:
+            _watch(query, self.checkpoint)
+        finally:
+            query.stop()
 
     def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Run the stream, handing each micro-batch to ``write``, which may see a batch again."""
@@ -59,7 +59,7 @@ class StreamRun:
         def write_named(rows: DataFrame, number: int) -> None:
             write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        self.execute(spark, stream.writeStream.outputMode(mode).foreachBatch(write_named))
+        self.execute(stream.writeStream.outputMode(mode).foreachBatch(write_named))
 
     def maintain(self, aggregate: DataFrame, key: Sequence[str], path: str) -> KeyedTable:
         """Keep a table equal to a streaming aggregate by writing each batch's changed groups."""

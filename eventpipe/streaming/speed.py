@@ -1,9 +1,5 @@
 """The speed layer: streams that decode and clean topic messages into tables."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +12,10 @@ from eventpipe.operators.codec import clean_messages, decode_messages, payload_t
 from eventpipe.operators.skew import lookup
 from eventpipe.operators.validation import validate
 from eventpipe.scratch import cached
-from eventpipe.session import default_settings
 from eventpipe.sources.keyed import KeyedTable
 from eventpipe.sources.tables import Batch, Table
 from eventpipe.sources.topics import Topic
-from eventpipe.streaming.runner import StreamRun
+from eventpipe.streaming.runner import StreamRun, state_on_disk
 
 TRACED = record.MESSAGE_ID | record.CLEAN
 DEAD_LETTER = record.MESSAGE_ID | {"errors": "string", "payload": "string"}
@@ -35,13 +30,6 @@ COMPARED = record.MESSAGE_ID | {
 # Of two messages, the one that is greater in these columns is the newer.
 MESSAGE_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def fill_speed_table(
     topic: Topic, speed: Table, run: StreamRun, read_count: CountReading = standard_count
@@ -58,31 +46,24 @@ def fill_speed_table(
 def fill_without_repeats(topic: Topic, table: Table, run: StreamRun) -> None:
     """Append each clean record when it is first seen, however much later its repeats arrive.
 
-    The state holds a digest of each record, on disk unless the session names another state store.
+    The state counts the copies of each record by its digest. A record is new if all that have been
+    counted are in the micro-batch. Unlike a stream's own ``dropDuplicates``, both steps aggregate
+    in each task first, so the copies of a much-repeated record never meet in one.
     """
     pins = (
         clean_messages(topic.read_stream())
         .dropna(how="all")
-        .withColumn("digest", row_digest(record.CLEAN))
+        .select(row_digest(record.CLEAN).alias("digest"), F.struct(*record.CLEAN).alias("pin"))
     )
-    first_seen = _thinned(pins, "digest").dropDuplicates(["digest"])
-    with default_settings(pins.sparkSession, _STATE_ON_DISK):
-        run.for_each_batch(first_seen, table.append_once)
-
-
-def _thinned(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key of each Arrow batch, where the rows are.
-
-    A stream drops duplicates only after its shuffle, so without this all the copies of a
-    much-repeated record would meet in one task.
-    """
+    counted = pins.unionByName(pins.groupBy("digest").count(), allowMissingColumns=True)
 
-    # Defined here, it is sent to the executors whole, and they need not have this package.
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+    def append_new(rows: DataFrame, batch: Batch) -> None:
+        is_new = (F.count("pin") == F.sum("count")).alias("is_new")
+        records = rows.groupBy("digest").agg(F.first("pin", ignorenulls=True).alias("pin"), is_new)
+        table.append_once(records.filter("is_new").select("pin.*"), batch)
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    with state_on_disk(pins.sparkSession):
+        run.for_each_batch(counted, append_new, mode="update")
 
 
 def keep_latest(topic: Topic, path: str, run: StreamRun) -> KeyedTable:

@@ -1,7 +1,7 @@
 """Aggregates over windows of the senders' time.
 
-All but `publish_closed_hours` have no watermark: a late message corrects its window however late it
-is. Their state grows with the number of windows and not with the number of messages.
+They have no watermark: a late message corrects its window however late it is. Their state grows
+with the number of windows and not with the number of messages.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,6 @@ from eventpipe import record
 from eventpipe.operators.aggregates import max_followers, pin_count
 from eventpipe.operators.codec import clean_messages, decode_messages
 from eventpipe.sources.keyed import KeyedTable
-from eventpipe.sources.tables import Table
 from eventpipe.sources.topics import Topic
 from eventpipe.streaming.runner import StreamRun
 
@@ -21,25 +20,9 @@ HOURLY_COUNT = {"window_start": "timestamp", "category": "string", "pin_count":
 def track_hourly_counts(topic: Topic, path: str, run: StreamRun) -> KeyedTable:
     """The number of messages in each hour and category."""
     pins = clean_messages(topic.read_stream(), ["category"], keep=["msg_time"])
-    return run.maintain(_hourly_counts(pins), ["window_start", "category"], path)
-
-
-def publish_closed_hours(
-    topic: Topic, table: Table, run: StreamRun, wait: str = "10 minutes"
-) -> None:
-    """Append each hour's category counts once, as final, and then forget the hour.
-
-    An hour closes when a message is seen that was sent ``wait`` after its end; messages for it that
-    come in later micro-batches are not counted. A time in the future is taken as now, so that one
-    sender's fast clock cannot close hours that are still running. A backlog is read in one
-    micro-batch, or the partitions that catch up first would close hours for the others.
-    """
-    pins = (
-        clean_messages(topic.read_stream(bounded=False), ["category"], keep=["msg_time"])
-        .withColumn("msg_time", F.least("msg_time", F.current_timestamp()))
-        .withWatermark("msg_time", wait)
-    )
-    run.for_each_batch(_hourly_counts(pins), table.append_once)
+    counts = pins.groupBy(F.window("msg_time", "1 hour"), "category").agg(pin_count())
+    counts = counts.withColumn("window_start", F.col("window.start")).select(*HOURLY_COUNT)
+    return run.maintain(counts, ["window_start", "category"], path)
 
 
 def track_sliding_max_followers(
@@ -80,8 +63,3 @@ def track_collection_failures(
         .withColumn("alert", F.greatest(*failures) > F.col("message_count") * alert_share)
     )
     return run.maintain(hours, ["window_start"], path)
-
-
-def _hourly_counts(pins: DataFrame) -> DataFrame:
-    counts = pins.groupBy(F.window("msg_time", "1 hour"), "category").agg(pin_count())
-    return counts.withColumn("window_start", F.col("window.start")).select(*HOURLY_COUNT)

@@ -65,6 +65,16 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the latest stages has read from files and caches, by its id."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    latest = map(stages.apply, range(min(stages.size(), 200)))
+    return {stage.stageId(): stage.inputRecords() for stage in latest}
+
+
 def tag_set(tag_list: str | None) -> set[str]:
     return {piece.strip(" ").lower() for piece in (tag_list or "").split(",")} - {""}
 

@@ -1,6 +1,7 @@
 """Batch jobs can be repeated, resumed and interrupted."""
 
 import json
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpipe import record
-from eventpipe.plans import archive, incremental, ingest, layers, serving
+from eventpipe.plans import archive, incremental, ingest, layers, mending, serving, takedown
 from eventpipe.plans.export import CategoryExport
 from eventpipe.plans.search import search
-from eventpipe.sources.archives import PackedObjects
+from eventpipe.sources.archives import ObjectFiles, PackedObjects
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.files import Location
 from eventpipe.sources.tables import FolderTable
@@ -22,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    message,
     posted,
     tuples,
 )
@@ -101,6 +103,123 @@ def test_an_interrupted_repair_loses_no_record(spark, odd_data, tmp_path):
     assert table.read().count() == repaired + 1
 
 
+@pytest.mark.parametrize("job", ["repair", "trim", "upsert"])
+def test_a_row_appended_after_an_interruption_outlives_the_retry(spark, odd_data, tmp_path, job):
+    data, journal = Dataset(spark, odd_data), str(tmp_path / "journal")
+    aside = FolderTable(spark, str(tmp_path / "aside"), record.RAW)
+    run = {
+        "repair": lambda table: layers.repair_speed_table(table, journal),
+        "trim": lambda table: layers.drop_served_rows(table, data.served_pins(), journal),
+        "upsert": lambda table: serving.upsert(data.raw_pins(), table, aside, journal),
+    }[job]
+    smooth, bumpy = (FolderTable(spark, str(tmp_path / name), record.STORED) for name in "ab")
+    for table in (smooth, bumpy):
+        table.overwrite(data.speed_pins())
+        if table is bumpy:
+            with pytest.raises(InterruptedError):
+                run(InterruptedTable(spark, table.path, table.schema))
+        table.append(frame(spark, [{"unique_id": "added later"}], record.STORED))
+        run(table)
+    assert bumpy.read().filter("unique_id = 'added later'").count() == 1
+    assert_same_rows(bumpy.read(), smooth.read())
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_an_interrupted_mending_ends_with_the_same_objects(spark, tmp_path, monkeypatch, by_day):
+    values = [b"archived", b"lost", b"\xff not UTF-8", None, b"lost", b""]
+    sent = [message(9 - no) | {"msg_value": value} for no, value in enumerate(values)]
+    add_file(tmp_path / "topic", sent, record.MESSAGE)
+    held = [objects_at(0)[0] | {"object_key": "events/007.json", "body": "archived"}]
+    packed = PackedObjects(spark, str(tmp_path / "archive"))
+    if by_day:
+        archive.compact(frame(spark, held, record.OBJECT), packed.path)
+    else:
+        add_file(tmp_path / "archive", held, record.OBJECT)
+    before, append = files_in(tmp_path / "archive"), FolderTable.append
+    aside = FolderTable(spark, str(tmp_path / "aside"), record.MESSAGE)
+
+    def mend():
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        mending.mend_archive(topic, packed, aside, str(tmp_path / "journal"))
+
+    def append_only_the_last_object(table, rows):
+        if table is aside:
+            return append(table, rows)
+        append(table, rows.filter("msg_offset = 8"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FolderTable, "append", append_only_the_last_object)
+        mend()
+    objects = [("007", "archived", None), ("8", "", 4), ("9", "lost", 5), ("10", "lost", 8)]
+    for _ in range(2):
+        mend()
+        assert_same_rows(
+            packed.table().read().select("object_key", "body", "msg_offset"),
+            [(f"events/{number}.json", *rest) for number, *rest in objects],
+        )
+        assert tuples(aside.read().select("msg_value")) == [(values[2],)]
+    assert before < files_in(tmp_path / "archive")
+    assert packed.objects(since=at(-1)).count() == 4
+
+
+@pytest.mark.parametrize("failing", ["archive", "raw", "speed"])
+def test_an_interrupted_take_down_ends_with_the_same_records(spark, tmp_path, failing):
+    def pins(*pairs):
+        return [{"unique_id": pin, "image_src": image, "title": "stays"} for pin, image in pairs]
+
+    def as_objects(records):
+        bodies = [*map(json.dumps, records), '{"image_src": "gone"']
+        return [{"object_key": "stray", "stored_at": at(0), "body": body} for body in bodies]
+
+    staying = pins(("b", "fine"), ("b", "fine"), ("", "fine"), ("A", "Gone"), (None, None))
+    going = pins(("a", "fine"), ("c", None), ("", "gone"), (None, "gone"))
+    contents = {
+        "archive": (record.OBJECT, as_objects, pins(("a", "gone"))),
+        "raw": (record.RAW, list, pins(("c", "gone"))),
+        "speed": (record.STORED, list, []),
+    }
+    stores, journal = {}, str(tmp_path / "journal")
+    for name, (schema, shaped, evidence) in contents.items():
+        add_file(tmp_path / name, shaped(staying + going + evidence), schema)
+        stores[name] = FolderTable(spark, str(tmp_path / name), schema)
+
+    broken = InterruptedTable(spark, stores[failing].path, stores[failing].schema)
+    with pytest.raises(InterruptedError):
+        takedown.take_down(["gone"], stores | {failing: broken}, journal)
+    takedown.take_down(["gone"], stores, journal)
+    for name, (schema, shaped, _) in contents.items():
+        assert_same_rows(stores[name].read(), frame(spark, shaped(staying), schema))
+
+
+def test_an_object_that_is_packed_after_its_due_run_is_loaded_by_the_next(spark, tmp_path):
+    objects = frame(spark, objects_at(-DAY, DUE - 60, DUE - 9, DAY), record.OBJECT)
+    source, target = PackedObjects(spark, str(tmp_path / "archive")), tmp_path / "loaded"
+    table = incremental.DailyLoad(spark, str(target))
+    archive.compact(objects.limit(2), source.path)
+    table.run(source, date(2025, 3, 10))
+    first_files = files_in(target)
+
+    (finished,) = files_in(tmp_path / "archive/stored_day=2025-03-09")
+    finished.write_text("made-up damage that fails any query which opens this file")
+    archive.compact(objects.offset(1), source.path)
+    for _ in range(2):
+        table.run(source, date(2025, 3, 11))
+        days = table.read().orderBy("object_key").select(F.day("load_date"))
+        assert tuples(days) == [(9,), (10,), (10,), (11,)]
+    assert first_files < files_in(target)
+
+
+def test_a_single_object_that_appears_late_is_loaded(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    table = incremental.DailyLoad(spark, str(tmp_path / "loaded"))
+    for count, name in enumerate(["1", "a [late] 100%"], 1):
+        (tmp_path / f"events/{name}.json").write_text("{}")
+        os.utime(tmp_path / f"events/{name}.json", (0, at(-count).timestamp()))
+        table.run(ObjectFiles(spark, str(tmp_path)), date(2025, 3, 10))
+        assert table.read().count() == count
+
+
 def test_each_load_writes_only_new_events(spark, tmp_path):
     add_file(tmp_path / "archive", objects_at(DUE - 0.001, DUE, 3 * DAY, 9 * DAY), record.OBJECT)
     source, target = PackedObjects(spark, str(tmp_path / "archive")), tmp_path / "loaded"

@@ -121,6 +121,24 @@ def test_the_speed_table_is_trimmed_in_place(spark, run, output, odd_data, tmp_p
         assert_matches_statement(output("speed"), "trim_speed_table", odd_data)
 
 
+def test_an_archive_is_mended_and_pins_are_taken_down_in_place(spark, run, output, odd_data):
+    for name in ("archive_objects", "raw_pins", "served_pins", "speed_pins"):
+        run(f"sql {SERVING} --statement 'FROM parquet.`DATA/{name}.parquet`' --out OUT/{name}")
+    packed = "--archive packed:OUT/archive_objects"
+    topic = "--topic DATA/pin_topic.parquet"
+    run(f"mend-archive {topic} {packed} --rejected OUT/aside --journal OUT/mending")
+    mended = len(duck(odd_data, STATEMENTS["repair_archive_from_topic"]))
+    assert output("archive_objects").count() == mended
+
+    run(
+        f"take-down --images ftp://x {packed} --raw OUT/raw_pins --serving OUT/served_pins"
+        " --speed OUT/speed_pins --journal OUT/erasing"
+    )
+    assert 0 < output("archive_objects").count() < mended
+    for name in ("raw_pins", "served_pins", "speed_pins"):
+        assert output(name).filter("image_src = 'ftp://x' OR unique_id = 'hot'").isEmpty()
+
+
 def test_sql_reaches_archived_fields_that_are_not_declared(run, output, odd_data):
     run(f"sql {SERVING} {ARCHIVE} --statement 'SELECT `a.b` FROM archived_events' --out OUT/values")
     present = f"""FROM {sql.EVENTS} WHERE (doc ->> '$."a.b"') IS NOT NULL"""

@@ -18,6 +18,7 @@ from pyspark.sql.datasource import (
 
 from eventpipe import record
 from eventpipe.plans.archive import compact, read_events
+from eventpipe.plans.serving import refresh
 from eventpipe.sources.addresses import open_archive, open_objects, open_table, open_topic
 from eventpipe.sources.archives import LineArchive, ObjectFiles, PackedObjects
 from eventpipe.sources.jdbc import JdbcTable
@@ -139,6 +140,39 @@ def test_later_messages_get_greater_offsets(spark, tmp_path):
     assert len({(row.msg_partition, row.msg_offset) for row in messages}) == 20
 
 
+def test_publishing_does_not_read_the_topic_again(spark, tmp_path):
+    topic, payloads = FolderTopic(spark, str(tmp_path)), spark.sql("SELECT '{}' AS payload")
+    topic.publish_batch(payloads, Batch("stream", 0))
+    (first_file,) = tmp_path.rglob("*.parquet")
+    first_file.write_text("made-up damage that fails any query which opens this file")
+    topic.publish_batch(payloads, Batch("stream", 1))
+    assert spark.read.parquet(str(tmp_path / "stream-0000000001")).first().msg_offset > 0
+
+
+def test_single_objects_are_refreshed_into_the_serving_table(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    for no, body in enumerate([json.dumps(posted(title=""), indent=1), "{", " \n"]):
+        (tmp_path / f"events/{no}.json").write_text(body)
+    serving = FolderTable(spark, str(tmp_path / "serving"), record.STORED)
+    refresh(ObjectFiles(spark, str(tmp_path)), serving)
+    assert_same_rows(
+        serving.read().select("title", "follower_count", "save_location"),
+        [(None, 25_000, "/media/pottery"), (None, None, None)],
+    )
+
+
+@pytest.mark.parametrize("events_per_file", [0, 1])
+def test_a_byte_order_mark_survives_anywhere_in_a_file(spark, tmp_path, events_per_file):
+    texts = ["\ufeff{}", "\ufeff{}", " \ufeff", "\ufeff\ufeff", " {}", "{}\ufeff"]
+    sent = [message(no) | {"msg_value": text.encode()} for no, text in enumerate(texts)]
+    add_file(tmp_path / "topic", sent, record.MESSAGE)
+    streamed, copied = (LineArchive(spark, str(tmp_path / name), events_per_file) for name in "ab")
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    archive_topic(topic, streamed, StreamRun(str(tmp_path / "progress")))
+    copied.append(streamed.bodies())
+    assert_same_rows(copied.bodies(), [(text,) for text in texts])
+
+
 def test_single_objects_are_read_whole_and_strays_passed_over(spark, tmp_path):
     events = {"events/0.json": json.dumps(posted(), indent=2), "events/7.json": "[1, 2]"}
     strays = dict.fromkeys(["events/1.json.tmp", "events/events/2.json", "trial/3.json"], "{}")

@@ -9,6 +9,7 @@ from eventpipe import record
 from eventpipe.plans.layers import repair_speed_table
 from eventpipe.sources.dataset import Dataset
 from eventpipe.sources.jdbc import CREDENTIAL_VARIABLES, JdbcTable
+from eventpipe.sources.journal import ConcurrentWriteError, rewrite, whole_rows
 from eventpipe.sources.keyed import MERGE_FACTOR, KeyedTable
 from eventpipe.sources.tables import Batch, FolderTable
 from eventpipe.streaming.runner import StreamRun
@@ -57,6 +58,48 @@ def test_a_replayed_batch_adds_nothing_but_another_streams_batch_does(spark, tab
     assert contents(table) == [("one", 0), ("one", 1), ("two", 0)]
 
 
+def test_a_batch_that_is_replayed_after_a_rewrite_adds_nothing(spark, table, tmp_path):
+    for _ in range(2):
+        table.append_once(rows_of(spark, ("a", 1)), Batch("a-stream", 7))
+        rewrite(table, lambda rows: rows, str(tmp_path / "journal"))
+    table.append_once(rows_of(spark, ("b", 2)), Batch("a-stream", 8))
+    assert contents(table) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("rows_written", [None, 0, 1, 2])
+def test_rows_added_after_an_interrupted_rewrite_are_kept(
+    spark, table, tmp_path, monkeypatch, rows_written
+):
+    journal, overwrite = str(tmp_path / "journal"), type(table).overwrite
+    table.append(rows_of(spark, ("a", 1), ("b", 2), ("stale", 0)))
+
+    def interrupted(self, rows):
+        if rows_written is not None:
+            overwrite(self, rows.limit(rows_written))
+        raise InterruptedError
+
+    for added in [("c", 3), ("d", 4)]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(type(table), "overwrite", interrupted)
+            rewrite(table, lambda rows: rows.filter("amount > 0"), journal)
+        table.append(rows_of(spark, added))
+    expected = [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    assert sorted(tuples(whole_rows(table, journal))) == expected
+    rewrite(table, lambda rows: rows, journal)
+    assert contents(table) == expected
+
+
+def test_a_rewrite_gives_way_to_an_append_that_overtakes_it(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "a table"), SCHEMA)
+    table.append(rows_of(spark, ("a", 1)))
+    journal = str(tmp_path / "journal")
+    with pytest.raises(ConcurrentWriteError):
+        rewrite(table, lambda rows: table.append(rows_of(spark, ("a", 1))) or rows, journal)
+    assert contents(table) == [("a", 1)] * 2
+    rewrite(table, lambda rows: rows, journal)
+    assert contents(table) == [("a", 1)] * 2
+
+
 def test_a_half_written_batch_is_replaced(spark, tmp_path):
     add_file(tmp_path / "stream-0000000003", [{"name": "a", "amount": 1}], SCHEMA)
     table = FolderTable(spark, str(tmp_path), SCHEMA)
@@ -125,6 +168,7 @@ def test_parts_of_an_earlier_run_are_never_removed(spark, keyed, tmp_path):
     for number in range(1, 5):
         restarted.replace(rows_of(spark, ("a", number)), Batch("stream", number))
     assert sorted(int(part.name[-10:]) for part in tmp_path.glob("batches-*")) == [0, 3, 4]
+    assert restarted.outdated() == [str(tmp_path / "batches-0000000000-0000000000")]
 
 
 def test_a_keyed_table_refuses_another_stream_or_layout(spark, keyed, tmp_path):
