@@ -17,7 +17,7 @@ from eventpipe.llm.binomial import lower_tail_p_value
 from eventpipe.llm.corpus import whole_text
 from eventpipe.llm.text_statistics import text_statistics
 from eventpipe.operators.skew import lookup
-from eventpipe.scratch import materialize
+from eventpipe.scratch import Workspace, materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -84,26 +84,50 @@ def assess_quality(
     Equal texts are one trial, as they are not independent. An id that is labelled both ways counts
     as good, and a null label or id as no label. Of equally good levels the most lenient is used.
     """
-    measured = text_statistics(
-        docs,
-        doc_id=F.col("doc_id"),
-        stratum=F.struct(F.col(stratum).alias("value")),
-        text_hash=F.xxhash64(whole_text()),
-    )
+    measured = _measured(docs, stratum, doc_id=F.col("doc_id"), text_hash=F.xxhash64(whole_text()))
+    measured = materialize(measured, "statistics")
+    with Workspace(docs.sparkSession, "quality") as work:
+        trials = work.store(_trials(measured, labels, rules), "trials")
+        chosen = materialize(_choose_levels(trials, guarantee), "levels")
+    cutoffs = {rule.name: rule.cutoff(F.col("level")) for rule in rules}
+    cutoffs = chosen.withColumns({"stratum": F.col("stratum.value")} | cutoffs)
+    verdicts = _judged(measured, cutoffs, rules, keys_like=measured)
+    return Assessment(verdicts.drop("stratum", "text_hash"), cutoffs)
+
+
+def drop_low_quality(
+    docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The rows that pass the ``cutoffs`` of an `Assessment`, which may be of an earlier corpus."""
+    measured = _measured(docs, stratum, row=F.struct("*"))
+    strata = docs.select(_stratum_key(stratum).alias("stratum"))
+    judged = _judged(measured, cutoffs, rules, keys_like=strata)
+    # A filter would be pushed below the statistics, and compute them again for each of its terms.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
+
+
+def _stratum_key(stratum: str) -> Column:
+    """The stratum as a join key under which null equals null."""
+    return F.struct(F.col(stratum).alias("value"))
+
+
+def _measured(docs: DataFrame, stratum: str, **columns: Column) -> DataFrame:
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = materialize(measured, "statistics").withColumn("base_failed", F.expr(base_failed))
-    chosen = materialize(_choose_levels(_trials(measured, labels, rules), guarantee), "levels")
-
-    level = F.col("level")
-    failed = F.array_compact(F.array(*(F.when(rule.rejects(level), rule.name) for rule in rules)))
-    verdicts = (
-        lookup(measured, chosen.select("stratum", "level"), ["stratum"], "left")
-        .withColumn("failed_rules", failed)
+    measured = text_statistics(docs, stratum=_stratum_key(stratum), **columns)
+    return measured.withColumn("base_failed", F.expr(base_failed))
+
+
+def _judged(
+    measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule], keys_like: DataFrame
+) -> DataFrame:
+    levels = cutoffs.select(_stratum_key("stratum").alias("stratum"), "level")
+    failed = (F.when(rule.rejects(F.col("level")), rule.name) for rule in rules)
+    return (
+        lookup(measured, levels, ["stratum"], "left", keys_like)
+        .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-        .drop("stratum", "text_hash", "level")
+        .drop("level")
     )
-    cutoffs = {rule.name: rule.cutoff(level) for rule in rules}
-    return Assessment(verdicts, chosen.withColumns({"stratum": F.col("stratum.value")} | cutoffs))
 
 
 def _trials(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -115,30 +115,30 @@ class SlotMapStore:
         return self.folder / f"version={version}"
 
 
-def assign_shards(
+def balance(
     docs: DataFrame, store: SlotMapStore, shard_count: int, slot_count: int = SLOT_COUNT
-) -> DataFrame:
-    """Balance the stored map for these documents, and say where each row goes.
+) -> SlotMap:
+    """Edit the stored map until the shards of these documents are near equal in bytes.
 
     A version is added only if the map changes. ``slot_count`` applies to the first and should be
     far above any future ``shard_count``.
+    """
+    with Workspace(docs.sparkSession, "sharding") as work:
+        return _balance(work.store(_records(docs), "records"), store, shard_count, slot_count)
+
+
+def assign_shards(
+    docs: DataFrame, store: SlotMapStore, shard_count: int, slot_count: int = SLOT_COUNT
+) -> DataFrame:
+    """`balance` the stored map, and say where each row goes.
 
     Returns ``doc_id``, ``size`` (the text's bytes, none if it is null, and a separator), the
     ``text_crc32`` to verify it by, ``virtual_slot``, ``shard`` and ``position``, which counts the
     shard's rows from 0. Repeated rows get positions of their own, in the same shard.
     """
-    records = docs.select(
-        "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        _text_hash().alias("text_hash"),
-    )
     with Workspace(docs.sparkSession, "sharding") as work:
-        records = work.store(numbered(records), "records")
-        current = store.latest() or SlotMap(0, (_UNASSIGNED,) * slot_count)
-        slot_map = _balanced(current, records, shard_count)
-        if slot_map != current:
-            store.add(slot_map)
+        records = work.store(numbered(_records(docs)), "records")
+        slot_map = _balance(records, store, shard_count, slot_count)
         placed = records.withColumn("virtual_slot", _slot(slot_map)).drop("text_hash")
         placed = placed.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
         order = ["virtual_slot", "doc_id", "text_crc32"]
@@ -157,16 +157,27 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     files.write.partitionBy("shard").parquet(path)
 
 
-def _balanced(slot_map: SlotMap, records: DataFrame, shard_count: int) -> SlotMap:
-    if not 0 < shard_count <= len(slot_map.shards):
-        raise ValueError(f"There can be from 1 to {len(slot_map.shards)} shards.")
-    slot_bytes = _slot_bytes(records, replace(slot_map, crowded=frozenset()))
+def _records(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        _text_hash().alias("text_hash"),
+    )
+
+
+def _balance(records: DataFrame, store: SlotMapStore, shard_count: int, slot_count: int) -> SlotMap:
+    current = store.latest() or SlotMap(0, (_UNASSIGNED,) * slot_count)
+    if not 0 < shard_count <= len(current.shards):
+        raise ValueError(f"There can be from 1 to {len(current.shards)} shards.")
+    slot_bytes = _slot_bytes(records, replace(current, crowded=frozenset()))
     fair = sum(slot_bytes.values()) / shard_count
-    crowded = slot_map.crowded | {slot for slot, size in slot_bytes.items() if size > fair}
-    if crowded:
-        slot_map = replace(slot_map, crowded=crowded)
-        slot_bytes = _slot_bytes(records, slot_map)
-    return slot_map.rebalanced(slot_bytes, shard_count)
+    crowded = current.crowded | {slot for slot, size in slot_bytes.items() if size > fair}
+    edited = replace(current, crowded=crowded)
+    edited = edited.rebalanced(_slot_bytes(records, edited) if crowded else slot_bytes, shard_count)
+    if edited != current:
+        store.add(edited)
+    return edited
 
 
 def _slot_bytes(records: DataFrame, slot_map: SlotMap) -> dict[int, int]:

@@ -25,11 +25,8 @@ class TokenizerFile:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> TokenizerFile:
-        """Read a file of the folder, which is by default the one that ``TOKENIZER_DIR`` names."""
-        folder = folder or os.environ.get("TOKENIZER_DIR")
-        if folder is None:
-            raise ValueError(f"Give the folder that holds {name}, or set TOKENIZER_DIR.")
-        path = Path(folder, name)
+        """Read a file by its absolute path, or its name in the folder or in ``TOKENIZER_DIR``."""
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{name} is not a tokenizer file: {' or '.join(_LIBRARIES)}.")
         if path.stat().st_size > _MAX_FILE_BYTES:

@@ -7,8 +7,8 @@ from tests.llm.corpora import awkward_documents, write_corpus
 
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory) -> str:
-    marks = [(1, 1, 0), (4, 0, 1), (4, 1, 0), (10, None, None), (100, 1, 0), (None, 1, 1), (7, 7, 7)]
-    marks += [(doc_id, 1, 0) for doc_id in (5, 6, 8, 9, 13, 102, 103, 999)]
+    marks = [(1, 1, 0), (4, 0, 1), (4, 1, 0), (10, None, None), (100, 1, 0), (None, 1, 1)]
+    marks += [(7, 7, 7), *((doc_id, 1, 0) for doc_id in (5, 6, 8, 9, 13, 102, 103, 999))]
     labels = [dict(zip(("doc_id", "quality", "toxic"), mark)) for mark in marks]
     return write_corpus(tmp_path_factory.mktemp("awkward"), awkward_documents(), labels)
 

@@ -53,7 +53,7 @@ def awkward_documents() -> list[dict]:
     """Nulls in every column, empty and very long texts, repeated ids and repeated rows."""
     chance = random.Random(1)
     long, usual = prose(chance, 40_000), prose(chance, 60)
-    texts = [None, None, "", " \t\r\n", "one", "One", "a b\x1cc", "\x00", "🌿 手芸 İΣ", "1 2 3"]
+    texts = [None, None, "", " \t\r\n", "one", "One", "a\xa0b\x1cc", "\x00", "🌿 手芸 İΣ", "1 2 3"]
     texts += [long, long, f"{long} more", "x" * 70_000, usual, f"{usual} jo@mail.example"]
     return [
         *numbered(texts),

@@ -17,14 +17,15 @@ def least_ids(texts: list[str]) -> list[tuple[int, int]]:
 def test_groups_are_those_of_the_statement(spark, any_corpus):
     found = queries.exact_duplicates(spark, any_corpus).toArrow()
     expected = duck(any_corpus, queries.EXACT_DUPLICATES_SQL)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_texts_of_the_same_few_blocks_are_told_apart_by_order_and_length(spark):
-    chance = random.Random(2)
-    texts = ["".join(chance.choices(["ab", "é", "a"], k=chance.randint(0, 7))) for _ in range(2_000)]
+    chance, pieces = random.Random(2), ["ab", "é", "a"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 7))) for _ in range(2_000)]
     texts += ["abab" * 3] * 1_000 + ["a" * length for length in range(17)]
     found = find_exact_duplicates(documents(spark, numbered(texts)).repartition(5), block_bytes=2)
     assert_same_rows(found.select("doc_id", "keep_id"), least_ids(texts))
@@ -39,14 +40,14 @@ def test_no_digest_decides_what_is_equal(spark, monkeypatch):
 
 
 def test_only_runs_of_ascii_white_space_are_normalised(spark):
-    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", " a b", "a b", "A b", None, "", " "]
+    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", " a b", "a\xa0b", "A b", None, "", " "]
     found = find_exact_duplicates(documents(spark, numbered(texts))).orderBy("doc_id")
     assert [row["keep_id"] for row in dicts(found)] == [0, 0, 0, 3, 4, 5, 6, 6, 8]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    staying = [document(1, "a  b"), document(1, "other"), document(None, "no id"), document(5, None)]
+    staying = [document(1, "a  b"), document(1, "b a"), document(None, "no id"), document(5, None)]
     going = [document(1, "a  b"), document(2, "a b"), document(None, "a b"), document(6, "")]
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, going + staying)))
     expected = with_clashing_columns(documents(spark, staying))

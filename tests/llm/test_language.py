@@ -33,7 +33,8 @@ def plain_profile(text: str) -> np.ndarray:
 
 def test_profiles_bind_and_bundle_letter_vectors_in_any_batch(monkeypatch):
     chance = random.Random(18)
-    texts = ["", "7", "a", "Ab, ab!  ÉÉ", prose(chance, 400, HAN), *(prose(chance, 9) for _ in "abc")]
+    texts = ["", "7", "a", "Ab, ab!  ÉÉ", prose(chance, 400, HAN)]
+    texts += [prose(chance, 9) for _ in range(3)]
     expected = np.array(list(map(plain_profile, texts)))
     assert np.array_equal(np.vstack(list(hypervectors.profiles(texts))), expected)
     monkeypatch.setattr(hypervectors, "_MAX_SHARED_TRIGRAMS", 20)

@@ -60,7 +60,8 @@ def assert_meets_rotating_targets(plan: list[dict]) -> None:
         assert row["target"] == pytest.approx(targets[row["source"]])
         assert abs(taken[row["source"]] - row["target"]) <= 0.5
         assert 0 <= row["taken"] <= 3 * row["size"]
-    assert max(totals(plan, lambda row: row["taken"] % max(row["size"], 1) > 0).values(), default=0) <= 1
+    shortened = totals(plan, lambda row: row["taken"] % max(row["size"], 1) > 0)
+    assert max(shortened.values(), default=0) <= 1
 
 
 def test_sizes_and_targets(spark, any_corpus):

@@ -104,7 +104,7 @@ def test_the_threshold_is_met_exactly(spark):
 
     texts = [text("a", 0, 100), text("a", 15, 100), text("b", 0, 101), text("b", 16, 101), "É", "é"]
     found = find_near_duplicates(documents(spark, numbered(texts)), Resemblance(1, 85))
-    assert [row[0] for row in tuples(found.orderBy("doc_id")[["component_id"]])] == [0, 0, 2, 3, 4, 5]
+    assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 5]
 
 
 def test_the_estimate_is_corrected_for_chance_matches(spark):

@@ -77,7 +77,8 @@ def test_base_spans_stay_and_clean_documents_get_none(spark, any_corpus):
     for row in stored(any_corpus):
         spans = plain_spans(row["text"] or "")
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed(spans).encode()).hexdigest()))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest))
     found = queries.personal_data(spark, any_corpus)
     assert_same_rows(found.drop("spans"), expected)
     for row in dicts(found):

@@ -33,7 +33,8 @@ def clashing_corpus(spark, awkward_corpus, tmp_path_factory) -> str:
     docs = spark.read.parquet(f"{awkward_corpus}/documents.parquet")
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     marks = spark.read.parquet(f"{awkward_corpus}/labels.parquet")
-    marks.selectExpr("*", "'x' AS text", "'x' AS lang").write.parquet(str(folder / "labels.parquet"))
+    marks = marks.selectExpr("*", "'x' AS text", "'x' AS lang")
+    marks.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 

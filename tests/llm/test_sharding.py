@@ -50,7 +50,8 @@ def test_shards_are_even_and_equal_texts_stay_together(spark, sample_data):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_copies_that_outweigh_a_shard_are_spread(spark, store):
-    docs = documents(spark, numbered(texts(2_000) + ["the same few words, again and again"] * 1_000))
+    copies = ["the same few words, again and again"] * 1_000
+    docs = documents(spark, numbered(texts(2_000) + copies))
     assert imbalance(dicts(assign_shards(docs, store, 16)), 16) < 0.01
     assert len(store.latest().crowded) == 1
 

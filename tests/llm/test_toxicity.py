@@ -132,7 +132,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path
     scores = queries.toxicity_scores(spark, data).toArrow()
     held_out = {row["doc_id"]: row["predicted"] for row in scores.to_pylist() if row["held_out"]}
     truth = stored(data, "labels")
-    outcomes = [(row["toxic"], held_out[row["doc_id"]]) for row in truth if row["doc_id"] in held_out]
+    outcomes = [(row["toxic"], held_out.get(row["doc_id"])) for row in truth]
     caught = outcomes.count((1, 1))
     assert caught > 6 * outcomes.count((1, 0)) and caught > 9 * outcomes.count((0, 1))
 
