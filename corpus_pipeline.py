@@ -5,6 +5,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 given. Nulls, repeated rows and empty tables have the results that each operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
@@ -12,6 +14,7 @@ from eventpipe.llm.corpus import fold, read_documents, read_labels, spread
 from eventpipe.llm.queries import ENCODING_TOKENIZER, SOURCE_WEIGHTS
 from eventpipe.llm.tokenizer_files import TokenizerFile
 from eventpipe.scratch import Workspace, materialize
+from eventpipe.session import job_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn. Each writes Parquet to shared storage, which the next one reads."""
-    *earlier, (last_name, last_stage) = STAGES
+    *earlier, (name_before_last, before_last), (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
     with Workspace(spark, "pipeline") as work:
         for name, stage in earlier:
             docs = spread(work.store(stage(spark, docs, sf_dir), name))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        docs = spread(materialize(before_last(spark, docs, sf_dir), name_before_last))
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the encoded mix")
+    options = parser.parse_args()
+    run(job_session("corpus pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
