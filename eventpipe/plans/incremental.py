@@ -60,8 +60,9 @@ class DailyLoad:
             .agg(F.collect_set(F.when(is_due, day)), F.collect_set(F.when(~is_due, F.col("file"))))
             .first()
         )
-        loaded = self.read().filter(day.isin(days))
-        new = objects.filter(is_due).join(loaded, ["load_date", "object_key"], "left_anti")
+        new, loaded = objects.filter(is_due), self.read().filter(day.isin(days))
+        if not loaded.isEmpty():
+            new = new.join(loaded, ["load_date", "object_key"], "left_anti")
 
         keep = ["object_key", "load_date"]
         rows = clean(read_events(new, keep), keep)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventpipe import record
 from eventpipe.functions.text import on_one_line
 from eventpipe.functions.utc import utc_day
+from eventpipe.operators.cleaning import conform
 from eventpipe.sources.files import Location, Reader, file_stream, loadable
 from eventpipe.sources.tables import FolderTable
 
@@ -150,9 +151,8 @@ class PackedObjects(ObjectArchive):
 
 class _DayFolders(FolderTable):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = replace(self, schema={**self.schema, "stored_day": "date"})
-        rows = rows.withColumn("stored_day", utc_day("stored_at"))
-        return FolderTable._writer(dated, rows).partitionBy("stored_day")
+        dated = conform(rows, self.schema).withColumn("stored_day", utc_day("stored_at"))
+        return dated.write.partitionBy("stored_day")
 
 
 def event_key(number: Column) -> Column:

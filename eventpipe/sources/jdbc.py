@@ -14,6 +14,7 @@ from eventpipe.sources.tables import Batch, no_rows
 # The environment variable that holds each credential.
 CREDENTIAL_VARIABLES = {"user": "EVENTPIPE_JDBC_USER", "password": "EVENTPIPE_JDBC_PASSWORD"}
 
+_READERS = 8
 _LEDGER = {"stream_id": "string", "batch_number": "bigint"}
 
 
@@ -21,8 +22,9 @@ _LEDGER = {"stream_id": "string", "batch_number": "bigint"}
 class JdbcTable:
     """A table reached over JDBC, with credentials from the environment.
 
-    ``options`` are passed to Spark's JDBC source. Set ``numPartitions`` to limit the connections
-    that write, and ``partitionColumn`` with its bounds to read a large table in parallel.
+    ``options`` are passed to Spark's JDBC source. ``numPartitions`` limits the connections. Readers
+    share the rows by the remainders of the first integer column; if a column has an index, name it
+    as ``partitionColumn``, with its bounds, so that each reads only its own range.
     """
 
     spark: SparkSession
@@ -32,7 +34,9 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, self.name, properties=self._properties())
+        rows = self.spark.read.jdbc(
+            self.url, self.name, predicates=self._shares(), properties=self._properties()
+        )
         return conform(rows, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -64,6 +68,16 @@ class JdbcTable:
                 connection.createStatement().executeUpdate(move)
                 _bind(connection, f"INSERT INTO {ledger} VALUES (?, ?)", batch).executeUpdate()
 
+    def _shares(self) -> list[str] | None:
+        """One condition for each reader, of which every row meets exactly one."""
+        integers = [name for name, kind in self.schema.items() if kind in ("int", "bigint")]
+        if not integers or "partitionColumn" in self.options:
+            return None
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        readers = int(self.options.get("numPartitions", _READERS))
+        remainder = f"ABS(MOD(COALESCE({dialect.quoteIdentifier(integers[0])}, 0), {readers}))"
+        return [f"{remainder} = {reader}" for reader in range(readers)]
+
     def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         rows.write.jdbc(self.url, table, mode, self._properties() | options)
 

@@ -1,5 +1,6 @@
 """Replacing a table's rows with a function of them, in a way that no interruption loses any."""
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from eventpipe.operators.cleaning import conform
 from eventpipe.sources.files import Location, OwnFolder
-from eventpipe.sources.tables import FolderTable, Table
+from eventpipe.sources.tables import OVERWRITE_PREFIX, FolderTable, Table
 
 NEW = "new"
 
 _OLD = "old"
 _APPLIED = "_APPLIED"
+_ENTRY_NAME = re.compile(r"\d{10}-")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -27,12 +29,12 @@ class Journal:
     folder: Location
 
     def begin(self) -> OwnFolder:
-        numbers = (int(name.partition("-")[0]) for name in self.folder.names())
+        numbers = (int(name.partition("-")[0]) for name in self._names())
         return OwnFolder(self.folder, f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}")
 
     def pending(self) -> Location | None:
         """The last complete entry, unless it was applied. Each entry stands for all before it."""
-        for name in reversed(self.folder.names()):
+        for name in reversed(self._names()):
             if name.endswith(_APPLIED):
                 break
             if (self.folder / name / NEW).holds_finished_write():
@@ -43,6 +45,9 @@ class Journal:
         (self.folder / f"{entry.name}{_APPLIED}").write_text()
         entry.remove()
 
+    def _names(self) -> list[str]:
+        return list(filter(_ENTRY_NAME.match, self.folder.names()))
+
 
 def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], journal: str) -> None:
     """Replace the table's rows with ``change`` of them.
@@ -83,13 +88,16 @@ class _ByFiles:
         return present
 
     def recovered(self, present: DataFrame, entry: Location) -> DataFrame:
-        added = self.table.read_files(self._added_files(present, entry))
-        return _rows(entry / NEW, self.table).union(added)
+        """If another job has overwritten the table since, the entry is void."""
+        added = self._added_files(present, entry)
+        if any(file.rpartition("/")[2].startswith(OVERWRITE_PREFIX) for file in added):
+            return present
+        return _rows(entry / NEW, self.table).union(self.table.read_files(added))
 
     def apply(self, entry: Location) -> None:
         if self._added_files(self.table.read(), entry):
             raise ConcurrentWriteError(f"Stop what is appending to {self.table.path}, and retry.")
-        replace(self.table, file_prefix=entry.name).overwrite(_rows(entry / NEW, self.table))
+        replace(self.table, overwrite_prefix=entry.name).overwrite(_rows(entry / NEW, self.table))
 
     def _added_files(self, present: DataFrame, entry: Location) -> set[str]:
         unlisted = set(present.inputFiles()).difference((entry / _OLD).read_text().splitlines())
@@ -101,7 +109,7 @@ class _ByValues:
     """An entry also copies the old rows. Any row beyond the old and the new ones was added.
 
     A database does not say where a row came from, so an added copy of one of those goes unnoticed
-    if the overwrite had already removed that row.
+    if the overwrite had already removed that row, and another job's overwrite counts as additions.
     """
 
     table: Table

@@ -12,6 +12,9 @@ from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
 from eventpipe.sources.files import Location, Reader, file_stream, loadable
 
+# How the names of the files of an overwrite begin, which tells them from appended ones.
+OVERWRITE_PREFIX = "whole"
+
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 _BATCH_FOLDER = re.compile(r"(?P<stream>.+)-\d{10}")
 
@@ -53,7 +56,7 @@ class FolderTable:
     spark: SparkSession
     path: str
     schema: Schema
-    file_prefix: str = "part"
+    overwrite_prefix: str = OVERWRITE_PREFIX
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -75,7 +78,8 @@ class FolderTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         self._note_last_batches()
-        self._writer(rows).parquet(self.path, mode="overwrite")
+        writer = self._writer(rows).option("mapreduce.output.basename", self.overwrite_prefix)
+        writer.parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
@@ -99,8 +103,7 @@ class FolderTable:
         return Location(self.spark, f"{self.path.rstrip('/')}_batches")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = conform(rows, self.schema).write
-        return writer.option("mapreduce.output.basename", self.file_prefix)
+        return conform(rows, self.schema).write
 
     def _load(self, reader: Reader) -> DataFrame:
         return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)

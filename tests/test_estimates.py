@@ -192,7 +192,7 @@ def test_any_number_of_categories_can_be_predicted(spark):
 
 def test_themes_are_refined_until_they_settle(spark, sample_data, monkeypatch):
     fitted, fit = [], models.KMeans.fit
-    monkeypatch.setattr(models.KMeans, "fit", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    monkeypatch.setattr(models.KMeans, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
     models.find_themes(Dataset(spark, sample_data).served_pins())
     assert 1 < fitted[0].summary.numIter < fitted[0].getMaxIter()
 

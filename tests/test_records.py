@@ -79,7 +79,7 @@ def test_a_field_of_the_wrong_type_spoils_only_itself(spark):
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     values = ["1.50", "1e3", "12345678.50", "-1E+999", "-0", f"0.{'123' * 20}", "7"]
     values += ['[1.10,{"a":-0.0,"b":"2.50"}]', r'{"say \": 1.0,":2e0}']
-    texts = [f'{{"index": -0, "x": 1.0, "title":\n{value} , "downloaded": 1.0}}' for value in values]
+    texts = [f'{{"index": -0, "x": 1.0, "title":\n{text} , "downloaded": 1.0}}' for text in values]
     decoded = decode_json(bodies(spark, texts), F.col("body"), record.WIRE)
     assert tuples(decoded["index", "title", "downloaded"]) == [(0, text, None) for text in values]
 

@@ -14,7 +14,7 @@ from eventpipe.sources.keyed import MERGE_FACTOR, KeyedTable
 from eventpipe.sources.tables import Batch, FolderTable
 from eventpipe.streaming.runner import StreamRun
 from eventpipe.streaming.speed import fill_speed_table
-from tests.support import add_file, assert_matches_statement, frame, tuples
+from tests.support import add_file, assert_matches_statement, assert_same_rows, frame, tuples
 
 SCHEMA = {"name": "string", "amount": "bigint"}
 
@@ -89,6 +89,25 @@ def test_rows_added_after_an_interrupted_rewrite_are_kept(
     assert contents(table) == expected
 
 
+def test_an_interrupted_rewrite_does_not_undo_a_later_overwrite(spark, tmp_path, monkeypatch):
+    table, journal = FolderTable(spark, str(tmp_path / "table"), SCHEMA), str(tmp_path / "journal")
+    table.overwrite(rows_of(spark, ("old", 1)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FolderTable, "overwrite", lambda *_: 1 / 0)
+        rewrite(table, lambda rows: rows, journal)
+    table.overwrite(rows_of(spark, ("refreshed", 2)))
+    rewrite(table, lambda rows: rows, journal)
+    assert contents(table) == [("refreshed", 2)]
+
+
+def test_a_relational_table_is_read_by_several_tasks(spark, database):
+    table = JdbcTable(spark, database, "amounts", SCHEMA, {"numPartitions": "4"})
+    rows = [("a", amount) for amount in [None, -(2**63), 2**40, *range(-20, 20)]]
+    table.append(rows_of(spark, *rows))
+    assert_same_rows(table.read(), rows)
+    assert table.read().selectExpr("spark_partition_id()").distinct().count() == 4
+
+
 def test_a_rewrite_gives_way_to_an_append_that_overtakes_it(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path / "a table"), SCHEMA)
     table.append(rows_of(spark, ("a", 1)))
