@@ -1,29 +1,26 @@
 """Getting this library to the executors, for the steps that run its Python code there."""
 
 import io
-import weakref
 import zipfile
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from eventpipe.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parent
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, unless it already came to them as an archive."""
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
+    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    shared = scratch_folder(spark, "code") / f"{_PACKAGE.name}-modules.zip"
+    shared = scratch_folder(spark, "code") / _ARCHIVE
     shared.write_bytes(packed.getvalue())
     context.addPyFile(shared.uri())
-    _supplied.add(context)
