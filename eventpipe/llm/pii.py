@@ -28,7 +28,7 @@ from eventpipe.shipping import ship_library
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = re.compile(r"\w+")
-_SURVEY = """struct<
+_MENTIONS = """struct<
     spans: array<struct<kind: string, start: int, end: int>>,
     entities: array<bigint>,
     nearby: array<struct<
@@ -59,10 +59,10 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Equal texts get equal spans. An entity that is in every document has nothing to disclose.
     """
     spark = docs.sparkSession
-    survey = text_function(spark, partial(_survey, window=policy.window), _SURVEY)
+    found = text_function(spark, partial(_mentions, window=policy.window), _MENTIONS)
     worth_reading = F.when(F.col("text").rlike(TELLTALE), F.col("text")).otherwise("")
-    rows = docs.select("doc_id", content().alias("content"), survey(worth_reading).alias("survey"))
-    rows = materialize(rows.select("doc_id", "content", "survey.*"), "identifiers")
+    rows = docs.select("doc_id", content().alias("content"), found(worth_reading).alias("found"))
+    rows = materialize(rows.select("doc_id", "content", "found.*"), "identifiers")
     with Workspace(spark, "disclosure") as work:
         added = materialize(_revealing_spans(docs, rows, policy, work), "terms")
     spans = F.concat("spans", F.coalesce("added", F.array())).alias("spans")
@@ -145,7 +145,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["term", "documents"])
 
 
-def _survey(text: str, window: int) -> tuple[list[Span], list[int], list[tuple]]:
+def _mentions(text: str, window: int) -> tuple[list[Span], list[int], list[tuple]]:
     """The identifiers, and the terms near any, each with its places outside the identifiers."""
     spans = find_identifiers(text)
     words = list(_TERM.finditer(text)) if spans else []

@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from eventpipe.llm import near_dedup, queries
 from eventpipe.llm.minhash import Resemblance, estimate
 from eventpipe.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from eventpipe.operators.components import components
 from tests.llm.corpora import (
     document,
     documents,
@@ -54,8 +56,9 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark, any_corpus):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_no_link_is_lost_in_a_crowd_or_a_chain(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "task_edges"), [(3, 85, 10**6), (5, 80, 40)])
+def test_no_link_is_lost_in_a_crowd_or_a_chain(spark, monkeypatch, width, percent, task_edges):
+    monkeypatch.setattr(near_dedup, "components", partial(components, edges_per_task=task_edges))
     chance, texts = random.Random(14), crowd(250, seed=15)
     texts += [edited(chance, text, 1) for text in texts[:100]] + texts[:1] * 150
     chain = prose(chance, 500).split()
