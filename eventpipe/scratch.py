@@ -9,8 +9,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpipe.session import default_settings
 from eventpipe.sources.files import Location, OwnFolder
 
+# Nothing needs the shuffles behind a stored table, but they would stay until garbage is collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make a folder that every executor can reach. It is removed when the application ends."""
@@ -61,7 +65,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored(rows: DataFrame, folder: Location, split_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(folder.path, partitionBy=list(split_by) or None)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder.path, partitionBy=list(split_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
