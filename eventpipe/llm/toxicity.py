@@ -123,7 +123,7 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` 1 or 0). Frequencies come from all documents.
 
     An id that is labelled both ways counts as toxic, and a null label or id as no label. Without
-    any toxic example, every score is 0.
+    any toxic example every score is 0, and without any cue it is the share of toxic examples.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         examples = work.store(_examples(docs, labels, limits.max_examples, work), "examples")
@@ -144,8 +144,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, ``cues``, and nearest examples as ``evidence``.
 
-    A text without cues, such as a null or empty one, has no neighbours and the lowest score. Among
-    equally near examples their texts decide, not their ids. Equal texts get equal scores.
+    A text without cues, such as a null or empty one, has no neighbours and so no vote against it.
+    Among equally near examples their texts decide, not their ids. Equal texts get equal scores.
     """
     judged = docs.select("doc_id", _judgement(docs.sparkSession, model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")
@@ -203,7 +203,9 @@ def _select_cues(examples: DataFrame, most: int) -> list[str]:
     in_toxic, in_others = F.col("in_toxic"), F.col("in_others")
     apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_others, harmless)
     g = 2 * (apart - log_likelihood(in_toxic + in_others, toxic + harmless))
-    cues = counts.filter((in_toxic / toxic >= _MIN_LIFT * in_others / harmless) & (g >= _MIN_G))
+    # With a handful of examples no term is significant. Half of a perfect cue's G must then do.
+    enough = F.least(F.lit(_MIN_G), -log_likelihood(F.lit(toxic), toxic + harmless))
+    cues = counts.filter((in_toxic / toxic >= _MIN_LIFT * in_others / harmless) & (g >= enough))
     return [row.term for row in cues.orderBy(g.desc(), "term").take(most)]
 
 

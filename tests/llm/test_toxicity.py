@@ -101,6 +101,15 @@ def test_dropping_keeps_harmless_and_empty_rows_whole(spark, model):
     assert_same_rows(kept.select("doc_id", "text"), [tuple(row.values())[:2] for row in harmless])
 
 
+def test_a_handful_of_labels_is_enough_for_a_plain_case(spark):
+    chance = random.Random(5)
+    docs = documents(spark, numbered(prose(chance, 9) + " zorx" * (no % 2) for no in range(12)))
+    known = labels(spark, [{"doc_id": no, "toxic": no % 2} for no in range(8)])
+    kept = drop_toxic(docs, fit_toxicity(docs, known))
+    assert [row["doc_id"] for row in dicts(kept)] == [0, 2, 4, 6, 8, 10]
+    assert drop_toxic(docs, fit_toxicity(docs, known.filter("toxic = 0"))).count() == 12
+
+
 def test_the_limits_bound_the_model(spark):
     docs, known = documents(spark, planted()), labels(spark, marks(range(600)))
     small = fit_toxicity(docs, known, limits=Limits(max_examples=300, max_cues=2))
