@@ -49,6 +49,11 @@ def content() -> Column:
     return F.substring(digest(whole_text()), 1, _CONTENT_BYTES)
 
 
+def id_key() -> Column:
+    """The id as a join key. Null shares a value with the least id, as any rows may share an id."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+
+
 def fold(count: int) -> Column:
     """Which of ``count`` folds the id belongs to. A null id counts as empty text: fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % count

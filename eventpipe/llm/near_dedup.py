@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventpipe.llm.corpus import content, kept_documents, whole_text
+from eventpipe.llm.corpus import content, id_key, kept_documents, whole_text
 from eventpipe.llm.minhash import SKETCH, Resemblance, shingle_hashes, shingles
 from eventpipe.llm.workers import column_function, text_function
 from eventpipe.operators.components import components
@@ -79,8 +79,7 @@ class _Linker:
     @classmethod
     def of(cls, texts: DataFrame, sketched: DataFrame, resemblance: Resemblance, work: Workspace):
         """Keep the nodes that have company. Their ``centrality`` is how much they have of it."""
-        distinct = sketched.filter("n_shingles > 0").drop("doc_id").dropDuplicates(["node"])
-        distinct = work.store(distinct, "distinct")
+        distinct = work.store(sketched.filter("n_shingles > 0").dropDuplicates(["node"]), "once")
         members = distinct.select("node", F.explode("buckets").alias("bucket"))
         shared = work.store(members.groupBy("bucket").count().filter("count > 1"), "buckets")
         company = (
@@ -89,7 +88,11 @@ class _Linker:
             .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
         )
         nodes = work.store(company.join(distinct.drop("buckets"), "node"), "nodes")
-        wanted = texts.drop("doc_id").dropDuplicates(["node"]).join(nodes, "node", "left_semi")
+        # Ids are far smaller than digests, so that many more can be broadcast to the texts.
+        ids = work.store(nodes.select(id_key().alias("id")).distinct(), "ids")
+        keyed, keys = (rows.withColumn("id", id_key()) for rows in (texts, sketched))
+        wanted = lookup(keyed, ids, ["id"], "left_semi", keys_like=keys)
+        wanted = wanted.select("node", "text").dropDuplicates(["node"])
         return cls(nodes, work.store(wanted, "texts"), resemblance, work)
 
     def labels(self, tile_side: int) -> DataFrame:
