@@ -124,16 +124,19 @@ def _name(symbols: DataFrame, some_are_hot: bool, work: Workspace) -> DataFrame:
     scattered = F.pmod(F.xxhash64("doc", "position", F.spark_partition_id()), F.lit(runs))
     # Spark would drop a constant run from the window alone, and so shuffle a second time.
     key = ["symbol", "run"] if some_are_hot else ["symbol"]
-    named = work.store(
+    named = (
         symbols.withColumn("run", F.when(F.col("hot"), scattered).otherwise(0))
         .repartition(*key)
-        .sortWithinPartitions(*key)
+        .sortWithinPartitions(*key, "doc", "position")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("name", F.min("place").over(Window.partitionBy(*key)))
         .withColumn("symbol", F.expr("if(hot AND place = name, symbol, NULL)"))
-        .drop("run"),
-        "names",
+        .drop("run")
     )
+    if dict(symbols.dtypes)["symbol"] == "binary":
+        # Tasks that are sized for text would each write a tiny file of names.
+        named = named.hint("rebalance", "doc")
+    named = work.store(named, "names")
     if not some_are_hot:
         return named.drop("symbol")
     common = F.min("name").over(Window.partitionBy("symbol")).alias("common")

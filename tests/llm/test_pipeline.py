@@ -63,7 +63,8 @@ def test_steps_stay_in_the_jvm_and_move_little_text(
     unwanted = ("Python", "Arrow", "Pandas", "RDD", "Broadcast", "Cartesian")
     assert [word for word in unwanted if any(word in plan for plan in plans)] == []
     (reading_text,) = (plan for plan in plans if "documents.parquet" in plan)
-    assert reading_text.count(") Exchange") == shuffles_of_text
+    # Steps are listed in their order, and the text ends at the window that names its blocks.
+    assert reading_text.partition(") Window")[0].count(") Exchange") == shuffles_of_text
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
