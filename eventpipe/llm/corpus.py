@@ -68,18 +68,21 @@ def with_whole_row(docs: DataFrame, **columns: Column) -> DataFrame:
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept`` by the verdicts, one for each row by ``doc_id, content``.
 
-    Of rows that are equal in both, one stays: the least as JSON. Only the verdicts that remove
-    something are joined, so the texts are not shuffled if those are few.
+    Of rows that are equal in both, one stays: the least as JSON. Only the ids that lose a row are
+    joined to the documents, so the texts are not shuffled while those can be broadcast. The kept
+    rows of shared ids, if there are any, are then fetched by their contents.
     """
-    keys = verdicts.select(F.struct("doc_id", "content").alias("key"), "kept")
-    tallies = keys.groupBy("key").agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
-    removals = materialize(tallies.filter("copies > 1 OR NOT kept").drop("copies"), "removals")
-
-    rows = with_whole_row(docs, key=F.struct("doc_id", content().alias("content")))
-    kept = lookup(rows, removals, ["key"], "left_anti", keys_like=keys)
-    repeated = removals.filter("kept")
-    if not repeated.isEmpty():
-        copies = lookup(rows, repeated, ["key"], "left_semi", keys_like=keys)
+    verdicts = verdicts.select(id_key().alias("id"), "doc_id", "content", "kept")
+    tallies = verdicts.groupBy("id").agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
+    losing = materialize(tallies.filter("copies > 1 OR NOT kept").drop("copies"), "removals")
+    rows = with_whole_row(docs, id=id_key(), key=F.struct("doc_id", content().alias("content")))
+    kept = lookup(rows, losing, ["id"], "left_anti", keys_like=verdicts).select("row")
+
+    shared = losing.filter("kept")
+    if not shared.isEmpty():
+        keys = verdicts.withColumn("key", F.struct("doc_id", "content"))
+        staying = lookup(keys.filter("kept"), shared, ["id"], "left_semi").select("key").distinct()
+        copies = lookup(rows, materialize(staying, "shared"), ["key"], "left_semi", keys_like=keys)
         least = F.min_by("row", F.to_json("row")).alias("row")
-        kept = kept.unionByName(copies.groupBy("key").agg(least))
+        kept = kept.union(copies.groupBy("key").agg(least).select("row"))
     return kept.select("row.*")
