@@ -4,30 +4,34 @@ The groups need enough links to connect them, not all links, so a bucket's membe
 
 1. Each is compared with the bucket's most central member, which connects most of a group of
    edited copies in linear time.
-2. The members of buckets that still hold several groups are settled without loss, by prefix
-   filtering (Xiao et al., WWW 2008). They meet only under their rarest shingles, only across
-   groups, and in tiles that spread a crowd over many tasks.
+2. The members of buckets that still hold several groups are settled without loss, by a
+   `PrefixIndex`. If that would still bring too many together, they first try a few partners each,
+   and then ever more. Whatever they link on the way need not be compared again.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import content, id_key, kept_documents, whole_text
-from eventpipe.llm.minhash import SKETCH, Resemblance, shingle_hashes, shingles
-from eventpipe.llm.workers import column_function, text_function
+from eventpipe.llm.minhash import SKETCH, Resemblance, shingles
+from eventpipe.llm.prefix_filter import PrefixIndex, as_other, labelled
+from eventpipe.llm.workers import column_function
 from eventpipe.operators.components import components
 from eventpipe.operators.skew import lookup
 from eventpipe.scratch import Workspace, materialize
 
-TILE_SIDE = 512
+PAGE_SIZE = 512
+
+# Each try may screen this many times the pairs of the one before, or at first the index's rows.
+_GROWTH = 4
 
 
 def find_near_duplicates(
-    docs: DataFrame, resemblance: Resemblance = Resemblance(), tile_side: int = TILE_SIDE
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Group the documents that resemble each other, directly or through others.
 
@@ -46,7 +50,7 @@ def find_near_duplicates(
     with Workspace(spark, "near-dedup") as work:
         sketched = texts.withColumn("sketch", sketch("text")).select("doc_id", "node", "sketch.*")
         sketched = work.store(sketched, "sketches")
-        labels = _Linker.of(texts, sketched, resemblance, work).labels(tile_side)
+        labels = _Linker.of(texts, sketched, resemblance, work).labels(page_size)
         rows = lookup(sketched.select("doc_id", "node", "n_shingles"), labels, ["node"], "left")
         rows = materialize(rows.withColumn("label", F.coalesce("label", "node")), "groups")
 
@@ -95,21 +99,29 @@ class _Linker:
         wanted = wanted.select("node", "text").dropDuplicates(["node"])
         return cls(nodes, work.store(wanted, "texts"), resemblance, work)
 
-    def labels(self, tile_side: int) -> DataFrame:
+    def labels(self, page_size: int) -> DataFrame:
         """A ``label`` for each linked node, which it shares with its whole group."""
         followers = self._followers()
         bits = self.nodes.select("node", "bits")
         proposed = _attach(self.work.store(followers.drop("bucket").distinct(), "pairs"), bits)
         links = self._confirm(proposed.filter(self.resemblance.is_plausible("bits", "other_bits")))
-        labels = self.work.store(components(links, self.work), "labels")
+        labels = self._components(links)
 
         unsettled = self._unsettled(followers, labels)
         if unsettled.isEmpty():
             return labels
-        bridges = self._confirm(self._across_groups(self._by_rare_shingles(unsettled), tile_side))
-        if bridges.isEmpty():
-            return labels
-        return self.work.store(components(links.union(bridges), self.work), "labels")
+        index = PrefixIndex.of(unsettled, self.texts, self.resemblance, self.work)
+        affordable, share = index.prefixes.count() + 1, 0
+        while share < 1:
+            asks, affordable = index.asks(labels), affordable * _GROWTH
+            share = min(affordable / (asks.agg(F.sum("offers")).first()[0] or 1), 1)
+            links = self._confirm(index.candidates(asks, labels, share, page_size))
+            if not links.isEmpty():
+                labels = self._components(links.union(labels))
+        return labels
+
+    def _components(self, links: DataFrame) -> DataFrame:
+        return self.work.store(components(links, self.work), "labels")
 
     def _followers(self) -> DataFrame:
         """Each ``node`` of a ``bucket`` but the most central, which is the ``other``."""
@@ -132,86 +144,18 @@ class _Linker:
         return self.work.store(links.select("node", "other"), "links")
 
     def _unsettled(self, followers: DataFrame, labels: DataFrame) -> DataFrame:
-        """The followers, with their ``label``, of the buckets in which these differ."""
-        members = followers.join(labels, "node", "left").select(
-            "bucket", "node", F.coalesce("label", "node").alias("label")
-        )
-        mixed = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
-        mixed = self.work.store(mixed.filter("mixed"), "mixed")
-        unsettled = lookup(members, mixed, ["bucket"], "left_semi", keys_like=followers)
-        unsettled = unsettled.drop("bucket").distinct().join(self.nodes, "node")
-        return self.work.store(unsettled.select("node", "label", "bits", "n_shingles"), "unsettled")
-
-    def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
-        """Put the nodes into a new ``bucket`` for each of their rarest shingles.
-
-        With shingles ordered from rare to common, two texts share at most the ``rest`` of either
-        from their first common one on. Edits come first in that order and the original's shingles
-        last, where a copy that has lost too many of those is ruled out against all others at once.
-        """
-        width = self.resemblance.shingle_words
-        hashes = text_function(
-            nodes.sparkSession,
-            lambda text: shingle_hashes(text, width).view("int64"),
-            "array<bigint>",
-        )
-        texts = self.texts.join(nodes, "node", "left_semi")
-        sets = self.work.store(texts.select("node", hashes("text").alias("shingles")), "shingles")
-        uses = sets.select("node", F.explode("shingles").alias("bucket"))
-        shared = self.work.store(uses.groupBy("bucket").count().filter("count > 1"), "shared")
-        common_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        rest = F.col("rest")
-        prefixes = (
-            lookup(uses, shared, ["bucket"])
-            .select("bucket", "node", F.row_number().over(common_first).cast("long").alias("rest"))
-            .join(nodes, "node")
-            .filter(self.resemblance.is_reached(rest, F.col("n_shingles"), rest))
-        )
-        return self.work.store(prefixes, "prefixes")
-
-    def _across_groups(self, members: DataFrame, tile_side: int) -> DataFrame:
-        """Plausible pairs from different groups of a bucket. Its largest group never asks."""
-        groups = members.groupBy("bucket", "label").agg(
-            F.count("*").alias("size"), F.min("n_shingles").alias("shortest")
-        )
-        buckets = groups.groupBy("bucket").agg(
-            F.expr("max(struct(size, label)).label AS main"),
-            F.expr("min(shortest) AS shortest"),
-            F.expr(f"int(ceil((sum(size) - max(size)) / {tile_side})) AS tile_rows"),
-            F.expr(f"int(ceil(sum(size) / {tile_side})) AS tile_columns"),
-        )
-        buckets = self.work.store(buckets.filter("tile_rows > 0"), "tiles")
-        members = lookup(members, buckets, ["bucket"])
-
-        reached, size, rest = self.resemblance.is_reached, F.col("n_shingles"), F.col("rest")
-        asking = members.filter("label <> main").filter(reached(rest, size, F.col("shortest")))
-        asked = _tiled(members, "tile_column", "tile_row").withColumnsRenamed(
-            _as_other(["node", "label", "bits", "n_shingles", "rest"])
-        )
-        return (
-            _tiled(asking, "tile_row", "tile_column")
-            .join(asked, ["bucket", "main", "tile_row", "tile_column"])
-            .filter("other_label = main OR other_label < label")
-            .filter(reached(F.least(rest, "other_rest"), size, F.col("other_n_shingles")))
-            .filter(self.resemblance.is_plausible("bits", "other_bits"))
-        )
-
-
-def _tiled(members: DataFrame, own: str, across: str) -> DataFrame:
-    """Put each member into one row or column of its bucket's tiles, and repeat it along that."""
-    return members.withColumn(own, F.expr(f"pmod(hash(node), {own}s)")).withColumn(
-        across, F.expr(f"explode(sequence(0, {across}s - 1))")
-    )
+        """The nodes that follow in a bucket whose followers are not all of one group."""
+        is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
+        buckets = labelled(followers, labels).groupBy("bucket").agg(is_mixed)
+        mixed = self.work.store(buckets.filter("is_mixed"), "mixed")
+        members = lookup(followers, mixed, ["bucket"], "left_semi")
+        unsettled = self.nodes.join(members, "node", "left_semi")
+        return self.work.store(unsettled.select("node", "bits", "n_shingles"), "unsettled")
 
 
 def _attach(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
     """Add the table's columns for the ``node``, and again, as ``other_...``, for the ``other``."""
-    by_other = by_node.withColumnsRenamed(_as_other(by_node.columns))
-    return lookup(lookup(pairs, by_node, ["node"]), by_other, ["other"], keys_like=pairs)
-
-
-def _as_other(columns: list[str]) -> dict[str, str]:
-    return {name: "other" if name == "node" else f"other_{name}" for name in columns}
+    return lookup(lookup(pairs, by_node, ["node"]), as_other(by_node), ["other"], keys_like=pairs)
 
 
 def _compare(resemblance: Resemblance, texts: pa.Array, others: pa.Array) -> list[bool]:

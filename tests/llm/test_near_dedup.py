@@ -50,6 +50,19 @@ def crowd(size: int, seed: int) -> list[str]:
     return [edited(chance, original, chance.randint(0, 9)) for _ in range(size)]
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step has compared by their full sets."""
+    counts, confirm = [], near_dedup._Linker._confirm
+
+    def counting(linker, pairs):
+        counts.append(pairs.select("node", "other").distinct().count())
+        return confirm(linker, pairs)
+
+    monkeypatch.setattr(near_dedup._Linker, "_confirm", counting)
+    return counts
+
+
 def test_groups_are_those_of_a_comparison_of_all_pairs(spark, any_corpus):
     expected = [(*row, row[0] == row[2]) for row in by_all_pairs(stored(any_corpus), 3, 85)]
     assert_same_rows(queries.near_duplicates(spark, any_corpus), expected)
@@ -65,7 +78,7 @@ def test_no_link_is_lost_in_a_crowd_or_a_chain(spark, monkeypatch, width, percen
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 400, 6)]
     chance.shuffle(texts)
     rows = numbered(texts)
-    found = find_near_duplicates(documents(spark, rows), Resemblance(width, percent), tile_side=16)
+    found = find_near_duplicates(documents(spark, rows), Resemblance(width, percent), page_size=16)
     expected = by_all_pairs(rows, width, percent)
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
@@ -80,17 +93,11 @@ def test_links_that_bypass_the_centres_are_found(spark, monkeypatch):
 
     monkeypatch.setattr(near_dedup._Linker, "_followers", in_one_bucket)
     rows = numbered(text for seed in range(6) for text in crowd(30, seed))
-    found = find_near_duplicates(documents(spark, rows), Resemblance(3, 85), tile_side=4)
+    found = find_near_duplicates(documents(spark, rows), Resemblance(3, 85), page_size=4)
     assert_same_rows(found["doc_id", "n_shingles", "component_id"], by_all_pairs(rows, 3, 85))
 
 
-def test_a_crowd_of_edited_copies_is_not_paired(spark, monkeypatch):
-    compared, confirm = [], near_dedup._Linker._confirm
-    monkeypatch.setattr(
-        near_dedup._Linker,
-        "_confirm",
-        lambda linker, pairs: compared.append(pairs.count()) or confirm(linker, pairs),
-    )
+def test_a_crowd_of_edited_copies_is_not_paired(spark, compared):
     chance = random.Random(16)
     original = prose(chance, 150).split()
     texts = [
@@ -101,6 +108,20 @@ def test_a_crowd_of_edited_copies_is_not_paired(spark, monkeypatch):
     assert sum(compared) < 8 * len(texts)
 
 
+def test_a_crowd_without_its_original_is_linked_by_a_few_tries(spark, compared):
+    # Two of these resemble each other only if they happen to be edited in the same place.
+    chance = random.Random(20)
+    original = prose(chance, 200).split()
+    places = (chance.sample(range(10, 190, 6), 3) for _ in range(2_000))
+    texts = [
+        " ".join(f"own{no}" if at in edits else word for at, word in enumerate(original))
+        for no, edits in enumerate(places)
+    ]
+    found = find_near_duplicates(documents(spark, numbered(texts)), Resemblance(3, 85))
+    assert tuples(found.select("component_id").distinct()) == [(0,)]
+    assert sum(compared) < 50 * len(texts)
+
+
 def test_the_threshold_is_met_exactly(spark):
     def text(name, first, last):
         return " ".join(f"{name}{no}" for no in range(first, last))
