@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import whole_text
 from eventpipe.llm.hypervectors import DIMENSIONS, bundle, profiles, trigrams
-from eventpipe.llm.workers import column_function, slices
-from eventpipe.shipping import ship_library
+from eventpipe.llm.workers import column_function, prepare_workers, slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -48,7 +47,7 @@ def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Langua
 
     The model is broadcast, so more than ``max_languages`` are refused with a ValueError.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = (
         docs.select("lang", "text")
         .dropna()

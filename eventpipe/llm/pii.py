@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import content, whole_text, with_whole_row
 from eventpipe.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
-from eventpipe.llm.workers import slices, text_function
+from eventpipe.llm.workers import prepare_workers, slices, text_function
 from eventpipe.operators.skew import lookup
 from eventpipe.scratch import Workspace, materialize
-from eventpipe.shipping import ship_library
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -76,7 +75,7 @@ def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
     ``[number]`` or ``[word]``, by its shape. A removed one leaves nothing. Spans that overlap are
     replaced together, by the mark of the first.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:

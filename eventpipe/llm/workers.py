@@ -14,6 +14,18 @@ from eventpipe.shipping import ship_library
 
 # The working arrays and objects of a slice take some fifty times the size of its text.
 _SLICE_LENGTH = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and unless the session has chosen a size, send text in batches of 4 MB.
+
+    A batch is held several times over outside the executor's heap, and its buffers are kept for
+    reuse. The setting is read when a plan runs, so it has to stay in the session.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * _SLICE_LENGTH)
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
@@ -29,7 +41,7 @@ def column_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A Spark function that applies ``compute``, which gives one result for each value."""
-    ship_library(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
