@@ -43,7 +43,8 @@ class DailyLoad:
 
         A source file is read until all its events have been due, so an event that reaches the
         archive late is loaded by the next run, under its own date. Events whose keys are already
-        there, after a failed run or because their day was packed anew, are passed over.
+        there, after a failed run or because their day was packed anew, are passed over. Source
+        files must not be changed in place.
         """
         if due_time(run_date) > (now or datetime.now(UTC)):
             raise ValueError(f"The load of {run_date} is not due yet and would miss events.")

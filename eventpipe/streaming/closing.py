@@ -61,29 +61,30 @@ def publish_closed_hours(
     def advance(rows: DataFrame, batch: Batch) -> None:
         tallies = rows.groupBy(*key).agg(F.expr("count(*) AS pin_count"), _latest("clock"))
         with cached(tallies.unionByName(progress.read(batch), allowMissingColumns=True)) as known:
-            partitions = known.filter("msg_partition IS NOT NULL").groupBy("msg_partition")
-            partitions = partitions.agg(
-                _total(),
-                _latest("clock"),
-                _latest("open_from"),
-                F.expr("count(hour) > 0 AS is_delivering"),
-            )
+            partitions = _by_partition(known)
+            counts = known.filter("hour IS NOT NULL").groupBy("hour", "category").agg(_total())
             was_open, is_open = _open_from(partitions, backlog, wait, idle_after)
+            clocks, hour = partitions.withColumn("open_from", F.lit(is_open)), F.col("hour")
+            still_open = counts.filter(hour >= is_open)
+            progress.replace(still_open.unionByName(clocks, allowMissingColumns=True), batch)
 
-            counts = known.filter("hour IS NOT NULL").groupBy("hour", "category").agg(_total())
-            hour = F.col("hour")
+            # A replay may see another backlog, so what counts is the decision that was stored.
+            is_open = progress.read().agg(_first_open()).first()[0]
             dated = counts.withColumn("window_start", F.timestamp_micros(hour * micros(_HOUR)))
             table.append_once(dated.filter(hour.between(was_open, is_open - 1)), batch)
             if late:
                 late.append_once(dated.filter(hour < was_open), batch)
-            clocks = partitions.withColumn("open_from", F.lit(is_open))
-            still_open = counts.filter(hour >= is_open)
-            progress.replace(still_open.unionByName(clocks, allowMissingColumns=True), batch)
 
     with cached(topic.backlog()) as backlog:
         run.for_each_batch(pins, advance)
 
 
+def _by_partition(known: DataFrame) -> DataFrame:
+    is_delivering = (F.count("hour") > 0).alias("is_delivering")
+    partitions = known.filter("msg_partition IS NOT NULL").groupBy("msg_partition")
+    return partitions.agg(_total(), _latest("clock"), _latest("open_from"), is_delivering)
+
+
 def _open_from(
     partitions: DataFrame, backlog: DataFrame, wait: timedelta, idle_after: timedelta
 ) -> tuple[int, int]:
@@ -91,15 +92,18 @@ def _open_from(
     is_behind = F.expr("is_delivering OR retained > ifnull(pin_count, 0)")
     is_recent = F.col("clock") >= partitions.agg(F.max("clock")).scalar() - micros(idle_after)
     reached = F.coalesce(slot(F.col("clock") - micros(wait), _HOUR), F.lit(_NONE_CLOSED))
-    before = F.coalesce(F.max("open_from"), F.lit(_NONE_CLOSED))
     return (
         partitions.join(backlog, "msg_partition", "full")
         .withColumn("holds_open", F.when(is_behind | is_recent, reached))
-        .agg(before, F.greatest(before, F.min("holds_open")))
+        .agg(_first_open(), F.greatest(_first_open(), F.min("holds_open")))
         .first()
     )
 
 
+def _first_open() -> Column:
+    return F.coalesce(F.max("open_from"), F.lit(_NONE_CLOSED))
+
+
 def _total() -> Column:
     return F.sum("pin_count").alias("pin_count")
 

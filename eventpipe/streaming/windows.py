@@ -4,7 +4,6 @@ They have no watermark: a late message corrects its window however late it is. T
 with the number of windows and not with the number of messages.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe import record
