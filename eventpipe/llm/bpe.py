@@ -21,7 +21,8 @@ from eventpipe.llm.merges import MergeTable
 from eventpipe.llm.tokenizer_files import TokenizerFile
 from eventpipe.llm.workers import column_function
 
-_REMEMBERED_WORDS = 600_000
+# About 25 MB. Four times as many would save a quarter of the time.
+_REMEMBERED_WORDS = 150_000
 
 # Byte-level vocabularies spell a visible byte as itself and the others, in order, from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
