@@ -5,35 +5,25 @@ batch are encoded together, by the guesses and checks of `MergeTable`. Nothing i
 """
 
 import json
-import re
-from functools import cached_property
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import whole_text
 from eventpipe.llm.merges import MergeTable
 from eventpipe.llm.tokenizer_files import TokenizerFile
+from eventpipe.llm.word_splitting import (
+    BYTE_SPELLINGS,
+    WordSplitter,
+    pre_tokenizer_steps,
+    spelt_bytes,
+)
 from eventpipe.llm.workers import column_function
 
-# About 25 MB. Four times as many would save a quarter of the time.
-_REMEMBERED_WORDS = 150_000
-
-# Byte-level vocabularies spell a visible byte as itself and the others, in order, from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-_BYTE_OF_STAND_IN = dict(enumerate(_HIDDEN_BYTES, 0x100))
-_STAND_IN_OF_BYTE = {byte: stand_in for stand_in, byte in _BYTE_OF_STAND_IN.items()}
-
-# Latin letters and common punctuation, on which all versions of Unicode agree.
-_PLAIN_CODES = [0x09, 0x0A, 0x0D, *range(0x20, 0x7F), *range(0xA0, 0x250), *range(0x2010, 0x2028)]
-_PLAIN = "".join(map(chr, _PLAIN_CODES))
-_PLAIN_TEXT = re.compile(f"[{re.escape(_PLAIN)}]*")
+# About 10 MB.
+_REMEMBERED_WORDS = 300_000
 
 
 def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, decode: bool = False) -> DataFrame:
@@ -65,7 +55,7 @@ def _apply(spark: SparkSession, tokenizer: TokenizerFile, method, values: Column
 
 
 class Codec:
-    """A worker's encoder and decoder. Its tables are built there, on first use."""
+    """A worker's encoder and decoder. It arrives as arrays, so no worker parses the file."""
 
     def __init__(self, tokenizer: TokenizerFile):
         settings = json.loads(tokenizer.data) if tokenizer.suffix == ".json" else {}
@@ -73,24 +63,22 @@ class Codec:
         if (
             model.get("type") != "BPE"
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-            or _steps(settings["pre_tokenizer"])[-1].get("type") != "ByteLevel"
+            or pre_tokenizer_steps(settings)[-1].get("type") != "ByteLevel"
             or (decoder and decoder["type"] != "ByteLevel")
         ):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
-        self._file = tokenizer
+        self.splitter = WordSplitter(settings)
+        self.table = _merge_table(model)
+        tokens = range(tokenizer.engine.get_vocab_size())
+        self._spellings = pa.array(map(tokenizer.engine.id_to_token, tokens), pa.string())
         self._restores_bytes = decoder is not None
-        self._remembered: dict[str | int, bytes] = {}
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        texts = list(map(self._splitter.split, texts.to_pylist()))
-        if not 0 < len(self._remembered) <= _REMEMBERED_WORDS:
-            special = self._splitter.special.values()
-            self._remembered = {token: np.int32(token).tobytes() for token in special}
-        new = list(set(chain.from_iterable(texts)).difference(self._remembered))
-        self._remembered.update(zip(new, self.table.encode([word.encode() for word in new])))
-        packed = [b"".join(map(self._remembered.__getitem__, words)) for words in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        words = self.splitter.split(texts)
+        numbered = words.flatten().dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts, or if the file names no decoder, the tokens with spaces between them."""
@@ -98,79 +86,36 @@ class Codec:
         tokens = pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten()))
         if not self._restores_bytes:
             return pc.binary_join(tokens, " ")
-        return pa.array(map(_respelt, pc.binary_join(tokens, "").to_pylist()), pa.string())
+        texts = map(spelt_bytes, pc.binary_join(tokens, "").to_pylist())
+        return pa.array((text.decode(errors="replace") for text in texts), pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    @cached_property
-    def table(self) -> MergeTable:
-        model = json.loads(self._file.data)["model"]
-        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        letters = [chr(_STAND_IN_OF_BYTE.get(byte, byte)) for byte in range(256)]
-        return MergeTable(
-            [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
-            within=[ids[letter] for letter in letters],
-            end=[ids[letter + suffix] for letter in letters],
-        )
-
-    @cached_property
-    def _splitter(self) -> "WordSplitter":
-        return WordSplitter(self._file)
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        engine = self._file.engine
-        return pa.array(map(engine.id_to_token, range(engine.get_vocab_size())), pa.string())
-
-
-class WordSplitter:
-    """Cuts a text into the words within which merges apply, and the ids of its special tokens.
-
-    The library's normaliser and pre-tokeniser define the words. If on plain text they come down to
-    lower-casing and one pattern, which is tried here, such text takes that far quicker way.
-    """
-
-    def __init__(self, tokenizer: TokenizerFile):
-        settings = json.loads(tokenizer.data)
-        added = settings["added_tokens"]
-        if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
-            raise ValueError("Special tokens must match literally.")
-        self.special = {token["content"]: token["id"] for token in added}
-        longest_first = map(re.escape, sorted(self.special, key=len, reverse=True))
-        self._specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._engine = tokenizer.engine
-
-        pattern = _steps(settings["pre_tokenizer"])[0].get("pattern", {}).get("Regex")
-        self._pattern = pattern and regex.compile(pattern)
-        trial = f"{_PLAIN} {' '.join(_PLAIN)} {'a'.join(_PLAIN)} They'LL've  it's"
-        if pattern and self._pattern.findall(trial.lower()) != self._by_library(trial):
-            self._pattern = None
-
-    def split(self, text: str) -> list[str | int]:
-        first, *rest = self._specials.split(text)
-        words = self._words(first)
-        for special, following in zip(rest[::2], rest[1::2]):
-            words += [self.special[special], *self._words(following)]
-        return words
-
-    def _words(self, text: str) -> list[str]:
-        if self._pattern and _PLAIN_TEXT.fullmatch(text):
-            return self._pattern.findall(text.lower())
-        return self._by_library(text)
-
-    def _by_library(self, text: str) -> list[str]:
-        if normalizer := self._engine.normalizer:
-            text = normalizer.normalize_str(text)
-        return [_respelt(word) for word, _ in self._engine.pre_tokenizer.pre_tokenize_str(text)]
-
-
-def _steps(pre_tokenizer: dict | None) -> list[dict]:
-    return (pre_tokenizer or {}).get("pretokenizers") or [pre_tokenizer or {}]
-
-
-def _respelt(spelling: str) -> str:
-    """The text that a byte-level spelling stands for."""
-    return spelling.translate(_BYTE_OF_STAND_IN).encode("latin-1").decode(errors="replace")
+    def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        if len(self._remembered) > _REMEMBERED_WORDS:
+            self._forget_words()
+        met = self._remembered.filter(pc.is_in(self._remembered["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        learnt = pa.table({"word": new, "ids": self.table.encode(new)})
+        if len(learnt):
+            self._remembered = pa.concat_tables([self._remembered, learnt]).combine_chunks()
+        known = pa.concat_tables([met, learnt])
+        return known["ids"].combine_chunks().take(pc.index_in(distinct, known["word"]))
+
+    def _forget_words(self) -> None:
+        """Keep only those that no merge explains: the empty word and the special tokens."""
+        special = self.splitter.special_ids
+        ids = pa.array([[], *([token] for token in special.values())], pa.list_(pa.int32()))
+        self._remembered = pa.table({"word": [b"", *special], "ids": ids})
+
+
+def _merge_table(model: dict) -> MergeTable:
+    ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    return MergeTable(
+        [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
+        within=[ids[letter] for letter in BYTE_SPELLINGS],
+        end=[ids[letter + suffix] for letter in BYTE_SPELLINGS],
+    )

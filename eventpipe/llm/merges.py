@@ -6,15 +6,19 @@ pair by pair, for all words at once, and only the words that fail need to be mer
 """
 
 import heapq
-from array import array
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Guessing starts afresh after this many bytes, so a huge word takes no more steps than that.
 _GUESS_BYTES = 1024
+# Merging words side by side takes a step for each byte of the longest. Longer ones go one by one.
+_SHORT_WORD_BYTES = 128
 _NO_TOKEN = -1
 
 
@@ -36,30 +40,30 @@ class MergeTable:
         parts_ready = np.maximum(self._rank[left], self._rank[right]) < ranks
         if not (parts_ready & (self._rank[result] == ranks)).all():
             raise ValueError("Each token must come from one merge, after those of its parts.")
-        self._pairs = pd.Index(left * size + right)
-        self._merges = {(one, other): (rank, new) for rank, (one, other, new) in enumerate(merges)}
+        self._pairs, self._results = pd.Index(left * size + right), result
         self._plant_trie(merges, self.stay_apart(left, right, ranks))
 
-    def encode(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word, packed as 32-bit integers. No word is empty."""
-        bounds = np.cumsum([0, *map(len, words)])
-        text = np.frombuffer(b"".join(words), np.uint8)
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each word. No word is empty."""
+        lengths = pc.binary_length(words).to_numpy()
+        bounds = np.append(0, np.cumsum(lengths))
+        owners = np.repeat(np.arange(len(words)), lengths)
+        text = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
         symbols = self._within[text]
         symbols[bounds[1:] - 1] = self._end[text[bounds[1:] - 1]]
 
-        starts, tokens = self._guess(symbols, bounds)
-        packed = tokens.astype(np.int32).tobytes()
-        cuts = (4 * np.searchsorted(starts, bounds)).tolist()
-        encoded = [packed[first:after] for first, after in pairwise(cuts)]
-
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        joints = np.flatnonzero(owners[1:] == owners[:-1])
+        tokens = self._guess(symbols, bounds)
+        starts = np.flatnonzero(tokens != _NO_TOKEN)
+        joints = np.flatnonzero(np.diff(owners[starts]) == 0)
+        left, right = starts[joints], starts[joints + 1]
         forever = np.full(len(joints), len(self._pairs))
-        wrong = joints[~self.stay_apart(tokens[joints], tokens[joints + 1], forever)]
-        for word in set(owners[wrong].tolist()):
-            merged = self.merge(symbols[bounds[word] : bounds[word + 1]].tolist())
-            encoded[word] = array("i", merged).tobytes()
-        return encoded
+        wrong = owners[left[~self.stay_apart(tokens[left], tokens[right], forever)]]
+        failed = np.isin(owners, wrong, kind="table")
+        tokens[failed] = self.merge_words(symbols[failed], owners[failed])
+
+        starts = np.flatnonzero(tokens != _NO_TOKEN)
+        offsets = np.searchsorted(starts, bounds)
+        return pa.ListArray.from_arrays(offsets, tokens[starts].astype(np.int32))
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge of a rank below ``until`` would join across each pair's border.
@@ -83,8 +87,34 @@ class MergeTable:
             pending, left, right, until = (each[go_on] for each in (pending, left, right, until))
         return apart
 
+    def merge_words(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """`merge` many words, whose numbers ascend in ``owners``. Spare places hold no token.
+
+        In each step, every short word that is not yet finished makes its own next merge.
+        """
+        merged = symbols.copy()
+        bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+        lengths = np.diff(bounds)
+        for word in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+            own = merged[bounds[word] : bounds[word + 1]]
+            tokens = self.merge(own.tolist())
+            own[: len(tokens)], own[len(tokens) :] = tokens, _NO_TOKEN
+
+        places = np.flatnonzero(np.repeat(lengths <= _SHORT_WORD_BYTES, lengths))
+        while count := len(places):
+            tokens, words = merged[places], owners[places]
+            ranks = self._pairs.get_indexer(tokens[:-1] * self._size + tokens[1:])
+            due = np.flatnonzero((ranks >= 0) & (words[:-1] == words[1:]))
+            firsts = np.flatnonzero(np.diff(words[due], prepend=-1))
+            rank, at = np.divmod(np.minimum.reduceat(ranks[due] * count + due, firsts), count)
+            merged[places[at]], merged[places[at + 1]] = self._results[rank], _NO_TOKEN
+            go_on = np.isin(words, words[at], kind="table")
+            go_on[at + 1] = False
+            places = places[go_on]
+        return merged
+
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges by rank and then from the left, in O(n log n)."""
+        """Apply the merges to one word, by rank and then from the left, in O(n log n)."""
         merges = self._merges
         tokens = [*symbols, _NO_TOKEN]
         before, after = list(range(-1, len(symbols))), list(range(1, len(tokens) + 1))
@@ -102,6 +132,12 @@ class MergeTable:
                     heapq.heappush(due, (*merge, first))
         return [token for token in tokens if token != _NO_TOKEN]
 
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and result of each pair."""
+        pairs = (divmod(pair, self._size) for pair in self._pairs.tolist())
+        return dict(zip(pairs, enumerate(self._results.tolist())))
+
     def _plant_trie(self, merges: Sequence[tuple[int, int, int]], reachable: np.ndarray) -> None:
         """Index the tokens that are the encoding of their own text. Node 0 is the root."""
         spellings = {token: [token] for token in [*self._within.tolist(), *self._end.tolist()]}
@@ -118,8 +154,8 @@ class MergeTable:
         self._token_at = np.full(len(children) + 1, _NO_TOKEN)
         self._token_at[list(token_at)] = list(token_at.values())
 
-    def _guess(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cut all words greedily into their longest tokens. Returns where those start, and them."""
+    def _guess(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut all words greedily into their longest tokens, each placed at its first byte."""
         guessed = np.full(len(symbols), _NO_TOKEN)
         stops = np.union1d(bounds, np.arange(0, len(symbols), _GUESS_BYTES))
         starts, ends = stops[:-1], stops[1:]
@@ -134,5 +170,4 @@ class MergeTable:
                 go_on = (node > 0) & (at < ends[walking])
                 walking, node, at = walking[go_on], node[go_on], at[go_on]
             starts, ends = reached[reached < ends], ends[reached < ends]
-        starts = np.flatnonzero(guessed != _NO_TOKEN)
-        return starts, guessed[starts]
+        return guessed
