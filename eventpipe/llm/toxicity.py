@@ -1,15 +1,14 @@
 """Toxicity scores from the labelled examples that are nearest by TF-IDF cosine.
 
 An insult is a few words in a text about something else, so over all words the nearest texts merely
-share its topic. Vectors therefore span the cues, the terms that the labels tie to toxicity (Yang
-and Pedersen, ICML 1997), and one more dimension that stands for the bulk of the text. The nearest
-examples vote by their similarity, the vote is calibrated on examples that are left out of their own
-vote, and the voters are the evidence.
+share its topic. Vectors therefore span the cues, the terms that `select_cues` ties to toxicity, and
+one more dimension that stands for the bulk of the text. The nearest examples vote by their
+similarity, the vote is calibrated on examples that are left out of their own vote, and the voters
+are the evidence.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass, replace
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from eventpipe.llm.block_max import BlockMaxIndex, Vector
 from eventpipe.llm.calibration import Calibration
 from eventpipe.llm.corpus import content, whole_text
+from eventpipe.llm.cue_selection import select_cues, terms
 from eventpipe.llm.minhash import shingle_hashes
 from eventpipe.llm.workers import text_function
 from eventpipe.scratch import Workspace
@@ -27,12 +27,6 @@ from eventpipe.session import shuffle_partitions
 
 THRESHOLD = 0.3
 
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = 5
-# A cue is this many times as common in toxic texts, with a G statistic that chance reaches for
-# about one term in 20,000.
-_MIN_LIFT = 3
-_MIN_G = 15
 # The bulk goes by the empty term. It weighs as the root of the number of terms, as their norm does,
 # so one cue in a long text lies far from many in a short one. This keeps it from drowning the cues.
 _BULK = ""
@@ -111,12 +105,6 @@ class ToxicityModel:
         return float(weights[self.toxic[voters]].sum() / (weights.sum() + 1))
 
 
-def terms(text: str) -> list[str]:
-    """The lower-cased words, and the stems of the longer ones, which match their other forms."""
-    words = _WORD.findall(text.lower())
-    return words + [word[:_STEM_LETTERS] + "*" for word in words if len(word) > _STEM_LETTERS]
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, neighbours: int = 15, limits: Limits = Limits()
 ) -> ToxicityModel:
@@ -127,7 +115,7 @@ def fit_toxicity(
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         examples = work.store(_examples(docs, labels, limits.max_examples, work), "examples")
-        cues = _weighted(_select_cues(examples, limits.max_cues), docs)
+        cues = _weighted(select_cues(examples, limits.max_cues, work), docs)
         examples = work.store(_with_cues(examples, cues, limits.max_postings), "cues")
         indexed = examples.filter("example IS NOT NULL").toArrow().sort_by("example")
         vectors = [cues.vector(dict(counts)) for counts in indexed["counts"].to_pylist()]
@@ -182,33 +170,6 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, work: Workspace) ->
     return by_id.agg(F.min("first").alias("first")).select("toxic", "first.*")
 
 
-def _select_cues(examples: DataFrame, most: int) -> list[str]:
-    """The terms that occur in significantly more of the toxic texts, by the G-test."""
-    totals = Counter(dict(examples.groupBy("toxic").count().collect()))
-    toxic, harmless = totals[True], totals[False]
-    if not toxic or not harmless:
-        return []
-    distinct = text_function(
-        examples.sparkSession, lambda text: list(set(terms(text))), "array<string>"
-    )
-    counts = (
-        examples.select("toxic", F.explode(distinct("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_others"))
-    )
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.zeroifnull(n * F.log(n / trials)) for n in (hits, trials - hits))
-
-    in_toxic, in_others = F.col("in_toxic"), F.col("in_others")
-    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_others, harmless)
-    g = 2 * (apart - log_likelihood(in_toxic + in_others, toxic + harmless))
-    # With a handful of examples no term is significant. Half of a perfect cue's G must then do.
-    enough = F.least(F.lit(_MIN_G), -log_likelihood(F.lit(toxic), toxic + harmless))
-    cues = counts.filter((in_toxic / toxic >= _MIN_LIFT * in_others / harmless) & (g >= enough))
-    return [row.term for row in cues.orderBy(g.desc(), "term").take(most)]
-
-
 def _weighted(selected: list[str], docs: DataFrame) -> Cues:
     """The cues with their smoothed IDF in the whole corpus, every text of which has a bulk."""
     cues = Cues({cue: number for number, cue in enumerate(selected)}, np.ones(len(selected)))

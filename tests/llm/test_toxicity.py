@@ -110,6 +110,24 @@ def test_a_handful_of_labels_is_enough_for_a_plain_case(spark):
     assert drop_toxic(docs, fit_toxicity(docs, known.filter("toxic = 0"))).count() == 12
 
 
+def test_a_rare_kind_of_insult_is_learnt_beside_a_common_one(spark):
+    chance = random.Random(8)
+    rows = planted() + [document(7 * no, f"{prose(chance, 40)} vyx vyx") for no in (100, 101, 102)]
+    known = labels(spark, marks(row["doc_id"] for row in rows))
+    model = fit_toxicity(documents(spark, rows), known)
+    assert model.judge(f"vyx {prose(chance, 40)} vyx")[0] >= 0.3
+    assert model.cues.numbers.keys() == {*INSULTS, "vyx"}
+
+
+def test_wrong_labels_are_not_learnt_by_heart(spark):
+    chance = random.Random(9)
+    mislabelled = [prose(chance, 40) + " rusty" * (no < 3) for no in range(20)]
+    rows = planted() + [document(7 * no, text) for no, text in enumerate(mislabelled, 100)]
+    known = labels(spark, marks(row["doc_id"] for row in rows))
+    model = fit_toxicity(documents(spark, rows), known)
+    assert model.cues.numbers.keys() == set(INSULTS)
+
+
 def test_the_limits_bound_the_model(spark):
     docs, known = documents(spark, planted()), labels(spark, marks(range(600)))
     small = fit_toxicity(docs, known, limits=Limits(max_examples=300, max_cues=2))
