@@ -73,7 +73,8 @@ def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     An identifier becomes its kind, as in ``[email]``. A generalised term becomes ``[name]``,
     ``[number]`` or ``[word]``, by its shape. A removed one leaves nothing. Spans that overlap are
-    replaced together, by the mark of the first.
+    replaced together, by the mark of the first. If there is a column ``n_chars``, a rewritten text
+    gets its new length there.
     """
     prepare_workers(docs.sparkSession)
 
@@ -86,6 +87,9 @@ def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
     rows = lookup(rows, materialize(edits, "edits"), ["content"], "left", keys_like=findings)
     edited = rewrite(F.when(F.isnotnull("spans"), F.col("row.text")), "spans")
     row = F.col("row").withField("text", F.coalesce(edited, "row.text"))
+    if n_chars_type := dict(docs.dtypes).get("n_chars"):
+        length = F.length(edited).cast(n_chars_type)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     return rows.select(row.alias("row")).select("row.*")
 
 

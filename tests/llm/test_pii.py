@@ -115,3 +115,12 @@ def test_the_policy_decides_which_terms_count(spark, policy, kinds):
 def test_overlapping_identifiers_are_masked_together(spark):
     docs = documents(spark, numbered(["to +1 192.0.2.100-7 or jo@192.0.2.1."]))
     assert dicts(sanitise(docs, find_personal_data(docs)))[0]["text"] == "to [phone] or [email]."
+
+
+def test_only_rewritten_texts_get_a_new_length(spark):
+    rows = [row | {"n_chars": 99} for row in numbered(["🌿 jo@mail.example", "clean", "", None])]
+    docs = documents(spark, rows)
+    findings = find_personal_data(docs)
+    expected = [rows[0] | {"text": "🌿 [email]", "n_chars": 9}, *rows[1:]]
+    assert dicts(sanitise(docs, findings).orderBy("doc_id")) == expected
+    assert sanitise(docs.select("doc_id", "text"), findings).columns == ["doc_id", "text"]
