@@ -89,6 +89,12 @@ def encode(spark: SparkSession, data: str, tokenizer: str) -> DataFrame:
     return bpe.encode_documents(read_documents(spark, data), TokenizerFile.load(tokenizer))
 
 
+def shard_moves(spark: SparkSession, shards: str, maps: str, old: int, new: int) -> DataFrame:
+    """Fetch from written shards the rows that move between two versions of their slot map."""
+    store = sharding.SlotMapStore(Location(spark, maps))
+    return sharding.moved_rows(spark.read.parquet(shards), store.read(old), store.read(new))
+
+
 def shard(spark: SparkSession, data: str, maps: str, shards: int, out: str) -> None:
     """Write shards of near equal size, with a folder that keeps the slot maps from run to run."""
     docs, store = read_documents(spark, data), sharding.SlotMapStore(Location(spark, maps))

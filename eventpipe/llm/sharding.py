@@ -49,6 +49,16 @@ class SlotMap:
     def shard_of(self, slot: Column) -> Column:
         return F.from_json(F.lit(json.dumps(self.shards)), "array<int>")[slot]
 
+    def slots_to_revisit(self, other: SlotMap) -> list[int]:
+        """The slots that may hold records which the other map gives to another shard.
+
+        The records of a slot that is no longer crowded could lie in any.
+        """
+        if len(other.shards) != len(self.shards) or self.crowded - other.crowded:
+            return list(range(len(self.shards)))
+        given_away = {slot for slot, shard in enumerate(self.shards) if other.shards[slot] != shard}
+        return sorted(given_away | (other.crowded - self.crowded))
+
     def rebalanced(self, slot_bytes: Mapping[int, int], shard_count: int) -> SlotMap:
         """Take the excess from overfull shards, and give it, largest first, to the lightest."""
         sizes = [slot_bytes.get(slot, 0) for slot in range(len(self.shards))]
@@ -149,7 +159,7 @@ def assign_shards(
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write the rows, each as the struct ``row``, into the folders ``shard=N`` of a new folder.
 
-    Files are sorted by ``virtual_slot``, so the slots that a new map moves can be read alone.
+    Files are sorted by ``virtual_slot``, so `moved_rows` can skip the slots that stay.
     """
     rows = with_whole_row(docs, virtual_slot=slot_map.slot_of(_text_hash(), F.col("doc_id")))
     rows = rows.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
@@ -157,6 +167,22 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     files.write.partitionBy("shard").parquet(path)
 
 
+def moved_rows(shards: DataFrame, written_by: SlotMap, edited: SlotMap) -> DataFrame:
+    """The rows of a table from `write_shards` that the edited map gives to another shard.
+
+    Returns each ``row`` with its ``old_shard`` and its new ``virtual_slot`` and ``shard``. Nothing
+    is shuffled, and the choice of slots is pushed down to the scan. Equal maps move no row.
+    """
+    slot = edited.slot_of(_text_hash(), F.col("row.doc_id"))
+    return (
+        shards.filter(F.col("virtual_slot").isin(written_by.slots_to_revisit(edited)))
+        .withColumn("text", F.col("row.text"))
+        .select("row", F.col("shard").alias("old_shard"), slot.alias("virtual_slot"))
+        .withColumn("shard", edited.shard_of(F.col("virtual_slot")))
+        .filter("shard <> old_shard")
+    )
+
+
 def _records(docs: DataFrame) -> DataFrame:
     return docs.select(
         "doc_id",

@@ -1,14 +1,15 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from eventpipe.llm import queries
-from eventpipe.llm.sharding import SlotMapStore, assign_shards, write_shards
+from eventpipe.llm.sharding import SlotMap, SlotMapStore, assign_shards, moved_rows, write_shards
 from eventpipe.sources.files import Location
 from tests.llm.corpora import dicts, documents, numbered, prose, stored, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -93,6 +94,36 @@ def test_written_shards_hold_the_assigned_rows(spark, store, tmp_path):
     assert_same_rows(written.select("row.*").drop("unordered"), docs.drop("unordered"))
 
 
+@pytest.mark.parametrize(
+    "edited",
+    [
+        SlotMap(2, (0, 1) * 4, frozenset({3})),
+        SlotMap(3, (0, 1, 2, 1, 0, 2, 0, 1), frozenset({3})),
+        SlotMap(2, (0, 1) * 4, frozenset({3, 4})),
+        SlotMap(2, (0, 1) * 4),
+        SlotMap(2, (0, 1, 1)),
+    ],
+    ids=["unchanged", "grown", "more_crowded", "less_crowded", "other_slots"],
+)
+def test_moved_rows_are_the_difference_between_two_layouts(spark, tmp_path, edited):
+    first = SlotMap(2, (0, 1) * 4, frozenset({3}))
+    docs = with_clashing_columns(documents(spark, numbered([*texts(200), None, ""])))
+
+    def layout(slot_map, name):
+        write_shards(docs, slot_map, str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    before, after = layout(first, "before"), layout(edited, "after")
+    old = dict(before.select("row.doc_id", "shard").collect())
+    new = after.select("row.doc_id", "virtual_slot", "shard").collect()
+    expected = [(*row, old[row.doc_id]) for row in new if row.shard != old[row.doc_id]]
+    moved = moved_rows(before, first, edited)
+    assert_same_rows(moved.select("row.doc_id", "virtual_slot", "shard", "old_shard"), expected)
+    pushed_down = re.search(r"PushedFilters: .*(In|EqualTo)\(virtual_slot", plan_of(moved))
+    assert bool(expected) == (edited != first) == bool(pushed_down)
+    assert "Exchange" not in plan_of(moved)
+
+
 def test_more_shards_than_slots_are_refused(spark, store):
     with pytest.raises(ValueError, match="from 1 to 8"):
         assign_shards(documents(spark, []), store, 9, slot_count=8)
