@@ -6,6 +6,7 @@ given. Nulls, repeated rows and empty tables have the results that each operator
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from eventpipe.llm.queries import ENCODING_TOKENIZER, SOURCE_WEIGHTS
 from eventpipe.llm.tokenizer_files import TokenizerFile
 from eventpipe.scratch import Workspace, materialize
 from eventpipe.session import job_session
+from eventpipe.sources.files import Location
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +66,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """As `run`, but keep each stage's table in ``stages_dir``, and skip those that are finished.
+
+    So a failed application repeats only the stage that it was in. A half-written table is passed
+    over and left in place. The folder serves one dataset, which must not change in between; one at
+    another path is refused with a ValueError.
+    """
+    folder, dataset = Location(spark, stages_dir), Location(spark, sf_dir).uri()
+    owner = folder / "_dataset"
+    if not owner.exists():
+        owner.write_text(dataset)
+    if owner.read_text() != dataset:
+        raise ValueError(f"{stages_dir} holds the stages of {owner.read_text()}.")
+
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        attempts = (folder / name / attempt for attempt in (folder / name).names())
+        table = next(filter(Location.holds_finished_write, attempts), None)
+        if table is None:
+            table = folder / name / f"attempt-{uuid.uuid4().hex}"
+            writer = stage(spark, spread(docs), sf_dir).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(table.path)
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="new folder for the encoded mix")
+    parser.add_argument("--stages", help="folder that keeps finished stages for a restart")
     options = parser.parse_args()
-    run(job_session("corpus pipeline"), options.data).write.parquet(options.out)
+    spark, data = job_session("corpus pipeline"), options.data
+    encoded = resume(spark, data, options.stages) if options.stages else run(spark, data)
+    encoded.write.parquet(options.out)
 
 
 if __name__ == "__main__":

@@ -95,3 +95,28 @@ def test_the_whole_run_takes_awkward_input(spark, request, corpus):
     encoded = corpus_pipeline.run(spark, request.getfixturevalue(corpus))
     assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     assert encoded.isEmpty() == (corpus == "empty_corpus")
+
+
+def test_a_restart_repeats_only_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    data = write_corpus(tmp_path, [document(no, "a text") for no in range(6)], [])
+    folder, calls = tmp_path / "stages", []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            # The second stage breaks off within its first write.
+            condition = "isnull(raise_error('lost'))" if calls == [0, 1] else f"doc_id <> {doc_id}"
+            return docs.filter(condition)
+
+        return f"without-{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, data, str(folder))
+    (half_written := folder / "without-1" / "attempt-0").mkdir(parents=True)
+    for _ in range(2):
+        left = corpus_pipeline.resume(spark, data, str(folder))
+        assert_same_rows(left.select("doc_id"), [(3,), (4,), (5,)])
+    assert calls == [0, 1, 1, 2] and half_written.exists()
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), str(folder))
