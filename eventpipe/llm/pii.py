@@ -1,21 +1,22 @@
 """Sanitising personal data, and the words that give it away (Sánchez and Batet, JASIST 2016).
 
-Masking an address is not enough if a word beside it, such as its owner's surname, hardly occurs
-anywhere else. An entity holds ``-log p(entity)`` of information, and a term reveals their pointwise
-mutual information of that. The ratio is the term's disclosure: 0 if the two are independent, and 1
-if the term is found only beside the entity. The probabilities are shares of all documents.
+Masking an address is not enough if a word of the same text, such as its owner's surname, hardly
+occurs anywhere else. An entity holds ``-log p(entity)`` of information, and a term reveals their
+pointwise mutual information of that. The ratio is the term's disclosure: 0 if the two are
+independent, and 1 if the term is found only in documents that name the entity. The probabilities
+are shares of all documents.
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.llm.corpus import content, whole_text, with_whole_row
@@ -30,22 +31,28 @@ _TERM = re.compile(r"\w+")
 _MENTIONS = """struct<
     spans: array<struct<kind: string, start: int, end: int>>,
     entities: array<bigint>,
-    nearby: array<struct<
-        term: bigint, entities: array<bigint>, places: array<struct<start: int, end: int>>>>>"""
+    terms: array<bigint>,
+    places: array<array<struct<start: int, end: int>>>>"""
+_ADDED_SPANS = """sort_array(flatten(transform(revealing, term -> transform(
+    places[term.number], place -> struct(term.kind AS kind, place.start AS start, place.end AS end)
+))))"""
 
 
 @dataclass(frozen=True)
 class Policy:
     """From which disclosure a term is generalised, and from which it is removed.
 
-    A term occurs with an entity if it is within ``window`` words of it, or part of it. That must
-    be so in ``min_texts`` different texts. One errs on the side of privacy, as most people are
-    named only once; more spare the rare words that stand beside an identifier by accident.
+    A term occurs with an entity if one document has both, however far apart. That must be so in
+    ``min_texts`` different texts. One errs on the side of privacy, as most people are named only
+    once; more spare the rare words that share a text with an identifier by accident.
+
+    A ``window``, if one is given, spares a term in the texts where it is never within so many words
+    of an identifier. It changes no term's disclosure.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 1.0
-    window: int = 5
+    window: int | None = None
     min_texts: int = 1
 
 
@@ -63,9 +70,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = docs.select("doc_id", content().alias("content"), found(worth_reading).alias("found"))
     rows = materialize(rows.select("doc_id", "content", "found.*"), "identifiers")
     with Workspace(spark, "disclosure") as work:
-        added = materialize(_revealing_spans(docs, rows, policy, work), "terms")
-    spans = F.concat("spans", F.coalesce("added", F.array())).alias("spans")
-    return lookup(rows, added, ["content"], "left").select("doc_id", "content", spans)
+        revealing = materialize(_revealing_terms(docs, rows, policy, work), "terms")
+    spans = F.concat("spans", F.coalesce(F.expr(_ADDED_SPANS), F.array())).alias("spans")
+    return lookup(rows, revealing, ["content"], "left").select("doc_id", "content", spans)
 
 
 def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -93,43 +100,64 @@ def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _revealing_spans(docs: DataFrame, rows: DataFrame, policy: Policy, work: Workspace):
-    """The spans ``added`` to each ``content``."""
+def _revealing_terms(docs: DataFrame, rows: DataFrame, policy: Policy, work: Workspace):
+    """The ``revealing`` terms of each ``content``: their ``kind``, and ``number`` in its terms."""
+    total = rows.count()
+
+    def disclosure(with_both: Column) -> Column:
+        information = F.log(total / F.col("with_entity"))
+        return 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
+
     texts = rows.filter("size(entities) > 0").groupBy("content")
     texts = texts.agg(
         F.count("*").alias("copies"),
-        F.first("entities").alias("named"),
-        F.first("nearby").alias("nearby"),
+        F.first("entities").alias("entities"),
+        F.first("terms").alias("terms"),
     )
     texts = work.store(texts, "texts")
-    nearby = texts.select("content", "copies", F.inline("nearby"))
-    meetings = nearby.select("content", "copies", "term", F.explode("entities").alias("entity"))
-
-    together = meetings.groupBy("entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    named = work.store(_named(texts, work).filter(F.col("with_entity") < total), "named")
+    held = texts.select(F.explode("terms").alias("term"))
+    terms = _document_frequencies(docs).join(held.distinct(), "term", "left_semi")
+
+    # At best the rarer of the two never occurs without the other. That bound rises with the
+    # entity's frequency, so a term that misses it for a text's commonest entity needs no pairs.
+    could_disclose = disclosure(F.least("with_term", "with_entity")) >= policy.generalise_from
+    commonest = named.groupBy("content").agg(F.max("with_entity").alias("with_entity"))
+    numbered = F.posexplode("terms").alias("number", "term")
+    rare = texts.join(commonest, "content").select("content", "copies", "with_entity", numbered)
+    rare = lookup(rare, work.store(terms, "terms"), ["term"], keys_like=held)
+    rare = work.store(rare.filter(could_disclose).drop("with_entity"), "rare")
+    meetings = lookup(rare, named, ["content"]).filter(could_disclose)
+
+    risks = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(
+        disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts")
     )
-    together = work.store(together.filter(F.col("texts") >= policy.min_texts), "together")
-    entities = texts.select(F.explode("named").alias("entity"), "copies")
-    entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    terms = _document_frequencies(docs).join(together, "term", "left_semi")
-    counts = lookup(together, work.store(terms, "terms"), ["term"])
-    counts = lookup(counts, work.store(entities, "entities"), ["entity"], keys_like=together)
-
-    information = F.log(rows.count() / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.expr("ln(with_both / with_term)"), information)
-    risks = counts.select("entity", "term", disclosure.alias("disclosure"))
+    risks = risks.filter(F.col("texts") >= policy.min_texts).select("entity", "term", "disclosure")
     risks = work.store(risks.filter(F.col("disclosure") >= policy.generalise_from), "risks")
 
     kind = F.when(F.max("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     return (
         lookup(meetings, risks, ["entity", "term"])
-        .groupBy("content", "term")
+        .groupBy("content", "number")
         .agg(kind.alias("kind"))
-        .join(nearby.select("content", "term", "places"), ["content", "term"])
-        .select("content", "kind", F.inline("places"))
         .groupBy("content")
-        .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
+        .agg(F.collect_list(F.struct("kind", "number")).alias("revealing"))
+    )
+
+
+def _named(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``entity`` of each ``content``, and the number of documents ``with_entity``.
+
+    Entities that are named in just the same texts are disclosed alike, so one stands for them all.
+    A long list of addresses would otherwise pair each of them with each of its words.
+    """
+    named = texts.select("content", "copies", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("content")).alias("whereabouts")
     )
+    entities = entities.groupBy("whereabouts", "with_entity").agg(F.min("entity").alias("entity"))
+    entities = work.store(entities.drop("whereabouts"), "entities")
+    return lookup(named.drop("copies"), entities, ["entity"])
 
 
 def _document_frequencies(docs: DataFrame) -> DataFrame:
@@ -148,25 +176,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["term", "documents"])
 
 
-def _mentions(text: str, window: int) -> tuple[list[Span], list[int], list[tuple]]:
-    """The identifiers, and the terms near any, each with its places outside the identifiers."""
+def _mentions(text: str, window: int | None) -> tuple[list[Span], list[int], list[int], list[list]]:
+    """The identifiers and, if there are any, all terms, and for each the places to mask it in."""
     spans = find_identifiers(text)
     words = list(_TERM.finditer(text)) if spans else []
     terms = [word[0].lower() for word in words]
-    entities, near, inside = set(), defaultdict(set), set()
+    entities, inside = set(), set()
+    maskable = set(terms) if window is None else set()
     for span in spans:
         first = bisect_right(words, span.start, key=re.Match.end)
         after = bisect_left(words, span.end, key=re.Match.start)
-        entities.add(entity := _code(canonical(span, text)))
+        entities.add(_code(canonical(span, text)))
         inside.update(range(first, after))
-        for term in terms[max(first - window, 0) : after + window]:
-            near[term].add(entity)
+        if window is not None:
+            maskable.update(terms[max(first - window, 0) : after + window])
 
-    places = defaultdict(list)
+    places = {term: [] for term in terms}
     for number, term in enumerate(terms):
-        if term in near and number not in inside:
+        if term in maskable and number not in inside:
             places[term].append(words[number].span())
-    return spans, list(entities), [(_code(term), list(near[term]), places[term]) for term in near]
+    return spans, list(entities), list(map(_code, places)), list(places.values())
 
 
 def _code(value: str) -> int:

@@ -1,15 +1,17 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventpipe.llm import queries
-from eventpipe.llm.identifiers import KINDS, find_identifiers
+from eventpipe.llm.identifiers import KINDS, canonical, find_identifiers
 from eventpipe.llm.pii import Policy, find_personal_data, sanitise
 from tests.llm.corpora import dicts, documents, numbered, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows
@@ -46,6 +48,38 @@ def plain_spans(text: str) -> list[tuple]:
     ]
 
 
+def plain_disclosures(texts: list[str], policy: Policy) -> list[list[tuple]]:
+    """Each text's added spans, from scoring every word of it against every entity of it."""
+    holders = defaultdict(set)
+    for no, text in enumerate(texts):
+        entities = [canonical(span, text) for span in find_identifiers(text)]
+        for key in [*entities, *map(str.lower, re.findall(r"\w+", text))]:
+            holders[key].add(no)
+
+    def disclosure(entity: set, term: set) -> float:
+        both = entity & term
+        if len(entity) == len(texts) or len({texts[no] for no in both}) < policy.min_texts:
+            return 0
+        return 1 + math.log(len(both) / len(term)) / math.log(len(texts) / len(entity))
+
+    def added(text: str):
+        spans = find_identifiers(text)
+        entities = [holders[canonical(span, text)] for span in spans]
+        for word in re.finditer(r"\w+", text if spans else ""):
+            most = max(disclosure(entity, holders[word[0].lower()]) for entity in entities)
+            is_outside = all(word.end() <= span.start or span.end <= word.start() for span in spans)
+            if is_outside and most >= policy.generalise_from:
+                yield ("removed" if most >= policy.remove_from else "generalised", *word.span())
+
+    return [sorted(added(text)) for text in texts]
+
+
+def added_spans(spark, texts: list[str], policy: Policy = Policy()) -> list[list[tuple]]:
+    found = dicts(find_personal_data(documents(spark, numbered(texts)), policy).orderBy("doc_id"))
+    spans = ([tuple(span.values()) for span in row["spans"]] for row in found)
+    return [[span for span in of_text if span[0] not in KINDS] for of_text in spans]
+
+
 def village() -> list[dict]:
     chance = random.Random(13)
     mentions = [
@@ -112,6 +146,32 @@ def test_the_policy_decides_which_terms_count(spark, policy, kinds):
     assert [span["kind"] for span in dicts(found)[0]["spans"]] == kinds
 
 
+def test_a_surname_is_removed_however_far_it_is_from_the_address(spark):
+    far = [f"Marrow {'and so on ' * gap} jo@mail.example" for gap in range(2, 11)]
+    texts = ["Marrow jo@mail.example", *far, *["and so on"] * 500]
+    assert added_spans(spark, texts) == [[("removed", 0, 6)]] * 10 + [[]] * 500
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("policy", [Policy(), Policy(0.6, 0.8, min_texts=2)])
+def test_pruning_loses_no_term_that_discloses(spark, policy):
+    chance, texts = random.Random(14), []
+    for _ in range(200):
+        people = [int(chance.paretovariate(0.5)) for _ in range(chance.choice([0, 0, 1, 3]))]
+        words = [f"w{int(chance.paretovariate(0.4))}" for _ in range(30)]
+        for no in people:
+            words += [f"p{no}@mail.example", f"p{no}@work.example", f"Name{no // 2}"]
+        chance.shuffle(words)
+        texts += [" ".join([*words, "all@mail.example"])] * chance.choice([1, 1, 1, 3])
+    assert added_spans(spark, texts, policy) == plain_disclosures(texts, policy)
+
+
+def test_a_long_list_of_addresses_loses_all_its_names(spark):
+    entries = " ".join(f"Name{no} p{no}@mail.example" for no in range(10_000))
+    found = added_spans(spark, [entries, f"{entries} end", "the end"])
+    assert list(map(len, found)) == [10_000, 10_000, 0]
+
+
 def test_overlapping_identifiers_are_masked_together(spark):
     docs = documents(spark, numbered(["to +1 192.0.2.100-7 or jo@192.0.2.1."]))
     assert dicts(sanitise(docs, find_personal_data(docs)))[0]["text"] == "to [phone] or [email]."
