@@ -20,7 +20,8 @@ from eventpipe.llm.block_max import BlockMaxIndex, Vector
 from eventpipe.llm.calibration import Calibration
 from eventpipe.llm.corpus import content, whole_text
 from eventpipe.llm.cue_selection import select_cues, terms
-from eventpipe.llm.minhash import shingle_hashes
+from eventpipe.llm.minhash import Resemblance
+from eventpipe.llm.near_dedup import find_near_duplicates
 from eventpipe.llm.workers import text_function
 from eventpipe.scratch import Workspace
 from eventpipe.session import shuffle_partitions
@@ -31,7 +32,7 @@ THRESHOLD = 0.3
 # so one cue in a long text lies far from many in a short one. This keeps it from drowning the cues.
 _BULK = ""
 _BULK_DAMPING = 0.25
-_FAMILY_SHINGLE_WORDS = 3
+_FAMILY = Resemblance(shingle_words=3)
 _EVIDENCE = 3
 _JUDGEMENT = """struct<score: double, cues: array<string>,
     evidence: array<struct<doc_id: bigint, similarity: double, toxic: boolean>>>"""
@@ -150,7 +151,11 @@ def _judgement(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int, work: Workspace) -> DataFrame:
-    """Up to ``most`` labelled texts. Of a family of copies, which would outvote the rest, one."""
+    """Up to ``most`` labelled texts, one for each id.
+
+    A family of copies, which would outvote the rest, gives one for each label. Its texts are linked
+    by the confirmed overlap of their shingles, so a passage in common does not make a family.
+    """
     known = labels.filter("toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg((F.max("toxic") == 1).alias("toxic"))
     known = work.store(known.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
@@ -158,16 +163,17 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, work: Workspace) ->
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     sample = known.filter(lot < 2 * most).orderBy(lot, "doc_id").limit(most)
 
-    least_shingle = text_function(
-        docs.sparkSession,
-        lambda text: shingle_hashes(text, _FAMILY_SHINGLE_WORDS)[:1].tobytes(),
-        "binary",
-    )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    first = F.min(F.struct(content().alias("content"), "doc_id", whole_text().alias("text")))
-    families = texts.groupBy("toxic", least_shingle(whole_text().cast("binary")))
-    by_id = families.agg(first.alias("first")).groupBy("toxic", "first.doc_id")
-    return by_id.agg(F.min("first").alias("first")).select("toxic", "first.*")
+    first = F.min(F.struct(content().alias("content"), whole_text().alias("text")))
+    texts = texts.groupBy("toxic", "doc_id").agg(first.alias("first"))
+    texts = work.store(texts.select("toxic", "doc_id", "first.*"), "sample")
+
+    members = find_near_duplicates(texts, _FAMILY).join(texts.select("doc_id", "toxic"), "doc_id")
+    # Texts without words resemble nothing, but are copies all the same: their family is null.
+    family = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    least = F.min(F.struct("content", "doc_id")).doc_id.alias("doc_id")
+    chosen = members.groupBy("toxic", family).agg(least).select("doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id")
 
 
 def _weighted(selected: list[str], docs: DataFrame) -> Cues:

@@ -144,6 +144,17 @@ def test_a_crowd_of_edited_copies_does_not_make_its_words_cues(spark):
     assert model.judge(original)[0] < 0.3
 
 
+def test_copies_are_merged_but_not_texts_that_only_share_a_passage(spark):
+    chance = random.Random(10)
+    passage = prose(chance, 60)
+    texts = [f"{passage} {prose(chance, 60)}{' zorx' * is_toxic(no)}" for no in range(210)]
+    copies = [document(7 * no, f"{prose(chance, 1)} {texts[0]}") for no in range(30, 50)]
+    rows = numbered(texts) + copies
+    known = labels(spark, marks(row["doc_id"] for row in rows))
+    examples = fit_toxicity(documents(spark, rows), known).doc_ids
+    assert len(examples) == 30 and set(examples) > set(range(7, 210, 7))
+
+
 def test_every_row_gets_a_score(spark, any_corpus):
     found = dicts(queries.toxicity_scores(spark, any_corpus))
     ids = [(row["doc_id"],) for row in stored(any_corpus)]
