@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from eventpipe import record
 from eventpipe.functions.text import letter_runs
+from eventpipe.operators.itemsets import ItemSets
+from eventpipe.operators.scoring import best_labels
 from eventpipe.operators.skew import lookup
 from eventpipe.scratch import Workspace, materialize
 
@@ -16,6 +18,8 @@ from eventpipe.scratch import Workspace, materialize
 _MIN_ODDS_RATIO = 1.5
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _WEIGHT_UNITS = 10**6
+# A pin with more different words than this is spread over several rows and tasks.
+_WORDS_PER_ROW = 2**12
 
 _THEME_FEATURES = 2**13
 # Words are hashed to this many codes before they are gathered, which bounds the size of any pin.
@@ -54,18 +58,14 @@ def predict_categories(pins: DataFrame) -> Predictions:
     with Workspace(pins.sparkSession, "categories") as work:
         roles = pins.groupBy("unique_id").agg(F.min("category").alias("category"))
         roles = work.store(roles.withColumn("role", role), "roles")
-        uses = pins.select("unique_id", F.explode(_word_hashes()).alias("word")).distinct()
-        uses = work.store(uses, "words")
+        words = ItemSets.of(pins, "unique_id", _word_hashes(), work, _WORDS_PER_ROW)
         training = roles.filter(F.col("role") == "train")
         sizes = work.store(training.groupBy("category").agg(F.count("*").alias("size")), "sizes")
 
-        choices = (
-            lookup(uses, _word_weights(uses.join(training, "unique_id"), sizes, work), ["word"])
-            .groupBy("unique_id", "category")
-            .agg(F.sum("weight").alias("score"))
-            .groupBy("unique_id")
-            .agg(F.max(F.struct("score", "category")).category.alias("choice"))
-        )
+        chunks = words.chunks.selectExpr("owner AS unique_id", "items")
+        uses = chunks.join(training, "unique_id").selectExpr("category", "explode(items) AS word")
+        weights = _word_weights(uses, sizes, work).toDF("item", "label", "weight")
+        choices = best_labels(words, weights).toDF("unique_id", "choice")
         most_common = sizes.agg(F.max(F.struct("size", "category")).category).scalar()
         predicted = roles.join(choices, "unique_id", "left").select(
             *roles.columns, F.coalesce("choice", most_common).alias("predicted_category")

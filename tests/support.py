@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -65,14 +66,26 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def rows_read(spark) -> dict[int, int]:
-    """How many rows each of the latest stages has read from files and caches, by its id."""
+def latest_stages(spark, count: int = 200):
+    """The statistics of the session's stages, newest first."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-    latest = map(stages.apply, range(min(stages.size(), 200)))
-    return {stage.stageId(): stage.inputRecords() for stage in latest}
+    return map(stages.apply, range(min(stages.size(), count)))
+
+
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the latest stages has read from files and caches, by its id."""
+    return {stage.stageId(): stage.inputRecords() for stage in latest_stages(spark)}
+
+
+def with_rows_moved(spark, compute) -> tuple[object, int]:
+    """The result of ``compute``, and how many rows were shuffled or written for it."""
+    before = max((stage.stageId() for stage in latest_stages(spark, 1)), default=-1)
+    result = compute()
+    stages = takewhile(lambda stage: stage.stageId() > before, latest_stages(spark, 1_000))
+    return result, sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
 def tag_set(tag_list: str | None) -> set[str]:

@@ -31,6 +31,7 @@ from tests.support import (
     station_rows,
     tag_set,
     tuples,
+    with_rows_moved,
 )
 
 
@@ -190,6 +191,25 @@ def test_any_number_of_categories_can_be_predicted(spark):
     assert predictions.pins.select("predicted_category").distinct().count() == 1_000
 
 
+def test_predicting_moves_no_row_for_each_pin_and_category(spark):
+    # One word speaks for half of the 400 categories, and every unlabelled pin has it.
+    rows = [
+        {
+            "unique_id": f"{no}-{ending}",
+            "category": f"kind {no}",
+            "title": f"thing{no} half{no % 2}",
+        }
+        for no in range(400)
+        for ending in "6789"
+    ]
+    rows += [{"unique_id": f"new-{no}", "title": f"thing{no % 400} half0"} for no in range(4_000)]
+    pins = frame(spark, rows, record.STORED)
+    predictions, moved = with_rows_moved(spark, lambda: models.predict_categories(pins))
+    found = predictions.pins.filter("role = 'unlabelled'").select("unique_id", "predicted_category")
+    assert_same_rows(found, [(f"new-{no}", f"kind {no % 400}") for no in range(4_000)])
+    assert moved < 30 * len(rows)
+
+
 def test_themes_are_refined_until_they_settle(spark, sample_data, monkeypatch):
     fitted, fit = [], models.KMeans.fit
     monkeypatch.setattr(models.KMeans, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])

@@ -10,6 +10,7 @@ from eventpipe.operators.centrality import page_rank
 from eventpipe.operators.components import components, linked_groups
 from eventpipe.operators.cooccurrence import frequent_pairs
 from eventpipe.operators.itemsets import ItemSets
+from eventpipe.operators.scoring import BLOCK_SIZE, best_labels
 from eventpipe.operators.similarity import neighbours
 from eventpipe.operators.skew import HotKeys
 from eventpipe.queries.discovery import related_pins, tag_importance
@@ -141,6 +142,28 @@ def test_many_long_sets_of_private_items_cost_linear_work(spark):
     assert work.rows("pairs", "kinship") < 1_000
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("block_size", [1_000, BLOCK_SIZE])
+def test_best_labels_are_those_of_plain_sums(spark, block_size):
+    chance, sets = random.Random(7), mixed_sets(5)
+    labels = [f"{start}-{no}" for start in ("a", "Z", "é", "\uffee", "🌿") for no in range(100)]
+    votes = {
+        item: {label: chance.randint(-2, 3) for label in chance.sample(labels, count)}
+        for item, count in [("hub", 500), ("x", 1), *zip(VOCABULARY[5:100], range(1, 96))]
+    }
+    expected = []
+    for owner, items in sets.items():
+        sums = Counter()
+        for item in items:
+            sums.update(votes.get(item, {}))
+        if sums:
+            expected.append((owner, max(sums, key=lambda label: (sums[label], label))))
+
+    listed = [(item, *vote) for item in votes for vote in votes[item].items()]
+    weights = spark.createDataFrame(listed, "item string, label string, weight long")
+    assert_same_rows(best_labels(item_sets(spark, sets), weights, block_size), expected)
+
+
 def test_tag_importance(spark, any_data):
     ranked = tag_importance(spark, any_data)
     assert ranked.dtypes == [("tag", "string"), ("partner_count", "bigint"), ("score", "double")]
