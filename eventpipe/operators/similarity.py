@@ -2,14 +2,18 @@
 
 With items ordered from rare to common, two sets share at most the ``rest`` of either from their
 first common item on. So they need to meet only under their rarest items, and only if those rests
-are enough. A bitmap of each set then bounds the overlap of a pair before its items are fetched.
+are enough. A bitmap of each set then bounds the overlap of a pair before its items are compared.
 None of these filters loses a similar pair, whatever the sizes.
 
+The near misses that pass them grow with the square of the number of sets. So a short set takes its
+items along, as numbers, and two such sets are compared where they meet, ahead of any shuffle.
+
 Equal sets are searched for once. The sets under an item are read in pages, ever more at a time, and
 a set stops asking when it has enough neighbours, so a crowd of similar sets costs linear time.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from eventpipe.scratch import materialize
 
 _PAGE_SIZE = 32
 _PAGE_GROWTH = 8
+_PAIR = ["id", "size", "copies", "other_id", "other_size", "other_copies"]
 
 
 def neighbours(sets: ItemSets, threshold: float, count: int, min_size: int = 1) -> DataFrame:
@@ -64,7 +69,9 @@ class _Search:
 
     @classmethod
     def of(cls, sets: ItemSets, distinct: DataFrame, threshold: float, count: int):
-        firsts = distinct.selectExpr("id", "bitmap", "hash(content) AS lot", "owners[0] AS owner")
+        firsts = distinct.selectExpr(
+            "id", "bitmap", "hash(content) AS lot", "size(owners) AS copies", "owners[0] AS owner"
+        )
         chunks = sets.work.store(lookup(sets.chunks, firsts, ["owner"]).drop("owner"), "chunks")
         return cls(sets, distinct, chunks, threshold, count)
 
@@ -77,7 +84,8 @@ class _Search:
             "size AS other_size",
             "rest AS other_rest",
             "lot",
-            "struct(id AS other_id, bitmap AS other_bitmap) AS offer",
+            "struct(id AS other_id, bitmap AS other_bitmap, copies AS other_copies,"
+            " codes AS other_codes) AS offer",
         )
         kind = ["item", "other_size", "other_rest"]
         page_count = F.ceil(F.count("*") / _PAGE_SIZE).alias("page_count")
@@ -86,28 +94,39 @@ class _Search:
         pages = lookup(offers, kinds, kind).groupBy(*kind, page)
         pages = store(pages.agg(F.collect_list("offer").alias("offers")), "pages")
 
-        found = self.distinct.selectExpr("id", "1D AS similarity", "owners AS others")
-        asks, first_page, last_page = prefixes.drop("lot"), 0, 0
-        while not (asks := store(self._open(asks, found, kinds, first_page), "asks")).isEmpty():
+        asks = prefixes.filter(F.col("copies") <= self.count).drop("lot")
+        finds, first_page, last_page = [], 0, 0
+        while not finds or not asks.isEmpty():
             due = pages.filter(F.col("page").between(first_page, last_page))
-            candidates = store(self._candidates(asks, due), "candidates")
-            found = found.unionByName(store(self._verified(candidates), "found"))
+            finds.append(self._similar(store(self._candidates(asks, due), "candidates")))
+            found = reduce(DataFrame.unionByName, finds)
             first_page, last_page = last_page + 1, (last_page + 1) * _PAGE_GROWTH
-        return found
+            asks = store(self._open(asks, found, kinds, first_page), "asks")
+        return self._named(found)
 
     def _prefixes(self) -> DataFrame:
-        """Each set's rarest items, as far as the ``rest`` from there on can make it similar."""
-        items = self.chunks.selectExpr("id", "size", "bitmap", "lot", "explode(items) AS item")
-        items = items.withColumn("item", F.hash("item"))
-        counts = self.sets.work.store(items.groupBy("item").count(), "counts")
-        items = lookup(items, counts, ["item"])
+        """Each set's rarest items, as far as the ``rest`` from there on can make it similar.
+
+        The rows of a short set have the ``codes`` of all its items. No two items share a code.
+        """
+        of_set = ["id", "size", "bitmap", "lot", "copies"]
+        items = self.chunks.select(*of_set, F.explode("items").alias("name"))
+        counts = items.groupBy("name", F.hash("name").alias("item")).count()
+        counts = counts.withColumn("count", F.sum("count").over(Window.partitionBy("item")))
+        counts = counts.withColumn("code", F.monotonically_increasing_id())
+        items = lookup(items, self.sets.work.store(counts, "counts"), ["name"]).drop("name")
         rare_first = Window.partitionBy("id").orderBy("count", "item")
+        whole_set = rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_long = F.col("size") > self.sets.chunk_size
-        placed = items.filter(~is_long).withColumn("before", F.row_number().over(rare_first) - 1)
+        placed = items.filter(~is_long).select(
+            "*",
+            (F.row_number().over(rare_first) - 1).alias("before"),
+            F.collect_list("code").over(whole_set).alias("codes"),
+        )
         if self.sets.has_long_sets:
             spread = with_running(items.filter(is_long), ["id"], ["count", "item"], F.lit(1), F.sum)
-            placed = placed.unionByName(spread.drop("total").fillna({"before": 0}))
-        rests = placed.selectExpr("id", "size", "bitmap", "lot", "item", "size - before AS rest")
+            placed = placed.unionByName(spread.fillna({"before": 0}), allowMissingColumns=True)
+        rests = placed.selectExpr(*of_set, "codes", "item", "size - before AS rest")
         return rests.filter(F.col("rest") / F.col("size") >= self.threshold)
 
     def _open(self, asks: DataFrame, found: DataFrame, kinds: DataFrame, page: int) -> DataFrame:
@@ -115,28 +134,42 @@ class _Search:
 
         That is decided for each kind of offer, so a crowd that shares only boilerplate never meets.
         """
-        lacking = found.groupBy("id").agg(F.sum(F.size("others")).alias("owners"))
-        lacking = lacking.filter(F.col("owners") <= self.count)
-        return (
-            lookup(asks, kinds.filter(F.col("page_count") > page), ["item"])
-            .filter(self._reaches(F.least("rest", "other_rest")))
-            .select(*asks.columns)
-            .distinct()
-            .transform(lookup, lacking, ["id"], "left_semi", keys_like=asks)
-        )
+        store = self.sets.work.store
+        gained = _once(found).groupBy("id", "copies").agg(F.sum("other_copies").alias("others"))
+        enough = gained.filter(F.col("copies") + F.col("others") > self.count).select("id")
+        remaining = kinds.filter(F.col("page_count") > page).withColumnRenamed("item", "offered")
+        fits = (F.col("item") == F.col("offered")) & self._reaches(F.least("rest", "other_rest"))
+        # Both sides are stored tables, so Spark can split a common item's asks by itself.
+        asks = asks.join(store(remaining, "kinds"), fits, "left_semi")
+        return lookup(asks, store(enough, "enough"), ["id"], "left_anti")
 
     def _candidates(self, asks: DataFrame, pages: DataFrame) -> DataFrame:
-        """Each bit in which two bitmaps differ stands for an item that only one of the sets has."""
+        """The similar pairs of short sets, and with a null ``similarity`` other pairs that may be.
+
+        Each bit in which two bitmaps differ stands for an item that only one of the sets has.
+        """
         most_shared = F.expr("(size + other_size - bit_count(bitmap ^ other_bitmap)) div 2")
+        shared = F.array_size(F.array_intersect("codes", "other_codes"))
         return (
             lookup(asks, pages, ["item"])
             .filter(self._reaches(F.least("rest", "other_rest")))
-            .select("id", "size", "bitmap", "other_size", F.inline("offers"))
+            .select("id", "size", "bitmap", "copies", "codes", "other_size", F.inline("offers"))
             .filter((F.col("id") != F.col("other_id")) & self._reaches(most_shared))
-            .select("id", "size", "other_id", "other_size")
+            .withColumn("similarity", _jaccard(shared))
+            .filter(F.coalesce(F.col("similarity") >= self.threshold, F.lit(True)))
+            .select(*_PAIR, "similarity")
             .distinct()
         )
 
+    def _similar(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that are similar. Items are fetched only for pairs with a long set."""
+        store = self.sets.work.store
+        settled, unsettled = (candidates.filter(f("similarity")) for f in (F.isnotnull, F.isnull))
+        if not self.sets.has_long_sets or unsettled.isEmpty():
+            return settled
+        verified = self._verified(store(unsettled.select(*_PAIR), "unsettled"))
+        return settled.unionByName(store(verified, "found"))
+
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Matching chunks are compared one by one, which spreads a long set over many tasks."""
         own, other = (chunk_count(F.col(n), self.sets.chunk_size) for n in ("size", "other_size"))
@@ -146,16 +179,20 @@ class _Search:
         chunks = self.chunks.select("id", "chunk", "items")
         others = chunks.toDF("other_id", "other_chunk", "other_items")
         shared = F.sum(F.size(F.array_intersect("items", "other_items")))
-        similar = (
+        return (
             lookup(parts, chunks, ["id", "chunk"])
             .transform(lookup, others, ["other_id", "other_chunk"], keys_like=parts)
             .groupBy(*candidates.columns)
             .agg(_jaccard(shared).alias("similarity"))
             .filter(F.col("similarity") >= self.threshold)
         )
+
+    def _named(self, found: DataFrame) -> DataFrame:
+        """Each ``id`` with its own owners and those of the sets found for it, as ``others``."""
+        own = self.distinct.selectExpr("id", "1D AS similarity", "owners AS others")
         owners = self.distinct.selectExpr("id AS other_id", "owners AS others")
-        named = lookup(similar, owners, ["other_id"], keys_like=candidates)
-        return named.select("id", "similarity", "others")
+        named = lookup(_once(found), owners, ["other_id"], keys_like=found)
+        return own.unionByName(named.select(*own.columns))
 
     def _reaches(self, shared: Column) -> Column:
         return _jaccard(shared) >= self.threshold
@@ -170,6 +207,11 @@ def _summaries(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _once(pairs: DataFrame) -> DataFrame:
+    """Two sets that met on an early page of one item can meet again on a later page of another."""
+    return pairs.drop("size", "other_size").distinct()
+
+
 def _jaccard(shared: Column) -> Column:
     """The similarity of two sets of ``size`` and ``other_size`` that share so many items."""
     return shared / (F.col("size") + F.col("other_size") - shared)

@@ -16,7 +16,7 @@ from eventpipe.operators.skew import HotKeys
 from eventpipe.queries.discovery import related_pins, tag_importance
 from eventpipe.scratch import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, with_rows_moved
 
 CHUNK_SIZE = 16
 VOCABULARY = [f"tag-{no}" for no in range(400)]
@@ -235,6 +235,30 @@ def test_a_crowd_of_similar_sets_stops_asking(spark):
     assert stored.work.rows("candidates") < 64 * len(sets)
 
 
+def test_near_misses_are_neither_shuffled_nor_stored(spark):
+    # These sets fill their bitmaps, and nearly any two of them share one of their rarest items.
+    chance = random.Random(10)
+    listed = [chance.sample(VOCABULARY, 100) for _ in range(600)]
+    listed += [items[:80] for items in listed[:20]]
+    sets = {f"pin-{no}": set(items) for no, items in enumerate(listed)}
+    rows = spark.createDataFrame(list(zip(sets, listed)), "id string, items array<string>")
+    stored = ItemSets.of(rows, "id", F.col("items"), CountingWorkspace(spark))
+    found, moved = with_rows_moved(spark, lambda: neighbours(stored, 0.6, 5))
+    assert moved < 5 * sum(map(len, listed))
+    assert recall_of(found, sets) == 1
+
+
+def test_a_neighbour_met_on_several_pages_is_suggested_once(spark):
+    # Twins meet on the only page of the item that just they have, and on any page of the crowd's.
+    # The long lists make all other items more common than that.
+    chance = random.Random(11)
+    sets = {f"list-{no}": {*VOCABULARY[:60], f"own-{no}"} for no in range(200)}
+    for no in range(100):
+        shared = {f"pair-{no}", "crowd", *chance.sample(VOCABULARY[2:60], 8)}
+        sets |= {f"pin-{no}-{item}": shared | {item} for item in VOCABULARY[:2]}
+    assert recall_of(neighbours(item_sets(spark, sets), 0.6, 5), sets) == 1
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_pairs_right_at_the_threshold_are_found_at_every_size(spark):
     sets = {
