@@ -33,9 +33,8 @@ _MENTIONS = """struct<
     entities: array<bigint>,
     terms: array<bigint>,
     places: array<array<struct<start: int, end: int>>>>"""
-_ADDED_SPANS = """sort_array(flatten(transform(revealing, term -> transform(
-    places[term.number], place -> struct(term.kind AS kind, place.start AS start, place.end AS end)
-))))"""
+# So many of the commonest terms are broadcast, about a megabyte. Their number changes no result.
+_COMMON_TERMS = 30_000
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,10 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = docs.select("doc_id", content().alias("content"), found(worth_reading).alias("found"))
     rows = materialize(rows.select("doc_id", "content", "found.*"), "identifiers")
     with Workspace(spark, "disclosure") as work:
-        revealing = materialize(_revealing_terms(docs, rows, policy, work), "terms")
-    spans = F.concat("spans", F.coalesce(F.expr(_ADDED_SPANS), F.array())).alias("spans")
-    return lookup(rows, revealing, ["content"], "left").select("doc_id", "content", spans)
+        revealing, harmless = _revealing_terms(docs, rows, policy, work)
+        added = materialize(_added_spans(rows, revealing, harmless), "terms")
+    spans = F.concat("spans", F.coalesce("added", F.array())).alias("spans")
+    return lookup(rows, added, ["content"], "left").select("doc_id", "content", spans)
 
 
 def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -100,34 +100,40 @@ def sanitise(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _revealing_terms(docs: DataFrame, rows: DataFrame, policy: Policy, work: Workspace):
-    """The ``revealing`` terms of each ``content``: their ``kind``, and ``number`` in its terms."""
+def _revealing_terms(
+    docs: DataFrame, rows: DataFrame, policy: Policy, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The revealing terms, and those of the commonest terms that reveal nothing in any text.
+
+    A revealing term has a ``kind``, and a ``number`` among the terms of its ``content``.
+    """
     total = rows.count()
 
     def disclosure(with_both: Column) -> Column:
         information = F.log(total / F.col("with_entity"))
         return 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
 
-    texts = rows.filter("size(entities) > 0").groupBy("content")
-    texts = texts.agg(
-        F.count("*").alias("copies"),
-        F.first("entities").alias("entities"),
-        F.first("terms").alias("terms"),
-    )
-    texts = work.store(texts, "texts")
-    named = work.store(_named(texts, work).filter(F.col("with_entity") < total), "named")
+    named = _named(work.store(_per_text(rows, "entities"), "mentions"), work)
+    named = work.store(named.filter(F.col("with_entity") < total), "named")
+    commonest = named.groupBy("content").agg(F.max("with_entity").alias("with_entity"))
+    # One shuffle of the terms serves both to merge copies and for this join.
+    texts = work.store(_per_text(rows, "terms").join(commonest, "content"), "texts")
     held = texts.select(F.explode("terms").alias("term"))
     terms = _document_frequencies(docs).join(held.distinct(), "term", "left_semi")
+    terms = work.store(terms, "terms")
+    common = work.store(terms.orderBy(F.desc("with_term"), "term").limit(_COMMON_TERMS), "common")
 
     # At best the rarer of the two never occurs without the other. That bound rises with the
     # entity's frequency, so a term that misses it for a text's commonest entity needs no pairs.
     could_disclose = disclosure(F.least("with_term", "with_entity")) >= policy.generalise_from
-    commonest = named.groupBy("content").agg(F.max("with_entity").alias("with_entity"))
     numbered = F.posexplode("terms").alias("number", "term")
-    rare = texts.join(commonest, "content").select("content", "copies", "with_entity", numbered)
-    rare = lookup(rare, work.store(terms, "terms"), ["term"], keys_like=held)
+    rare = texts.select("content", "copies", "with_entity", numbered)
+    # Most words are common ones, and these are held against the bound before they are shuffled.
+    rare = rare.join(F.broadcast(common), "term", "left")
+    rare = rare.filter(F.isnull("with_term") | could_disclose).drop("with_term")
+    rare = lookup(rare, terms, ["term"], keys_like=held)
     rare = work.store(rare.filter(could_disclose).drop("with_entity"), "rare")
-    meetings = lookup(rare, named, ["content"]).filter(could_disclose)
+    meetings = work.store(lookup(rare, named, ["content"]).filter(could_disclose), "meetings")
 
     risks = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(
         disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts")
@@ -136,15 +142,33 @@ def _revealing_terms(docs: DataFrame, rows: DataFrame, policy: Policy, work: Wor
     risks = work.store(risks.filter(F.col("disclosure") >= policy.generalise_from), "risks")
 
     kind = F.when(F.max("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
+    revealing = lookup(meetings, risks, ["entity", "term"])
+    revealing = revealing.groupBy("content", "number").agg(kind.alias("kind"))
+    harmless = common.select("term").join(risks.select("term").distinct(), "term", "left_anti")
+    return revealing, harmless
+
+
+def _added_spans(rows: DataFrame, revealing: DataFrame, harmless: DataFrame) -> DataFrame:
+    """The spans ``added`` to each ``content``. The places of harmless terms are never shuffled."""
+    numbered = F.posexplode(F.arrays_zip("terms", "places")).alias("number", "word")
     return (
-        lookup(meetings, risks, ["entity", "term"])
-        .groupBy("content", "number")
-        .agg(kind.alias("kind"))
+        rows.select("content", numbered)
+        .select("content", "number", F.col("word.terms").alias("term"), "word.places")
+        .join(F.broadcast(harmless), "term", "left_anti")
+        .dropDuplicates(["content", "number"])
+        .join(revealing, ["content", "number"])
+        .select("content", "kind", F.inline("places"))
         .groupBy("content")
-        .agg(F.collect_list(F.struct("kind", "number")).alias("revealing"))
+        .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     )
 
 
+def _per_text(rows: DataFrame, column: str) -> DataFrame:
+    """The column once for each ``content`` that names an entity, and its number of ``copies``."""
+    texts = rows.filter("size(entities) > 0").groupBy("content")
+    return texts.agg(F.count("*").alias("copies"), F.first(column).alias(column))
+
+
 def _named(texts: DataFrame, work: Workspace) -> DataFrame:
     """Each ``entity`` of each ``content``, and the number of documents ``with_entity``.
 

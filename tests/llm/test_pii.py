@@ -5,16 +5,17 @@ import math
 import random
 import re
 from collections import defaultdict
+from itertools import takewhile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventpipe.llm import queries
+from eventpipe.llm import pii, queries
 from eventpipe.llm.identifiers import KINDS, canonical, find_identifiers
 from eventpipe.llm.pii import Policy, find_personal_data, sanitise
 from tests.llm.corpora import dicts, documents, numbered, prose, stored, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, latest_stages
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -166,6 +167,39 @@ def test_pruning_loses_no_term_that_discloses(spark, policy):
     assert added_spans(spark, texts, policy) == plain_disclosures(texts, policy)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_places_of_common_words_are_not_shuffled(spark):
+    def bytes_shuffled(repeats: int) -> int:
+        chance, words = random.Random(15), [f"w{no}" for no in range(50)] * repeats
+        fillers = (" ".join(chance.sample(words, len(words))) for _ in range(40))
+        texts = [f"Name{no} p{no}@mail.example {filler}" for no, filler in enumerate(fillers)]
+        before = max((stage.stageId() for stage in latest_stages(spark, 1)), default=-1)
+        assert added_spans(spark, texts) == plain_disclosures(texts, Policy())
+        stages = takewhile(lambda stage: stage.stageId() > before, latest_stages(spark))
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    assert bytes_shuffled(repeats=40) < 1.2 * bytes_shuffled(repeats=1)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("common_terms", [0, 5, 1_000])
+def test_odd_rows_get_their_spans_however_many_terms_are_common(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(pii, "_COMMON_TERMS", common_terms)
+    copied = "Marrow and jo@mail.example and marrow"
+    odd = [(None, copied), (1, copied), (1, copied), (1, None), (None, ""), (2, "192.0.2.1")]
+    signed = [(3, f"and so Quill{no % 20} of Acme, all@work.example") for no in range(30)]
+    ids, texts = zip(*odd, *signed, *[(4, "and so on of")] * 60)
+    found = find_personal_data(
+        documents(spark, [{"doc_id": no, "text": text} for no, text in zip(ids, texts)])
+    )
+    texts = [text or "" for text in texts]
+    spans = map(list.__add__, map(plain_spans, texts), plain_disclosures(texts, Policy()))
+    assert_same_rows(
+        [(row.doc_id, *map(tuple, row.spans)) for row in found.collect()],
+        [(no, *of_text) for no, of_text in zip(ids, spans)],
+    )
+
+
 def test_a_long_list_of_addresses_loses_all_its_names(spark):
     entries = " ".join(f"Name{no} p{no}@mail.example" for no in range(10_000))
     found = added_spans(spark, [entries, f"{entries} end", "the end"])
