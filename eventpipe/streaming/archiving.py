stream_archive_confirmation: read topic and archive once

Symptom: Each micro-batch read and hashed its messages and objects twice, and shuffled rows that could settle nothing.
Evidence: 780,535 rows read for 316,728 rows of input, with 8 exchanges, 6 scans of the cached batch and 91 MB of shuffle. The state and the new arrivals each scanned both sources, and 31 MB went into a search for earlier messages while the log was empty.
Fix: Both uses share one evenly spread shuffle of digests. The slots to look up in the log are found once, and not at all while it is empty. Objects of slots without messages stay out of the matching.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 734 s, shuffle 0.96 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1637 -> 1333 s, shuffle 5.68 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 13.58 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 134 -> 73 MB; with hot keys, at 1 GB of input CPU 767 -> 767 s, shuffle 0.96 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,11 +58,12 @@ def confirm_archiving(
     table = KeyedTable.create(spark, path, CONFIRMED, list(record.MESSAGE_ID))
 
     def settle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
+        with cached(rows), cached(_meetings(rows)) as meetings:
             sent = rows.filter("time IS NOT NULL").select(*_SENT)
             log.upsert(sent, batch)
-            due = sent.unionByName(_answered(log.read(before=batch), rows))
-            stored = rows.select("digest", F.explode("all_stored").alias("time"))
+            due = sent.unionByName(_answered(log.read(before=batch), meetings))
+            awaited = rows.filter("all_sent > 0")
+            stored = awaited.select("digest", F.explode("all_stored").alias("time"))
             settled = with_next_event(due, stored, "digest", "time", within).select(
                 *record.MESSAGE_ID,
                 F.timestamp_micros("time").alias("msg_time"),
@@ -76,7 +77,11 @@ def confirm_archiving(
 
 
 def _arrivals(messages: DataFrame, objects: DataFrame, within: timedelta) -> DataFrame:
-    """Each message in its slot, and each object, as ``stored``, in the two that it can confirm."""
+    """Each message in its slot, and each object, as ``stored``, in the two that it can confirm.
+
+    A stream would read and hash its sources anew for each use of these rows. They end in a shuffle
+    instead, which all uses share. It deals them by id or key, so that equal payloads stay spread.
+    """
     time, stored = F.unix_micros("msg_time"), F.unix_micros("stored_at")
     sent = messages.filter(F.isnotnull("msg_value")).select(
         *record.MESSAGE_ID,
@@ -85,17 +90,25 @@ def _arrivals(messages: DataFrame, objects: DataFrame, within: timedelta) -> Dat
         slot(time, within).alias("slot"),
     )
     answers = objects.select(
+        F.hash("object_key").alias("object"),
         digest("body").alias("digest"),
         stored.alias("stored"),
         F.explode(F.array(slot(stored, within), slot(stored, within) - 1)).alias("slot"),
     )
-    return sent.unionByName(answers, allowMissingColumns=True)
+    arrivals = sent.unionByName(answers, allowMissingColumns=True)
+    return arrivals.repartition(*record.MESSAGE_ID, "object").drop("object")
 
 
-def _answered(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    """The earlier messages for whose digest and slot the micro-batch has an object."""
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Each digest and slot that has earlier messages, and an object in this micro-batch."""
     has_news = F.expr("count(stored) > 0 AND sum(all_sent) > count(time) AS has_news")
-    meetings = rows.groupBy(*_MEETING).agg(has_news).filter("has_news")
+    return rows.groupBy(*_MEETING).agg(has_news).filter("has_news")
+
+
+def _answered(earlier: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The earlier messages of the meetings, which are not looked for while the log is empty."""
+    if not earlier.inputFiles():
+        return earlier
     return lookup(earlier.filter(_around_slots(meetings)), meetings, _MEETING, "left_semi")
 
 
