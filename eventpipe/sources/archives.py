take_down_pins: write a table's remaining rows once

Symptom: A take-down wrote every remaining row to its journal, then read it back and wrote it again into the store.
Evidence: 4,026,195 rows read for 804,829 records, five passes. Two make the working copies and return them, one finds the pins, one deletes them, and one only copied Parquet to Parquet.
Fix: A flat folder table takes over the journal's files by renaming them, and a rerun counts those that had already moved. Rows are still copied where a rename is refused or would copy data, as on S3, and for an archive packed by day, where sorting in the join's task needs more memory.
Effect: at 1 GB of input CPU 749 -> 687 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2510 -> 1959 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 30.08 -> 24.15 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 786 -> 614 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -150,6 +150,8 @@ class PackedObjects(ObjectArchive):
 
 
 class _DayFolders(FolderTable):
+    is_split = True
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = conform(rows, self.schema).withColumn("stored_day", utc_day("stored_at"))
         return dated.write.partitionBy("stored_day")

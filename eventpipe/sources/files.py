@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,7 +17,13 @@ from eventpipe.session import shuffle_partitions
 
 Reader = DataFrameReader | DataStreamReader
 
+# A writer's options for how its files' names begin, and whether it marks its folder as finished.
+FILE_PREFIX = "mapreduce.output.basename"
+MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _WRITE_FINISHED = "_SUCCESS"
+# Where a rename moves no data. On an object store it copies each file.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
 _BATCH_BYTES_PER_SHUFFLE_PARTITION = 256 * 2**20
 
 
@@ -84,7 +91,7 @@ class Location:
         if self.holds_finished_write():
             writer.format("noop").save()
         else:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.option(MARK_FINISHED, True)
             writer.parquet(self.path)
 
     @cached_property
@@ -97,7 +104,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this process makes. No other kind of location can be removed."""
+    """A folder that this process makes. No other kind of location can be removed or moved."""
 
     def __init__(self, parent: Location, name: str):
         super().__init__(parent.spark, (parent / name).path)
@@ -110,3 +117,30 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
+
+    def can_move_to(self, target: Location) -> bool:
+        """Whether both are on one file system that renames files without copying them."""
+        here, there = urlsplit(self.uri()), urlsplit(target.uri())
+        is_shared = (here.scheme, here.netloc) == (there.scheme, there.netloc)
+        return is_shared and here.scheme in _RENAMING_SCHEMES
+
+    def move_write(self, subfolder: str, target: Location) -> bool:
+        """Move the data of a finished write into ``target``, and then mark that as finished.
+
+        Gives False if the first rename is refused, as it is between mounts or encryption zones.
+        """
+        source = self / subfolder
+        if not source.holds_finished_write():
+            raise FileNotFoundError(source.path)
+        names = [name for name in source.names() if name != _WRITE_FINISHED]
+        for name in names:
+            try:
+                if not self._file_system.rename((source / name)._path, (target / name)._path):
+                    raise OSError(f"Could not move {name} from {source.path} to {target.path}.")
+            except (OSError, Py4JJavaError):
+                if name == names[0]:
+                    return False
+                raise
+        (target / _WRITE_FINISHED).write_text()
+        self.spark.catalog.refreshByPath(target.path)
+        return True

@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from eventpipe.operators.cleaning import conform
-from eventpipe.sources.files import Location, OwnFolder
-from eventpipe.sources.tables import OVERWRITE_PREFIX, FolderTable, Table
+from eventpipe.sources.files import FILE_PREFIX, MARK_FINISHED, Location, OwnFolder
+from eventpipe.sources.tables import OVERWRITE_PREFIX, FolderTable, Table, no_rows
 
 NEW = "new"
 
@@ -56,12 +56,15 @@ def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], journal: str
     they replace, and the table is overwritten only from that complete copy. After an interruption
     the next call starts from `whole_rows`, so the table may be appended to in between. It must not
     be while a call runs; for a folder, that is checked just before it is overwritten.
+
+    A folder takes over the entry's files if they can be renamed, so its rows are written only once.
+    One that is split copies them, so that no task has to sort rows while it computes the change.
     """
     entries, ledger = Journal(Location(table.spark, journal)), _ledger(table)
     pending, entry = entries.pending(), entries.begin()
     present = ledger.note(ledger.remains() if pending else table.read(), entry)
     rows = ledger.recovered(present, pending) if pending else present
-    (entry / NEW).write_once(conform(change(rows), table.schema))
+    ledger.stage(change(rows), entry)
     ledger.apply(entry)
     entries.finish(entry)
 
@@ -92,12 +95,31 @@ class _ByFiles:
         added = self._added_files(present, entry)
         if any(file.rpartition("/")[2].startswith(OVERWRITE_PREFIX) for file in added):
             return present
-        return _rows(entry / NEW, self.table).union(self.table.read_files(added))
+        staged = _rows(entry / NEW, self.table)
+        moved = self._moved_files(present, staged, entry)
+        return staged.union(self.table.read_files(moved | added))
 
-    def apply(self, entry: Location) -> None:
+    def stage(self, rows: DataFrame, entry: Location) -> None:
+        writer = conform(rows, self.table.schema).write.option(MARK_FINISHED, True)
+        writer.option(FILE_PREFIX, f"{entry.name}-{NEW}").parquet((entry / NEW).path)
+
+    def apply(self, entry: OwnFolder) -> None:
         if self._added_files(self.table.read(), entry):
             raise ConcurrentWriteError(f"Stop what is appending to {self.table.path}, and retry.")
-        replace(self.table, overwrite_prefix=entry.name).overwrite(_rows(entry / NEW, self.table))
+        table = replace(self.table, overwrite_prefix=entry.name)
+        folder = Location(table.spark, table.path)
+        if not table.is_split and entry.can_move_to(folder):
+            unfinished = replace(table, overwrite_options={MARK_FINISHED: "false"})
+            unfinished.overwrite(no_rows(table.spark, table.schema))
+            if entry.move_write(NEW, folder):
+                return
+        table.overwrite(_rows(entry / NEW, table))
+
+    def _moved_files(self, present: DataFrame, staged: DataFrame, entry: Location) -> set[str]:
+        """A move between disks can be cut short, so a file counts only once it has left."""
+        waiting = {file.rpartition("/")[2] for file in staged.inputFiles()}
+        arrived = (file for file in present.inputFiles() if f"{entry.name}-{NEW}" in file)
+        return {file for file in arrived if file.rpartition("/")[2] not in waiting}
 
     def _added_files(self, present: DataFrame, entry: Location) -> set[str]:
         unlisted = set(present.inputFiles()).difference((entry / _OLD).read_text().splitlines())
@@ -125,6 +147,9 @@ class _ByValues:
         old, new = _rows(entry / _OLD, self.table), _rows(entry / NEW, self.table)
         return new.union(present.exceptAll(old.union(new.exceptAll(old))))
 
+    def stage(self, rows: DataFrame, entry: Location) -> None:
+        (entry / NEW).write_once(conform(rows, self.table.schema))
+
     def apply(self, entry: Location) -> None:
         self.table.overwrite(_rows(entry / NEW, self.table))
 

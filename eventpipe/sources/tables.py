@@ -3,14 +3,14 @@
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators.cleaning import conform
 from eventpipe.record import Schema, ddl
-from eventpipe.sources.files import Location, Reader, file_stream, loadable
+from eventpipe.sources.files import FILE_PREFIX, Location, Reader, file_stream, loadable
 
 # How the names of the files of an overwrite begin, which tells them from appended ones.
 OVERWRITE_PREFIX = "whole"
@@ -57,6 +57,9 @@ class FolderTable:
     path: str
     schema: Schema
     overwrite_prefix: str = OVERWRITE_PREFIX
+    overwrite_options: Mapping[str, str] = field(default_factory=dict, compare=False)
+    # Whether a write sorts the rows into subfolders.
+    is_split: ClassVar[bool] = False
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -78,8 +81,8 @@ class FolderTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         self._note_last_batches()
-        writer = self._writer(rows).option("mapreduce.output.basename", self.overwrite_prefix)
-        writer.parquet(self.path, mode="overwrite")
+        writer = self._writer(rows).option(FILE_PREFIX, self.overwrite_prefix)
+        writer.options(**self.overwrite_options).parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")

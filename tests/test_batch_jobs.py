@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     message,
     posted,
+    rows_read,
     tuples,
 )
 
@@ -192,6 +193,18 @@ def test_an_interrupted_take_down_ends_with_the_same_records(spark, tmp_path, fa
         assert_same_rows(stores[name].read(), frame(spark, shaped(staying), schema))
 
 
+def test_a_take_down_reads_a_store_once_to_find_and_once_to_delete(spark, tmp_path):
+    staying = [{"unique_id": pin, "image_src": "fine"} for pin in ("b", "", None)] * 30 + [{}] * 10
+    going = [{"unique_id": "a", "image_src": "gone"}, {"unique_id": "a"}, {"image_src": "gone"}]
+    add_file(tmp_path / "speed", staying + going, record.STORED)
+    table = FolderTable(spark, str(tmp_path / "speed"), record.STORED)
+    before = max(rows_read(spark), default=-1)
+    takedown.take_down(["gone"], {"speed": table}, str(tmp_path / "journal"))
+    read = sum(rows for stage, rows in rows_read(spark).items() if stage > before)
+    assert read < 2.1 * len(staying + going)
+    assert_same_rows(table.read(), frame(spark, staying, record.STORED))
+
+
 def test_an_object_that_is_packed_after_its_due_run_is_loaded_by_the_next(spark, tmp_path):
     objects = frame(spark, objects_at(-DAY, DUE - 60, DUE - 9, DAY), record.OBJECT)
     source, target = PackedObjects(spark, str(tmp_path / "archive")), tmp_path / "loaded"

@@ -1,5 +1,6 @@
 """Folder tables, keyed tables, and JDBC tables in a database that lives inside the test process."""
 
+import shutil
 import uuid
 
 import pytest
@@ -7,14 +8,17 @@ from py4j.protocol import Py4JJavaError
 
 from eventpipe import record
 from eventpipe.plans.layers import repair_speed_table
+from eventpipe.scratch import cached
+from eventpipe.sources.archives import PackedObjects
 from eventpipe.sources.dataset import Dataset
+from eventpipe.sources.files import Location, OwnFolder
 from eventpipe.sources.jdbc import CREDENTIAL_VARIABLES, JdbcTable
 from eventpipe.sources.journal import ConcurrentWriteError, rewrite, whole_rows
 from eventpipe.sources.keyed import MERGE_FACTOR, KeyedTable
 from eventpipe.sources.tables import Batch, FolderTable
 from eventpipe.streaming.runner import StreamRun
 from eventpipe.streaming.speed import fill_speed_table
-from tests.support import add_file, assert_matches_statement, assert_same_rows, frame, tuples
+from tests.support import add_file, assert_matches_statement, assert_same_rows, at, frame, tuples
 
 SCHEMA = {"name": "string", "amount": "bigint"}
 
@@ -27,6 +31,20 @@ def contents(table) -> list[tuple]:
     return sorted(tuples(table.read()))
 
 
+class RefusingFileSystem:
+    """Renames only so many times."""
+
+    def __init__(self, spark, renames: int):
+        self._real, self._renames = Location(spark, "/")._file_system, renames
+
+    def __getattr__(self, name):
+        return getattr(self._real, name)
+
+    def rename(self, source, target) -> bool:
+        self._renames -= 1
+        return self._renames >= 0 and self._real.rename(source, target)
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> str:
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
@@ -66,10 +84,14 @@ def test_a_batch_that_is_replayed_after_a_rewrite_adds_nothing(spark, table, tmp
     assert contents(table) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize(
+    ("table", "moves"), [("folder", True), ("folder", False), ("jdbc", False)], indirect=["table"]
+)
 @pytest.mark.parametrize("rows_written", [None, 0, 1, 2])
 def test_rows_added_after_an_interrupted_rewrite_are_kept(
-    spark, table, tmp_path, monkeypatch, rows_written
+    spark, table, tmp_path, monkeypatch, rows_written, moves
 ):
+    monkeypatch.setattr(OwnFolder, "can_move_to", lambda *_: moves)
     journal, overwrite = str(tmp_path / "journal"), type(table).overwrite
     table.append(rows_of(spark, ("a", 1), ("b", 2), ("stale", 0)))
 
@@ -100,6 +122,58 @@ def test_an_interrupted_rewrite_does_not_undo_a_later_overwrite(spark, tmp_path,
     assert contents(table) == [("refreshed", 2)]
 
 
+def test_an_interrupted_move_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
+    folder, journal = tmp_path / "a table", tmp_path / "a journal"
+    table = FolderTable(spark, str(folder), SCHEMA)
+    expected = [("a", 1), ("a", 1), ("", 2), (None, 3), (None, None)]
+    table.append(rows_of(spark, *expected))
+
+    for added in [("b", 4), ("a", 1)]:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="Could not move"):
+            patch.setattr(OwnFolder, "_file_system", RefusingFileSystem(spark, renames=1))
+            rewrite(table, lambda rows: rows.repartitionByRange(3, "amount"), str(journal))
+        assert not (folder / "_SUCCESS").exists()
+        # A move between disks copies a file before it takes it away.
+        shutil.copy(max(journal.rglob("*.parquet")), folder)
+        table.append(rows_of(spark, added))
+        expected.append(added)
+
+    rewrite(table, lambda rows: rows, str(journal))
+    assert_same_rows(table.read(), expected)
+    assert (folder / "_SUCCESS").exists()
+
+
+def test_a_rewritten_archive_stays_split_by_day(spark, tmp_path):
+    table = PackedObjects(spark, str(tmp_path / "archive")).table()
+    table.overwrite(frame(spark, [{"stored_at": at(0)}, {"stored_at": at(24 * 60)}], table.schema))
+    rewrite(table, lambda rows: rows, str(tmp_path / "journal"))
+    days = {file.parent.name for file in tmp_path.rglob("*.parquet")}
+    assert days == {"stored_day=2025-03-10", "stored_day=2025-03-11"}
+
+
+@pytest.mark.parametrize("obstacle", ["other file system", "refused rename"])
+def test_files_that_cannot_be_moved_are_copied(spark, tmp_path, monkeypatch, obstacle):
+    if obstacle == "refused rename":
+        monkeypatch.setattr(OwnFolder, "_file_system", RefusingFileSystem(spark, renames=0))
+    else:
+        monkeypatch.setattr(OwnFolder, "uri", lambda folder: f"hdfs://elsewhere{folder.path}")
+    table = FolderTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.append(rows_of(spark, ("a", 1), ("a", 1), (None, 2), ("stale", 0)))
+    rewrite(table, lambda rows: rows.filter("amount > 0"), str(tmp_path / "journal"))
+    assert_same_rows(table.read(), [("a", 1), ("a", 1), (None, 2)])
+
+
+def test_a_cache_of_the_table_follows_a_rewrite(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.append(rows_of(spark, ("a", 1), ("stale", 0)))
+    with cached(table.read()) as remembered:
+        assert remembered.count() == 2
+        rewrite(table, lambda rows: rows.filter("amount > 0"), str(tmp_path / "journal"))
+        assert contents(table) == [("a", 1)]
+        rewrite(table, lambda rows: rows.filter("amount > 1"), str(tmp_path / "journal"))
+        assert contents(table) == []
+
+
 def test_a_relational_table_is_read_by_several_tasks(spark, database):
     table = JdbcTable(spark, database, "amounts", SCHEMA, {"numPartitions": "4"})
     rows = [("a", amount) for amount in [None, -(2**63), 2**40, *range(-20, 20)]]
