@@ -28,6 +28,7 @@ from eventpipe.scratch import Workspace, materialize
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = re.compile(r"\w+")
+_ASCII_FOLDING = {code: chr(code).lower() if _TERM.match(chr(code)) else " " for code in range(128)}
 _MENTIONS = """struct<
     spans: array<struct<kind: string, start: int, end: int>>,
     entities: array<bigint>,
@@ -195,11 +196,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batch[0]):
             counts = Counter()
             for text in batch[0][rows].to_pylist():
-                counts.update(set(map(str.lower, _TERM.findall(text))))
+                counts.update(_distinct_terms(text))
             columns = [pa.array(map(_code, counts), "int64"), pa.array(counts.values(), "int64")]
             yield pa.record_batch(columns, names=["term", "documents"])
 
 
+def _distinct_terms(text: str) -> set[str]:
+    """In lower case. Plain ASCII can be folded and split, which costs far less than matching."""
+    if text.isascii():
+        return set(text.translate(_ASCII_FOLDING).split())
+    return set(map(str.lower, _TERM.findall(text)))
+
+
 def _mentions(text: str, window: int | None) -> tuple[list[Span], list[int], list[int], list[list]]:
     """The identifiers and, if there are any, all terms, and for each the places to mask it in."""
     spans = find_identifiers(text)

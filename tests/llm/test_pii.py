@@ -98,6 +98,12 @@ def test_identifiers_are_the_plain_patterns_matches(text):
     assert find_identifiers(text) == plain_spans(text)
 
 
+@settings(max_examples=1_500, deadline=None, database=None)
+@given(st.text(st.characters(codec="ascii")) | st.text("aB_7 .\x1c\xa0’éİΣ手"))
+def test_terms_are_runs_of_word_characters_in_any_script(text):
+    assert pii._distinct_terms(text) == {word.lower() for word in re.findall(r"\w+", text)}
+
+
 @pytest.mark.parametrize("unit", ["a", "7", "a@", "1 ", "+1", "@a.b@"])
 def test_long_runs_take_linear_time(unit):
     spans = find_identifiers(f"{unit * 300_000} x {'9' * 5_000}.1.1.1 jo@mail.example")
